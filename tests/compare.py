@@ -49,14 +49,16 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, folder: Path | str, sql: str) -> None:
-    """Check a frame's column names, types and rows against SQL over the tables in a folder."""
+def assert_matches_sql(frame: DataFrame, folder: Path | str, sql: str) -> int:
+    """Check a frame's columns and rows against SQL over a folder's tables; return the row count."""
     with connect(folder) as connection:
         expected = connection.sql(sql)
         types = [SPARK_TYPES.get(str(name), str(name).lower()) for name in expected.types]
         columns = list(zip(expected.columns, types, strict=True))
         assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
-        assert_rows(frame, expected.fetchall())
+        rows = expected.fetchall()
+    assert_rows(frame, rows)
+    return len(rows)
 
 
 def _plain(value: object) -> object:

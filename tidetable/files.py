@@ -32,6 +32,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(resolved)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Tell whether ``path`` is on a disk or a mounted share, as opposed to a remote store."""
+    system, _ = _resolve(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Tell whether any path matches a glob pattern."""
     system, resolved = _resolve(spark, pattern)

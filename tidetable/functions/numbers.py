@@ -1,30 +1,16 @@
-"""Strict number parsing and arithmetic that treats unusable values as missing."""
+"""Arithmetic that treats unusable values as missing."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Numbers in delivered text: ASCII digits with an optional sign, and nothing around them.
-INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
-DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
-
 
 def finite(number: Column) -> Column:
     """Return the number, or null if it is NaN or infinite (Spark orders NaN above infinity)."""
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def parse_number(text: Column, sql_type: str) -> Column:
-    """Read text as ``int``, ``bigint`` or ``double``; null if malformed or beyond the type.
-
-    A plain cast is too forgiving: it trims spaces and accepts exponents and words like "NaN".
-    """
-    if sql_type == "double":
-        return F.when(text.rlike(DECIMAL_PATTERN), finite(text.try_cast(sql_type)))
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(sql_type))
-
-
 def floor_to(number: Column, step: int) -> Column:
     """Return the greatest multiple of ``step`` that is not above an integer."""
     return number - F.pmod(number, F.lit(step))

@@ -1,24 +1,36 @@
 """Turn lines of text into typed records, giving each bad line the reason why it is bad.
 
-Both parsers keep every input row and column. They add the typed fields, which are all null on a
-bad line, and ``reject_reason``, which is null on a good one. They work on streams too.
+Both parsers keep every input row and column, and work on streams too. They add ``reject_reason``,
+which is null on a good line, and the typed fields, which mean nothing on a bad one.
+
+Parsing is most of the work of a text job. One pattern therefore accepts the ordinary lines, and
+only the rest are examined field by field; a field that a job does not use is never cut out.
 """
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidetable.functions.numbers import parse_number
 from tidetable.sources.tables import field_types
 
 REJECT_REASON = "reject_reason"
 
+# Numbers in delivered text: ASCII digits with an optional sign, and nothing around them. A plain
+# cast is too forgiving: it trims spaces and accepts exponents and words like "NaN".
+_INTEGER = "[+-]?[0-9]+"
+_NUMBER = {"int": _INTEGER, "bigint": _INTEGER, "double": rf"{_INTEGER}(?:\.[0-9]+)?"}
+# The numbers that are too short to be beyond their type.
+_SHORT_NUMBER = {
+    "int": "[+-]?[0-9]{1,9}+",
+    "bigint": "[+-]?[0-9]{1,18}+",
+    "double": r"[+-]?[0-9]{1,300}+(?:\.[0-9]++)?",
+}
+
 # One CSV field: in double quotes and free to hold commas, or bare and not opening with a quote.
-_CSV_FIELD = r'(?:"[^"]*+"|(?!")[^,]*+)'
+_CSV_FIELD = '(?:"[^"]*+"|(?!")[^,]*+)'
 # The text of the next field of a well-formed line, without its quotes, up to its closing comma.
 _CSV_FIELD_TEXT = r'\G"?+((?<=")[^"]*+|[^,]*+)"?,'
 
@@ -29,23 +41,50 @@ def parse_feed(lines: DataFrame, text: str, schema: str) -> DataFrame:
     All double quotes are dropped, nothing is trimmed, and fields beyond the schema are ignored.
     Reasons: ``no_payload``, ``missing_fields``, ``bad_number``.
     """
-    fields = F.split(F.replace(text, F.lit('"')), ",")
-    shape_fault = F.when(F.col(text).isNull(), "no_payload").when(
-        F.size("_fields") < len(field_types(schema)), "missing_fields"
+    types = field_types(schema)
+    fields = [
+        f"""replace(substring_index(substring_index({text}, ',', {count}), ',', -1), '"')"""
+        for count in range(1, len(types) + 1)
+    ]
+    ordinary = ",".join(
+        f'"?{_SHORT_NUMBER[kind]}"?' if kind in _NUMBER else "[^,]*+" for kind in types.values()
     )
-    return _typed(lines, fields, shape_fault, schema)
+    reason = rf"""
+        CASE WHEN {text} IS NULL THEN 'no_payload'
+             WHEN {text} RLIKE r'\A{ordinary}(?:\z|,)' THEN NULL
+             WHEN size(split({text}, ',')) < {len(types)} THEN 'missing_fields'
+             WHEN {_has_bad_number(fields, types)} THEN 'bad_number'
+        END AS {REJECT_REASON}
+    """
+    return lines.selectExpr("*", reason, *_typed(fields, types))
 
 
 def parse_csv(lines: DataFrame, text: str, schema: str) -> DataFrame:
     """Parse CSV lines with exactly the schema's fields, where quotes protect commas.
 
     Spark's own CSV parser repairs stray quotes and short lines instead of reporting them.
-    Reasons: ``bad_shape``, ``bad_number``.
+    Reasons: ``no_payload``, ``bad_shape``, ``bad_number``.
     """
-    shape = r"\A" + ",".join(_CSV_FIELD for _ in field_types(schema)) + r"\z"
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_CSV_FIELD_TEXT))
-    shape_fault = F.when(F.col("_fields").isNull(), "bad_shape")
-    return _typed(lines, F.when(F.col(text).rlike(shape), fields), shape_fault, schema)
+    types = field_types(schema)
+    split = f"regexp_extract_all({text} || ',', r'{_CSV_FIELD_TEXT}')"
+    ordinary = ",".join(
+        f'(?:{_SHORT_NUMBER[kind]}|"{_SHORT_NUMBER[kind]}")' if kind in _NUMBER else _CSV_FIELD
+        for kind in types.values()
+    )
+    shape = ",".join(_CSV_FIELD for _ in types)
+
+    def elements(array: str) -> list[str]:
+        return [f"get({array}, {position})" for position in range(len(types))]
+
+    reason = rf"""
+        CASE WHEN {text} IS NULL THEN 'no_payload'
+             WHEN {text} RLIKE r'\A{ordinary}\z' THEN NULL
+             WHEN {text} NOT RLIKE r'\A{shape}\z' THEN 'bad_shape'
+             WHEN {_has_bad_number(elements(split), types)} THEN 'bad_number'
+        END AS {REJECT_REASON}
+    """
+    judged = lines.selectExpr("*", reason, f"{split} AS _fields")
+    return judged.selectExpr("* EXCEPT (_fields)", *_typed(elements("_fields"), types))
 
 
 def reject_unless(parsed: DataFrame, is_usable: Column, reason: str) -> DataFrame:
@@ -55,36 +94,26 @@ def reject_unless(parsed: DataFrame, is_usable: Column, reason: str) -> DataFram
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """Keep the good records."""
-    return parsed.where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON)
+    return parsed.where(F.isnull(REJECT_REASON)).drop(REJECT_REASON)
 
 
 def rejected(parsed: DataFrame, raw_columns: list[str]) -> DataFrame:
     """Keep the bad lines as they came, with their reason."""
-    return parsed.where(F.col(REJECT_REASON).isNotNull()).select(*raw_columns, REJECT_REASON)
-
+    return parsed.where(F.isnotnull(REJECT_REASON)).select(*raw_columns, REJECT_REASON)
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a one-element generator, which later filters cannot be pushed past.
 
-    With a plain projection the optimizer copies the expression into every filter that uses the
-    column, and a line would be split once per field.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
+def _typed(fields: Sequence[str], types: Mapping[str, str]) -> list[str]:
+    return [
+        f"try_cast({field} AS {kind}) AS {name}"
+        for field, (name, kind) in zip(fields, types.items(), strict=True)
+    ]
 
 
-def _typed(lines: DataFrame, fields: Column, shape_fault: Column, schema: str) -> DataFrame:
-    types = field_types(schema)
-    values = []
-    for position, (name, sql_type) in enumerate(types.items()):
-        field = F.get("_fields", position)
-        values.append((field if sql_type == "string" else parse_number(field, sql_type)).alias(name))
-    rows = _computed_once(_computed_once(lines, "_fields", fields), "_record", F.struct(*values))
-
-    record = F.col("_record")
-    numbers = [record[name] for name, sql_type in types.items() if sql_type != "string"]
-    bad_number = reduce(operator.or_, (number.isNull() for number in numbers))
-    rows = rows.withColumn(REJECT_REASON, shape_fault.when(bad_number, "bad_number"))
-    is_good = F.col(REJECT_REASON).isNull()
-    return rows.select(
-        *lines.columns, REJECT_REASON, *(F.when(is_good, record[name]).alias(name) for name in types)
-    )
+def _has_bad_number(fields: Sequence[str], types: Mapping[str, str]) -> str:
+    faults = []
+    for field, kind in zip(fields, types.values(), strict=True):
+        if kind in _NUMBER:
+            value = f"try_cast({field} AS {kind})"
+            too_big = f"abs({value}) = double('inf')" if kind == "double" else f"{value} IS NULL"
+            faults += [rf"{field} NOT RLIKE r'\A{_NUMBER[kind]}\z'", too_big]
+    return " OR ".join(faults)

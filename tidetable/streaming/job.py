@@ -146,9 +146,9 @@ class StreamJob:
         if closes_windows and not was_signalled:
             if self.options.batch_limit:
                 # With limited batches the signal would overtake the input that is still waiting.
-                run_queries(self.spark, self._writers, follow=False)
+                run_queries(self.spark, self._writers, self._checkpoints, follow=False)
             files.write_note(self.spark, signal, "end of input\n")
-        run_queries(self.spark, self._writers, follow=self._until is Until.STOPPED)
+        run_queries(self.spark, self._writers, self._checkpoints, follow=self._until is Until.STOPPED)
         if closes_windows:
             files.write_note(self.spark, finished, "all windows are closed\n")
 

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidetable import files
+
 _CHECK_SECONDS = 1
 _SETTINGS_LOCK = threading.Lock()
 
@@ -22,6 +24,15 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# Used, on the same terms, for checkpoints on a disk or a mounted share. Renames are atomic and
+# files have checksums there already, and Spark's default way starts several processes per file.
+LOCAL_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 # Used always: windows close when the slowest clock has passed them, even if no more rows come.
 STREAM_REQUIREMENTS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
@@ -33,14 +44,16 @@ class ArrivalOrderError(RuntimeError):
     """Records came with an arrival time whose window had already closed, and were not counted."""
 
 
-def run_queries(spark: SparkSession, writers: Sequence[DataStreamWriter], follow: bool) -> None:
+def run_queries(
+    spark: SparkSession, writers: Sequence[DataStreamWriter], checkpoints: str, follow: bool
+) -> None:
     """Run queries until all have caught up or, when following, until one of them is stopped.
 
     If one fails, the others are stopped and its error is raised.
     """
     queries: list[StreamingQuery] = []
     try:
-        with _stream_settings(spark):
+        with _stream_settings(spark, checkpoints):
             for writer in writers:
                 queries.append(writer.start())
         keeps_running = all if follow else any
@@ -64,11 +77,13 @@ def _is_running(query: StreamingQuery) -> bool:
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession, checkpoints: str) -> Iterator[None]:
     """Apply the stream settings just while queries start; each query keeps its own copy."""
     # Spark never coalesces state partitions, so without a choice there is one per core.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     defaults = STREAM_DEFAULTS | partitions
+    if files.is_local(spark, checkpoints):
+        defaults |= LOCAL_CHECKPOINT_DEFAULTS
     with _SETTINGS_LOCK:
         own = {name: spark.conf.get(name, None) for name in defaults | STREAM_REQUIREMENTS}
         unset = {name: value for name, value in defaults.items() if own[name] is None}

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import math
+from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from importlib import import_module
 from pathlib import Path
 
@@ -61,6 +64,19 @@ def assert_matches_sql(frame: DataFrame, folder: Path | str, sql: str) -> int:
     return len(rows)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """Return a frame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """Return the share of a frame's rows that its fullest partition holds."""
+    sizes = Counter(row[0] for row in rows_of(frame.selectExpr("spark_partition_id()", "*")))
+    return max(sizes.values()) / sizes.total()
+
+
 def _plain(value: object) -> object:
     if isinstance(value, dt.datetime) and value.tzinfo:
         return value.astimezone(dt.UTC).replace(tzinfo=None)

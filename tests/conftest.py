@@ -48,8 +48,30 @@ def odd_tables(tmp_path_factory):
 
 
 @pytest.fixture
-def small_slices(spark):
+def configure(spark):
+    """Offer a function that changes a session setting until the test ends."""
+    earlier = {}
+
+    def change(name, value):
+        earlier.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def small_slices(configure):
     """Make a few dozen rows enough for a key to count as heavy and be cut into slices."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "4")
-    yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    configure(MIN_SLICE_ROWS_SETTING, 4)
+
+
+@pytest.fixture
+def sixteen_tasks(configure):
+    """Keep sixteen shuffle partitions however few the rows, to see how work is spread."""
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -8,11 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tidetable.operators.joins import size_in_bytes
 from tidetable.session import local_table, materialize
 
 # A chain whose transitions take no more room than this is iterated without further Spark jobs.
-MAX_LOCAL_BYTES = 1_000_000
-_TRANSITION_OVERHEAD_BYTES = 100
+MAX_LOCAL_BYTES = 500_000
 
 _SCHEMA = "state string, steps int, chance double"
 
@@ -26,8 +26,7 @@ def reach_chances(
     that leaves the goal. Columns: ``state``, ``steps``, ``chance``.
     """
     transitions = materialize(transitions.select("state", "next_state", "share"))
-    size = F.octet_length("state") + F.octet_length("next_state") + _TRANSITION_OVERHEAD_BYTES
-    if (transitions.agg(F.sum(size)).first()[0] or 0) <= max_local_bytes:
+    if size_in_bytes(transitions) <= max_local_bytes:
         chances = _iterate_locally(transitions.collect(), goal, max_steps)
         return local_table(transitions.sparkSession, chances, _SCHEMA)
     return _iterate_by_joins(transitions, goal, max_steps)

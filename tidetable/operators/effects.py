@@ -6,16 +6,14 @@ its rows, and then each group's effect to the mean of ``value - level`` over its
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidetable.operators.joins import broadcast_if_small
 from tidetable.session import local_table, materialize
 
-# Up to this many groups, a square matrix over the groups is cheap to build in every task.
+# Up to this many groups, a square matrix over the groups is cheap to sum in every task.
 MAX_DENSE_GROUPS = 256
 
 
@@ -27,63 +25,51 @@ def group_effects(
     With few groups, one iteration is an affine map of the effects, whose matrix one pass over
     the data gives; the iterations then cost nothing. With many, each iteration is two joins.
     """
-    cells = materialize(
-        rows.groupBy("member", "group").agg(F.count("*").alias("n"), F.sum("value").alias("total"))
-    )
-    totals = cells.groupBy("group").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    totals = rows.groupBy("group").agg(F.count("*").alias("n"), F.sum("value").alias("total"))
     groups = totals.limit(max_dense_groups + 1).collect()
-    if len(groups) > max_dense_groups:
-        return _effects_by_joins(cells, iterations)
+    if not 0 < len(groups) <= max_dense_groups:
+        return _effects_by_joins(rows, iterations if groups else 0)
 
-    sums = _coupling_sums(cells, groups)
-    coupling, member_means = sums[:, :-1], sums[:, -1]
-    offset = np.array([group.total for group in groups]) - member_means
-    sizes = np.array([group.n for group in groups])
+    names, sizes, sums = zip(*groups, strict=True)
+    coupling, member_means = _coupling_sums(rows, names)
     effects = np.zeros(len(groups))
     for _ in range(iterations):
-        effects = (offset + coupling @ effects) / sizes
-    named = zip((group.group for group in groups), effects.tolist(), strict=True)
+        effects = (sums - member_means + coupling @ effects) / sizes
+    named = zip(names, effects.tolist(), strict=True)
     return local_table(rows.sparkSession, named, "group string, effect double")
 
 
-def _coupling_sums(cells: DataFrame, groups: list[Row]) -> np.ndarray:
-    """Sum, over the rows of group i, the share of the row's member that lies in group j.
-
-    One more column sums the plain mean of the row's member.
-    """
-    size = len(groups)
-
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size, size + 1))
-        for batch in batches:
-            entries = batch["cells"].flatten()
-            owners = np.repeat(np.arange(batch.num_rows), batch["cells"].value_lengths())
-            counts = np.zeros((batch.num_rows, size))
-            counts[owners, entries.field("place").to_numpy()] = entries.field("n").to_numpy()
-            extended = np.column_stack([counts, batch["total"].to_numpy()])
-            sums += counts.T @ (extended / counts.sum(axis=1, keepdims=True))
-        yield pa.record_batch({"entry": np.arange(sums.size), "part": sums.ravel()})
-
-    numbered = [(group.group, place) for place, group in enumerate(groups)]
-    places = local_table(cells.sparkSession, numbered, "group string, place int")
+def _coupling_sums(rows: DataFrame, groups: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Sum, over the rows of group i, their member's share of rows in group j, and its mean."""
+    places = local_table(rows.sparkSession, enumerate(groups), "place int, group string")
+    counts = ", ".join(f"count_if(place = {j})" for j in range(len(groups)))
+    shares = ", ".join(f"sum(weight * counts[{j}])" for j in range(len(groups)))
     members = (
-        cells.join(F.broadcast(places), "group")
+        rows.join(places, "group")
         .groupBy("member")
-        .agg(F.collect_list(F.struct("place", "n")).alias("cells"), F.sum("total").alias("total"))
+        .agg(F.expr(f"array({counts})"), F.count("*"), F.sum("value"))
+        .toDF("member", "counts", "n", "total")
+    )
+    sums = (
+        members.selectExpr("*", "posexplode(counts) AS (place, n_here)")
+        .where("n_here > 0")
+        .withColumn("weight", F.col("n_here") / F.col("n"))
+        .groupBy("place")
+        .agg(F.expr(f"array({shares}, sum(weight * total))"))
     )
-    parts = members.select("cells", "total").mapInArrow(task_sums, "entry bigint, part double")
-    sums = np.zeros((size, size + 1))
-    for entry, value in parts.groupBy("entry").agg(F.sum("part")).collect():
-        sums.flat[entry] = value
-    return sums
+    matrix = np.array([line for _, line in sorted(sums.collect())])
+    return matrix[:, :-1], matrix[:, -1]
+
 
+def _effects_by_joins(rows: DataFrame, iterations: int) -> DataFrame:
+    cells = materialize(
+        rows.groupBy("member", "group").agg(F.count("*").alias("n"), F.sum("value").alias("total"))
+    )
 
-def _effects_by_joins(cells: DataFrame, iterations: int) -> DataFrame:
     def remainder(known: DataFrame, known_side: str, wanted_side: str) -> DataFrame:
         mean = F.sum(F.col("total") - F.col("n") * F.col("effect")) / F.sum("n")
-        return materialize(
-            cells.join(known, known_side).groupBy(wanted_side).agg(mean.alias("effect"))
-        )
+        joined = cells.join(broadcast_if_small(known), known_side)
+        return materialize(joined.groupBy(wanted_side).agg(mean.alias("effect")))
 
     effects = materialize(cells.select("group", F.lit(0.0).alias("effect")).distinct())
     for _ in range(iterations):

@@ -1,40 +1,101 @@
-"""Joins: on keys that may be null, against a set of keys, and as of a point in time."""
+"""Joins: on keys that may be null or crowded, against a set of keys, and as of a point in time."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetable.operators.ordered import KeyedOrder
+from tidetable.session import materialize
 
-# Key hashes take 8 bytes each, so their number alone bounds the size of a broadcast.
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+# A task pairs up about this many rows of a key from each side, at most.
+LANE_ROWS = 2_000
+SAMPLES_PER_LANE = 16
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """Measure a frame of numbers and text: a word per row and field, and the text on top."""
+    texts = [f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    width = " + ".join([str(8 * (1 + len(rows.columns))), *texts])
+    return rows.selectExpr(f"nvl(sum({width}), 0)").first()[0]
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure a join side, and have it broadcast if it fits.
+
+    The other side then stays where it is, however skewed. A side that does not fit is left to a
+    shuffle join, whose oversized partitions adaptive execution splits.
+    """
+    return F.broadcast(rows) if size_in_bytes(rows) <= MAX_BROADCAST_BYTES else rows
 
 
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on keys as ``groupBy`` sees them, with null equal to null; inner or left."""
+    """Join on keys as ``groupBy`` sees them, with null equal to null; inner, left or left_anti."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def narrow_to_keys(
-    rows: DataFrame, probe: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
+def narrow_to_keys(rows: DataFrame, probe: DataFrame) -> DataFrame:
     """Keep the rows that agree with some row of ``probe`` in all of its columns.
 
-    Keys are compared by hash, so no wanted row is lost but a few others may stay. If the keys
-    are few enough to broadcast, ``rows`` is filtered where it lies; otherwise it is shuffled.
+    Keys are compared by hash, which makes many more of them fit into a broadcast. No wanted row
+    is lost, but a few others may stay.
     """
     key_hash = F.xxhash64(*probe.columns)
     hashes = probe.select(key_hash.alias("_wanted")).distinct()
-    if hashes.count() <= max_broadcast_keys:
-        hashes = F.broadcast(hashes)
-    return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+    return rows.join(broadcast_if_small(hashes), key_hash == F.col("_wanted"), "left_semi")
+
+
+def join_spread(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], lane_rows: int = LANE_ROWS
+) -> DataFrame:
+    """Inner join for keys that may be crowded on both sides; rows should have unique ids.
+
+    A sample finds the crowded keys. Each side of one is dealt into lanes, and every pair of a
+    left and a right lane becomes a join key of its own. Other keys' rows are not copied.
+    """
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    fraction = min(1.0, SAMPLES_PER_LANE / lane_rows)
+
+    def lane_count(side: str) -> Column:
+        lanes = F.ceil(F.count_if(F.col("side") == side) / (fraction * lane_rows))
+        return F.greatest(lanes, F.lit(1)).alias(side)
+
+    crowded = materialize(
+        left.select(key_hash, F.lit("_left").alias("side"))
+        .union(right.select(key_hash, F.lit("_right")))
+        .sample(fraction, seed=0)
+        .groupBy("_key_hash")
+        .agg(lane_count("_left"), lane_count("_right"))
+        .where("_left > 1 OR _right > 1")
+    )
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
+
+    crowded = broadcast_if_small(crowded)
+    cell = [*keys, "_left", "_right"]
+    # Few rows can make many pairs, so the tasks must not be merged by the size of their input.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_lanes(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.select("*", key_hash)
+            .join(crowded, "_key_hash", "left")
+            .fillna(1, [own, other])
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own) + 1)
+            .withColumn(other, F.explode(F.sequence(F.lit(1), other)))
+            .drop("_key_hash")
+            .repartition(tasks, *cell)
+        )
+
+    pairs = in_lanes(left, "_left", "_right").join(in_lanes(right, "_right", "_left"), cell)
+    return pairs.drop("_left", "_right")
 
 
 def join_latest(
@@ -47,20 +108,25 @@ def join_latest(
     and times match nothing. Both sides are merged into one timeline per key along which the last
     event is carried, so the cost is that of a sort however many events lie near a probe.
     """
-    event = F.struct(time, *(name for name in events.columns if name not in (key, time)))
+    # Inverting the bits of a time reverses its order without overflow, so the least struct wins.
+    details = [name for name in events.columns if name not in (key, time)]
+    event = F.struct(F.bitwise_not(time).alias(time), *details)
     events = events.dropna(subset=[key, time]).select(key, time, event.alias("latest"))
-    probes = probes.withColumn("_is_probe", F.lit(True))
 
     def timeline(marks: DataFrame) -> DataFrame:
-        marks = marks.withColumn("_is_probe", F.lit(False))
-        return probes.unionByName(marks, allowMissingColumns=True)
+        return probes.withColumn("_is_probe", F.lit(True)).unionByName(
+            marks.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
+        )
 
     order = KeyedOrder(timeline(events), [key], [time, "_is_probe", probe_id])
-    one_per_instant = events.groupBy(key, time).agg(F.min("latest").alias("latest"))
-    carried = order.running(timeline(one_per_instant), latest=(F.max, F.col("latest")))
-    is_recent = F.try_subtract(time, F.col("latest")[time]) <= within
+    if order.has_heavy_ties:
+        events = events.groupBy(key, time).agg(F.min("latest").alias("latest"))
+    latest = F.col("latest")
+    latest_time = F.bitwise_not(latest[time])
+    is_recent = F.try_subtract(time, latest_time) <= within
     return (
-        carried.where("_is_probe")
-        .withColumn("latest", F.when(is_recent, F.col("latest")))
+        order.running(timeline(events), latest=(F.min, latest))
+        .where("_is_probe")
+        .withColumn("latest", F.when(is_recent, latest.withField(time, latest_time)))
         .drop("_is_probe", "latest_before")
     )

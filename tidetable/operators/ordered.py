@@ -10,16 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 MIN_SLICE_ROWS_SETTING = "spark.tidetable.minSliceRows"
-MIN_SLICE_ROWS = 100_000
+MIN_SLICE_ROWS = 25_000
 MAX_SLICE_ROWS = 4_000_000
+# Slices are dealt to tasks by hash, so it takes several per task to load them evenly.
+SLICES_PER_TASK = 8
+SAMPLES_PER_SLICE = 16
 # Cut points travel inside the query plan. Beyond this many, slices grow instead.
 MAX_CUTS = 50_000
-SAMPLES_PER_SLICE = 16
+MAX_CUT_TEXT_LENGTH = 64
 
 Fold = tuple[Callable[[str], Column], Column]
 """An aggregate that can be applied to its own results (sum, min or max), and its input."""
@@ -38,15 +41,21 @@ class KeyedOrder:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
-        self._key_hash = F.xxhash64(F.lit(0), *keys)
-        self._position = F.struct(self._key_hash.alias("_key_hash"), *order)
-        self._heavy_keys, self._cuts, self._cut_count = self._find_cuts(rows)
+        self._key_hash = F.xxhash64(F.lit(0), *keys).alias("_key_hash")
+        cuts = self._find_cuts(rows)
+        self._heavy_keys = sorted({key_hash for key_hash, _ in cuts})
+        self._cuts = [position for _, position in cuts]
+
+    @property
+    def has_heavy_ties(self) -> bool:
+        """Whether many rows share one place. No cut parts those, so fold them beforehand."""
+        return len(set(self._cuts)) < len(self._cuts)
 
     def running(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add ``NAME``, a fold up to and including each row, and ``NAME_before``, excluding it."""
         rows = rows.withColumns({name: value for name, (_, value) in folds.items()})
         aggregates = {name: aggregate(name) for name, (aggregate, _) in folds.items()}
-        seeds = self._earlier_slices(rows, aggregates) if self._heavy_keys else None
+        seeds = self._earlier_slices(rows, aggregates) if self._cuts else None
         up_to = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         before = self._window().rowsBetween(Window.unboundedPreceding, -1)
         results = {}
@@ -57,16 +66,17 @@ class KeyedOrder:
     def previous(self, rows: DataFrame, **columns: str) -> DataFrame:
         """Add, for each ``new_name=column``, that column's value in the key's preceding row."""
         seeds = None
-        if self._heavy_keys:
+        if self._cuts:
             needed = dict.fromkeys([*self._order, *columns.values()])
             packed = rows.withColumn("_last", F.struct(*needed))
             seeds = self._earlier_slices(packed, {"_last": F.max("_last")})
             seeds = seeds.select(*self._keys, _SLICE, "_last.*")
-        results = {name: F.lag(column).over(self._window()) for name, column in columns.items()}
+        window = self._window()
+        results = {name: F.lag(column).over(window) for name, column in columns.items()}
         return self._scan(rows, seeds, results)
 
     def _window(self) -> WindowSpec:
-        if not self._heavy_keys:
+        if not self._cuts:
             return Window.partitionBy(*self._keys).orderBy(*self._order)
         return Window.partitionBy(*self._keys, _SLICE).orderBy(_IS_ROW, *self._order)
 
@@ -81,9 +91,10 @@ class KeyedOrder:
 
     def _earlier_slices(self, rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
         """Give each slice of a heavy key the aggregates over all of the key's earlier slices."""
+        is_heavy = f"_key_hash IN ({', '.join(f'{key}L' for key in self._heavy_keys)})"
         totals = (
-            self._sliced(rows.where(self._key_hash.isin(self._heavy_keys)))
-            .groupBy(*self._keys, _SLICE)
+            self._sliced(rows.select("*", self._key_hash).where(is_heavy))
+            .groupBy(_SLICE, *self._keys)
             .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
         )
         slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
@@ -91,43 +102,43 @@ class KeyedOrder:
         return totals.withColumns({name: total.over(earlier) for name, total in aggregates.items()})
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice: 0 for a light key, else the cuts passed, by binary search."""
-        position = F.col(_POSITION)
-
-        def advance(passed: Column, step: Column) -> Column:
-            is_passed = F.get(self._cuts, passed + step - 1) <= position
-            return F.when(is_passed, passed + step).otherwise(passed)
-
-        steps = F.lit([1 << bit for bit in reversed(range(self._cut_count.bit_length()))])
-        is_heavy = position["_key_hash"].isin(self._heavy_keys)
-        number = F.when(is_heavy, F.aggregate(steps, F.lit(0), advance)).otherwise(0)
-        return rows.withColumn(_POSITION, self._position).withColumn(_SLICE, number).drop(_POSITION)
-
-    def _find_cuts(self, rows: DataFrame) -> tuple[list[int], Column | None, int]:
-        """Return the hashes of the keys worth cutting, the sorted cut points and their number."""
+        """Number each row's slice by a binary search of the cuts, one projection per step.
+
+        A light key has no cut within its rows, so they all get the same number.
+        """
+        position = F.struct(self._key_hash, *self._order)
+        rows = rows.withColumns({_POSITION: position, _SLICE: F.lit(0)})
+        positions = ArrayType(rows.schema[_POSITION].dataType)
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            middles = self._cuts[(1 << bit) - 1 :: 2 << bit]
+            cut = F.get(F.from_json(F.lit(f"[{','.join(middles)}]"), positions), _SLICE)
+            is_past = F.when(cut <= F.col(_POSITION), 1).otherwise(0)
+            rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + is_past)
+        return rows.drop(_POSITION)
+
+    def _find_cuts(self, rows: DataFrame) -> list[Row]:
+        """Return the key hash and, as JSON, the position of each cut, in ascending order."""
         total = rows.count()
         slice_rows = _slice_rows(rows, total)
-        if total <= 2 * slice_rows:
-            return [], None, 0
-        positions = rows.select(self._position.alias(_POSITION))
-        key_hash = F.col(_POSITION)["_key_hash"]
-        place = F.row_number().over(Window.partitionBy(key_hash).orderBy(_POSITION))
-        cuts = (
-            positions.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
-            .withColumn("place", place)
-            .where(F.col("place") % min(SAMPLES_PER_SLICE, slice_rows) == 0)
-            .select(key_hash.alias("key_hash"), F.to_json(_POSITION).alias("json"))
+        if total <= SLICES_PER_TASK * slice_rows:
+            return []
+        texts = [name for name, kind in rows.select(self._order).dtypes if kind == "string"]
+        place = F.row_number().over(Window.partitionBy("_key_hash").orderBy(*self._order))
+        return (
+            rows.select(self._key_hash, *self._order)
+            .sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
+            .withColumns({name: F.substring(name, 1, MAX_CUT_TEXT_LENGTH) for name in texts})
+            .withColumn("_place", place)
+            .where(F.col("_place") % min(SAMPLES_PER_SLICE, slice_rows) == 0)
+            .orderBy("_key_hash", "_place")
             .limit(MAX_CUTS)
+            .select("_key_hash", F.to_json(F.struct("_key_hash", *self._order)))
             .collect()
         )
-        as_json = F.lit("[" + ",".join(cut.json for cut in cuts) + "]")
-        points = F.from_json(as_json, ArrayType(positions.schema[_POSITION].dataType))
-        return sorted({cut.key_hash for cut in cuts}), F.sort_array(points), len(cuts)
 
 
 def _slice_rows(rows: DataFrame, total: int) -> int:
-    """Aim at half a shuffle partition's fair share of the rows per slice."""
     settings = rows.sparkSession.conf
-    fair_share = total // (2 * int(settings.get("spark.sql.shuffle.partitions")))
+    even_share = total // (SLICES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions")))
     least = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    return max(least, min(fair_share, MAX_SLICE_ROWS), 2 * total // MAX_CUTS)
+    return max(least, min(even_share, MAX_SLICE_ROWS), 2 * total // MAX_CUTS)

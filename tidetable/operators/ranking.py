@@ -33,6 +33,13 @@ def top_per_group(
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
 
 
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Keep the first row of each group; each task sends at most one row of a group."""
+    return top_per_group(rows, keys, order, 1, rank="_place").drop("_place")
+
+
 def value_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Describe where each distinct value stands in its group; the basis of ranks and medians.
 

@@ -7,21 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidetable.functions.times import MINUTE_MS
 from tidetable.operators.changelog import as_changes
 from tidetable.operators.joins import join_groups
-from tidetable.plans.audit.columns import (
-    LINE_ARRIVAL_ORDER,
-    MESSAGE_ARRIVAL_ORDER,
-    is_customer_record,
-)
+from tidetable.plans.audit.columns import is_customer_record
 from tidetable.session import cached, run_together
 from tidetable.sinks.batch_tables import AppendTable
-from tidetable.sources.tables import AUDIT_TRAIL, Source
+from tidetable.sources.tables import AUDIT_TRAIL, LINE_ARRIVAL_ORDER, MESSAGE_ARRIVAL_ORDER, Source
 from tidetable.streaming.feeds import AUDIT_FOLDER
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
 from tidetable.streaming.state import add_totals, running_totals
-from tidetable.streaming.windows import per_window
+from tidetable.streaming.windows import per_window, time_window
 
 _SUMMARY = "record_count bigint, total_duration bigint"
 
@@ -42,7 +39,8 @@ def audit_running_duration(
     emitted = job.append_table("running_durations", f"line_id bigint, {user_total}")
 
     def accumulate(batch: DataFrame, batch_id: int) -> None:
-        emitted.append(running_totals(totals, batch, batch_id, LINE_ARRIVAL_ORDER), batch_id)
+        with running_totals(totals, batch, batch_id, LINE_ARRIVAL_ORDER) as summed:
+            emitted.append(summed, batch_id)
 
     durations = AUDIT_FOLDER.stream(job).select(
         *LINE_ARRIVAL_ORDER, "user_name", F.col("duration").alias("running_duration")
@@ -105,7 +103,7 @@ def customer_activity_netted_changelog(
     output: str | None = None,
     options: StreamOptions | None = None,
     *,
-    width: str = "1 minute",
+    width_ms: int = MINUTE_MS,
 ) -> DataFrame:
     """Log the changes to each user's customer summary once a minute, however busy the user is.
 
@@ -118,7 +116,7 @@ def customer_activity_netted_changelog(
     )
     increments = per_window(
         job.with_clock(job.read(AUDIT_TRAIL).where(is_customer_record())),
-        F.window("arrived_at", width),
+        time_window("arrived_at", width_ms),
         ["user_name"],
         record_count=F.count("*"),
         total_duration=F.sum("duration"),
@@ -145,21 +143,23 @@ def user_activity_histogram(
         "histogram", "record_count bigint, user_count bigint", ["record_count"]
     )
 
-    def move(new_counts: DataFrame, batch_id: int) -> None:
-        with cached(new_counts):
-            stored = users.lookup(new_counts.select("user_name"), batch_id)
-            old_counts = join_groups(stored, new_counts.select("user_name"), ["user_name"])
-            moves = new_counts.withColumn("user_count", F.lit(1)).unionByName(
-                old_counts.withColumn("user_count", F.lit(-1))
-            )
+    def move(records: DataFrame, batch_id: int) -> None:
+        added = records.groupBy("user_name").agg(F.count("*").alias("added"))
+        with (
+            users.stored_for(added, batch_id) as stored,
+            cached(join_groups(added, stored, ["user_name"], "left")) as before,
+        ):
+            after = before.selectExpr("user_name", "nvl(record_count, 0) + added AS record_count")
+            leaving = before.selectExpr("record_count", "-1 AS user_count").dropna()
+            moves = after.selectExpr("record_count", "1 AS user_count").union(leaving)
             run_together(
                 spark,
-                lambda: users.upsert(new_counts, batch_id),
+                lambda: users.upsert(after, batch_id),
                 lambda: add_totals(histogram, moves, batch_id, F.col("user_count") == 0),
             )
 
-    by_user = job.read(AUDIT_TRAIL).where(is_customer_record()).groupBy("user_name")
-    job.each_update("histogram", by_user.agg(F.count("*").alias("record_count")), move)
+    customer_records = job.read(AUDIT_TRAIL).where(is_customer_record())
+    job.each_batch("histogram", customer_records.select("user_name"), move, cache=False)
     job.run()
     return histogram.read()
 
@@ -170,7 +170,7 @@ def _log_changes(
     summaries = job.keyed_table("state/summaries", f"user_name string, {_SUMMARY}", ["user_name"])
 
     def log(batch: DataFrame, batch_id: int) -> None:
-        steps = running_totals(summaries, batch, batch_id, order)
-        changes.append(as_changes(steps, [*order, "user_name"], summaries.values), batch_id)
+        with running_totals(summaries, batch, batch_id, order) as steps:
+            changes.append(as_changes(steps, [*order, "user_name"], summaries.values), batch_id)
 
     job.each_batch("changes", increments, log)

@@ -26,10 +26,11 @@ def unusual_audit_users(
     vary alike. One row per flagged hour and ``measure``: the ``observed`` and ``typical`` amount
     and their distance in standard deviations, ``score``, which is negative for a drop.
     """
+    hour_start = window_start(F.unix_millis("arrived_at"), HOUR_MS)
     hours = (
         read_table(spark, source, AUDIT_TRAIL)
         .where(has_user())
-        .groupBy("user_name", window_start(F.unix_millis("arrived_at"), HOUR_MS).alias("hour_start"))
+        .groupBy("user_name", hour_start.alias("hour_start"))
         .agg(
             F.count("*").alias("records"),
             F.count_if(is_delete()).alias("deletes"),

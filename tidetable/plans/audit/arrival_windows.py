@@ -5,21 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidetable.functions.times import utc_text, utc_time_of_day
+from tidetable.functions.times import MINUTE_MS, SECOND_MS, utc_text, utc_time_of_day
 from tidetable.plans.audit.columns import has_user
+from tidetable.session import run_together
 from tidetable.sources.tables import AUDIT_TRAIL, Source
 from tidetable.streaming.feeds import AUDIT_TOPIC
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
-from tidetable.streaming.windows import per_window
+from tidetable.streaming.windows import per_window, time_window
 
 ARRIVALS_VIEW = "audit_arrivals"
 
-
-def change_sums(records: DataFrame, width: str, slide: str | None = None) -> DataFrame:
-    """Sum each user's changes per window of arrival time."""
-    window = F.window("arrived_at", width, slide)
-    return per_window(records, window, ["user_name"], total_changes=F.sum("change_count"))
+_CHANGE_SUMS = (
+    "window_start timestamp, window_end timestamp, user_name string, total_changes bigint"
+)
 
 
 def audit_sliding_summary(
@@ -28,8 +27,8 @@ def audit_sliding_summary(
     output: str | None = None,
     options: StreamOptions | None = None,
     *,
-    width: str = "10 seconds",
-    slide: str = "5 seconds",
+    width_ms: int = 10 * SECOND_MS,
+    slide_ms: int = 5 * SECOND_MS,
 ) -> DataFrame:
     """Give the count and the range of event times of audit messages in sliding windows.
 
@@ -38,7 +37,8 @@ def audit_sliding_summary(
     """
     job = StreamJob("audit_sliding_summary", spark, source, output, options)
     records = job.with_clock(AUDIT_TOPIC.stream(job))
-    summary = per_window(records, F.window("arrived_at", width, slide), **_count_and_range())
+    window = time_window("arrived_at", width_ms, slide_ms)
+    summary = per_window(records, window, **_count_and_range())
     times = {
         "min_time": utc_time_of_day(F.col("min_event_ms")),
         "max_time": utc_time_of_day(F.col("max_event_ms")),
@@ -54,9 +54,9 @@ def audit_user_sessions(
     output: str | None = None,
     options: StreamOptions | None = None,
     *,
-    gap: str = "5 seconds",
+    gap_ms: int = 5 * SECOND_MS,
 ) -> DataFrame:
-    """Group each user's audit messages into sessions that end after a pause longer than ``gap``.
+    """Group each user's audit messages into sessions that end after a pause over ``gap_ms``.
 
     A session is appended to ``sessions`` once it closes, with its count and event time range.
     """
@@ -64,7 +64,7 @@ def audit_user_sessions(
     measures = _count_and_range()
     closed = (
         job.with_clock(AUDIT_TOPIC.stream(job))
-        .groupBy("user_name", F.session_window("arrived_at", gap))
+        .groupBy("user_name", F.session_window("arrived_at", f"{gap_ms} milliseconds"))
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .select(
             "user_name",
@@ -84,7 +84,7 @@ def user_counts_by_arrival(
     output: str | None = None,
     options: StreamOptions | None = None,
     *,
-    width: str = "5 seconds",
+    width_ms: int = 5 * SECOND_MS,
 ) -> DataFrame:
     """Count each user's audit messages per window of arrival time.
 
@@ -96,7 +96,7 @@ def user_counts_by_arrival(
     job.with_clock(records).createOrReplaceTempView(ARRIVALS_VIEW)
     windows = per_window(
         spark.table(ARRIVALS_VIEW),
-        F.window("arrived_at", width),
+        time_window("arrived_at", width_ms),
         ["user_name"],
         record_count=F.count("*"),
     )
@@ -111,11 +111,17 @@ def user_changes_tumbling(
     output: str | None = None,
     options: StreamOptions | None = None,
     *,
-    width: str = "5 seconds",
+    width_ms: int = 5 * SECOND_MS,
 ) -> DataFrame:
     """Sum each user's changes in tumbling windows, appending closed windows to ``tumbling``."""
     job = StreamJob("user_changes_tumbling", spark, source, output, options)
-    sums = job.append("tumbling", change_sums(job.with_clock(job.read(AUDIT_TRAIL)), width))
+    windows = per_window(
+        job.with_clock(job.read(AUDIT_TRAIL)),
+        time_window("arrived_at", width_ms),
+        ["user_name"],
+        total_changes=F.sum("change_count"),
+    )
+    sums = job.append("tumbling", windows)
     job.run()
     return sums.read()
 
@@ -126,25 +132,47 @@ def user_changes_sliding_to_topic(
     output: str | None = None,
     options: StreamOptions | None = None,
     *,
-    width: str = "10 seconds",
-    slide: str = "5 seconds",
+    width_ms: int = 10 * SECOND_MS,
+    slide_ms: int = 5 * SECOND_MS,
 ) -> DataFrame:
     """Sum each user's changes in tumbling and sliding windows, and publish the sliding sums.
 
-    Writes ``tumbling``, in windows as wide as the slide, and ``sliding``, which is the result. A
-    message reads ``2021-03-01 08:00:00.0,2021-03-01 08:00:10.0,USER,SUM``, with ``null`` for a
-    missing user or sum.
+    Writes ``tumbling``, in windows as wide as the slide, and ``sliding``, which is the result.
+    A tumbling window is the last slide of a sliding one, so one aggregation gives both.
     """
+    if width_ms % slide_ms:
+        raise ValueError("width_ms must be a multiple of slide_ms")
     job = StreamJob("user_changes_sliding_to_topic", spark, source, output, options)
-    records = job.with_clock(job.read(AUDIT_TRAIL))
-    job.append("tumbling", change_sums(records, slide))
-    bounds = (F.concat(utc_text(F.col(f"window_{end}")), F.lit(".0")) for end in ("start", "end"))
-    values = (F.col(name).cast("string") for name in ("user_name", "total_changes"))
-    message = F.concat_ws(",", *bounds, *(F.coalesce(value, F.lit("null")) for value in values))
-    sums = change_sums(records, width, slide).withColumn("message", message)
-    sliding = job.publish("sliding", sums, keys=["window_start", "user_name"], text="message")
+    window = time_window("arrived_at", width_ms, slide_ms)
+    in_last_slide = F.unix_millis("arrived_at") >= F.unix_millis("window.end") - slide_ms
+    windows = per_window(
+        job.with_clock(job.read(AUDIT_TRAIL)).select("*", window),
+        F.col("window"),
+        ["user_name"],
+        total_changes=F.sum("change_count"),
+        last_slide_records=F.count_if(in_last_slide),
+        last_slide_changes=F.sum(F.when(in_last_slide, F.col("change_count"))),
+    )
+    tumbling = job.append_table("tumbling", _CHANGE_SUMS)
+    key = F.concat_ws(",", F.unix_millis("window_start"), "user_name")
+    sliding = job.outbox("sliding", f"{_CHANGE_SUMS}, message string", key)
+
+    def write(closed: DataFrame, batch_id: int) -> None:
+        last_slides = closed.where("last_slide_records > 0").withColumns(
+            {
+                "window_start": F.timestamp_millis(F.unix_millis("window_end") - slide_ms),
+                "total_changes": F.col("last_slide_changes"),
+            }
+        )
+        run_together(
+            spark,
+            lambda: sliding.append(closed.withColumn("message", _change_message()), batch_id),
+            lambda: tumbling.append(last_slides, batch_id),
+        )
+
+    job.each_batch("windows", windows, write)
     job.run()
-    return sliding.read()
+    return sliding.table.read()
 
 
 def busiest_user_per_minute(
@@ -159,7 +187,7 @@ def busiest_user_per_minute(
     """
     job = StreamJob("busiest_user_per_minute", spark, source, output, options)
     records = job.with_clock(job.read(AUDIT_TRAIL).where(has_user()))
-    by_user = records.groupBy(F.window("arrived_at", "1 minute"), "user_name").count()
+    by_user = records.groupBy(time_window("arrived_at", MINUTE_MS), "user_name").count()
     minutes = per_window(
         by_user,
         F.col("window"),
@@ -178,7 +206,7 @@ def audit_wall_clock_windows(
     output: str | None = None,
     options: StreamOptions | None = None,
     *,
-    width: str = "5 seconds",
+    width_ms: int = 5 * SECOND_MS,
 ) -> DataFrame:
     """Count and sum each user's audit records in windows of the clock at processing time.
 
@@ -188,8 +216,8 @@ def audit_wall_clock_windows(
     job = StreamJob("audit_wall_clock_windows", spark, source, output, options)
     stamped = job.read(AUDIT_TRAIL).withColumn("processed_at", F.current_timestamp())
     totals = per_window(
-        stamped.withWatermark("processed_at", job.options.clock_tolerance),
-        F.window("processed_at", width),
+        stamped.withWatermark("processed_at", f"{job.options.clock_tolerance_ms} milliseconds"),
+        time_window("processed_at", width_ms),
         ["user_name"],
         record_count=F.count("*"),
         total_duration=F.sum("duration"),
@@ -200,6 +228,13 @@ def audit_wall_clock_windows(
     return windows.read()
 
 
+def _change_message() -> Column:
+    """Spell ``2021-03-01 08:00:00.0,2021-03-01 08:00:10.0,USER,SUM``; a null reads ``null``."""
+    bounds = (F.concat(utc_text(F.col(f"window_{end}")), F.lit(".0")) for end in ("start", "end"))
+    values = (F.col(name).cast("string") for name in ("user_name", "total_changes"))
+    return F.concat_ws(",", *bounds, *(F.coalesce(value, F.lit("null")) for value in values))
+
+
 def _count_and_range() -> dict[str, Column]:
     return {
         "record_count": F.count("*"),

@@ -1,14 +1,11 @@
-"""The kinds of audit record that jobs single out, and the order in which records arrive."""
+"""The kinds of audit record that jobs single out, and the day that a record belongs to."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidetable.functions.times import is_plausible
-
-LINE_ARRIVAL_ORDER = ("arrived_at", "line_id")
-MESSAGE_ARRIVAL_ORDER = ("arrived_at", "msg_id")
+from tidetable.functions.times import is_plausible, utc_day
 
 
 def is_customer_record() -> Column:
@@ -29,3 +26,8 @@ def has_user() -> Column:
 def has_event_time() -> Column:
     """Tell whether a record can be placed in event time."""
     return is_plausible(F.col("event_ms"))
+
+
+def event_day() -> Column:
+    """Return the UTC day on which a record happened, or null if it has no usable event time."""
+    return F.when(has_event_time(), utc_day(F.col("event_ms")))

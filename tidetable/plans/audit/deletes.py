@@ -9,17 +9,17 @@ from tidetable.functions.numbers import floor_to
 from tidetable.functions.times import MINUTE_MS, SECOND_MS, utc_day
 from tidetable.operators.joins import join_latest
 from tidetable.operators.ordered import KeyedOrder
-from tidetable.operators.ranking import top_per_group
-from tidetable.plans.audit.columns import (
+from tidetable.operators.ranking import first_per_group
+from tidetable.plans.audit.columns import has_event_time, has_user, is_delete
+from tidetable.session import cached, run_together
+from tidetable.sources.readers import read_table
+from tidetable.sources.tables import (
+    AUDIT_TRAIL,
+    BROWSER_EVENTS,
     LINE_ARRIVAL_ORDER,
     MESSAGE_ARRIVAL_ORDER,
-    has_event_time,
-    has_user,
-    is_delete,
+    Source,
 )
-from tidetable.session import cached, run_together
-from tidetable.sources.readers import read_table
-from tidetable.sources.tables import AUDIT_TRAIL, BROWSER_EVENTS, Source
 from tidetable.streaming.feeds import AUDIT_FOLDER
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
@@ -28,7 +28,7 @@ from tidetable.streaming.state import previous_values
 # A delete that follows the same user's last one sooner than this raises an alert.
 ALERT_WITHIN_MS = 10 * SECOND_MS
 
-_DELETE_KEY = ["event_day", "user_name", "event_ms", "audit_id"]
+_DELETE_KEY = ["event_ms", "user_name", "audit_id", "event_day"]
 _DELETE = "event_day date, user_name string, event_ms bigint, audit_id bigint, msg_id bigint"
 
 
@@ -53,8 +53,8 @@ def audit_delete_alerts(
     alerts = job.append_table("alerts", "line_id bigint, user_name string, gap_ms bigint")
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        linked = previous_values(last_deletes, batch, batch_id, LINE_ARRIVAL_ORDER)
-        alerts.append(_too_soon(linked, within_ms), batch_id)
+        with previous_values(last_deletes, batch, batch_id, LINE_ARRIVAL_ORDER) as linked:
+            alerts.append(_too_soon(linked, within_ms), batch_id)
 
     deletes = AUDIT_FOLDER.stream(job).where(is_delete())
     job.each_batch("alerts", deletes.select(*LINE_ARRIVAL_ORDER, "user_name", "event_ms"), alert)
@@ -89,7 +89,7 @@ def delete_alerts_in_event_order(
         neighbours = F.array(*(F.col("cell_ms") + step * within_ms for step in (-1, 0, 1)))
         cells = _in_cell(batch, F.explode(neighbours)).select("user_name", "cell_ms", "event_day")
         deliveries = batch.unionByName(filed.lookup(cells, batch_id))
-        firsts = top_per_group(deliveries, _DELETE_KEY, MESSAGE_ARRIVAL_ORDER, 1, rank="delivery")
+        firsts = first_per_group(deliveries, _DELETE_KEY, MESSAGE_ARRIVAL_ORDER)
         with cached(firsts):
             order = KeyedOrder(firsts, ["user_name"], ["event_ms", "msg_id"])
             linked = order.previous(firsts, previous_event_ms="event_ms")

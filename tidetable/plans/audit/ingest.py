@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidetable.plans.audit.columns import MESSAGE_ARRIVAL_ORDER
+from tidetable.plans.audit.columns import event_day
 from tidetable.sources.records import REJECT_REASON
-from tidetable.sources.tables import AUDIT_FIELDS, AUDIT_TRAIL, Source, field_types
+from tidetable.sources.tables import (
+    AUDIT_FIELDS,
+    AUDIT_TRAIL,
+    MESSAGE_ARRIVAL_ORDER,
+    Source,
+    field_types,
+)
 from tidetable.streaming.feeds import AUDIT_FOLDER, AUDIT_TOPIC
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
-from tidetable.streaming.state import first_occurrences
+from tidetable.streaming.state import add_first_occurrences
 
 
 def audit_file_ingest(
@@ -68,16 +74,17 @@ def audit_drop_redeliveries(
     """Append the first delivery of every audit event to ``first_deliveries``.
 
     Senders reuse their ids, so an event is identified by all of its fields. A repeat is
-    recognised however much later it comes.
+    recognised however much later it comes: the table is stored by the day of the event, and a
+    batch is held against the days that it mentions.
     """
     job = StreamJob("audit_drop_redeliveries", spark, source, output, options)
-    table = job.append_table("first_deliveries", AUDIT_TRAIL.schema)
-    firsts = first_occurrences(
-        job.read(AUDIT_TRAIL), list(field_types(AUDIT_FIELDS)), MESSAGE_ARRIVAL_ORDER
-    )
-    job.each_update("first_deliveries", firsts, table.append)
+    records = job.read(AUDIT_TRAIL).withColumn("event_day", event_day())
+    event = [*field_types(AUDIT_FIELDS), "event_day"]
+    table = job.keyed_table("first_deliveries", records.schema, event, partition_by=["event_day"])
+    add_new = partial(add_first_occurrences, table, order=MESSAGE_ARRIVAL_ORDER)
+    job.each_batch("first_deliveries", records, add_new, cache=False)
     job.run()
-    return table.read()
+    return table.read().drop("event_day")
 
 
 def _ingest_topic(job: StreamJob) -> DataFrame:

@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.functions.times import SECOND_MS, utc_day, window_end_ms, window_start
-from tidetable.plans.audit.columns import LINE_ARRIVAL_ORDER, has_event_time
-from tidetable.session import cached, run_together
+from tidetable.plans.audit.columns import has_event_time
 from tidetable.sources.readers import read_table
-from tidetable.sources.tables import AUDIT_TRAIL, Source
+from tidetable.sources.tables import AUDIT_TRAIL, LINE_ARRIVAL_ORDER, Source
 from tidetable.streaming.feeds import AUDIT_FOLDER, AUDIT_TOPIC
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
 from tidetable.streaming.state import add_totals
-from tidetable.streaming.watermarks import ClockedEventWindows, ObservedClock
+from tidetable.streaming.watermarks import ClockedEventWindows, ObservedEventWindows
 from tidetable.streaming.windows import per_window
 
 # How long a window of event time waits for stragglers.
@@ -66,10 +65,11 @@ def audit_event_counts_to_topic(
         FOLDER_WINDOWS.window(),
         record_count=F.count("*"),
         message=F.concat_ws(" = ", first_event_ms, F.count("*")),
-    )
-    counts = job.publish("counts", windows.drop("window_end"), ["window_start"], text="message")
+    ).drop("window_end")
+    counts = job.outbox("counts", windows.schema, key=F.unix_millis("window_start"))
+    job.each_batch("counts", windows, counts.append)
     job.run()
-    return counts.read()
+    return counts.table.read()
 
 
 def user_counts_by_event_time(
@@ -109,30 +109,26 @@ def audit_counts_by_observed_watermark(
     table ``counts`` is kept current, and late records are appended to ``late``.
     """
     job = StreamJob("audit_counts_by_observed_watermark", spark, source, output, options)
-    clock = ObservedClock(job, "state/clock")
-    counts = job.keyed_table("counts", _SECOND_COUNTS, ["event_day", "window_start"], ["event_day"])
-    late = job.append_table("late", f"{AUDIT_TRAIL.schema}, watermark_at timestamp")
-
-    event_ms, watermark_ms = F.col("event_ms"), F.col("observed_ms") - grace_ms
-    is_late = window_end_ms(event_ms, SECOND_MS) <= watermark_ms
-    verdict = {
-        "event_day": utc_day(event_ms),
-        "window_start": window_start(event_ms, SECOND_MS),
-        "watermark_at": F.timestamp_millis(watermark_ms),
-        "on_time_count": (~is_late).cast("bigint"),
-        "late_count": is_late.cast("bigint"),
-    }
+    seconds = ObservedEventWindows(job, "state/watermark", SECOND_MS, grace_ms)
+    counts = job.keyed_table("counts", _SECOND_COUNTS, ["window_start", "event_day"], ["event_day"])
+    late = job.append_table("late", f"{AUDIT_TRAIL.schema}, closed_at timestamp")
+
+    def tally(records: DataFrame, on_time_count: int, late_count: int) -> DataFrame:
+        return records.select(
+            utc_day(F.col("event_ms")).alias("event_day"),
+            window_start(F.col("event_ms"), SECOND_MS).alias("window_start"),
+            F.lit(on_time_count).alias("on_time_count"),
+            F.lit(late_count).alias("late_count"),
+        )
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        with cached(clock.advance(batch, batch_id)) as timed:
-            records = timed.withColumns(verdict)
-            run_together(
-                spark,
-                lambda: add_totals(counts, records, batch_id),
-                lambda: late.append(records.where(is_late), batch_id),
-            )
-
-    job.each_batch("counts", job.read(AUDIT_TRAIL).where(has_event_time()), count)
+        with seconds.late(batch, batch_id) as late_records:
+            late.append(late_records, batch_id)
+        # Every record is counted as on time, and the few late ones are then moved over.
+        tallies = tally(batch, 1, 0).union(tally(late.read_batch(batch_id), -1, 1))
+        add_totals(counts, tallies, batch_id)
+
+    job.each_batch("counts", job.read(AUDIT_TRAIL).where(has_event_time()), count, cache=False)
     job.run()
     return counts.read().drop("event_day")
 

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.functions.times import SECOND_MS, utc_day
 from tidetable.operators.sessions import Sessions
-from tidetable.plans.audit.columns import has_event_time, has_user
+from tidetable.plans.audit.columns import event_day, has_event_time, has_user
 from tidetable.session import cached
 from tidetable.sources.tables import AUDIT_TRAIL, Source
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
+from tidetable.streaming.state import add_totals
 
+_DAILY_ACTIVITY = (
+    "event_day date, user_name string, entity string, operation_name string, "
+    "record_count bigint, total_duration bigint, total_changes bigint"
+)
 _SESSION = ["user_name", "first_event_ms", "last_event_ms"]
 _SESSION_TABLE = (
     "event_day date, user_name string, first_event_ms bigint, last_event_ms bigint, "
@@ -28,22 +35,21 @@ def audit_daily_rollup(
 ) -> DataFrame:
     """Maintain the audit activity per UTC day, user, entity and operation.
 
-    The table ``daily_activity`` is stored by day. Records without a plausible event time are
-    kept under a null day.
+    The table ``daily_activity`` is stored by day, with a null day for records without a usable
+    event time. A streaming aggregation could never forget a day; here a batch's sums are added
+    to the stored rows of just the days that it mentions.
     """
     job = StreamJob("audit_daily_rollup", spark, source, output, options)
     keys = ["event_day", "user_name", "entity", "operation_name"]
-    totals = (
-        job.read(AUDIT_TRAIL)
-        .withColumn("event_day", F.when(has_event_time(), utc_day(F.col("event_ms"))))
-        .groupBy(keys)
-        .agg(
-            F.count("*").alias("record_count"),
-            F.sum("duration").alias("total_duration"),
-            F.sum("change_count").alias("total_changes"),
-        )
+    increments = job.read(AUDIT_TRAIL).select(
+        event_day().alias("event_day"),
+        *keys[1:],
+        F.lit(1).alias("record_count"),
+        F.col("duration").alias("total_duration"),
+        F.col("change_count").alias("total_changes"),
     )
-    activity = job.upsert("daily_activity", totals, keys, partition_by=["event_day"])
+    activity = job.keyed_table("daily_activity", _DAILY_ACTIVITY, keys, partition_by=["event_day"])
+    job.each_batch("daily_activity", increments, partial(add_totals, activity), cache=False)
     job.run()
     return activity.read()
 
@@ -87,7 +93,7 @@ def audit_event_time_sessions(
         F.col("change_count").alias("total_changes"),
         F.lit(1).alias("new_records"),
     )
-    job.each_update("sessions", spans, revise)
+    job.each_batch("sessions", spans, revise, cache=False)
     job.run()
     return table.read().drop("event_day")
 

@@ -76,14 +76,14 @@ def approx_heavy_users(
     if not 0 < error <= share:
         raise ValueError("error must be positive and at most share")
     job = StreamJob("approx_heavy_users", spark, source, output, options)
-    summary = job.keyed_table("summary", f"stream string, {SUMMARY_SCHEMA}", ["stream"])
+    summary = job.snapshot_table("state/summary", SUMMARY_SCHEMA)
 
     def fold(users: DataFrame, batch_id: int) -> None:
         folded = fold_into_summary(summary.read(before=batch_id), users, math.ceil(1 / error))
-        summary.upsert(folded.withColumn("stream", F.lit(AUDIT_TRAIL.name)), batch_id)
+        summary.replace(folded, batch_id)
 
     users = job.read(AUDIT_TRAIL).where(has_user()).select(F.col("user_name").alias("item"))
-    job.each_update("summary", users, fold)
+    job.each_batch("summary", users, fold, cache=False)
     job.run()
     heavy = frequent_items(summary.read(), share)
     return heavy.toDF("user_name", "approx_records", "total_records")

@@ -12,7 +12,7 @@ from tidetable.sources.tables import AUDIT_FIELDS, Source
 from tidetable.streaming.feeds import AUDIT_FOLDER
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
-from tidetable.streaming.windows import per_window
+from tidetable.streaming.windows import per_window, time_window
 
 COUNT_SECONDS = 5
 
@@ -125,4 +125,4 @@ def audit_split_and_merge(
 
 
 def _count_window() -> Column:
-    return F.window("arrived_at", f"{COUNT_SECONDS} seconds")
+    return time_window("arrived_at", COUNT_SECONDS * SECOND_MS)

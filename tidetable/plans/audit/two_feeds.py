@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidetable.functions.times import SECOND_MS, window_start
+from tidetable.functions.numbers import floor_to
+from tidetable.functions.times import SECOND_MS, utc_day
 from tidetable.plans.audit.columns import has_event_time, has_user
 from tidetable.sources.tables import AUDIT_TRAIL, BROWSER_EVENTS, Source
 from tidetable.streaming.feeds import AUDIT_FOLDER, AUDIT_TOPIC
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
-from tidetable.streaming.windows import window_join
+from tidetable.streaming.state import add_totals
+from tidetable.streaming.window_join import window_join
 
 
 def audit_feed_window_join(
@@ -20,19 +24,16 @@ def audit_feed_window_join(
     output: str | None = None,
     options: StreamOptions | None = None,
     *,
-    width: str = "5 seconds",
-    lanes: int = 4,
+    width_ms: int = 5 * SECOND_MS,
 ) -> DataFrame:
     """Pair the audit folder's lines with the topic's messages by user and window of arrival.
 
-    A pair is appended to ``pairs`` as soon as both halves are there. ``lanes`` is the number of
-    tasks that share one user's window; it must stay the same when the job is resumed.
+    A pair is appended to ``pairs`` as soon as both halves are there.
     """
     job = StreamJob("audit_feed_window_join", spark, source, output, options)
-    lines = job.with_clock(AUDIT_FOLDER.stream(job).select("line_id", "user_name", "arrived_at"))
-    messages = job.with_clock(AUDIT_TOPIC.stream(job).select("msg_id", "user_name", "arrived_at"))
-    joined = window_join(lines, messages, "user_name", width, left_id="line_id", lanes=lanes)
-    pairs = job.append("pairs", joined.select("line_id", "msg_id", "user_name", "window_start"))
+    lines = AUDIT_FOLDER.stream(job).select("line_id", "user_name", "arrived_at")
+    messages = AUDIT_TOPIC.stream(job).select("msg_id", "user_name", "arrived_at")
+    pairs = window_join(job, "pairs", lines, messages, "user_name", width_ms)
     job.run()
     return pairs.read()
 
@@ -70,24 +71,25 @@ def browser_audit_window_activity(
     """Compare a user's audit and browser activity in the same window of event time.
 
     The two sides are counted, never paired: the number of pairs is the product of the counts.
-    The table ``activity`` holds the windows with both sides, and late records revise it.
+    The table ``activity`` is stored by day and revised by late records. It also holds the windows
+    that have only one side so far; the result leaves those out.
     """
     job = StreamJob("browser_audit_window_activity", spark, source, output, options)
-    counts = (
-        _tagged_union(job.read(AUDIT_TRAIL), job.read(BROWSER_EVENTS), "user_name", "event_ms")
-        .where(has_user() & has_event_time())
-        .groupBy(window_start(F.col("event_ms"), width_ms).alias("window_start"), "user_name")
-        .agg(
-            F.count_if("is_first").alias("audit_count"),
-            F.count_if(~F.col("is_first")).alias("browser_count"),
-        )
-        .withColumn("pair_count", F.col("audit_count") * F.col("browser_count"))
-    )
-    activity = job.upsert(
-        "activity", counts.where(F.col("pair_count") > 0), ["window_start", "user_name"]
+    both = _tagged_union(job.read(AUDIT_TRAIL), job.read(BROWSER_EVENTS), "user_name", "event_ms")
+    start_ms = floor_to(F.col("event_ms"), width_ms)
+    increments = both.where(has_user() & has_event_time()).select(
+        F.timestamp_millis(start_ms).alias("window_start"),
+        "user_name",
+        utc_day(start_ms).alias("event_day"),
+        F.col("is_first").cast("bigint").alias("audit_count"),
+        (~F.col("is_first")).cast("bigint").alias("browser_count"),
     )
+    keys = ["window_start", "user_name", "event_day"]
+    activity = job.keyed_table("activity", increments.schema, keys, partition_by=["event_day"])
+    job.each_batch("activity", increments, partial(add_totals, activity), cache=False)
     job.run()
-    return activity.read()
+    pairs = F.col("audit_count") * F.col("browser_count")
+    return activity.read().drop("event_day").withColumn("pair_count", pairs).where(pairs > 0)
 
 
 def _tagged_union(first: DataFrame, second: DataFrame, *columns: str) -> DataFrame:

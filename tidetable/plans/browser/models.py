@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.times import utc_day
 from tidetable.operators.chains import reach_chances
-from tidetable.operators.ranking import top_per_group
+from tidetable.operators.joins import broadcast_if_small
+from tidetable.operators.ranking import first_per_group
 from tidetable.plans.browser.history import action_transitions
 from tidetable.plans.browser.steps import LOGOUT, read_steps
 from tidetable.session import materialize
@@ -48,7 +49,7 @@ def next_action_prediction(
     predictions = predict_actions(steps.where(~is_test), steps.where(is_test).select(context))
     return (
         steps.where(is_test)
-        .join(materialize(predictions), context)
+        .join(broadcast_if_small(materialize(predictions)), context)
         .withColumnRenamed("action_name", "actual_action")
         .select(
             "user_name",
@@ -68,34 +69,34 @@ def predict_actions(training: DataFrame, contexts: DataFrame) -> DataFrame:
     their own favourite. Each answer scores the number of times it followed the action, times how
     much more than others the user likes it. With neither known, it is the commonest action.
     """
-    counts = materialize(training.groupBy("user_name", "previous_action", "action_name").count())
-
-    def steps_by(*keys: str) -> DataFrame:
-        return counts.groupBy(*keys, "action_name").agg(F.sum("count").alias("steps"))
-
-    def best(rows: DataFrame, keys: list[str], score: str) -> DataFrame:
-        top = top_per_group(rows, keys, [F.desc(score), F.asc("action_name")], 1, rank="place")
-        return top.select(*keys, "action_name")
-
-    overall, followers, habits = steps_by(), steps_by("previous_action"), steps_by("user_name")
+    followers = materialize(training.groupBy("previous_action", "action_name").count())
+    habits = materialize(training.groupBy("user_name", "action_name").count())
+    overall = followers.groupBy("action_name").agg(F.sum("count").alias("overall"))
     all_steps, commonest = overall.agg(
-        F.sum("steps"), F.min(F.struct(-F.col("steps"), "action_name"))["action_name"]
+        F.sum("overall"), F.min(F.struct(-F.col("overall"), "action_name"))["action_name"]
     ).first()
-    shares = overall.select("action_name", (F.col("steps") / F.lit(all_steps)).alias("share"))
-    likings = habits.join(shares, "action_name").select(
-        "user_name", "action_name", (F.col("steps") / F.col("share")).alias("liking")
+    likings = habits.join(broadcast_if_small(overall), "action_name").select(
+        "user_name", "action_name", F.col("count") / F.col("overall") * F.lit(all_steps)
     )
 
-    contexts = contexts.distinct()
-    usual = contexts.join(best(followers, ["previous_action"], "steps"), "previous_action", "left")
-    usual = usual.withColumn("action_name", F.coalesce("action_name", F.lit(commonest)))
-    favourite = contexts.join(best(habits, ["user_name"], "steps"), "user_name")
-    scored = (
-        usual.unionByName(favourite)
-        .join(followers, ["previous_action", "action_name"], "left")
-        .join(likings, ["user_name", "action_name"], "left")
-        .fillna(0, ["steps", "liking"])
-        .withColumn("score", F.col("steps") * (F.col("liking") + HABIT_PRIOR_STEPS))
+    def most_frequent(counts: DataFrame, key: str, name: str) -> DataFrame:
+        first = first_per_group(counts, [key], [F.desc("count"), "action_name"])
+        return first.select(key, F.col("action_name").alias(name))
+
+    choices = (
+        contexts.distinct()
+        .join(most_frequent(followers, "previous_action", "usual"), "previous_action", "left")
+        .join(most_frequent(habits, "user_name", "favourite"), "user_name", "left")
     )
-    chosen = best(scored, contexts.columns, "score")
-    return chosen.withColumnRenamed("action_name", "predicted_action")
+    for answer in ("usual", "favourite"):
+        transition, habit = ["previous_action", answer], ["user_name", answer]
+        score = F.expr(f"nvl(followed, 0) * (nvl(liking, 0) + {HABIT_PRIOR_STEPS})")
+        choices = (
+            choices.join(followers.toDF(*transition, "followed"), transition, "left")
+            .join(likings.toDF(*habit, "liking"), habit, "left")
+            .withColumn(f"{answer}_score", score)
+            .drop("followed", "liking")
+        )
+    favoured = F.when(F.col("favourite_score") > F.col("usual_score"), F.col("favourite"))
+    prediction = F.coalesce(favoured, "usual", F.lit(commonest))
+    return choices.select(*contexts.columns, prediction.alias("predicted_action"))

@@ -28,8 +28,16 @@ def read_history(spark: SparkSession, source: Source) -> tuple[DataFrame, KeyedO
     events = read_table(spark, source, BROWSER_EVENTS)
     events = events.where(is_plausible(F.col("event_ms"))).dropna()
     order = KeyedOrder(events, ["user_name"], ["event_ms", "event_id", "action_name"])
-    linked = order.previous(events.distinct(), previous_action="action_name", previous_ms="event_ms")
-    return linked, order
+    if order.has_heavy_ties:
+        events = events.distinct()
+    # In this order a repeat comes right after its original, so it takes no shuffle of its own.
+    linked = order.previous(
+        events, previous_ms="event_ms", previous_id="event_id", previous_action="action_name"
+    )
+    is_repeat = F.expr(
+        "event_ms <=> previous_ms AND event_id <=> previous_id AND action_name <=> previous_action"
+    )
+    return linked.where(~is_repeat).drop("previous_id"), order
 
 
 def read_steps(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidetable.functions.times import SECOND_MS
 from tidetable.plans.browser.steps import LOGOUT, continues_visit
 from tidetable.sources.records import REJECT_REASON
-from tidetable.sources.tables import Source
+from tidetable.sources.tables import LINE_ARRIVAL_ORDER, Source
 from tidetable.streaming.feeds import BROWSER_FOLDER
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
 from tidetable.streaming.state import previous_values
-from tidetable.streaming.windows import per_window
+from tidetable.streaming.windows import per_window, time_window
 
 # Reported in place of the previous action when an event opens a visit.
 NO_ACTION = "None"
@@ -39,7 +40,7 @@ def browser_action_counts(
     output: str | None = None,
     options: StreamOptions | None = None,
     *,
-    width: str = "10 seconds",
+    width_ms: int = 10 * SECOND_MS,
 ) -> DataFrame:
     """Count browser events by user and action in windows of arrival time.
 
@@ -48,7 +49,7 @@ def browser_action_counts(
     job = StreamJob("browser_action_counts", spark, source, output, options)
     windows = per_window(
         job.with_clock(BROWSER_FOLDER.stream(job)),
-        F.window("arrived_at", width),
+        time_window("arrived_at", width_ms),
         ["user_name", "action_name"],
         event_count=F.count("*"),
     )
@@ -76,22 +77,17 @@ def browser_action_durations(
     durations = job.append_table(
         "durations", "line_id bigint, user_name string, previous_action string, duration_ms bigint"
     )
+    logs_out = F.col("action_name") == LOGOUT
+    in_visit = continues_visit("previous_action_name")
+    elapsed_ms = F.try_subtract("event_ms", "previous_event_ms")
+    measures = {
+        "previous_action": F.when(in_visit, F.col("previous_action_name")).otherwise(NO_ACTION),
+        "duration_ms": F.when(in_visit, elapsed_ms).otherwise(0),
+    }
 
-    def measure(events: DataFrame, batch_id: int) -> None:
-        logged_out = F.col("action_name") == LOGOUT
-        linked = previous_values(
-            last_actions, events, batch_id, ["arrived_at", "line_id"], forget_if=logged_out
-        )
-        in_visit = continues_visit("previous_action_name")
-        previous_action = F.when(in_visit, F.col("previous_action_name")).otherwise(NO_ACTION)
-        elapsed = F.try_subtract("event_ms", "previous_event_ms")
-        measured = linked.select(
-            "line_id",
-            "user_name",
-            previous_action.alias("previous_action"),
-            F.when(in_visit, elapsed).otherwise(0).alias("duration_ms"),
-        )
-        durations.append(measured, batch_id)
+    def measure(batch: DataFrame, batch_id: int) -> None:
+        with previous_values(last_actions, batch, batch_id, LINE_ARRIVAL_ORDER, logs_out) as linked:
+            durations.append(linked.withColumns(measures), batch_id)
 
     job.each_batch("durations", BROWSER_FOLDER.stream(job).drop("event_id"), measure)
     job.run()

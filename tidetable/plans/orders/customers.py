@@ -10,7 +10,7 @@ from tidetable.operators.ranking import first_rows
 from tidetable.plans.orders.columns import order_day, order_value, usable_rate
 from tidetable.plans.orders.pricing import publish_enhanced_sales
 from tidetable.session import scratch_path
-from tidetable.sinks.exports import write_tables
+from tidetable.sinks.exports import deliver, write_tables
 from tidetable.sources.readers import read_table, register_table
 from tidetable.sources.tables import SALES_ORDERS, Source
 
@@ -84,14 +84,16 @@ def customer_product_report(
     return summary
 
 
-def customer_quantity_and_rate(spark: SparkSession, source: Source) -> DataFrame:
+def customer_quantity_and_rate(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Give each customer's total quantity and plain mean rate, as records of declared types."""
     summary = (
         register_table(spark, source, SALES_ORDERS)
         .groupBy("customer_name")
         .agg(F.sum("quantity").alias("total_quantity"), F.avg(usable_rate()).alias("avg_rate"))
     )
-    return summary.to(StructType.fromDDL(CUSTOMER_SUMMARY_SCHEMA))
+    return deliver(summary.to(StructType.fromDDL(CUSTOMER_SUMMARY_SCHEMA)), output)
 
 
 def quantities_by_customer_product(orders: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidetable.operators.ranking import top_per_group
+from tidetable.operators.joins import broadcast_if_small
+from tidetable.operators.ranking import first_per_group
 from tidetable.plans.orders.columns import (
     PERIOD_FIRST_DAY,
     PERIOD_LAST_DAY,
@@ -45,8 +46,7 @@ def product_totals(orders: DataFrame) -> DataFrame:
 
 def latest_versions(lines: DataFrame) -> DataFrame:
     """Keep each order's last delivered line; the higher line id settles a tie."""
-    newest_first = [F.desc("delivered_at"), F.desc("line_id")]
-    return top_per_group(lines, ["order_id"], newest_first, 1, rank="_age").drop("_age")
+    return first_per_group(lines, ["order_id"], [F.desc("delivered_at"), F.desc("line_id")])
 
 
 def order_file_report(
@@ -106,12 +106,13 @@ def order_file_upsert(spark: SparkSession, source: Source, output: str | None =
     lines, bad_lines = ORDER_FILES.read(spark, source)
     delivered = materialize(latest_versions(lines).select(SALES_ORDERS.columns))
 
-    has_id = F.col("order_id").isNotNull()
-    untouched = stored.where(has_id).join(delivered, "order_id", "left_anti")
-    kept = untouched.unionByName(stored.where(~has_id)).withColumn("row_origin", F.lit("kept"))
-    stored_ids = stored.select("order_id", F.lit("updated").alias("row_origin")).distinct()
-    changed = delivered.join(stored_ids, "order_id", "left").fillna({"row_origin": "inserted"})
-    merged = kept.unionByName(changed)
+    delivered_ids = broadcast_if_small(delivered.select("order_id"))
+    kept = stored.join(delivered_ids, "order_id", "left_anti")
+    updated_ids = stored.select("order_id").join(delivered_ids, "order_id", "left_semi").distinct()
+    changed = delivered.join(
+        updated_ids.withColumn("row_origin", F.lit("updated")), "order_id", "left"
+    ).fillna({"row_origin": "inserted"})
+    merged = kept.withColumn("row_origin", F.lit("kept")).unionByName(changed)
 
     version = write_version(output, {SALES_ORDERS.name: merged, "quarantine": bad_lines})
     return spark.read.schema(merged.schema).parquet(f"{version}/{SALES_ORDERS.name}")

@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.plans.orders.columns import is_dated_between, order_day, order_value
-from tidetable.session import run_together, scratch_path
-from tidetable.sinks.exports import export_csv_file, export_text_lines, replace_days, write_version
+from tidetable.session import local_table, materialize, run_together, scratch_path
+from tidetable.sinks.exports import (
+    export_csv_file,
+    export_text_lines,
+    replace_days,
+    stored_days,
+    write_version,
+)
 from tidetable.sources.readers import read_table, register_table
 from tidetable.sources.tables import PRODUCT_VENDOR, SALES_ORDERS, Source
 
@@ -65,25 +71,40 @@ def daily_product_totals(
     """Build the table of order totals per day and product, or rebuild some of its days.
 
     ``daily_totals`` is stored by day, and the result is all of it. The days from ``first_day``
-    to ``last_day`` are replaced and the others left alone. Orders without a valid date belong to
-    no day; each run lists them in a new version of ``quarantine``.
+    to ``last_day`` are replaced and the others left alone; a stored day that has lost all its
+    orders is replaced by one row with an ``order_count`` of 0. Orders without a valid date belong
+    to no day; each run lists them in a new version of ``quarantine``.
     """
     output = output or scratch_path(spark, "daily_product_totals")
+    table = f"{output}/daily_totals"
     orders = read_table(spark, source, SALES_ORDERS)
     totals = (
         orders.where(is_dated_between(first_day, last_day))
-        .groupBy(order_day().alias("order_day"), "product")
+        .groupBy("order_date", "product")
         .agg(
             F.count("*").alias("order_count"),
             F.sum("quantity").alias("total_quantity"),
             F.sum(order_value()).alias("total_value"),
         )
+        .select(order_day().alias("order_day"), "*")
+        .drop("order_date")
     )
+    days = stored_days(spark, table, "order_day")
+    if rebuilt := [day for day in days if first_day <= day <= last_day]:
+        totals = _with_empty_days(materialize(totals), rebuilt)
     undated = {"undated_orders": orders.where(order_day().isNull())}
-    table = f"{output}/daily_totals"
     run_together(
         spark,
-        lambda: replace_days(totals, table, "order_day", first_day, last_day),
+        lambda: replace_days(totals, table, "order_day", sort_by="product"),
         lambda: write_version(f"{output}/quarantine", undated),
     )
-    return spark.read.schema(totals.schema).parquet(table).select(totals.columns)
+    stored = spark.read.schema(totals.schema).parquet(table)
+    return stored.where("order_count > 0").select(totals.columns)
+
+
+def _with_empty_days(totals: DataFrame, days: list[dt.date]) -> DataFrame:
+    zeros = local_table(
+        totals.sparkSession, [(day, 0) for day in days], "order_day date, order_count bigint"
+    )
+    empty = zeros.join(totals.select("order_day").distinct(), "order_day", "left_anti")
+    return totals.unionByName(empty, allowMissingColumns=True)

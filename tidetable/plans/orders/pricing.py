@@ -16,6 +16,7 @@ from tidetable.plans.orders.columns import (
     is_dated_between,
     order_value,
 )
+from tidetable.sinks.exports import deliver
 from tidetable.sources.readers import read_table
 from tidetable.sources.tables import SALES_ORDERS, Source
 
@@ -63,6 +64,7 @@ def orders_in_date_range(
 def order_net_values(
     spark: SparkSession,
     source: Source,
+    output: str | None = None,
     *,
     discounts: Mapping[str, float] = PRODUCT_DISCOUNTS,
     strict: bool = False,
@@ -73,6 +75,7 @@ def order_net_values(
     """
     orders = read_table(spark, source, SALES_ORDERS)
     net_value = order_value() * (1 - F.col("discount"))
-    return orders.withColumn("discount", discount(discounts, strict)).select(
+    priced = orders.withColumn("discount", discount(discounts, strict)).select(
         "order_id", "product", "discount", net_value.alias("net_value")
     )
+    return deliver(priced, output)

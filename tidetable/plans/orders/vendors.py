@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidetable.operators.ranking import top_per_group
 from tidetable.plans.orders.columns import PRODUCT_DISCOUNTS, discount, order_day, order_value
 from tidetable.plans.orders.customers import quantities_by_customer_product
+from tidetable.sinks.exports import deliver
 from tidetable.sources.readers import read_table, register_table
 from tidetable.sources.tables import PRODUCT_VENDOR, SALES_ORDERS, Source
 
@@ -25,8 +26,8 @@ def quantities_by_product_vendor(orders: DataFrame, vendors: DataFrame) -> DataF
     """
     ordered = orders.groupBy("product").agg(F.sum("quantity").alias("quantity"))
     listed = vendors.groupBy("product", "vendor").agg(F.count("*").alias("listings"))
-    total = F.col("quantity") * F.col("listings")
-    return ordered.join(listed, "product").select("product", "vendor", total.alias("total_quantity"))
+    total = (F.col("quantity") * F.col("listings")).alias("total_quantity")
+    return ordered.join(listed, "product").select("product", "vendor", total)
 
 
 def suppliers(vendors: DataFrame) -> DataFrame:
@@ -34,25 +35,31 @@ def suppliers(vendors: DataFrame) -> DataFrame:
     return vendors.dropna().distinct()
 
 
-def product_vendor_quantities(spark: SparkSession, source: Source) -> DataFrame:
+def product_vendor_quantities(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Register orders and vendors as tables, and total the quantity per product and vendor."""
-    return quantities_by_product_vendor(
+    quantities = quantities_by_product_vendor(
         register_table(spark, source, SALES_ORDERS), register_table(spark, source, PRODUCT_VENDOR)
     )
+    return deliver(quantities, output)
 
 
-def vendor_item_counts(spark: SparkSession, source: Source) -> DataFrame:
+def vendor_item_counts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Total the items ordered from each vendor."""
     quantities = quantities_by_product_vendor(
         read_table(spark, source, SALES_ORDERS), read_table(spark, source, PRODUCT_VENDOR)
     )
-    return quantities.groupBy("vendor").agg(F.sum("total_quantity").alias("item_count"))
+    items = quantities.groupBy("vendor").agg(F.sum("total_quantity").alias("item_count"))
+    return deliver(items, output)
 
 
-def vendor_product_counts(spark: SparkSession, source: Source) -> DataFrame:
+def vendor_product_counts(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Count each vendor's entries in the product list."""
     vendors = read_table(spark, source, PRODUCT_VENDOR)
-    return vendors.groupBy("vendor").agg(F.count("*").alias("product_count"))
+    return deliver(vendors.groupBy("vendor").agg(F.count("*").alias("product_count")), output)
 
 
 def vendor_monthly_net_value(

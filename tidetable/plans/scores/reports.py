@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.functions.numbers import finite
-from tidetable.operators.joins import join_groups
-from tidetable.operators.ranking import descending_rank, top_per_group, value_distribution
-from tidetable.session import scratch_path
+from tidetable.operators.joins import broadcast_if_small, join_groups
+from tidetable.operators.ranking import descending_rank, first_per_group, value_distribution
+from tidetable.session import materialize, scratch_path
 from tidetable.sinks.exports import write_tables
 from tidetable.sources.readers import read_table, register_table
 from tidetable.sources.tables import STUDENT_SCORES, Source
@@ -50,7 +50,7 @@ def top_students(totals: DataFrame) -> DataFrame:
     """Give each subject its highest total and who scored it; ties go by name."""
     scored = totals.select("subject", "student", "total_score").dropna(subset="total_score")
     best_first = [F.desc("total_score"), F.asc_nulls_last("student")]
-    return top_per_group(scored, ["subject"], best_first, 1, rank="place").drop("place")
+    return first_per_group(scored, ["subject"], best_first)
 
 
 def physics_totals(
@@ -124,4 +124,4 @@ def subject_score_ranks(spark: SparkSession, source: Source) -> DataFrame:
         F.col("group_mean").alias("subject_avg"),
     )
     scores = totals.select("student", "subject", "total_score")
-    return join_groups(scores, ranks, ["subject", "total_score"])
+    return join_groups(scores, broadcast_if_small(materialize(ranks)), ["subject", "total_score"])

@@ -17,8 +17,12 @@ from pyspark.sql.types import StructType
 
 def build_session(app_name: str = "tidetable") -> SparkSession:
     """Start or join a UTC session; master, memory and partitions come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name)
-    return builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,6 +56,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     try:
         yield rows.persist()
     finally:
@@ -65,9 +72,17 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Submit independent Spark actions at once, wait for all, and raise the first failure."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+@contextmanager
+def meanwhile(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[None]:
+    """Run Spark actions alongside a block; at its end, wait for all and raise the first failure."""
+    with ThreadPoolExecutor(len(actions) + 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield
     for action in running:
         action.result()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions at the same time."""
+    with meanwhile(spark, *actions[1:]):
+        actions[0]()

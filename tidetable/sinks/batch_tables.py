@@ -7,8 +7,10 @@ batch whose folder exists is not written again.
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,10 @@ from pyspark.sql.types import StructType
 
 from tidetable import files
 from tidetable.operators.joins import narrow_to_keys
+from tidetable.session import cached
+
+# The file in a keyed table's folder that tells readers its columns and keys.
+_DEFINITION = "_table.json"
 
 
 class AppendTable:
@@ -24,22 +30,49 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._spark = spark
         self._path = path
-        self._schema = schema
+        self._schema = schema.toNullable()
         files.make_folder(spark, path)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless an earlier attempt already did."""
-        folder = f"{self._path}/batch={batch_id}"
-        if files.exists(self._spark, folder):
-            _compute_only(rows)
-            return
-        with files.staged(self._spark, folder) as staging:
-            rows.to(self._schema).write.parquet(staging)
+        _write_once(self._spark, rows.to(self._schema), f"{self._path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """Return the rows of all batches."""
         return self._spark.read.schema(self._schema).parquet(self._path).drop("batch")
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """Return the rows that one batch added."""
+        return self._spark.read.schema(self._schema).parquet(f"{self._path}/batch={batch_id}")
+
+
+class SnapshotTable:
+    """A small table that each micro-batch replaces as a whole, to hand it on to the next."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._spark = spark
+        self._path = path
+        self._schema = schema.toNullable()
+        self._written_here: list[str] = []
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """Return the current rows, or the rows as they were before a batch."""
+        names = files.list_names(self._spark, self._path)
+        batches = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+        earlier = [batch_id for batch_id in batches if batch_id < before]
+        reader = self._spark.read.schema(self._schema)
+        if not earlier:
+            return reader.parquet().limit(0)
+        return reader.parquet(f"{self._path}/batch={max(earlier)}")
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the table's new rows. The last ones stay, in case the batch must run again."""
+        folder = f"{self._path}/batch={batch_id}"
+        if _write_once(self._spark, rows.to(self._schema), folder):
+            self._written_here.append(folder)
+        if len(self._written_here) > 2:
+            files.remove_own(self._spark, self._written_here.pop(0))
+
 
 class KeyedTable:
     """A table with one row per key, which micro-batches insert, replace and remove.
@@ -68,7 +101,20 @@ class KeyedTable:
         self._schema = schema
         self._partition_by = list(partition_by)
         self._written_here: set[range] = set()
-        files.make_folder(spark, path)
+        if not self.is_at(spark, path):
+            definition = {"schema": schema.jsonValue(), "keys": keys, "partition_by": partition_by}
+            files.write_note(spark, f"{path}/{_DEFINITION}", json.dumps(definition))
+
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        """Tell whether a folder holds a keyed table."""
+        return files.exists(spark, f"{path}/{_DEFINITION}")
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """Open the existing table in a folder."""
+        definition = json.loads(files.read_note(spark, f"{path}/{_DEFINITION}"))
+        return cls(spark, path, StructType.fromJson(definition.pop("schema")), **definition)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """Return the current rows, or the rows as they were before a batch."""
@@ -86,20 +132,28 @@ class KeyedTable:
         if spans:
             for name in self._partition_by:
                 touched = [value for (value,) in probe.select(name).distinct().collect()]
-                changes = changes.where(F.col(name).isin(touched) | F.col(name).isNull())
+                is_touched = F.col(name).isin(touched) | (F.isnull(name) & F.lit(None in touched))
+                changes = changes.where(is_touched)
             changes = narrow_to_keys(changes, probe)
         return self._present(self._newest(changes, spans))
 
+    @contextmanager
+    def stored_for(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Yield the ``lookup`` of the keys in ``rows``, with both cached for the block."""
+        if not self._spans(before=batch_id):
+            yield self.read(before=batch_id)
+            return
+        with cached(rows), cached(self.lookup(rows.select(self.keys), batch_id)) as stored:
+            yield stored
+
     def upsert(self, rows: DataFrame, batch_id: int, remove_if: Column | None = None) -> None:
         """Store a batch's changed rows, one per key; those that meet ``remove_if`` are removed."""
-        span = range(batch_id, batch_id + 1)
-        if files.exists(self._spark, self._folder(span)):
-            _compute_only(rows)
-            return
         self._merge_before(batch_id)
-        removed = F.lit(False) if remove_if is None else remove_if
-        columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        self._write(rows.select(*columns, removed.alias("_removed")), span)
+        flagged = rows.withColumn("_removed", F.lit(False) if remove_if is None else remove_if)
+        self._write(flagged.to(self._stored_schema()), range(batch_id, batch_id + 1))
+
+    def _stored_schema(self) -> StructType:
+        return self._schema.toNullable().add("_removed", "boolean")
 
     def _folder(self, span: range) -> str:
         return f"{self._path}/batches={span[0]:012d}-{span[-1]:012d}"
@@ -118,7 +172,7 @@ class KeyedTable:
         return spans
 
     def _scan(self, spans: list[range]) -> DataFrame:
-        schema = StructType(list(self._schema)).add("_removed", "boolean").add("batches", "string")
+        schema = self._stored_schema().add("batches", "string")
         reader = self._spark.read.schema(schema).option("basePath", self._path)
         return reader.parquet(*map(self._folder, spans)) if spans else reader.parquet().limit(0)
 
@@ -126,36 +180,52 @@ class KeyedTable:
         if len(spans) < 2:
             return changes
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batches")))
-        return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _present(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col("_removed")).select(self._schema.names)
+        return changes.where("NOT _removed").select(self._schema.names)
 
     def _write(self, changes: DataFrame, span: range) -> None:
-        with files.staged(self._spark, self._folder(span)) as staging:
-            changes.write.partitionBy(*self._partition_by).parquet(staging)
-        self._written_here.add(span)
+        if _write_once(self._spark, changes, self._folder(span), self._partition_by):
+            self._written_here.add(span)
 
     def _merge_before(self, batch_id: int) -> None:
-        """Merge the folders of finished batches, which Spark will never run again."""
-        width = 1
-        while batch_id and batch_id % (width * self.MERGE_FACTOR) == 0:
-            width *= self.MERGE_FACTOR
-        if width == 1:
+        """Merge the widest block of batches that has been completed since the last write."""
+        in_use = self._spans(before=batch_id)
+        if not in_use:
             return
-        merged = range(batch_id - width, batch_id)
-        in_use = self._spans()
-        parts = [span for span in in_use if span.start in merged]
+        last, width = in_use[-1][-1], 1
+        while last // (wider := width * self.MERGE_FACTOR) < batch_id // wider:
+            width = wider
+        block = range(last - last % width, last - last % width + width)
+        parts = [span for span in in_use if span.start in block]
         if len(parts) < 2:
             return
         # Folders replaced by the merge before this one have had time to lose their readers.
-        for span in self._written_here.difference(in_use):
+        for span in self._written_here.difference(self._spans()):
             files.remove_own(self._spark, self._folder(span))
             self._written_here.remove(span)
-        changes = self._newest(self._scan(parts), parts).drop("batches")
-        self._write(changes.where(~F.col("_removed")) if merged.start == 0 else changes, merged)
-
-
-def _compute_only(rows: DataFrame) -> None:
-    """Run a repeated batch without writing it: stateful operators save state only when run."""
-    rows.write.format("noop").mode("append").save()
+        merged = self._newest(self._scan(parts), parts).drop("batches")
+        if block.start == 0:
+            merged = merged.where("NOT _removed")
+        self._write(merged.hint("rebalance", *self._partition_by), block)
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """Read any table that a job has written to its output folder."""
+    if KeyedTable.is_at(spark, path):
+        return KeyedTable.open(spark, path).read()
+    return spark.read.parquet(path)
+
+
+def _write_once(
+    spark: SparkSession, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
+) -> bool:
+    """Write a batch's folder unless it exists, and tell whether this call made it."""
+    if files.exists(spark, folder):
+        # The rows are still computed, because stateful operators save their state only when run.
+        rows.write.format("noop").mode("append").save()
+        return False
+    with files.staged(spark, folder) as staging:
+        rows.write.partitionBy(*partition_by).parquet(staging)
+    return True

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from tidetable import files
-from tidetable.session import materialize, run_together
+from tidetable.session import run_together
 from tidetable.sources.readers import CSV_OPTIONS
 
 
@@ -19,12 +19,17 @@ def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, Data
     """Write Parquet tables side by side, refusing to replace any, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession
     paths = {name: f"{folder}/{name}" for name in tables}
-    run_together(spark, *(partial(rows.write.parquet, paths[name]) for name, rows in tables.items()))
+    run_together(spark, *(partial(tables[name].write.parquet, paths[name]) for name in tables))
     return {
         name: spark.read.schema(rows.schema).parquet(paths[name]) for name, rows in tables.items()
     }
 
 
+def deliver(rows: DataFrame, output: str | None) -> DataFrame:
+    """Return a job's only result, stored as the table ``result`` if there is an output folder."""
+    return write_tables(output, {"result": rows})["result"] if output else rows
+
+
 def export_csv_file(rows: DataFrame, path: str) -> DataFrame:
     """Write one CSV file without a header, replacing the last export, and return it as stored.
 
@@ -81,23 +86,17 @@ def write_version(folder: str, tables: Mapping[str, DataFrame]) -> str:
     return version
 
 
-def replace_days(
-    rows: DataFrame, path: str, day: str, first_day: dt.date, last_day: dt.date
-) -> None:
-    """Make ``rows`` the content of a period in a table partitioned by the date column ``day``.
+def stored_days(spark: SparkSession, path: str, day: str) -> list[dt.date]:
+    """List the days that a table partitioned by the date column ``day`` holds."""
+    folders = (name.partition("=") for name in files.list_names(spark, path))
+    return [dt.date.fromisoformat(value) for column, _, value in folders if column == day]
+
 
-    Days outside the period are not touched. A stored day of the period for which there are no
-    rows any more is emptied, which dynamic partition overwrite alone would not do.
+def replace_days(rows: DataFrame, path: str, day: str, sort_by: str) -> None:
+    """Replace the days that ``rows`` has in a table partitioned by the date column ``day``.
+
+    Tasks take even ranges of day and ``sort_by``: a small day is one file, a large one several.
     """
-    spark = rows.sparkSession
-    folders = (name.partition("=") for name in files.list_names(spark, path))
-    stored = {dt.date.fromisoformat(value) for column, _, value in folders if column == day}
-    stale = {date for date in stored if first_day <= date <= last_day}
-    if stale:
-        rows = materialize(rows)
-        kept = rows.where(F.col(day).isin(stale)).select(day).distinct()
-        stale -= {date for (date,) in kept.collect()}
-    writer = rows.hint("rebalance", day).write.partitionBy(day).mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
-    for date in stale:
-        rows.drop(day).limit(0).write.mode("overwrite").parquet(f"{path}/{day}={date}")
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    writer = rows.repartitionByRange(tasks, day, sort_by).sortWithinPartitions(day, sort_by).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=day)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidetable.sinks.batch_tables import AppendTable
@@ -35,7 +36,19 @@ def open_topic(spark: SparkSession, address: str) -> KafkaTopic | AppendTable:
     return AppendTable(spark, address, StructType.fromDDL(MESSAGE_SCHEMA))
 
 
-def as_messages(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """Make one message per row, keyed by the JSON of the columns that identify the row."""
-    key = F.to_json(F.struct(*keys), {"timeZone": "UTC", "ignoreNullFields": "false"})
-    return rows.select(key.alias("key"), F.col(text).alias("value"))
+@dataclass(frozen=True)
+class Outbox:
+    """A table whose column ``message`` is sent to a topic, under a ``key`` that names the row.
+
+    Messages are sent from the stored rows, so the topic never holds one that the table lacks.
+    """
+
+    table: AppendTable
+    topic: KafkaTopic | AppendTable
+    key: Column
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store and publish a batch's rows."""
+        self.table.append(rows, batch_id)
+        messages = self.table.read_batch(batch_id).select(self.key.cast("string"), "message")
+        self.topic.append(messages.toDF("key", "value"), batch_id)

@@ -85,8 +85,9 @@ def _numbered_lines(whole_files: DataFrame) -> DataFrame:
     exploded = whole_files.select(
         F.col("_metadata").alias("file"), F.posexplode(lines).alias("position", "line_text")
     )
+    first_id = F.shiftrightunsigned(F.xxhash64("file.file_path"), 2)
     return exploded.select(
-        (F.shiftrightunsigned(F.xxhash64("file.file_path"), 2) + F.col("position")).alias("line_id"),
+        (first_id + F.col("position")).alias("line_id"),
         "file.file_name",
         (F.col("position") + 1).alias("line_no"),
         F.col("file.file_modification_time").alias("arrived_at"),

@@ -79,6 +79,10 @@ AUDIT_MESSAGES = Table(
     "audit_messages", f"{_TOPIC_POSITION}, msg_key string, payload string", Format.PARQUET
 )
 
+# The order of arrival within a watched folder and within a topic.
+LINE_ARRIVAL_ORDER = ("arrived_at", "line_id")
+MESSAGE_ARRIVAL_ORDER = ("arrived_at", "msg_id")
+
 TOPICS = (AUDIT_TRAIL, AUDIT_MESSAGES)
 TABLES = (
     SALES_ORDERS,

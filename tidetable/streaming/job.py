@@ -5,23 +5,23 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tidetable import files
-from tidetable.session import cached, run_together, scratch_path
-from tidetable.sinks.batch_tables import AppendTable, KeyedTable
-from tidetable.sinks.topics import as_messages, open_topic
+from tidetable.session import cached, scratch_path
+from tidetable.sinks.batch_tables import AppendTable, KeyedTable, SnapshotTable
+from tidetable.sinks.topics import Outbox, open_topic
 from tidetable.sources import kafka
 from tidetable.sources.readers import read_stream, read_table
 from tidetable.sources.tables import TOPICS, Format, Source, Table, locate
 from tidetable.streaming.options import StreamOptions, Until
 from tidetable.streaming.queries import run_queries
+from tidetable.streaming.windows import END_OF_TIME, watermarked
 
-# The clock reading that announces the end of input: the start of the year 9999.
-_END_OF_TIME_SECONDS = 253_370_764_800
+Schema = str | StructType
 
 BatchHandler = Callable[[DataFrame, int], None]
 """Takes a micro-batch and its id; after a failure it is called again with the same two."""
@@ -65,76 +65,74 @@ class StreamJob:
     def read(self, table: Table) -> DataFrame:
         """Read an input table as a stream; all uses within one query see the same batches."""
         if table not in self._streams:
-            self._streams[table] = self._open(table)
+            stream = self._open(table)
+            if self.options.wall_clock and "arrived_at" in table.columns:
+                stream = stream.withColumn("arrived_at", F.current_timestamp())
+            self._streams[table] = stream
         return self._streams[table]
 
-    def with_clock(self, stream: DataFrame, column: str = "arrived_at") -> DataFrame:
-        """Let a timestamp column drive the watermark, and so close the windows built on it.
+    def ticks(self) -> DataFrame:
+        """Return a stream of ``arrived_at`` readings that move the clock without any record.
 
-        Spark has no notion of an ended stream and would hold the last windows for ever. The end
-        of input is therefore a signal that moves the watermark past every window. It is removed
-        again right after the watermark has seen it.
+        Spark has no notion of an ended stream and would hold the last windows for ever, so the
+        end of input is a tick far in the future. The wall clock also ticks in every micro-batch.
         """
         self._has_windows = True
-        end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME_SECONDS))
-        signals = self.spark.readStream.text(self._end_signals).select(end_of_time.alias(column))
-        return (
-            stream.unionByName(signals, allowMissingColumns=True)
-            .withWatermark(column, self.options.clock_tolerance)
-            .where(F.col(column) < end_of_time)
-        )
-
-    def append_table(self, name: str, schema: str) -> AppendTable:
+        signals = self.spark.readStream.text(self._end_signals)
+        ticks = signals.selectExpr(f"{END_OF_TIME} AS arrived_at")
+        if self.options.wall_clock:
+            beats = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+            ticks = ticks.union(beats.select(F.current_timestamp()))
+        return ticks
+
+    def with_clock(self, stream: DataFrame) -> DataFrame:
+        """Let ``arrived_at`` drive the watermark, and so close the windows built on it."""
+        return watermarked(self.ticks(), self.options.clock_tolerance_ms, stream)
+
+    def append_table(self, name: str, schema: Schema) -> AppendTable:
         """Open an output that ``each_batch`` appends to."""
-        return AppendTable(self.spark, self.path(name), StructType.fromDDL(schema))
+        return AppendTable(self.spark, self.path(name), _struct(schema))
 
     def keyed_table(
-        self, name: str, schema: str, keys: Sequence[str], partition_by: Sequence[str] = ()
+        self, name: str, schema: Schema, keys: Sequence[str], partition_by: Sequence[str] = ()
     ) -> KeyedTable:
         """Open an output, or a table of carried state, that ``each_batch`` keeps current."""
-        struct = StructType.fromDDL(schema)
-        return KeyedTable(self.spark, self.path(name), struct, keys, partition_by)
+        return KeyedTable(self.spark, self.path(name), _struct(schema), keys, partition_by)
+
+    def snapshot_table(self, name: str, schema: Schema) -> SnapshotTable:
+        """Open a small table of carried state that ``each_batch`` replaces as a whole."""
+        return SnapshotTable(self.spark, self.path(name), _struct(schema))
+
+    def outbox(self, name: str, schema: Schema, key: Column) -> Outbox:
+        """Open an output whose column ``message`` is also published to the job's topic."""
+        topic = open_topic(self.spark, self.options.topic or self.path("topic"))
+        return Outbox(self.append_table(name, schema), topic, key)
 
     def append(self, name: str, stream: DataFrame, file_format: str = "parquet") -> FileOutput:
         """Write each row of a stream exactly once to the folder ``name``."""
         self._add(name, stream.writeStream.format(file_format).option("path", self.path(name)))
-        return FileOutput(self.spark, self.path(name), file_format, stream.schema)
+        return FileOutput(self.spark, self.path(name), file_format, _struct(stream.schema))
 
-    def upsert(
-        self, name: str, totals: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
-    ) -> KeyedTable:
+    def upsert(self, name: str, totals: DataFrame, keys: Sequence[str]) -> KeyedTable:
         """Keep the table ``name`` equal to a streaming aggregation, writing only changed rows."""
-        table = KeyedTable(self.spark, self.path(name), totals.schema, keys, partition_by)
-        self.each_update(name, totals, table.upsert)
-        return table
-
-    def publish(self, name: str, stream: DataFrame, keys: list[str], text: str) -> AppendTable:
-        """Append a stream to the table ``name``, and send each row's ``text`` to the topic."""
-        table = AppendTable(self.spark, self.path(name), stream.schema.toNullable())
-        topic = open_topic(self.spark, self.options.topic or self.path("topic"))
-
-        def write(rows: DataFrame, batch_id: int) -> None:
-            run_together(
-                self.spark,
-                lambda: table.append(rows, batch_id),
-                lambda: topic.append(as_messages(rows, keys, text), batch_id),
-            )
-
-        self.each_batch(name, stream, write)
+        table = self.keyed_table(name, totals.schema, keys)
+        self._add(name, totals.writeStream.outputMode("update").foreachBatch(table.upsert))
         return table
 
-    def each_update(self, name: str, stream: DataFrame, process: BatchHandler) -> None:
-        """Hand ``process`` the new or changed rows of every micro-batch, uncached."""
-        self._add(name, stream.writeStream.outputMode("update").foreachBatch(process))
+    def each_batch(
+        self, name: str, stream: DataFrame, process: BatchHandler, cache: bool = True
+    ) -> None:
+        """Hand ``process`` every micro-batch of a stream.
 
-    def each_batch(self, name: str, stream: DataFrame, process: BatchHandler) -> None:
-        """Hand ``process`` the final rows of every micro-batch, cached for use more than once."""
+        With ``cache``, a batch is read once however often it is used, and an empty one is skipped.
+        """
 
         def process_cached(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                process(batch, batch_id)
+                if batch.count():
+                    process(batch, batch_id)
 
-        self._add(name, stream.writeStream.foreachBatch(process_cached))
+        self._add(name, stream.writeStream.foreachBatch(process_cached if cache else process))
 
     def run(self) -> None:
         """Run the declared queries for as long as the options say."""
@@ -148,13 +146,14 @@ class StreamJob:
                 # With limited batches the signal would overtake the input that is still waiting.
                 run_queries(self.spark, self._writers, self._checkpoints, follow=False)
             files.write_note(self.spark, signal, "end of input\n")
-        run_queries(self.spark, self._writers, self._checkpoints, follow=self._until is Until.STOPPED)
+        follow = self._until is Until.STOPPED
+        run_queries(self.spark, self._writers, self._checkpoints, follow)
         if closes_windows:
             files.write_note(self.spark, finished, "all windows are closed\n")
 
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         if self._until is Until.STOPPED:
-            writer = writer.trigger(processingTime=self.options.poll_interval)
+            writer = writer.trigger(processingTime=f"{self.options.poll_interval_ms} milliseconds")
         else:
             writer = writer.trigger(availableNow=True)
         writer = writer.queryName(f"{self._name}.{name}.{uuid.uuid4().hex[:8]}")
@@ -183,9 +182,14 @@ class FileOutput:
     """A folder written by Spark's streaming file sink."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str, schema: StructType):
-        self._reader = spark.read.format(file_format).schema(StructType.fromDDL(schema.toDDL()))
+        self._reader = spark.read.format(file_format).schema(schema)
         self._path = path
 
     def read(self) -> DataFrame:
         """Return the committed rows."""
         return self._reader.load(self._path)
+
+
+def _struct(schema: Schema) -> StructType:
+    """Return bare names and types, without the watermark notes that a stream's schema carries."""
+    return StructType.fromDDL(schema if isinstance(schema, str) else schema.toDDL())

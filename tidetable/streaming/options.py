@@ -26,19 +26,23 @@ class StreamOptions:
     Attributes:
         until: When to stop. By default a job with an output folder can be resumed, so it stops
             when caught up; one without is a one-off and treats its input as complete.
-        poll_interval: How often a following job looks for new input.
+        poll_interval_ms: How often a following job looks for new input.
         batch_limit: The most files, or Kafka messages, in one micro-batch. Files are taken
             oldest first, so set it only if that is also the arrival order of their rows.
         from_latest: On its first start, skip the messages that a topic already holds.
-        clock_tolerance: How far arrival times may run backwards between micro-batches, as they
-            do between the brokers of a topic. Windows close this much later.
+        wall_clock: Let records arrive when their micro-batch starts, instead of when the broker
+            or the file system took them. No record can then miss its window, and a following
+            job closes windows while its input is quiet, but a replay gives other results.
+        clock_tolerance_ms: How far arrival times may run backwards between micro-batches, as
+            they do between the brokers of a topic. Windows close this much later.
         topic: Where a publishing job sends its messages: a ``kafka://`` address or a new folder.
             By default, the folder ``topic`` in the job's output.
     """
 
     until: Until | None = None
-    poll_interval: str = "1 second"
+    poll_interval_ms: int = 1_000
     batch_limit: int | None = None
     from_latest: bool = False
-    clock_tolerance: str = "1 second"
+    wall_clock: bool = False
+    clock_tolerance_ms: int = 1_000
     topic: str | None = None

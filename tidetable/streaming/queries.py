@@ -15,7 +15,8 @@ _CHECK_SECONDS = 1
 _SETTINGS_LOCK = threading.Lock()
 
 # Used unless the session says otherwise. State lives on disk instead of the heap and is saved as
-# a change log, and a busy user's records are merged into sessions before the shuffle.
+# a change log, a busy user's records are merged into sessions before the shuffle, and a cached
+# micro-batch is too short-lived to be worth compressing.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,6 +24,7 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 # Used, on the same terms, for checkpoints on a disk or a mounted share. Renames are atomic and
 # files have checksums there already, and Spark's default way starts several processes per file.
@@ -43,6 +45,12 @@ STREAM_REQUIREMENTS = {
 class ArrivalOrderError(RuntimeError):
     """Records came with an arrival time whose window had already closed, and were not counted."""
 
+    def __init__(self, query: str, batch_id: int):
+        super().__init__(
+            f"batch {batch_id} of {query} held records for closed windows; deliver input in "
+            "arrival order, raise clock_tolerance_ms or use wall_clock"
+        )
+
 
 def run_queries(
     spark: SparkSession, writers: Sequence[DataStreamWriter], checkpoints: str, follow: bool
@@ -69,10 +77,7 @@ def _is_running(query: StreamingQuery) -> bool:
     has_ended = query.awaitTermination(_CHECK_SECONDS)
     for progress in query.recentProgress:
         if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            raise ArrivalOrderError(
-                f"batch {progress.batchId} of {query.name} held records for closed windows; "
-                "deliver input in arrival order or raise clock_tolerance"
-            )
+            raise ArrivalOrderError(query.name, progress.batchId)
     return not has_ended
 
 

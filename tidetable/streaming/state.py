@@ -7,12 +7,16 @@ rest, so one busy key is spread over many tasks and no row passes through Python
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidetable.operators.joins import join_groups
 from tidetable.operators.ordered import KeyedOrder
+from tidetable.operators.ranking import first_per_group
+from tidetable.session import meanwhile
 from tidetable.sinks.batch_tables import KeyedTable
 
 _IS_NEW = "_is_new"
@@ -22,68 +26,70 @@ def add_totals(
     table: KeyedTable, increments: DataFrame, batch_id: int, remove_if: Column | None = None
 ) -> None:
     """Add increments to a table whose values are sums; totals that meet ``remove_if`` leave it."""
-    increments = increments.select(*table.keys, *table.values)
-    stored = table.lookup(increments.select(table.keys), batch_id)
-    sums = (F.sum(name).alias(name) for name in table.values)
-    table.upsert(increments.unionByName(stored).groupBy(table.keys).agg(*sums), batch_id, remove_if)
+    added = _sums(table, increments)
+    with table.stored_for(added, batch_id) as stored:
+        table.upsert(_sums(table, added.unionByName(stored)), batch_id, remove_if)
 
 
+def add_first_occurrences(
+    table: KeyedTable, batch: DataFrame, batch_id: int, order: Sequence[str]
+) -> None:
+    """Insert the first row by ``order`` of every key that the table does not hold yet.
+
+    ``dropDuplicates`` would keep any one of a batch's copies, and hold every key ever seen in
+    the state store. Here the table is the state, and only the partitions concerned are read.
+    """
+    firsts = first_per_group(batch, table.keys, order)
+    with table.stored_for(firsts, batch_id) as stored:
+        table.upsert(join_groups(firsts, stored, table.keys, "left_anti"), batch_id)
+
+
+@contextmanager
 def running_totals(
     state: KeyedTable, batch: DataFrame, batch_id: int, order: Sequence[str]
-) -> DataFrame:
-    """Replace the batch's increments by running sums per key over the whole stream so far.
+) -> Iterator[DataFrame]:
+    """Yield the batch with its increments replaced by running sums per key over the stream.
 
-    The sums are the value columns of ``state``; ``NAME_before`` is a sum without the row itself.
+    The sums are the value columns of ``state``, which is brought up to date while the block runs.
+    ``NAME_before`` is a sum without the row itself.
     """
-    add_totals(state, batch, batch_id)
-    rows, scan = _after_stored(state, batch, batch_id, order)
-    summed = scan.running(rows, **{name: (F.sum, F.col(name)) for name in state.values})
-    return summed.where(F.col(_IS_NEW)).drop(_IS_NEW)
+    with state.stored_for(batch, batch_id) as stored:
+        rows = _after_stored(batch, stored)
+        with meanwhile(batch.sparkSession, lambda: state.upsert(_sums(state, rows), batch_id)):
+            scan = KeyedOrder(rows, state.keys, [_IS_NEW, *order])
+            summed = scan.running(rows, **{name: (F.sum, F.col(name)) for name in state.values})
+            yield summed.where(_IS_NEW).drop(_IS_NEW)
 
 
+@contextmanager
 def previous_values(
     state: KeyedTable,
     batch: DataFrame,
     batch_id: int,
     order: Sequence[str],
     forget_if: Column | None = None,
-) -> DataFrame:
-    """Add ``previous_NAME`` from the key's preceding row in the stream, for each state value.
+) -> Iterator[DataFrame]:
+    """Yield the batch with ``previous_NAME`` from each key's preceding row in the stream.
 
-    A key whose last values in the batch meet ``forget_if`` is dropped from the state.
+    The names are the value columns of ``state``, which is brought up to date while the block
+    runs. A key whose last row in the batch meets ``forget_if`` is dropped from it.
     """
-    last = F.max_by(F.struct(*state.values), F.struct(*order)).alias("last")
-    state.upsert(
-        batch.groupBy(state.keys).agg(last).select(*state.keys, "last.*"), batch_id, forget_if
-    )
-    rows, scan = _after_stored(state, batch, batch_id, order)
-    linked = scan.previous(rows, **{f"previous_{name}": name for name in state.values})
-    return linked.where(F.col(_IS_NEW)).drop(_IS_NEW)
+    last_rows = first_per_group(batch, state.keys, [F.desc(name) for name in order])
+    with (
+        state.stored_for(batch, batch_id) as stored,
+        meanwhile(batch.sparkSession, lambda: state.upsert(last_rows, batch_id, forget_if)),
+    ):
+        rows = _after_stored(batch, stored)
+        scan = KeyedOrder(rows, state.keys, [_IS_NEW, *order])
+        linked = scan.previous(rows, **{f"previous_{name}": name for name in state.values})
+        yield linked.where(_IS_NEW).drop(_IS_NEW)
 
 
-def first_occurrences(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Reduce a stream, to be run in update mode, to the first row of each key by ``order``.
-
-    ``dropDuplicates`` would keep any one of a batch's rows, and shuffle all copies to one task.
-    An aggregation does neither, but emits a key again in every batch that repeats it. So each
-    key also notes the start times of its first and last batch, and passes while they are equal.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(
-            F.min(F.struct(*order)).alias("_first"),
-            (F.min("_batch_time") == F.max("_batch_time")).alias(_IS_NEW),
-        )
-        .where(F.col(_IS_NEW))
-        .select("_first.*", *keys)
-    )
+def _sums(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    return rows.groupBy(table.keys).agg(*(F.sum(name).alias(name) for name in table.values))
 
 
-def _after_stored(
-    state: KeyedTable, batch: DataFrame, batch_id: int, order: Sequence[str]
-) -> tuple[DataFrame, KeyedOrder]:
-    stored = state.lookup(batch.select(state.keys), batch_id).withColumn(_IS_NEW, F.lit(False))
-    new = batch.withColumn(_IS_NEW, F.lit(True))
-    rows = new.unionByName(stored, allowMissingColumns=True)
-    return rows, KeyedOrder(new, state.keys, [_IS_NEW, *order])
+def _after_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    return batch.withColumn(_IS_NEW, F.lit(True)).unionByName(
+        stored.withColumn(_IS_NEW, F.lit(False)), allowMissingColumns=True
+    )

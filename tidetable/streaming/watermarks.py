@@ -7,6 +7,8 @@ columns ``arrived_at`` and ``event_ms``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +17,10 @@ from pyspark.sql import functions as F
 from tidetable.functions.numbers import floor_to
 from tidetable.functions.times import window_end_ms, window_start
 from tidetable.operators.ordered import KeyedOrder
+from tidetable.session import cached, meanwhile
 from tidetable.sources.tables import Table
 from tidetable.streaming.job import StreamJob
+from tidetable.streaming.windows import time_window, watermarked
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,7 @@ class ClockedEventWindows:
 
     def window(self) -> Column:
         """Return the window to group the records of ``on_time`` by."""
-        return F.window("event_time", f"{self.width_ms} milliseconds")
+        return time_window("event_time", self.width_ms)
 
     def late(self, records: DataFrame) -> DataFrame:
         """Keep the late records, with the ``window_start`` they missed and ``watermark_at``."""
@@ -54,10 +58,10 @@ class ClockedEventWindows:
         """
         event_time = F.timestamp_millis("event_ms")
         timed = records.where(~self._is_late()).withColumn("event_time", event_time)
-        ticks = job.read(table).select(F.timestamp_millis(self._watermark_ms()).alias("event_time"))
-        # Never true, but not so plainly that the optimizer would remove the branch.
-        brake = job.with_clock(ticks, "event_time").where(F.month("event_time") == 0)
-        return job.with_clock(timed, "event_time").unionByName(brake, allowMissingColumns=True)
+        watermark = F.timestamp_millis(self._watermark_ms()).alias("event_time")
+        ticks, delay_ms = job.ticks().select(watermark), job.options.clock_tolerance_ms
+        brake = watermarked(job.read(table).select(watermark).union(ticks), delay_ms)
+        return watermarked(ticks, delay_ms, timed).unionByName(brake, allowMissingColumns=True)
 
     def _watermark_ms(self) -> Column:
         return floor_to(F.unix_millis("arrived_at"), self.tick_ms) - self.grace_ms
@@ -66,34 +70,49 @@ class ClockedEventWindows:
         return window_end_ms(F.col("event_ms"), self.width_ms) <= self._watermark_ms()
 
 
-class ObservedClock:
-    """The latest event time that a topic has shown so far, record by record.
+class ObservedEventWindows:
+    """Tumbling windows of event time that are closed by the event times a topic has shown.
 
-    An event time counts only up to the record's own arrival, so a fast clock cannot push it on.
+    A window is closed by the first record whose time is at least ``grace_ms`` past its end, and
+    its own records that arrive after that one are late. An event time counts only up to the
+    record's arrival, so a fast clock cannot close windows early.
     """
 
-    def __init__(self, job: StreamJob, name: str):
-        schema = "is_latest boolean, arrived_at timestamp, own_ms bigint"
-        self._marks = job.keyed_table(name, schema, ["is_latest"])
+    def __init__(self, job: StreamJob, name: str, width_ms: int, grace_ms: int):
+        self._width_ms = width_ms
+        self._grace_ms = grace_ms
+        self._carried = job.snapshot_table(name, "end_ms bigint, closed_at timestamp")
 
-    def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Add ``observed_ms``: the latest time among the record itself and earlier arrivals.
+    @contextmanager
+    def late(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Yield a micro-batch's late records, with the time their window was ``closed_at``.
 
-        Simultaneous arrivals must not see each other. Sorted by their own times, each sees only
-        times below its own, which change nothing. For the same reason two marks are carried to
-        the next batch: one for the latest instant of arrival, which that batch may share, and
-        one for everything before it.
+        The batch is reduced to one mark per window end: when it was first passed. Only those
+        marks, and the few records that arrive after their window's grace, are put in order.
         """
-        batch = batch.withColumn("own_ms", F.least("event_ms", F.unix_millis("arrived_at")))
-        carried = self._marks.read(before=batch_id).drop("is_latest")
-        rows = batch.unionByName(carried, allowMissingColumns=True)
-
-        (latest,) = rows.agg(F.max(F.unix_micros("arrived_at"))).first()
-        marks = rows.groupBy((F.unix_micros("arrived_at") == latest).alias("is_latest")).agg(
-            F.max("arrived_at").alias("arrived_at"), F.max("own_ms").alias("own_ms")
+        event_ms, arrived_ms = F.col("event_ms"), F.unix_millis("arrived_at")
+        passed_ms = floor_to(F.least(event_ms, arrived_ms) - self._grace_ms, self._width_ms)
+        marks = (
+            batch.groupBy(passed_ms.alias("end_ms"))
+            .agg(F.min("arrived_at").alias("closed_at"))
+            .unionByName(self._carried.read(before=batch_id))
         )
-        self._marks.upsert(marks, batch_id)
-
-        order = KeyedOrder(batch, [], ["arrived_at", "own_ms", "msg_id"])
-        timed = order.running(rows, observed_ms=(F.max, F.col("own_ms")))
-        return timed.where(F.col("msg_id").isNotNull()).drop("own_ms", "observed_ms_before")
+        overdue = batch.withColumn("end_ms", window_end_ms(event_ms, self._width_ms)).where(
+            F.col("end_ms") <= arrived_ms - self._grace_ms
+        )
+        # A mark closes all earlier windows too, so the timeline is walked backwards.
+        timeline = overdue.unionByName(marks, allowMissingColumns=True)
+        with cached(timeline.selectExpr("*", "-end_ms AS backwards")) as timeline:
+            order = KeyedOrder(timeline, [], ["backwards", "msg_id"])
+            with meanwhile(batch.sparkSession, lambda: self._carry(timeline, batch_id)):
+                judged = order.running(timeline, closed_at=(F.min, F.col("closed_at")))
+                yield judged.where("closed_at < arrived_at").select(*batch.columns, "closed_at")
+
+    def _carry(self, timeline: DataFrame, batch_id: int) -> None:
+        """Keep two marks: for the last instant, which the next batch may share, and all before."""
+        marks = timeline.dropna(subset="closed_at")
+        (latest,) = marks.agg(F.max(F.unix_micros("closed_at"))).first()
+        furthest = marks.groupBy(F.unix_micros("closed_at") == latest).agg(
+            F.max("end_ms").alias("end_ms"), F.max("closed_at").alias("closed_at")
+        )
+        self._carried.replace(furthest, batch_id)

@@ -1,4 +1,4 @@
-"""Aggregates and joins in time windows. Both work on batch frames too."""
+"""Time windows, aggregates in them, and the watermark that closes them."""
 
 from __future__ import annotations
 
@@ -7,35 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The latest time that a clock can show: the start of the year 9999.
+END_OF_TIME = "TIMESTAMP_LTZ '9999-01-01 00:00:00Z'"
+
+
+def watermarked(ticks: DataFrame, delay_ms: int, rows: DataFrame | None = None) -> DataFrame:
+    """Set a watermark on the one column of ``ticks``. Ticks and rows move it; only rows pass on."""
+    (column,) = ticks.columns
+    timed = ticks.withColumn("_is_row", F.lit(False))
+    if rows is not None:
+        timed = rows.withColumn("_is_row", F.lit(True)).unionByName(timed, allowMissingColumns=True)
+    # Unless the filter mentions the time, the optimizer applies it before the watermark.
+    is_row = f"_is_row OR {column} > {END_OF_TIME}"
+    return timed.withWatermark(column, f"{delay_ms} milliseconds").where(is_row).drop("_is_row")
+
+
+def time_window(column: str, width_ms: int, slide_ms: int | None = None) -> Column:
+    """Return epoch-aligned windows of a timestamp: tumbling, or starting every ``slide_ms``."""
+    return F.window(column, f"{width_ms} milliseconds", f"{slide_ms or width_ms} milliseconds")
+
 
 def per_window(
     rows: DataFrame, window: Column, keys: Sequence[str] = (), **aggregates: Column
 ) -> DataFrame:
     """Aggregate by a time window and keys; the result opens with the window's two bounds."""
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return (
-        rows.groupBy(window, *keys)
-        .agg(*named)
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            *keys,
-            *aggregates,
-        )
-    )
-
-
-def window_join(
-    left: DataFrame, right: DataFrame, key: str, width: str, left_id: str, lanes: int
-) -> DataFrame:
-    """Pair the rows of two clocked streams that share a key and a window of ``arrived_at``.
-
-    The window is part of the join key, which spreads a busy key over time and lets Spark drop a
-    window's rows once both clocks have passed it. A busy key's pairs within one window are
-    spread over ``lanes`` tasks: each left row takes one lane, and each right row all of them.
-    """
-    window = F.window("arrived_at", width)
-    left = left.select("*", window, F.pmod(F.hash(left_id), F.lit(lanes)).alias("_lane"))
-    right = right.select("*", window).withColumn("_lane", F.explode(F.lit(list(range(lanes)))))
-    pairs = left.drop("arrived_at").join(right.drop("arrived_at"), [key, "window", "_lane"])
-    return pairs.withColumn("window_start", F.col("window.start")).drop("window", "_lane")
+    bounds = ["window.start AS window_start", "window.end AS window_end"]
+    return rows.groupBy(window, *keys).agg(*named).selectExpr(*bounds, *keys, *aggregates)

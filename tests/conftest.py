@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tests.inputs import write_tables
 from tests.odd_rows import ODD_ROWS
 from tidetable.operators.ordered import MIN_SLICE_ROWS_SETTING
+from tidetable.sinks.batch_tables import read_output
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +48,17 @@ def odd_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), ODD_ROWS)
 
 
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stored(spark, output):
+    """Offer a function that reads a table from the test's output folder."""
+    return lambda name: read_output(spark, f"{output}/{name}")
+
+
 @pytest.fixture
 def configure(spark):
     """Offer a function that changes a session setting until the test ends."""

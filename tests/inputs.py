@@ -1,8 +1,9 @@
-"""Write rows that a test builds as input tables."""
+"""Build rows, and write them as input tables."""
 
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
@@ -21,6 +22,7 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
+_ids = itertools.count(1)
 
 
 def at(seconds: float) -> dt.datetime:
@@ -33,6 +35,33 @@ def ms(seconds: float) -> int:
     return START_MS + round(seconds * 1000)
 
 
+def audit_record(
+    arrived: float,
+    *,
+    happened: float | None = None,
+    user: str | None = "Ann",
+    entity: str = "Customer",
+    operation: str = "Query",
+    duration: int | None = 1,
+    changes: int | None = 1,
+) -> tuple:
+    """Make a row of the typed audit topic; times are seconds after ``START``."""
+    event_ms = ms(arrived if happened is None else happened)
+    return next(_ids), at(arrived), 1, user, entity, operation, event_ms, duration, changes
+
+
+def audit_line(arrived: float, **details) -> tuple:
+    """Make a line of the audit folder."""
+    line_id, arrived_at, *fields = audit_record(arrived, **details)
+    return line_id, arrived_at, ",".join(f'"{field}"' for field in fields)
+
+
+def audit_message(arrived: float, **details) -> tuple:
+    """Make a message of the raw audit topic."""
+    msg_id, arrived_at, *fields = audit_record(arrived, **details)
+    return msg_id, arrived_at, None, ",".join(map(str, fields))
+
+
 def write_tables(folder: Path, tables: Mapping[Table, Sequence[tuple]]) -> str:
     """Add one Parquet file of rows to each table in a folder, and return the folder."""
     for table, rows in tables.items():

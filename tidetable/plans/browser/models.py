@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidetable.functions.times import utc_day
+from tidetable.functions.times import HOUR_MS, utc_day
 from tidetable.operators.chains import reach_chances
 from tidetable.operators.joins import broadcast_if_small
 from tidetable.operators.ranking import first_per_group
@@ -17,8 +17,6 @@ from tidetable.session import materialize
 from tidetable.sources.tables import Source
 
 FIRST_TEST_DAY = dt.date(2021, 3, 3)
-# A user's own habits weigh as much as everyone's once the user has made this many steps.
-HABIT_PRIOR_STEPS = 20
 
 
 def logout_chance_by_action(
@@ -70,7 +68,10 @@ def predict_actions(training: DataFrame, contexts: DataFrame) -> DataFrame:
     much more than others the user likes it. With neither known, it is the commonest action.
     """
     followers = materialize(training.groupBy("previous_action", "action_name").count())
-    habits = materialize(training.groupBy("user_name", "action_name").count())
+    in_even_hours = F.count_if(F.col("event_ms") % (2 * HOUR_MS) < HOUR_MS).alias("in_even_hours")
+    habits = materialize(
+        training.groupBy("user_name", "action_name").agg(F.count("*").alias("count"), in_even_hours)
+    )
     overall = followers.groupBy("action_name").agg(F.sum("count").alias("overall"))
     all_steps, commonest = overall.agg(
         F.sum("overall"), F.min(F.struct(-F.col("overall"), "action_name"))["action_name"]
@@ -88,9 +89,10 @@ def predict_actions(training: DataFrame, contexts: DataFrame) -> DataFrame:
         .join(most_frequent(followers, "previous_action", "usual"), "previous_action", "left")
         .join(most_frequent(habits, "user_name", "favourite"), "user_name", "left")
     )
+    weight = _habit_weight(habits, overall)
+    score = F.zeroifnull("followed") * (1 - weight + weight * F.zeroifnull("liking"))
     for answer in ("usual", "favourite"):
         transition, habit = ["previous_action", answer], ["user_name", answer]
-        score = F.expr(f"nvl(followed, 0) * (nvl(liking, 0) + {HABIT_PRIOR_STEPS})")
         choices = (
             choices.join(followers.toDF(*transition, "followed"), transition, "left")
             .join(likings.toDF(*habit, "liking"), habit, "left")
@@ -100,3 +102,18 @@ def predict_actions(training: DataFrame, contexts: DataFrame) -> DataFrame:
     favoured = F.when(F.col("favourite_score") > F.col("usual_score"), F.col("favourite"))
     prediction = F.coalesce(favoured, "usual", F.lit(commonest))
     return choices.select(*contexts.columns, prediction.alias("predicted_action"))
+
+
+def _habit_weight(habits: DataFrame, overall: DataFrame) -> float:
+    """Estimate, from 0 to 1, how much one step says about its user's preferences.
+
+    This is how much more often than by chance a user does the same in an even and an odd hour.
+    Comparing across hours keeps a run of one action within a visit from passing for a habit.
+    """
+    even, odd = F.col("in_even_hours").cast("double"), F.col("count") - F.col("in_even_hours")
+    same = F.try_divide(F.sum(even * odd), F.sum(even) * F.sum(odd)).alias("same")
+    (observed,) = habits.groupBy("user_name").agg(same).agg(F.avg("same")).first()
+    (by_chance,) = overall.agg(F.sum(F.pow("overall", 2)) / F.pow(F.sum("overall"), 2)).first()
+    if observed is None or observed <= by_chance:
+        return 0.0
+    return (observed - by_chance) / (1 - by_chance)

@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 
 def build_session(app_name: str = "tidetable") -> SparkSession:
-    """Start or join a UTC session; master, memory and partitions come from ``spark-submit``."""
-    return (
+    """Join the active session, or start one in UTC with the resources ``spark-submit`` gives."""
+    return SparkSession.getActiveSession() or (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")

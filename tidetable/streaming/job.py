@@ -87,7 +87,7 @@ class StreamJob:
 
     def with_clock(self, stream: DataFrame) -> DataFrame:
         """Let ``arrived_at`` drive the watermark, and so close the windows built on it."""
-        return watermarked(self.ticks(), self.options.clock_tolerance_ms, stream)
+        return watermarked(stream, self.ticks(), self.options.clock_tolerance_ms, keep=F.lit(True))
 
     def append_table(self, name: str, schema: Schema) -> AppendTable:
         """Open an output that ``each_batch`` appends to."""

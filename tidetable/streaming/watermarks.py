@@ -54,14 +54,16 @@ class ClockedEventWindows:
 
         Spark's watermark follows the greatest event time, which one bad clock can push years
         ahead. But of several watermarks Spark heeds the slowest, so a second branch, which reads
-        only the arrival times and passes on no rows, holds it back to the arrival clock.
+        only the arrival times and passes on no rows, holds it back to the arrival clock. Late
+        records stand in for that clock in the first branch, so that it is never the slower one.
         """
-        event_time = F.timestamp_millis("event_ms")
-        timed = records.where(~self._is_late()).withColumn("event_time", event_time)
-        watermark = F.timestamp_millis(self._watermark_ms()).alias("event_time")
-        ticks, delay_ms = job.ticks().select(watermark), job.options.clock_tolerance_ms
-        brake = watermarked(job.read(table).select(watermark).union(ticks), delay_ms)
-        return watermarked(ticks, delay_ms, timed).unionByName(brake, allowMissingColumns=True)
+        is_late, watermark = self._is_late(), F.timestamp_millis(self._watermark_ms())
+        ticks = job.ticks().select(watermark.alias("event_time"))
+        arrivals = job.read(table).select(watermark.alias("event_time"))
+        event_time = F.when(is_late, watermark).otherwise(F.timestamp_millis("event_ms"))
+        timed = watermarked(records.withColumn("event_time", event_time), ticks, 0, keep=~is_late)
+        brake = watermarked(arrivals, ticks, job.options.clock_tolerance_ms, keep=F.lit(False))
+        return timed.unionByName(brake, allowMissingColumns=True)
 
     def _watermark_ms(self) -> Column:
         return floor_to(F.unix_millis("arrived_at"), self.tick_ms) - self.grace_ms

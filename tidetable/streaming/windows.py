@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 END_OF_TIME = "TIMESTAMP_LTZ '9999-01-01 00:00:00Z'"
 
 
-def watermarked(ticks: DataFrame, delay_ms: int, rows: DataFrame | None = None) -> DataFrame:
-    """Set a watermark on the one column of ``ticks``. Ticks and rows move it; only rows pass on."""
+def watermarked(rows: DataFrame, ticks: DataFrame, delay_ms: int, keep: Column) -> DataFrame:
+    """Set a watermark on the one column of ``ticks``, which both the rows and the ticks move.
+
+    Only the rows that meet ``keep`` are passed on.
+    """
     (column,) = ticks.columns
-    timed = ticks.withColumn("_is_row", F.lit(False))
-    if rows is not None:
-        timed = rows.withColumn("_is_row", F.lit(True)).unionByName(timed, allowMissingColumns=True)
+    both = rows.withColumn("_keep", keep).unionByName(ticks, allowMissingColumns=True)
     # Unless the filter mentions the time, the optimizer applies it before the watermark.
-    is_row = f"_is_row OR {column} > {END_OF_TIME}"
-    return timed.withWatermark(column, f"{delay_ms} milliseconds").where(is_row).drop("_is_row")
+    is_kept = f"_keep OR {column} > {END_OF_TIME}"
+    return both.withWatermark(column, f"{delay_ms} milliseconds").where(is_kept).drop("_keep")
 
 
 def time_window(column: str, width_ms: int, slide_ms: int | None = None) -> Column:

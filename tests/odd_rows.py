@@ -77,7 +77,7 @@ def _feed(make_record, count: int = 600) -> Iterator[tuple]:
     """Yield id, arrival time and record; times tie, hit window edges, and records come again."""
     seconds, sent = 0.0, []
     for position in range(count):
-        seconds += _pick([0, 0, 0.25, 0.5, 1], [5, 10], 0.03)
+        seconds += _pick([0, 0, 0.25, 0.5, 1], [5, 5, 10, 60, 65], 0.03)
         sent.append(_pick([make_record(seconds)], sent or [make_record(seconds)]))
         yield 2**40 + position, at(seconds), sent[-1]
 

@@ -5,12 +5,12 @@ import os
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, largest_task_share, rows_of
 from tests.inputs import at, ms
 from tidetable.session import local_table
 from tidetable.sinks.topics import open_topic
 from tidetable.sources import kafka, tables
-from tidetable.sources.readers import read_table, register_all
+from tidetable.sources.readers import CSV_LINE_BREAKS_SETTING, read_table, register_all
 
 
 def test_csv_columns_are_named_by_position_and_keep_their_text(spark, tmp_path):
@@ -30,6 +30,15 @@ def test_csv_columns_are_named_by_position_and_keep_their_text(spark, tmp_path):
     )
 
 
+def test_a_large_csv_file_without_line_breaks_is_split_among_tasks(spark, tmp_path, configure):
+    configure(CSV_LINE_BREAKS_SETTING, False)
+    configure("spark.sql.files.maxPartitionBytes", 2_000)
+    (tmp_path / "product_vendor.csv").write_text("Product,Vendor\n" + 'Mouse,"A, B"\n' * 1_000)
+    vendors = read_table(spark, str(tmp_path), tables.PRODUCT_VENDOR)
+    assert_rows(vendors, [("Mouse", "A, B")] * 1_000)
+    assert largest_task_share(vendors) < 0.2
+
+
 def test_a_csv_value_of_the_wrong_type_fails_instead_of_becoming_null(spark, tmp_path):
     (tmp_path / "marks.csv").write_text("a,b,c,d\nAnn,Art,good,1\n")
     scores = read_table(spark, {"student_scores": tmp_path / "marks.csv"}, tables.STUDENT_SCORES)

@@ -72,6 +72,26 @@ def audit_event_counts_to_topic(
     return counts.table.read()
 
 
+def audit_count_corrections(spark: SparkSession, source: Source) -> DataFrame:
+    """List the seconds whose published count left out late records, with the full count.
+
+    This settles what ``audit_event_counts_to_topic`` could not wait for. A ``published_count``
+    of 0 means that no message was sent for that second.
+    """
+    records, _ = AUDIT_FOLDER.read(spark, source)
+    is_late = FOLDER_WINDOWS.is_late()
+    return (
+        records.where(has_event_time())
+        .groupBy(window_start(F.col("event_ms"), FOLDER_WINDOWS.width_ms).alias("window_start"))
+        .agg(
+            F.count_if(~is_late).alias("published_count"),
+            F.count_if(is_late).alias("late_count"),
+            F.count("*").alias("record_count"),
+        )
+        .where("late_count > 0")
+    )
+
+
 def user_counts_by_event_time(
     spark: SparkSession,
     source: Source,

@@ -120,6 +120,13 @@ AUDIT_EVENT_COUNTS_TO_TOPIC = f"""
     FROM {_JUDGED_LINES} WHERE NOT is_late GROUP BY window_start
 """
 
+AUDIT_COUNT_CORRECTIONS = f"""
+    SELECT window_start, coalesce(published.record_count, 0) AS published_count, late_count,
+           published_count + late_count AS record_count
+    FROM (SELECT window_start, count(*) AS late_count FROM ({AUDIT_LATE_RECORDS}) GROUP BY ALL)
+    LEFT JOIN ({AUDIT_EVENT_COUNTS_TO_TOPIC}) published USING (window_start)
+"""
+
 USER_COUNTS_BY_EVENT_TIME = f"""
     SELECT {_floor("event_ms", 5)} AS window_start, window_start + INTERVAL 5 SECOND AS window_end,
            user_name, count(*) AS record_count

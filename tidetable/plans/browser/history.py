@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidetable.functions.times import HOUR_MS, window_start
+from tidetable.operators.ordered import KeyedOrder
 from tidetable.operators.ranking import is_lower_median, value_distribution
 from tidetable.plans.browser.steps import LOGIN, LOGOUT, continues_visit, read_history, read_steps
 from tidetable.session import materialize
@@ -32,6 +34,29 @@ def browser_visits(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def concurrent_visits(spark: SparkSession, source: Source, *, width_ms: int = HOUR_MS) -> DataFrame:
+    """Give, per hour, how many visits began and the most that were open at the same time.
+
+    A visit is open from its first event through its last. Hours in which no visit begins or ends
+    have no row.
+    """
+    edges = browser_visits(spark, source).selectExpr(
+        "stack(2, start_ms, 1, end_ms + 1, -1) AS (at_ms, change)"
+    )
+    changes = materialize(
+        edges.groupBy("at_ms").agg(
+            F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("begun")
+        )
+    )
+    levels = KeyedOrder(changes, [], ["at_ms"]).running(changes, open=(F.sum, F.col("change")))
+    # The level before a change belongs to the same window, unless the change is at its very start.
+    carried_in = F.when(F.col("at_ms") % width_ms > 0, F.col("open_before"))
+    return levels.groupBy(window_start(F.col("at_ms"), width_ms).alias("window_start")).agg(
+        F.sum("begun").alias("visits_begun"),
+        F.max(F.greatest("open", carried_in)).alias("peak_open_visits"),
+    )
+
+
 def action_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Count which action follows which within visits, and each follower's share."""
     counts = materialize(

@@ -29,6 +29,19 @@ BROWSER_VISITS = f"""
     GROUP BY user_name, visit_no
 """
 
+CONCURRENT_VISITS = f"""
+    WITH visits AS MATERIALIZED ({BROWSER_VISITS}),
+    edges AS (SELECT unnest([start_ms, end_ms + 1]) AS ms FROM visits),
+    instants AS (SELECT DISTINCT unnest([ms, ms // 3600000 * 3600000]) AS ms FROM edges),
+    levels AS (
+        SELECT ms, count(start_ms) AS open, count(*) FILTER (start_ms = ms) AS begun
+        FROM instants LEFT JOIN visits ON ms BETWEEN start_ms AND end_ms GROUP BY ms
+    )
+    SELECT epoch_ms(ms // 3600000 * 3600000) AS window_start, sum(begun)::BIGINT AS visits_begun,
+           max(open) AS peak_open_visits
+    FROM levels GROUP BY ALL
+"""
+
 ACTION_TRANSITIONS = f"""
     SELECT previous_action AS from_action, action_name AS to_action, count(*) AS step_count,
            count(*) / sum(count(*)) OVER (PARTITION BY previous_action) AS step_share

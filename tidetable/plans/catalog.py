@@ -13,6 +13,7 @@ from tidetable.plans.audit import (
     two_feeds,
 )
 from tidetable.plans.browser import history, models, streams
+from tidetable.plans.feeds import health
 from tidetable.plans.orders import (
     customers,
     database,
@@ -39,6 +40,7 @@ JOBS = {
         deliveries.order_file_report,
         deliveries.order_file_load,
         deliveries.order_file_upsert,
+        deliveries.order_corrections,
         deliveries.customer_summary_upsert_stream,
         exports.mouse_orders_csv_export,
         exports.product_list_text_export,
@@ -64,6 +66,7 @@ JOBS = {
         reports.subject_score_summary,
         reports.subject_score_ranks,
         history.browser_visits,
+        history.concurrent_visits,
         history.action_transitions,
         history.action_duration_summary,
         history.approx_action_duration_quantiles,
@@ -94,6 +97,7 @@ JOBS = {
         ingest.audit_drop_redeliveries,
         lateness.audit_late_records,
         lateness.audit_event_counts_to_topic,
+        lateness.audit_count_corrections,
         lateness.user_counts_by_event_time,
         lateness.audit_counts_by_observed_watermark,
         lateness.audit_lateness_profile,
@@ -107,5 +111,7 @@ JOBS = {
         two_feeds.audit_feed_window_join,
         two_feeds.audit_feeds_user_totals,
         two_feeds.browser_audit_window_activity,
+        health.feed_reject_summary,
+        health.feed_silences,
     )
 }

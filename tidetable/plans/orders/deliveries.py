@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.operators.joins import broadcast_if_small
+from tidetable.operators.ordered import KeyedOrder
 from tidetable.operators.ranking import first_per_group
 from tidetable.plans.orders.columns import (
     PERIOD_FIRST_DAY,
@@ -27,6 +28,7 @@ from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
 from tidetable.streaming.state import add_totals
 
+_DELIVERY_ORDER = ("delivered_at", "line_id")
 _ORDER_STATE = (
     "order_id bigint, delivered_at timestamp, line_id bigint, customer_name string, value double"
 )
@@ -46,7 +48,7 @@ def product_totals(orders: DataFrame) -> DataFrame:
 
 def latest_versions(lines: DataFrame) -> DataFrame:
     """Keep each order's last delivered line; the higher line id settles a tie."""
-    return first_per_group(lines, ["order_id"], [F.desc("delivered_at"), F.desc("line_id")])
+    return first_per_group(lines, ["order_id"], [F.desc(name) for name in _DELIVERY_ORDER])
 
 
 def order_file_report(
@@ -118,6 +120,32 @@ def order_file_upsert(spark: SparkSession, source: Source, output: str | None =
     return spark.read.schema(merged.schema).parquet(f"{version}/{SALES_ORDERS.name}")
 
 
+def order_corrections(spark: SparkSession, source: Source) -> DataFrame:
+    """List the delivered lines that correct an earlier one, with what they change.
+
+    Merging keeps only an order's last version; this is the trail that explains it. A line that
+    merely repeats the version before it is no correction.
+    """
+    lines, _ = ORDER_FILES.read(spark, source)
+    lines = lines.withColumn("value", order_value())
+    fields = SALES_ORDERS.columns[1:]
+    earlier = {f"corrected_{name}": name for name in (*fields, "line_id", "value")}
+    changed = (F.when(F.col(name) != F.col(f"corrected_{name}"), name) for name in fields)
+    return (
+        KeyedOrder(lines, ["order_id"], _DELIVERY_ORDER)
+        .previous(lines, **earlier)
+        .select(
+            "order_id",
+            "line_id",
+            "delivered_at",
+            "corrected_line_id",
+            F.concat_ws(",", *changed).alias("changed_fields"),
+            (F.col("value") - F.col("corrected_value")).alias("value_change"),
+        )
+        .where("changed_fields != ''")
+    )
+
+
 def customer_summary_upsert_stream(
     spark: SparkSession,
     source: Source,

@@ -207,3 +207,18 @@ CUSTOMER_SUMMARY_UPSERT_STREAM = f"""
     SELECT customer_name, count(*) AS order_count, sum(quantity * rate) AS total_value
     FROM {_LATEST_LINES} GROUP BY ALL
 """
+
+_CHANGED_FIELDS = ", ".join(
+    f"CASE WHEN {name} <> lag({name}) OVER versions THEN '{name}' END"
+    for name in _COLUMNS.split(", ")[1:]
+)
+
+ORDER_CORRECTIONS = f"""
+    SELECT order_id, line_id, make_timestamp(epoch_us(delivered_at)) AS delivered_at,
+           lag(line_id) OVER versions AS corrected_line_id,
+           concat_ws(',', {_CHANGED_FIELDS}) AS changed_fields,
+           quantity * rate - lag(quantity * rate) OVER versions AS value_change
+    FROM {_VALID_LINES}
+    WINDOW versions AS (PARTITION BY order_id ORDER BY delivered_at, line_id)
+    QUALIFY changed_fields <> ''
+"""

@@ -43,7 +43,7 @@ def export_csv_file(rows: DataFrame, path: str) -> DataFrame:
         lines.repartition(1).write.text(staging)
         (part,) = (name for name in files.list_names(spark, staging) if name.startswith("part-"))
         files.replace_file(spark, f"{staging}/{part}", path)
-    return spark.read.schema(rows.schema).options(**CSV_OPTIONS).csv(path, lineSep="\n")
+    return spark.read.csv(path, rows.schema, multiLine=True, lineSep="\n", **CSV_OPTIONS)
 
 
 def _csv_field(field: StructField) -> Column:

@@ -16,13 +16,16 @@ from tidetable.sources.tables import TABLES, Format, Location, Source, Table, fi
 # file uses makes Spark tell a bare empty field (null) from a quoted one (empty text).
 CSV_OPTIONS = {
     "escape": '"',
-    "multiLine": "true",
     "nullValue": "\uffffnull\uffff",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
     "mode": "FAILFAST",
 }
 
+# A CSV file whose fields may hold line breaks can only be read by one task. Set this to false
+# if they never do, and large files are split among tasks.
+CSV_LINE_BREAKS_SETTING = "spark.tidetable.csvLineBreaks"
+
 # Spark skips files a week older than the newest one unless told otherwise.
 _NO_AGE_LIMIT = "36500d"
 
@@ -32,7 +35,7 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     location = locate(spark, source, table)
     if location.format is Format.KAFKA:
         return kafka.read_messages(spark.read, location.address, table)
-    return _read_files(spark.read, location, table)
+    return _read_files(spark, spark.read, location, table)
 
 
 def read_stream(
@@ -46,7 +49,7 @@ def read_stream(
         # A file stream takes a folder or a glob, so one file is named by a glob that matches it.
         folder, name = posixpath.split(location.address)
         location = Location(posixpath.join(folder, f"{{{name}}}"), location.format)
-    return _read_files(reader, location, table)
+    return _read_files(spark, reader, location, table)
 
 
 def register_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
@@ -64,13 +67,17 @@ def register_all(spark: SparkSession, source: Source) -> list[str]:
 
 
 def _read_files(
-    reader: DataFrameReader | DataStreamReader, location: Location, table: Table
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    location: Location,
+    table: Table,
 ) -> DataFrame:
     if location.format is Format.TEXT_LINES:
         return _numbered_lines(reader.text(location.address, wholetext=True)).select(table.columns)
     reader = reader.schema(table.schema)
     if location.format is Format.CSV_WITH_HEADER:
-        return reader.options(**CSV_OPTIONS).csv(location.address, header=True)
+        multi_line = spark.conf.get(CSV_LINE_BREAKS_SETTING, "true")
+        return reader.csv(location.address, header=True, multiLine=multi_line, **CSV_OPTIONS)
     return reader.parquet(location.address)
 
 

@@ -64,21 +64,33 @@ def run_queries(
         with _stream_settings(spark, checkpoints):
             for writer in writers:
                 queries.append(writer.start())
+        watches = [_Watch(query) for query in queries]
         keeps_running = all if follow else any
-        while keeps_running([_is_running(query) for query in queries]):
+        while keeps_running([watch.is_running() for watch in watches]):
             pass
     finally:
         for query in queries:
             query.stop()
 
 
-def _is_running(query: StreamingQuery) -> bool:
-    """Wait a moment for a query, and raise if it failed or silently left out records."""
-    has_ended = query.awaitTermination(_CHECK_SECONDS)
-    for progress in query.recentProgress:
-        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            raise ArrivalOrderError(query.name, progress.batchId)
-    return not has_ended
+class _Watch:
+    """Follows a query's progress, to raise if it fails or silently leaves out records."""
+
+    def __init__(self, query: StreamingQuery):
+        self._query = query
+        self._checked_batch = -1
+
+    def is_running(self) -> bool:
+        """Wait a moment, and check the batches that have finished since the last call."""
+        has_ended = self._query.awaitTermination(_CHECK_SECONDS)
+        last = self._query.lastProgress
+        if last and last.stateOperators:
+            has_skipped = last.batchId > self._checked_batch + 1
+            for progress in self._query.recentProgress if has_skipped else [last]:
+                if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                    raise ArrivalOrderError(self._query.name, progress.batchId)
+            self._checked_batch = last.batchId
+        return not has_ended
 
 
 @contextmanager

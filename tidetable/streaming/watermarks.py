@@ -40,9 +40,13 @@ class ClockedEventWindows:
         """Return the window to group the records of ``on_time`` by."""
         return time_window("event_time", self.width_ms)
 
+    def is_late(self) -> Column:
+        """Tell whether a record's window had closed when it arrived."""
+        return window_end_ms(F.col("event_ms"), self.width_ms) <= self._watermark_ms()
+
     def late(self, records: DataFrame) -> DataFrame:
         """Keep the late records, with the ``window_start`` they missed and ``watermark_at``."""
-        return records.where(self._is_late()).withColumns(
+        return records.where(self.is_late()).withColumns(
             {
                 "window_start": window_start(F.col("event_ms"), self.width_ms),
                 "watermark_at": F.timestamp_millis(self._watermark_ms()),
@@ -57,7 +61,7 @@ class ClockedEventWindows:
         only the arrival times and passes on no rows, holds it back to the arrival clock. Late
         records stand in for that clock in the first branch, so that it is never the slower one.
         """
-        is_late, watermark = self._is_late(), F.timestamp_millis(self._watermark_ms())
+        is_late, watermark = self.is_late(), F.timestamp_millis(self._watermark_ms())
         ticks = job.ticks().select(watermark.alias("event_time"))
         arrivals = job.read(table).select(watermark.alias("event_time"))
         event_time = F.when(is_late, watermark).otherwise(F.timestamp_millis("event_ms"))
@@ -68,9 +72,6 @@ class ClockedEventWindows:
     def _watermark_ms(self) -> Column:
         return floor_to(F.unix_millis("arrived_at"), self.tick_ms) - self.grace_ms
 
-    def _is_late(self) -> Column:
-        return window_end_ms(F.col("event_ms"), self.width_ms) <= self._watermark_ms()
-
 
 class ObservedEventWindows:
     """Tumbling windows of event time that are closed by the event times a topic has shown.

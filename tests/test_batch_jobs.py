@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -10,6 +11,7 @@ from tests.compare import assert_rows, rows_of
 from tests.inputs import at, write_tables
 from tidetable.plans.orders import customers, deliveries, exports, pricing
 from tidetable.plans.scores import reports
+from tidetable.session import local_table
 from tidetable.sinks import exports as file_outputs
 from tidetable.sources.tables import ORDER_FILE_LINES, PRODUCT_VENDOR, SALES_ORDERS, STUDENT_SCORES
 
@@ -70,6 +72,14 @@ def test_csv_export_is_one_file_that_replaces_the_last(spark, tmp_path):
     assert file.read_text() == '"Ann","Mouse",4,10.0\n'
 
 
+def test_any_text_survives_the_csv_export(spark, output):
+    characters = ['"', ",", "\\", "\r", "\n", "\0", " ", "#", "\ufeff", "a"]
+    texts = ["".join(text) for size in range(4) for text in product(characters, repeat=size)]
+    rows = [(text, text, number) for number, text in enumerate([*texts, None])]
+    frame = local_table(spark, rows, "first string, middle string, number int")
+    assert_rows(file_outputs.export_csv_file(frame, f"{output}/texts.csv"), rows)
+
+
 def test_text_export_refuses_to_overwrite(spark, tmp_path, output):
     source = write_tables(tmp_path, {PRODUCT_VENDOR: [("a\nb", "x"), ("", "x"), (None, "x")]})
     assert_rows(exports.product_list_text_export(spark, source, output), [("a b", 2), ("", 2)])

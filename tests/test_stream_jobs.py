@@ -179,6 +179,12 @@ def test_a_late_delete_corrects_the_gap_of_the_next_one(run):
     assert_rows(gaps(116, 123), [(2_000,), (7_000,)])
 
 
+def test_a_gap_beyond_64_bits_alerts_only_if_it_is_negative(run):
+    times = [-(2**63), 2**63 - 1, -(2**63)]
+    lines = [(n, at(n), f"1,Ann,Customer,Delete,{time},1,1") for n, time in enumerate(times)]
+    assert_rows(run("audit_delete_alerts", {AUDIT_FILE_LINES: lines}), [(2, "Ann", None)])
+
+
 def test_a_correction_moves_an_order_and_removes_the_emptied_customer(run):
     def deliver(second, text):
         lines = [(second, f"{second}.csv", 2, at(second), text)]
@@ -190,9 +196,10 @@ def test_a_correction_moves_an_order_and_removes_the_emptied_customer(run):
 
 
 def test_live_tail_skips_the_backlog_but_not_what_came_while_it_was_down(run):
-    assert_rows(run("audit_topic_live_tail", {AUDIT_MESSAGES: [audit_message(0)]}), [])
-    tail = run("audit_topic_live_tail", {AUDIT_MESSAGES: [audit_message(1, user="Tom")]})
-    assert_rows(tail.select("user_name"), [("Tom",)])
+    lower_id, backlog, simultaneous = audit_message(1), audit_message(0), audit_message(0)
+    assert_rows(run("audit_topic_live_tail", {AUDIT_MESSAGES: [backlog]}), [])
+    tail = run("audit_topic_live_tail", {AUDIT_MESSAGES: [simultaneous, lower_id]})
+    assert_rows(tail.select("msg_id"), [simultaneous[:1], lower_id[:1]])
 
 
 def test_wall_clock_windows_hold_every_record_at_the_time_of_the_run(run):

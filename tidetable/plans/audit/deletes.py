@@ -130,8 +130,9 @@ def delete_browser_context(
 
 
 def _too_soon(linked: DataFrame, within_ms: int) -> DataFrame:
+    """Keep the deletes that alert; a negative gap does even if it is too large to be stated."""
     gaps = linked.withColumn("gap_ms", F.try_subtract("event_ms", "previous_event_ms"))
-    return gaps.where(F.col("gap_ms") < within_ms)
+    return gaps.where(f"gap_ms < {within_ms} OR event_ms < previous_event_ms")
 
 
 def _in_cell(rows: DataFrame, cell_ms: Column) -> DataFrame:

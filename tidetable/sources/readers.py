@@ -16,6 +16,7 @@ from tidetable.sources.tables import TABLES, Format, Location, Source, Table, fi
 # file uses makes Spark tell a bare empty field (null) from a quoted one (empty text).
 CSV_OPTIONS = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": "\uffffnull\uffff",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -165,17 +166,21 @@ class StreamJob:
         if location.format is Format.KAFKA:
             return kafka.follow(self.spark, location.address, table, from_latest, limit)
         stream = read_stream(self.spark, location, table, limit)
-        if from_latest and table in TOPICS and (newest := self._newest_at_start(table)):
-            return stream.where(F.col("msg_id") > int(newest))
-        return stream
+        return self._skip_backlog(stream, table) if from_latest and table in TOPICS else stream
 
-    def _newest_at_start(self, table: Table) -> str:
-        """Return the newest id that a topic folder held at the job's first start, if any."""
+    def _skip_backlog(self, stream: DataFrame, table: Table) -> DataFrame:
+        """Keep the messages after the last one that a topic folder held at the first start."""
+        position = "struct(unix_micros(arrived_at) AS micros, msg_id)"
         note = f"{self._checkpoints}/{table.name}.start"
         if not files.exists(self.spark, note):
-            (newest,) = read_table(self.spark, self._source, table).agg(F.max("msg_id")).first()
-            files.write_note(self.spark, note, "" if newest is None else str(newest))
-        return files.read_note(self.spark, note)
+            backlog = read_table(self.spark, self._source, table)
+            (newest,) = backlog.selectExpr(f"max({position})").first()
+            files.write_note(self.spark, note, json.dumps(newest))
+        newest = json.loads(files.read_note(self.spark, note))
+        if newest is None:
+            return stream
+        micros, msg_id = newest
+        return stream.where(f"{position} > struct({micros}L AS micros, {msg_id}L AS msg_id)")
 
 
 class FileOutput:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.inputs import write_tables
 from tests.odd_rows import ODD_ROWS
-from tidetable.operators.ordered import MIN_SLICE_ROWS_SETTING
+from tidetable.operators.skew import MIN_SLICE_ROWS_SETTING
 from tidetable.sinks.batch_tables import read_output
 
 

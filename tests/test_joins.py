@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tests.compare import assert_rows, largest_task_share, plan_of
+from tests.compare import assert_rows, largest_task_share, plan_of, rows_of
 from tidetable.operators import joins
 from tidetable.session import local_table
 
@@ -28,6 +28,24 @@ def test_groups_join_on_null_keys(spark):
     assert_rows(joins.join_groups(left, right, ["key"], "left_anti"), [("", 2)])
 
 
+@pytest.mark.usefixtures("small_slices", "sixteen_tasks")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_heavy_keys_stay_in_place_when_the_table_is_too_large_to_broadcast(
+    spark, configure, monkeypatch, how, null_safe
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
+    key = "CASE id % 4 WHEN 0 THEN 8 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END AS key"
+    rows = spark.range(0, 4_000, numPartitions=10).selectExpr(key, "id")
+    table = spark.range(2_000).selectExpr("nullif(id, 0) AS key", "-id AS value")
+
+    joined = joins.join_lookup(rows, table, ["key"], how, null_safe)
+    plain = joins.join_groups(rows, table if null_safe else table.dropna(), ["key"], how)
+    assert_rows(joined, rows_of(plain))
+    assert largest_task_share(joined) < 0.15 < largest_task_share(plain)
+
+
 @pytest.mark.parametrize("max_bytes", [0, 1_000])
 def test_narrowing_keeps_each_wanted_row_once(spark, monkeypatch, max_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidetable.operators.joins import broadcast_if_small
+from tidetable.operators.joins import join_lookup
 from tidetable.session import local_table, materialize
 
 # Up to this many groups, a square matrix over the groups is cheap to sum in every task.
@@ -68,7 +68,7 @@ def _effects_by_joins(rows: DataFrame, iterations: int) -> DataFrame:
 
     def remainder(known: DataFrame, known_side: str, wanted_side: str) -> DataFrame:
         mean = F.sum(F.col("total") - F.col("n") * F.col("effect")) / F.sum("n")
-        joined = cells.join(broadcast_if_small(known), known_side)
+        joined = join_lookup(cells, known, [known_side])
         return materialize(joined.groupBy(wanted_side).agg(mean.alias("effect")))
 
     effects = materialize(cells.select("group", F.lit(0.0).alias("effect")).distinct())

@@ -8,12 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetable.operators.ordered import KeyedOrder
+from tidetable.operators.skew import (
+    KEY_HASH,
+    find_heavy_keys,
+    has_key_among,
+    key_hash,
+    sample_fraction,
+)
 from tidetable.session import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 # A task pairs up about this many rows of a key from each side, at most.
 LANE_ROWS = 2_000
-SAMPLES_PER_LANE = 16
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -24,32 +30,50 @@ def size_in_bytes(rows: DataFrame) -> int:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure a join side, and have it broadcast if it fits.
-
-    The other side then stays where it is, however skewed. A side that does not fit is left to a
-    shuffle join, whose oversized partitions adaptive execution splits.
-    """
+    """Measure a join side, and have it broadcast if it fits; otherwise both sides are shuffled."""
     return F.broadcast(rows) if size_in_bytes(rows) <= MAX_BROADCAST_BYTES else rows
 
 
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on keys as ``groupBy`` sees them, with null equal to null; inner, left or left_anti."""
+    """Join on keys as ``groupBy`` sees them, with null equal to null; inner or any left join."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", null_safe: bool = False
+) -> DataFrame:
+    """Join rows, however skewed, to a table with few rows per key; inner or any left join.
+
+    A table that fits is broadcast. Of a larger one only the part for the heavy keys is, so that
+    their rows still stay where they are, and the rest is joined by a shuffle.
+    """
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        return join_groups(left, right, keys, how) if null_safe else left.join(right, keys, how)
+
+    if size_in_bytes(table) <= MAX_BROADCAST_BYTES:
+        return join(rows, F.broadcast(table))
+    heavy = find_heavy_keys(rows, keys)
+    if not heavy:
+        return join(rows, table)
+    is_heavy = has_key_among(keys, heavy)
+    in_place = join(rows.where(is_heavy), broadcast_if_small(table.where(is_heavy)))
+    return join(rows.where(~is_heavy), table).unionByName(in_place)
+
+
 def narrow_to_keys(rows: DataFrame, probe: DataFrame) -> DataFrame:
     """Keep the rows that agree with some row of ``probe`` in all of its columns.
 
     Keys are compared by hash, which makes many more of them fit into a broadcast. No wanted row
     is lost, but a few others may stay.
     """
-    key_hash = F.xxhash64(*probe.columns)
-    hashes = probe.select(key_hash.alias("_wanted")).distinct()
-    return rows.join(broadcast_if_small(hashes), key_hash == F.col("_wanted"), "left_semi")
+    hashed = key_hash(probe.columns)
+    wanted = broadcast_if_small(probe.select(hashed).distinct())
+    return rows.select("*", hashed).join(wanted, KEY_HASH, "left_semi").drop(KEY_HASH)
 
 
 def join_spread(
@@ -60,18 +84,17 @@ def join_spread(
     A sample finds the crowded keys. Each side of one is dealt into lanes, and every pair of a
     left and a right lane becomes a join key of its own. Other keys' rows are not copied.
     """
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    fraction = min(1.0, SAMPLES_PER_LANE / lane_rows)
+    hashed, fraction = key_hash(keys), sample_fraction(lane_rows)
 
     def lane_count(side: str) -> Column:
         lanes = F.ceil(F.count_if(F.col("side") == side) / (fraction * lane_rows))
         return F.greatest(lanes, F.lit(1)).alias(side)
 
     crowded = materialize(
-        left.select(key_hash, F.lit("_left").alias("side"))
-        .union(right.select(key_hash, F.lit("_right")))
+        left.select(hashed, F.lit("_left").alias("side"))
+        .union(right.select(hashed, F.lit("_right")))
         .sample(fraction, seed=0)
-        .groupBy("_key_hash")
+        .groupBy(KEY_HASH)
         .agg(lane_count("_left"), lane_count("_right"))
         .where("_left > 1 OR _right > 1")
     )
@@ -85,12 +108,12 @@ def join_spread(
 
     def in_lanes(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            rows.select("*", key_hash)
-            .join(crowded, "_key_hash", "left")
+            rows.select("*", hashed)
+            .join(crowded, KEY_HASH, "left")
             .fillna(1, [own, other])
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own) + 1)
             .withColumn(other, F.explode(F.sequence(F.lit(1), other)))
-            .drop("_key_hash")
+            .drop(KEY_HASH)
             .repartition(tasks, *cell)
         )
 

@@ -14,14 +14,10 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-MIN_SLICE_ROWS_SETTING = "spark.tidetable.minSliceRows"
-MIN_SLICE_ROWS = 25_000
-MAX_SLICE_ROWS = 4_000_000
-# Slices are dealt to tasks by hash, so it takes several per task to load them evenly.
-SLICES_PER_TASK = 8
-SAMPLES_PER_SLICE = 16
-# Cut points travel inside the query plan. Beyond this many, slices grow instead.
-MAX_CUTS = 50_000
+from tidetable.operators import skew
+from tidetable.operators.skew import KEY_HASH
+
+# A cut can lie anywhere, so the text in one is shortened to keep the plan small.
 MAX_CUT_TEXT_LENGTH = 64
 
 Fold = tuple[Callable[[str], Column], Column]
@@ -41,7 +37,7 @@ class KeyedOrder:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
-        self._key_hash = F.xxhash64(F.lit(0), *keys).alias("_key_hash")
+        self._key_hash = skew.key_hash(keys)
         cuts = self._find_cuts(rows)
         self._heavy_keys = sorted({key_hash for key_hash, _ in cuts})
         self._cuts = [position for _, position in cuts]
@@ -91,9 +87,8 @@ class KeyedOrder:
 
     def _earlier_slices(self, rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
         """Give each slice of a heavy key the aggregates over all of the key's earlier slices."""
-        is_heavy = f"_key_hash IN ({', '.join(f'{key}L' for key in self._heavy_keys)})"
         totals = (
-            self._sliced(rows.select("*", self._key_hash).where(is_heavy))
+            self._sliced(rows.where(skew.has_key_among(self._keys, self._heavy_keys)))
             .groupBy(_SLICE, *self._keys)
             .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
         )
@@ -118,27 +113,20 @@ class KeyedOrder:
 
     def _find_cuts(self, rows: DataFrame) -> list[Row]:
         """Return the key hash and, as JSON, the position of each cut, in ascending order."""
-        total = rows.count()
-        slice_rows = _slice_rows(rows, total)
-        if total <= SLICES_PER_TASK * slice_rows:
+        slice_rows = skew.plan_slice_rows(rows)
+        if slice_rows is None:
             return []
+        fraction = skew.sample_fraction(slice_rows)
         texts = [name for name, kind in rows.select(self._order).dtypes if kind == "string"]
-        place = F.row_number().over(Window.partitionBy("_key_hash").orderBy(*self._order))
+        place = F.row_number().over(Window.partitionBy(KEY_HASH).orderBy(*self._order))
         return (
             rows.select(self._key_hash, *self._order)
-            .sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
+            .sample(fraction, seed=0)
             .withColumns({name: F.substring(name, 1, MAX_CUT_TEXT_LENGTH) for name in texts})
             .withColumn("_place", place)
-            .where(F.col("_place") % min(SAMPLES_PER_SLICE, slice_rows) == 0)
-            .orderBy("_key_hash", "_place")
-            .limit(MAX_CUTS)
-            .select("_key_hash", F.to_json(F.struct("_key_hash", *self._order)))
+            .where(F.col("_place") % round(fraction * slice_rows) == 0)
+            .orderBy(KEY_HASH, "_place")
+            .limit(skew.MAX_SLICES)
+            .select(KEY_HASH, F.to_json(F.struct(KEY_HASH, *self._order)))
             .collect()
         )
-
-
-def _slice_rows(rows: DataFrame, total: int) -> int:
-    settings = rows.sparkSession.conf
-    even_share = total // (SLICES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions")))
-    least = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    return max(least, min(even_share, MAX_SLICE_ROWS), 2 * total // MAX_CUTS)

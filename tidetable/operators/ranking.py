@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidetable.operators.joins import join_groups
+from tidetable.operators.joins import join_lookup
 from tidetable.operators.ordered import KeyedOrder
 from tidetable.session import materialize
 
@@ -53,11 +53,13 @@ def value_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> Data
         F.sum(equal).alias("group_rows"),
         (F.sum(F.col(value).cast("double") * equal) / F.sum(equal)).alias("group_mean"),
     )
-    cumulative = KeyedOrder(counts, keys, [value]).running(counts, rows_up_to=(F.sum, equal))
-    cumulative = cumulative.select(
-        *keys, value, (F.col("rows_up_to") - equal).alias("rows_below"), "rows_up_to"
+    counts_in_groups = join_lookup(counts, groups, list(keys), null_safe=True)
+    return (
+        KeyedOrder(counts, keys, [value])
+        .running(counts_in_groups, rows_up_to=(F.sum, equal))
+        .withColumn("rows_below", F.col("rows_up_to") - equal)
+        .drop("rows_equal", "rows_up_to_before")
     )
-    return join_groups(cumulative, groups, keys)
 
 
 def is_lower_median() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.times import HOUR_MS, utc_day
 from tidetable.operators.chains import reach_chances
-from tidetable.operators.joins import broadcast_if_small
+from tidetable.operators.joins import join_lookup
 from tidetable.operators.ranking import first_per_group
 from tidetable.plans.browser.history import action_transitions
 from tidetable.plans.browser.steps import LOGOUT, read_steps
@@ -46,8 +46,7 @@ def next_action_prediction(
     is_test = utc_day(F.col("event_ms")) >= first_test_day
     predictions = predict_actions(steps.where(~is_test), steps.where(is_test).select(context))
     return (
-        steps.where(is_test)
-        .join(broadcast_if_small(materialize(predictions)), context)
+        join_lookup(steps.where(is_test), materialize(predictions), context)
         .withColumnRenamed("action_name", "actual_action")
         .select(
             "user_name",
@@ -76,7 +75,7 @@ def predict_actions(training: DataFrame, contexts: DataFrame) -> DataFrame:
     all_steps, commonest = overall.agg(
         F.sum("overall"), F.min(F.struct(-F.col("overall"), "action_name"))["action_name"]
     ).first()
-    likings = habits.join(broadcast_if_small(overall), "action_name").select(
+    likings = join_lookup(habits, overall, ["action_name"]).select(
         "user_name", "action_name", F.col("count") / F.col("overall") * F.lit(all_steps)
     )
 

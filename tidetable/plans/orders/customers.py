@@ -96,15 +96,18 @@ def customer_quantity_and_rate(
     return deliver(summary.to(StructType.fromDDL(CUSTOMER_SUMMARY_SCHEMA)), output)
 
 
-def quantities_by_customer_product(orders: DataFrame) -> DataFrame:
-    """Sum ``quantity`` per customer and product over the orders that state all three."""
-    complete = orders.dropna(subset=["customer_name", "product", "quantity"])
-    return complete.groupBy("customer_name", "product").agg(F.sum("quantity").alias("quantity"))
+def complete_orders(orders: DataFrame) -> DataFrame:
+    """Keep customer, product and quantity of the orders that state all three."""
+    return orders.select("customer_name", "product", "quantity").dropna()
 
 
 def customer_favourite_product(spark: SparkSession, source: Source) -> DataFrame:
     """Find the product of which each customer ordered the most items; ties go by name."""
-    quantities = quantities_by_customer_product(read_table(spark, source, SALES_ORDERS))
+    quantities = (
+        complete_orders(read_table(spark, source, SALES_ORDERS))
+        .groupBy("customer_name", "product")
+        .agg(F.sum("quantity").alias("quantity"))
+    )
     return quantities.groupBy("customer_name").agg(
         F.min(F.struct(-F.col("quantity"), "product"))["product"].alias("product"),
         F.max("quantity").alias("product_quantity"),

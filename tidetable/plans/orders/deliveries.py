@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidetable.operators.joins import broadcast_if_small
+from tidetable.operators.joins import join_lookup
 from tidetable.operators.ordered import KeyedOrder
 from tidetable.operators.ranking import first_per_group
 from tidetable.plans.orders.columns import (
@@ -108,12 +108,11 @@ def order_file_upsert(spark: SparkSession, source: Source, output: str | None =
     lines, bad_lines = ORDER_FILES.read(spark, source)
     delivered = materialize(latest_versions(lines).select(SALES_ORDERS.columns))
 
-    delivered_ids = broadcast_if_small(delivered.select("order_id"))
-    kept = stored.join(delivered_ids, "order_id", "left_anti")
-    updated_ids = stored.select("order_id").join(delivered_ids, "order_id", "left_semi").distinct()
-    changed = delivered.join(
-        updated_ids.withColumn("row_origin", F.lit("updated")), "order_id", "left"
-    ).fillna({"row_origin": "inserted"})
+    key = ["order_id"]
+    kept = join_lookup(stored, delivered.select(key), key, "left_anti")
+    replaced = join_lookup(stored.select(key), delivered.select(key), key, "left_semi")
+    origins = replaced.distinct().withColumn("row_origin", F.lit("updated"))
+    changed = delivered.join(origins, key, "left").fillna({"row_origin": "inserted"})
     merged = kept.withColumn("row_origin", F.lit("kept")).unionByName(changed)
 
     version = write_version(output, {SALES_ORDERS.name: merged, "quarantine": bad_lines})

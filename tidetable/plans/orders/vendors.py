@@ -1,7 +1,7 @@
 """Orders seen from the vendors' side.
 
-Orders are always summed per product before they meet the vendor list. A best-selling product is
-then a few rows instead of a hot join key, and Spark picks the join method by measured size.
+Where they can be, orders are summed per product before they meet the vendor list. A best-selling
+product is then a few rows instead of a hot join key, and Spark picks the join method by size.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidetable.operators.joins import join_lookup
 from tidetable.operators.ranking import top_per_group
 from tidetable.plans.orders.columns import PRODUCT_DISCOUNTS, discount, order_day, order_value
-from tidetable.plans.orders.customers import quantities_by_customer_product
+from tidetable.plans.orders.customers import complete_orders
 from tidetable.sinks.exports import deliver
 from tidetable.sources.readers import read_table, register_table
 from tidetable.sources.tables import PRODUCT_VENDOR, SALES_ORDERS, Source
@@ -88,9 +89,9 @@ def vendor_monthly_net_value(
 
 def vendor_top_customers(spark: SparkSession, source: Source, *, count: int = 3) -> DataFrame:
     """List each vendor's largest customers by items ordered; ties go by name."""
+    orders = complete_orders(read_table(spark, source, SALES_ORDERS))
     items = (
-        quantities_by_customer_product(read_table(spark, source, SALES_ORDERS))
-        .join(suppliers(read_table(spark, source, PRODUCT_VENDOR)), "product")
+        join_lookup(orders, suppliers(read_table(spark, source, PRODUCT_VENDOR)), ["product"])
         .groupBy("vendor", "customer_name")
         .agg(F.sum("quantity").alias("item_count"))
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.numbers import finite
 from tidetable.operators.effects import group_effects
-from tidetable.operators.joins import join_groups
+from tidetable.operators.joins import join_lookup
 from tidetable.plans.scores.reports import read_totals
+from tidetable.session import materialize
 from tidetable.sources.readers import read_table
 from tidetable.sources.tables import STUDENT_SCORES, Source
 
@@ -25,7 +26,7 @@ def student_adjusted_averages(
     scores = read_totals(spark, source).select("student", "subject", "total_score").dropna()
     ease = group_effects(scores.toDF("member", "group", "value"), iterations - 1)
     return (
-        scores.join(ease.toDF("subject", "ease"), "subject")
+        join_lookup(scores, ease.toDF("subject", "ease"), ["subject"])
         .groupBy("student")
         .agg(
             F.count("*").alias("score_count"),
@@ -57,7 +58,8 @@ def missing_test_score_estimates(spark: SparkSession, source: Source) -> DataFra
             F.regr_intercept(test_score, class_score).alias("intercept"),
         )
     )
-    return join_groups(scores.where(test_score.isNull()), lines, ["subject"], "left").select(
+    untested = scores.where(test_score.isNull())
+    return join_lookup(untested, materialize(lines), ["subject"], "left", null_safe=True).select(
         "student",
         "subject",
         class_score,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.functions.numbers import finite
-from tidetable.operators.joins import broadcast_if_small, join_groups
+from tidetable.operators.joins import join_lookup
 from tidetable.operators.ranking import descending_rank, first_per_group, value_distribution
 from tidetable.session import materialize, scratch_path
 from tidetable.sinks.exports import write_tables
@@ -124,4 +124,4 @@ def subject_score_ranks(spark: SparkSession, source: Source) -> DataFrame:
         F.col("group_mean").alias("subject_avg"),
     )
     scores = totals.select("student", "subject", "total_score")
-    return join_groups(scores, broadcast_if_small(materialize(ranks)), ["subject", "total_score"])
+    return join_lookup(scores, materialize(ranks), ["subject", "total_score"], null_safe=True)

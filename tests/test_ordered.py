@@ -51,6 +51,16 @@ def test_scans_are_exact_whatever_rows_the_cuts_came_from(spark, planned_on):
     assert_rows(order.previous(frame, earlier="amount"), linked)
 
 
+@pytest.mark.parametrize("run_length", [1, 3, 50, 1_000])
+def test_runs_are_numbered_and_folded_across_slices(spark, run_length):
+    rows = spark.range(400).selectExpr("CAST(NULL AS string) AS key", "id")
+    runs = KeyedOrder(rows, ["key"], ["id"]).runs(
+        rows, F.col("id") % run_length > 0, "run_no", last_id=(F.max, F.col("id"))
+    )
+    ends = [min(start + run_length, 400) - 1 for start in range(0, 400, run_length)]
+    assert_rows(runs, [(None, number, end) for number, end in enumerate(ends, start=1)])
+
+
 def test_without_keys_the_order_is_global(spark):
     rows = [("", "", n, n % 7) for n in range(500)]
     frame = local_table(spark, rows, SCHEMA)

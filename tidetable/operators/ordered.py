@@ -1,4 +1,4 @@
-"""Running aggregates and previous-row lookups per key, without one task per key.
+"""Running aggregates, previous rows and runs of rows per key, without one task per key.
 
 ``Window.partitionBy(key).orderBy(...)`` sends all rows of a key to one task. Here a heavy key is
 cut into slices of consecutive rows, and each slice is a window partition of its own. What the
@@ -8,7 +8,7 @@ one seed row. The rows are shuffled once, as for the plain window, and the resul
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from tidetable.operators import skew
 from tidetable.operators.skew import KEY_HASH
+from tidetable.session import materialize
 
 # A cut can lie anywhere, so the text in one is shortened to keep the plan small.
 MAX_CUT_TEXT_LENGTH = 64
@@ -24,6 +25,8 @@ Fold = tuple[Callable[[str], Column], Column]
 """An aggregate that can be applied to its own results (sum, min or max), and its input."""
 
 _POSITION, _SLICE, _IS_ROW = "_position", "_slice", "_is_row"
+_UP_TO = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE = (Window.unboundedPreceding, -1)
 
 
 class KeyedOrder:
@@ -37,10 +40,10 @@ class KeyedOrder:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
-        self._key_hash = skew.key_hash(keys)
         cuts = self._find_cuts(rows)
         self._heavy_keys = sorted({key_hash for key_hash, _ in cuts})
         self._cuts = [position for _, position in cuts]
+        self._partition = [*keys, _SLICE] if cuts else self._keys
 
     @property
     def has_heavy_ties(self) -> bool:
@@ -49,68 +52,86 @@ class KeyedOrder:
 
     def running(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add ``NAME``, a fold up to and including each row, and ``NAME_before``, excluding it."""
-        rows = rows.withColumns({name: value for name, (_, value) in folds.items()})
-        aggregates = {name: aggregate(name) for name, (aggregate, _) in folds.items()}
-        seeds = self._earlier_slices(rows, aggregates) if self._cuts else None
-        up_to = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        before = self._window().rowsBetween(Window.unboundedPreceding, -1)
-        results = {}
-        for name, aggregate in aggregates.items():
-            results |= {name: aggregate.over(up_to), f"{name}_before": aggregate.over(before)}
-        return self._scan(rows, seeds, results)
+        return self._running(rows, self._order, folds)
 
     def previous(self, rows: DataFrame, **columns: str) -> DataFrame:
         """Add, for each ``new_name=column``, that column's value in the key's preceding row."""
-        seeds = None
-        if self._cuts:
-            needed = dict.fromkeys([*self._order, *columns.values()])
-            packed = rows.withColumn("_last", F.struct(*needed))
-            seeds = self._earlier_slices(packed, {"_last": F.max("_last")})
-            seeds = seeds.select(*self._keys, _SLICE, "_last.*")
-        window = self._window()
+        window = self._window(self._order)
         results = {name: F.lag(column).over(window) for name, column in columns.items()}
-        return self._scan(rows, seeds, results)
-
-    def _window(self) -> WindowSpec:
         if not self._cuts:
-            return Window.partitionBy(*self._keys).orderBy(*self._order)
-        return Window.partitionBy(*self._keys, _SLICE).orderBy(_IS_ROW, *self._order)
-
-    def _scan(
-        self, rows: DataFrame, seeds: DataFrame | None, results: dict[str, Column]
-    ) -> DataFrame:
-        if seeds is None:
             return rows.withColumns(results)
-        rows = self._sliced(rows).withColumn(_IS_ROW, F.lit(True))
-        seeded = rows.unionByName(seeds.withColumn(_IS_ROW, F.lit(False)), allowMissingColumns=True)
-        return seeded.withColumns(results).where(F.col(_IS_ROW)).drop(_SLICE, _IS_ROW)
-
-    def _earlier_slices(self, rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
-        """Give each slice of a heavy key the aggregates over all of the key's earlier slices."""
-        totals = (
-            self._sliced(rows.where(skew.has_key_among(self._keys, self._heavy_keys)))
-            .groupBy(_SLICE, *self._keys)
-            .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        )
-        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-        return totals.withColumns({name: total.over(earlier) for name, total in aggregates.items()})
+        last = F.struct(*dict.fromkeys([*self._order, *columns.values()]))
+        seeds = self._seeds(rows.withColumn("_last", last), {"_last": F.max("_last")})
+        return self._scan(rows, seeds.select(*self._partition, "_last.*"), results)
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by a binary search of the cuts, one projection per step.
+    def runs(self, rows: DataFrame, continues: Column, number: str, **folds: Fold) -> DataFrame:
+        """Fold each run of rows into one row, with its ``number`` from 1 within the key.
 
-        A light key has no cut within its rows, so they all get the same number.
+        A run begins wherever ``continues`` is not true, as it must not be on a key's first row;
+        rows that share a place share a run. Each slice folds its own part of a run, and only
+        those parts are brought together.
         """
-        position = F.struct(self._key_hash, *self._order)
-        rows = rows.withColumns({_POSITION: position, _SLICE: F.lit(0)})
-        positions = ArrayType(rows.schema[_POSITION].dataType)
+        inputs, aggregates = _split(folds)
+        folded = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        opens = F.when(continues, 0).otherwise(1)
+        opened = F.sum(opens).over(self._window(self._order))
+        numbered = self.sliced(rows).withColumn(number, opened).withColumns(inputs)
+        parts = numbered.groupBy(*self._partition, number).agg(*folded)
+        if not self._cuts:
+            return parts
+        is_first_part = (F.col(number) > 0).cast("int")
+        parts = self._running(materialize(parts), [number], {"_run": (F.sum, is_first_part)})
+        return parts.groupBy(*self._keys, F.col("_run").alias(number)).agg(*folded)
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Mark each row with its slice. The mark stays, so ``runs`` can reuse a scan's shuffle.
+
+        The slice is found by a binary search of the cuts, one projection per step. A light key
+        has no cut within its rows, so they all get the same one.
+        """
+        if not self._cuts or _SLICE in rows.columns:
+            return rows
+        position = F.struct(skew.key_hash(self._keys), *self._order)
+        kind = rows.select(position).schema[0].dataType.toNullable()
+        rows = rows.withColumns({_POSITION: position.cast(kind), _SLICE: F.lit(0)})
         for bit in reversed(range(len(self._cuts).bit_length())):
             middles = self._cuts[(1 << bit) - 1 :: 2 << bit]
-            cut = F.get(F.from_json(F.lit(f"[{','.join(middles)}]"), positions), _SLICE)
+            cut = F.get(F.from_json(F.lit(f"[{','.join(middles)}]"), ArrayType(kind)), _SLICE)
             is_past = F.when(cut <= F.col(_POSITION), 1).otherwise(0)
             rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + is_past)
         return rows.drop(_POSITION)
 
+    def _window(self, order: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*self._partition).orderBy(*order)
+
+    def _running(self, rows: DataFrame, order: list[str], folds: Mapping[str, Fold]) -> DataFrame:
+        inputs, aggregates = _split(folds)
+        rows, window = rows.withColumns(inputs), self._window(order)
+        results = {}
+        for name, aggregate in aggregates.items():
+            results[name] = aggregate.over(window.rowsBetween(*_UP_TO))
+            results[f"{name}_before"] = aggregate.over(window.rowsBetween(*_BEFORE))
+        if not self._cuts:
+            return rows.withColumns(results)
+        return self._scan(rows, self._seeds(rows, aggregates), results)
+
+    def _seeds(self, rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
+        """Give the slices of a heavy key the aggregates over all of the key's earlier slices."""
+        earlier = Window.partitionBy(*self._keys).orderBy(_SLICE).rowsBetween(*_BEFORE)
+        return (
+            self.sliced(rows.where(skew.has_key_among(self._keys, self._heavy_keys)))
+            .groupBy(_SLICE, *self._keys)
+            .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+            .withColumns({name: aggregate.over(earlier) for name, aggregate in aggregates.items()})
+            .where(" OR ".join(f"{name} IS NOT NULL" for name in aggregates))
+        )
+
+    def _scan(self, rows: DataFrame, seeds: DataFrame, results: dict[str, Column]) -> DataFrame:
+        """Evaluate window columns behind the seeds, whose place is earlier or null and so first."""
+        marked = self.sliced(rows).withColumn(_IS_ROW, F.lit(True))
+        scanned = marked.unionByName(seeds, allowMissingColumns=True).withColumns(results)
+        return scanned.where(_IS_ROW).select(*dict.fromkeys([*rows.columns, *results]))
+
     def _find_cuts(self, rows: DataFrame) -> list[Row]:
         """Return the key hash and, as JSON, the position of each cut, in ascending order."""
         slice_rows = skew.plan_slice_rows(rows)
@@ -120,7 +141,7 @@ class KeyedOrder:
         texts = [name for name, kind in rows.select(self._order).dtypes if kind == "string"]
         place = F.row_number().over(Window.partitionBy(KEY_HASH).orderBy(*self._order))
         return (
-            rows.select(self._key_hash, *self._order)
+            rows.select(skew.key_hash(self._keys), *self._order)
             .sample(fraction, seed=0)
             .withColumns({name: F.substring(name, 1, MAX_CUT_TEXT_LENGTH) for name in texts})
             .withColumn("_place", place)
@@ -130,3 +151,11 @@ class KeyedOrder:
             .select(KEY_HASH, F.to_json(F.struct(KEY_HASH, *self._order)))
             .collect()
         )
+
+
+def _split(folds: Mapping[str, Fold]) -> tuple[dict[str, Column], dict[str, Column]]:
+    """Return each fold's input, and its aggregate over a column of the fold's own name."""
+    return (
+        {name: value for name, (_, value) in folds.items()},
+        {name: aggregate(name) for name, (aggregate, _) in folds.items()},
+    )

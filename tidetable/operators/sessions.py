@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidetable.functions.numbers import floor_to
-from tidetable.operators.ordered import KeyedOrder
+from tidetable.operators.ordered import Fold, KeyedOrder
 
 
 @dataclass(frozen=True)
@@ -32,20 +32,17 @@ class Sessions:
 
         Records of one cell always share a session, so this map-side aggregation loses nothing.
         """
-        return self._fold(records, floor_to(F.col(self.first), self.gap))
+        cell = floor_to(F.col(self.first), self.gap).alias("_cell")
+        folded = (aggregate(name).alias(name) for name, (aggregate, _) in self._folds().items())
+        return records.groupBy(*self.keys, cell).agg(*folded).drop("_cell")
 
     def merge(self, spans: DataFrame) -> DataFrame:
         """Join the spans that overlap or lie at most the gap apart, giving whole sessions."""
         order = KeyedOrder(spans, self.keys, [self.first, self.last])
-        spans = order.running(spans, _reach=(F.max, F.col(self.last)))
+        spans = order.running(order.sliced(spans), _reach=(F.max, F.col(self.last)))
         continues = F.col(self.first) - F.col("_reach_before") <= self.gap
-        opening_time = F.when(continues, None).otherwise(F.col(self.first))
-        return self._fold(order.running(spans, _opened=(F.max, opening_time)), F.col("_opened"))
-
-    def _fold(self, spans: DataFrame, group: Column) -> DataFrame:
-        folded = spans.groupBy(*self.keys, group.alias("_group")).agg(
-            F.min(self.first).alias(self.first),
-            F.max(self.last).alias(self.last),
-            *(F.sum(name).alias(name) for name in self.totals),
-        )
-        return folded.drop("_group")
+        return order.runs(spans, continues, "_session", **self._folds()).drop("_session")
+
+    def _folds(self) -> dict[str, Fold]:
+        aggregates = {self.first: F.min, self.last: F.max} | dict.fromkeys(self.totals, F.sum)
+        return {name: (aggregate, F.col(name)) for name, aggregate in aggregates.items()}

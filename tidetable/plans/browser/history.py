@@ -24,13 +24,15 @@ def browser_visits(spark: SparkSession, source: Source) -> DataFrame:
     can only be its first event and a logout only its last.
     """
     history, order = read_history(spark, source)
-    numbered = order.running(history, visit_no=(F.sum, F.when(continues_visit(), 0).otherwise(1)))
-    return numbered.groupBy("user_name", "visit_no").agg(
-        F.min("event_ms").alias("start_ms"),
-        F.max("event_ms").alias("end_ms"),
-        F.count("*").alias("event_count"),
-        F.bool_or(F.col("action_name") == LOGIN).alias("has_login"),
-        F.bool_or(F.col("action_name") == LOGOUT).alias("has_logout"),
+    return order.runs(
+        history,
+        continues_visit(),
+        "visit_no",
+        start_ms=(F.min, F.col("event_ms")),
+        end_ms=(F.max, F.col("event_ms")),
+        event_count=(F.sum, F.lit(1)),
+        has_login=(F.max, F.col("action_name") == LOGIN),
+        has_logout=(F.max, F.col("action_name") == LOGOUT),
     )
 
 

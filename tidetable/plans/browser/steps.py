@@ -32,7 +32,10 @@ def read_history(spark: SparkSession, source: Source) -> tuple[DataFrame, KeyedO
         events = events.distinct()
     # In this order a repeat comes right after its original, so it takes no shuffle of its own.
     linked = order.previous(
-        events, previous_ms="event_ms", previous_id="event_id", previous_action="action_name"
+        order.sliced(events),
+        previous_ms="event_ms",
+        previous_id="event_id",
+        previous_action="action_name",
     )
     is_repeat = F.expr(
         "event_ms <=> previous_ms AND event_id <=> previous_id AND action_name <=> previous_action"

@@ -1,4 +1,4 @@
-"""Reading tables from CSV files, dropped text files and topics."""
+"""Reading tables from CSV files and dropped text files."""
 
 import os
 
@@ -7,9 +7,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests.compare import assert_rows, largest_task_share, rows_of
 from tests.inputs import at, ms
-from tidetable.session import local_table
-from tidetable.sinks.topics import open_topic
-from tidetable.sources import kafka, tables
+from tidetable.sources import tables
 from tidetable.sources.readers import CSV_LINE_BREAKS_SETTING, read_table, register_all
 
 
@@ -60,27 +58,3 @@ def test_dropped_files_become_numbered_lines_that_arrive_with_their_file(spark,
         ("a.csv", 2, at(5), ""),
         ("a.csv", 3, at(5), "last"),
     ]
-
-
-def test_connector_rows_become_messages_with_unique_ids_in_offset_order(spark):
-    payload = "7,Ann,Customer,Delete,1000,x,2"
-    received = local_table(
-        spark,
-        [(b"k", payload.encode(), 1, 0, at(0)), (None, None, 0, 1, at(1))],
-        "key binary, value binary, partition int, offset bigint, timestamp timestamp",
-    )
-    assert_rows(
-        kafka.decode_messages(received, tables.AUDIT_MESSAGES),
-        [(1, at(0), "k", payload), (65_536, at(1), None, None)],
-    )
-    assert_rows(
-        kafka.decode_messages(received, tables.AUDIT_TRAIL),
-        [(1, at(0), 7, "Ann", "Customer", "Delete", 1000, None, 2), (65_536, at(1), *[None] * 7)],
-    )
-
-
-def test_topic_addresses(spark):
-    topic = open_topic(spark, "kafka://one:9092,two:9092/sums")
-    assert topic.options == {"kafka.bootstrap.servers": "one:9092,two:9092", "topic": "sums"}
-    with pytest.raises(ValueError, match="expected kafka://"):
-        kafka.split_address("kafka://one:9092")

@@ -25,8 +25,9 @@ from tidetable.streaming.queries import ArrivalOrderError
 def run(spark, tmp_path, output):
     """Offer a function that delivers more rows and lets a job catch up with them."""
 
-    def deliver_and_run(job, tables, **options):
-        return JOBS[job](spark, write_tables(tmp_path, tables), output, StreamOptions(**options))
+    def deliver_and_run(job, tables, parameters=(), **options):
+        source = write_tables(tmp_path, tables)
+        return JOBS[job](spark, source, output, StreamOptions(**options), **dict(parameters))
 
     return deliver_and_run
 
@@ -39,8 +40,22 @@ def test_a_window_is_emitted_once_the_clock_passes_it_or_input_ends(run):
     assert_rows(windows(0, 4.9), [])
     assert_rows(windows(5, 6), [(at(0), 2)])
     assert_rows(windows(9, until=Until.END_OF_INPUT), [(at(0), 2), (at(5), 3)])
-    with pytest.raises(RuntimeError, match="has ended"):
-        windows(20)
+
+
+@pytest.mark.parametrize("job", ["user_counts_by_arrival", "audit_user_sessions"])
+def test_an_ended_job_can_be_run_again_but_takes_no_more_records(run, job):
+    emitted = rows_of(run(job, {AUDIT_MESSAGES: [audit_message(0)]}, until=Until.END_OF_INPUT))
+    assert_rows(run(job, {}, until=Until.END_OF_INPUT), emitted)
+    with pytest.raises(ArrivalOrderError, match="after the end of input"):
+        run(job, {AUDIT_MESSAGES: [audit_message(20)]})
+
+
+def test_a_folder_is_resumed_only_by_the_same_job_with_the_same_parameters(run):
+    run("audit_delete_alerts", {AUDIT_FILE_LINES: []})
+    with pytest.raises(ValueError, match="was started as"):
+        run("audit_running_duration", {})
+    with pytest.raises(ValueError, match="'within_ms': 10000"):
+        run("audit_delete_alerts", {}, {"within_ms": 5})
 
 
 def test_limited_batches_are_all_read_before_input_ends(run, tmp_path):

@@ -72,7 +72,9 @@ def narrow_to_keys(rows: DataFrame, probe: DataFrame) -> DataFrame:
     is lost, but a few others may stay.
     """
     hashed = key_hash(probe.columns)
-    wanted = broadcast_if_small(probe.select(hashed).distinct())
+    wanted = probe.select(hashed)
+    fits = size_in_bytes(wanted) <= MAX_BROADCAST_BYTES
+    wanted = F.broadcast(wanted) if fits else broadcast_if_small(wanted.distinct())
     return rows.select("*", hashed).join(wanted, KEY_HASH, "left_semi").drop(KEY_HASH)
 
 
@@ -90,7 +92,7 @@ def join_spread(
         lanes = F.ceil(F.count_if(F.col("side") == side) / (fraction * lane_rows))
         return F.greatest(lanes, F.lit(1)).alias(side)
 
-    crowded = materialize(
+    crowded = (
         left.select(hashed, F.lit("_left").alias("side"))
         .union(right.select(hashed, F.lit("_right")))
         .sample(fraction, seed=0)
@@ -101,7 +103,8 @@ def join_spread(
     if crowded.isEmpty():
         return left.join(right, list(keys))
 
-    crowded = broadcast_if_small(crowded)
+    # Both sides must see the same lane counts, even if part of the sample is drawn again.
+    crowded = broadcast_if_small(materialize(crowded))
     cell = [*keys, "_left", "_right"]
     # Few rows can make many pairs, so the tasks must not be merged by the size of their input.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))

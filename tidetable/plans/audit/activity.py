@@ -110,7 +110,9 @@ def customer_activity_netted_changelog(
     When a window closes, each user active in it gets one addition in ``changes`` and, unless it
     is their first window, one retraction.
     """
-    job = StreamJob("customer_activity_netted_changelog", spark, source, output, options)
+    job = StreamJob(
+        "customer_activity_netted_changelog", spark, source, output, options, width_ms=width_ms
+    )
     changes = job.append_table(
         "changes", f"window_start timestamp, user_name string, is_add boolean, {_SUMMARY}"
     )

@@ -35,7 +35,15 @@ def audit_sliding_summary(
     The range shows how far the senders' clocks stray, so implausible times are kept. A window is
     appended to ``windows`` once it closes.
     """
-    job = StreamJob("audit_sliding_summary", spark, source, output, options)
+    job = StreamJob(
+        "audit_sliding_summary",
+        spark,
+        source,
+        output,
+        options,
+        width_ms=width_ms,
+        slide_ms=slide_ms,
+    )
     records = job.with_clock(AUDIT_TOPIC.stream(job))
     window = time_window("arrived_at", width_ms, slide_ms)
     summary = per_window(records, window, **_count_and_range())
@@ -60,7 +68,7 @@ def audit_user_sessions(
 
     A session is appended to ``sessions`` once it closes, with its count and event time range.
     """
-    job = StreamJob("audit_user_sessions", spark, source, output, options)
+    job = StreamJob("audit_user_sessions", spark, source, output, options, gap_ms=gap_ms)
     measures = _count_and_range()
     closed = (
         job.with_clock(AUDIT_TOPIC.stream(job))
@@ -91,7 +99,7 @@ def user_counts_by_arrival(
     The decoded stream is published as the view ``audit_arrivals``. A count is appended to
     ``counts`` once its window closes, and never revised.
     """
-    job = StreamJob("user_counts_by_arrival", spark, source, output, options)
+    job = StreamJob("user_counts_by_arrival", spark, source, output, options, width_ms=width_ms)
     records = AUDIT_TOPIC.stream(job).select("user_name", "entity", "duration", "arrived_at")
     job.with_clock(records).createOrReplaceTempView(ARRIVALS_VIEW)
     windows = per_window(
@@ -114,7 +122,7 @@ def user_changes_tumbling(
     width_ms: int = 5 * SECOND_MS,
 ) -> DataFrame:
     """Sum each user's changes in tumbling windows, appending closed windows to ``tumbling``."""
-    job = StreamJob("user_changes_tumbling", spark, source, output, options)
+    job = StreamJob("user_changes_tumbling", spark, source, output, options, width_ms=width_ms)
     windows = per_window(
         job.with_clock(job.read(AUDIT_TRAIL)),
         time_window("arrived_at", width_ms),
@@ -142,7 +150,15 @@ def user_changes_sliding_to_topic(
     """
     if width_ms % slide_ms:
         raise ValueError("width_ms must be a multiple of slide_ms")
-    job = StreamJob("user_changes_sliding_to_topic", spark, source, output, options)
+    job = StreamJob(
+        "user_changes_sliding_to_topic",
+        spark,
+        source,
+        output,
+        options,
+        width_ms=width_ms,
+        slide_ms=slide_ms,
+    )
     window = time_window("arrived_at", width_ms, slide_ms)
     in_last_slide = F.unix_millis("arrived_at") >= F.unix_millis("window.end") - slide_ms
     windows = per_window(
@@ -213,7 +229,7 @@ def audit_wall_clock_windows(
     This shows what the job itself gets through, so the result differs from run to run. Records
     of one micro-batch share its start time. The table ``windows`` includes the current window.
     """
-    job = StreamJob("audit_wall_clock_windows", spark, source, output, options)
+    job = StreamJob("audit_wall_clock_windows", spark, source, output, options, width_ms=width_ms)
     stamped = job.read(AUDIT_TRAIL).withColumn("processed_at", F.current_timestamp())
     totals = per_window(
         stamped.withWatermark("processed_at", f"{job.options.clock_tolerance_ms} milliseconds"),

@@ -46,7 +46,7 @@ def audit_delete_alerts(
     final. The price is that a repeated or late record also alerts, with a gap of zero or less;
     ``delete_alerts_in_event_order`` avoids that by revising its alerts.
     """
-    job = StreamJob("audit_delete_alerts", spark, source, output, options)
+    job = StreamJob("audit_delete_alerts", spark, source, output, options, within_ms=within_ms)
     last_deletes = job.keyed_table(
         "state/last_deletes", "user_name string, event_ms bigint", ["user_name"]
     )
@@ -76,7 +76,9 @@ def delete_alerts_in_event_order(
     affect its own cell and the next, and depend on the one before, so a batch reads just those
     and revises their rows in ``alerts``. Gaps only ever shrink, so no alert is withdrawn.
     """
-    job = StreamJob("delete_alerts_in_event_order", spark, source, output, options)
+    job = StreamJob(
+        "delete_alerts_in_event_order", spark, source, output, options, within_ms=within_ms
+    )
     filed = job.keyed_table(
         "state/deletes",
         f"{_DELETE}, cell_ms bigint, arrived_at timestamp",

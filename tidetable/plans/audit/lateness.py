@@ -128,7 +128,9 @@ def audit_counts_by_observed_watermark(
     A record's watermark is the latest time observed in earlier arrivals, minus ``grace_ms``. The
     table ``counts`` is kept current, and late records are appended to ``late``.
     """
-    job = StreamJob("audit_counts_by_observed_watermark", spark, source, output, options)
+    job = StreamJob(
+        "audit_counts_by_observed_watermark", spark, source, output, options, grace_ms=grace_ms
+    )
     seconds = ObservedEventWindows(job, "state/watermark", SECOND_MS, grace_ms)
     counts = job.keyed_table("counts", _SECOND_COUNTS, ["window_start", "event_day"], ["event_day"])
     late = job.append_table("late", f"{AUDIT_TRAIL.schema}, closed_at timestamp")

@@ -68,7 +68,7 @@ def audit_event_time_sessions(
     in the table ``sessions`` instead. It is stored by day, with sessions that run over midnight
     under a null day, and a batch reads only the days and users that it can affect.
     """
-    job = StreamJob("audit_event_time_sessions", spark, source, output, options)
+    job = StreamJob("audit_event_time_sessions", spark, source, output, options, gap_ms=gap_ms)
     table = job.keyed_table("sessions", _SESSION_TABLE, ["event_day", *_SESSION], ["event_day"])
     totals = ["record_count", "total_changes", "new_records"]
     sessions = Sessions(["user_name"], "first_event_ms", "last_event_ms", totals, gap_ms)

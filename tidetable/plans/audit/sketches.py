@@ -75,7 +75,7 @@ def approx_heavy_users(
     """
     if not 0 < error <= share:
         raise ValueError("error must be positive and at most share")
-    job = StreamJob("approx_heavy_users", spark, source, output, options)
+    job = StreamJob("approx_heavy_users", spark, source, output, options, error=error)
     summary = job.snapshot_table("state/summary", SUMMARY_SCHEMA)
 
     def fold(users: DataFrame, batch_id: int) -> None:

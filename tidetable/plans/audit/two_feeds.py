@@ -30,7 +30,7 @@ def audit_feed_window_join(
 
     A pair is appended to ``pairs`` as soon as both halves are there.
     """
-    job = StreamJob("audit_feed_window_join", spark, source, output, options)
+    job = StreamJob("audit_feed_window_join", spark, source, output, options, width_ms=width_ms)
     lines = AUDIT_FOLDER.stream(job).select("line_id", "user_name", "arrived_at")
     messages = AUDIT_TOPIC.stream(job).select("msg_id", "user_name", "arrived_at")
     pairs = window_join(job, "pairs", lines, messages, "user_name", width_ms)
@@ -74,7 +74,9 @@ def browser_audit_window_activity(
     The table ``activity`` is stored by day and revised by late records. It also holds the windows
     that have only one side so far; the result leaves those out.
     """
-    job = StreamJob("browser_audit_window_activity", spark, source, output, options)
+    job = StreamJob(
+        "browser_audit_window_activity", spark, source, output, options, width_ms=width_ms
+    )
     both = _tagged_union(job.read(AUDIT_TRAIL), job.read(BROWSER_EVENTS), "user_name", "event_ms")
     start_ms = floor_to(F.col("event_ms"), width_ms)
     increments = both.where(has_user() & has_event_time()).select(

@@ -46,7 +46,7 @@ def browser_action_counts(
 
     A window's rows are appended to ``counts`` once it closes.
     """
-    job = StreamJob("browser_action_counts", spark, source, output, options)
+    job = StreamJob("browser_action_counts", spark, source, output, options, width_ms=width_ms)
     windows = per_window(
         job.with_clock(BROWSER_FOLDER.stream(job)),
         time_window("arrived_at", width_ms),

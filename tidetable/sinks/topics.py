@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidetable.sinks.batch_tables import AppendTable
-from tidetable.sources.kafka import split_address
+from tidetable.sources import kafka
 
 MESSAGE_SCHEMA = "key string, value string"
 
@@ -21,12 +21,12 @@ class KafkaTopic:
     """
 
     def __init__(self, address: str):
-        brokers, topic = split_address(address)
-        self.options = {"kafka.bootstrap.servers": brokers, "topic": topic}
+        brokers, topic = kafka.split_address(address)
+        self._options = {"kafka.bootstrap.servers": brokers, "topic": topic}
 
     def append(self, messages: DataFrame, _batch_id: int) -> None:
         """Send a batch's messages."""
-        messages.write.format("kafka").options(**self.options).save()
+        messages.write.format(kafka.CONNECTOR).options(**self._options).mode("append").save()
 
 
 def open_topic(spark: SparkSession, address: str) -> KafkaTopic | AppendTable:

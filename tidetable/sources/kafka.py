@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tidetable.sources.tables import AUDIT_FIELDS, AUDIT_TRAIL, TOPICS, Table
 
+CONNECTOR = "kafka"
 # A message id is its offset followed by this many bits for its partition.
 PARTITION_BITS = 16
 
@@ -30,7 +31,7 @@ def read_messages(
     if table not in TOPICS:
         raise ValueError(f"{table.name} cannot be read from a topic")
     brokers, topic = split_address(address)
-    reader = reader.format("kafka").option("kafka.bootstrap.servers", brokers)
+    reader = reader.format(CONNECTOR).option("kafka.bootstrap.servers", brokers)
     return decode_messages(reader.option("subscribe", topic).load(), table)
 
 

@@ -33,7 +33,8 @@ class StreamJob:
 
     A job declares its inputs and outputs and then calls ``run``. Each output is a subfolder of
     ``output``, next to ``checkpoints``. The same job resumes in a folder that it has used
-    before; any other folder must be empty, so that results of different runs never mix.
+    before, with the same ``parameters``; any other folder must be empty, so that results of
+    different runs never mix.
     """
 
     def __init__(
@@ -43,6 +44,7 @@ class StreamJob:
         source: Source,
         output: str | None = None,
         options: StreamOptions | None = None,
+        **parameters: float,
     ):
         self.spark = spark
         self.options = options or StreamOptions()
@@ -50,14 +52,12 @@ class StreamJob:
         self._source = source
         self._output = str(output) if output else scratch_path(spark, name)
         self._until = self.options.until or (Until.CAUGHT_UP if output else Until.END_OF_INPUT)
-        self._checkpoints = self.path(f"checkpoints/{name}")
+        self._checkpoints = self.path("checkpoints")
         self._end_signals = f"{self._checkpoints}/end_of_input"
         self._streams: dict[Table, DataFrame] = {}
         self._writers: list[DataStreamWriter] = []
         self._has_windows = False
-        if not files.exists(spark, self._checkpoints) and files.list_names(spark, self._output):
-            raise FileExistsError(f"{self._output} holds files that are not from a run of {name}")
-        files.make_folder(spark, self._end_signals)
+        self._claim_output(parameters | {"wall_clock": self.options.wall_clock})
 
     def path(self, name: str) -> str:
         """Return the folder of an output."""
@@ -79,6 +79,7 @@ class StreamJob:
         end of input is a tick far in the future. The wall clock also ticks in every micro-batch.
         """
         self._has_windows = True
+        files.make_folder(self.spark, self._end_signals)
         signals = self.spark.readStream.text(self._end_signals)
         ticks = signals.selectExpr(f"{END_OF_TIME} AS arrived_at")
         if self.options.wall_clock:
@@ -137,20 +138,26 @@ class StreamJob:
 
     def run(self) -> None:
         """Run the declared queries for as long as the options say."""
-        signal, finished = f"{self._end_signals}/signal", f"{self._checkpoints}/finished"
+        signal = f"{self._end_signals}/signal"
         closes_windows = self._has_windows and self._until is Until.END_OF_INPUT
-        was_signalled = files.exists(self.spark, signal)
-        if was_signalled and (files.exists(self.spark, finished) or not closes_windows):
-            raise RuntimeError(f"the input of {self._output} has ended; use a new output folder")
-        if closes_windows and not was_signalled:
+        if closes_windows and not files.exists(self.spark, signal):
             if self.options.batch_limit:
                 # With limited batches the signal would overtake the input that is still waiting.
                 run_queries(self.spark, self._writers, self._checkpoints, follow=False)
             files.write_note(self.spark, signal, "end of input\n")
         follow = self._until is Until.STOPPED
         run_queries(self.spark, self._writers, self._checkpoints, follow)
-        if closes_windows:
-            files.write_note(self.spark, finished, "all windows are closed\n")
+
+    def _claim_output(self, parameters: dict[str, float]) -> None:
+        identity, note = {"job": self._name, **parameters}, self.path("_job.json")
+        if files.exists(self.spark, note):
+            owner = json.loads(files.read_note(self.spark, note))
+            if owner != identity:
+                raise ValueError(f"{self._output} was started as {owner}, not as {identity}")
+        elif files.list_names(self.spark, self._output):
+            raise FileExistsError(f"{self._output} holds files that are not from a stream job")
+        else:
+            files.write_note(self.spark, note, json.dumps(identity))
 
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         if self._until is Until.STOPPED:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidetable import files
 
 _CHECK_SECONDS = 1
+_MIN_STATE_PARTITIONS = 8
 _SETTINGS_LOCK = threading.Lock()
 
 # Used unless the session says otherwise. State lives on disk instead of the heap and is saved as
@@ -47,8 +48,8 @@ class ArrivalOrderError(RuntimeError):
 
     def __init__(self, query: str, batch_id: int):
         super().__init__(
-            f"batch {batch_id} of {query} held records for closed windows; deliver input in "
-            "arrival order, raise clock_tolerance_ms or use wall_clock"
+            f"batch {batch_id} of {query} held records for closed windows: they came after the "
+            "end of input, or further out of arrival order than clock_tolerance_ms allows"
         )
 
 
@@ -96,9 +97,11 @@ class _Watch:
 @contextmanager
 def _stream_settings(spark: SparkSession, checkpoints: str) -> Iterator[None]:
     """Apply the stream settings just while queries start; each query keeps its own copy."""
-    # Spark never coalesces state partitions, so without a choice there is one per core.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = STREAM_DEFAULTS | partitions
+    defaults = dict(STREAM_DEFAULTS)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
+        # Spark never coalesces state partitions, so a cluster of fixed size gets one per core.
+        cores = spark.sparkContext.defaultParallelism
+        defaults["spark.sql.shuffle.partitions"] = str(max(cores, _MIN_STATE_PARTITIONS))
     if files.is_local(spark, checkpoints):
         defaults |= LOCAL_CHECKPOINT_DEFAULTS
     with _SETTINGS_LOCK:

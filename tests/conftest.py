@@ -4,30 +4,32 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.inputs import write_tables
 from tests.odd_rows import ODD_ROWS
 from tidetable.operators.skew import MIN_SLICE_ROWS_SETTING
+from tidetable.session import build_session
 from tidetable.sinks.batch_tables import read_output
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[4]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.shuffle.partitions", "3")
-        .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
+    settings = {
+        "spark.master": "local[4]",
+        "spark.driver.memory": "3g",
+        # No query here runs long enough to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": (
+            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
+        ),
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # A zone that is no whole number of hours from UTC exposes any dependence on it.
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -18,6 +18,17 @@ STATEMENTS = {
         SELECT customer_name, product, quantity, rate
         FROM sales_orders WHERE product = 'Mouse' AND quantity > 3
     """,
+    "customer_product_first_five": """
+        SELECT row_number() OVER (
+                   ORDER BY customer_name, total_quantity DESC, product NULLS LAST
+               ) AS row_no, *
+        FROM (
+            SELECT customer_name, product, sum(quantity) AS total_quantity,
+                   avg(price) AS avg_rate, min(price) AS min_rate, max(price) AS max_rate
+            FROM (SELECT *, if(abs(rate) < double('inf'), rate, NULL) AS price FROM sales_orders)
+            GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 3 DESC, 2 NULLS LAST LIMIT 5
+        )
+    """,
 }
 
 
@@ -61,6 +72,12 @@ def test_sql_shows_the_current_rows_of_a_maintained_table(tmp_path, output, caps
     assert "|800|" in capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_missing_table_ends_the_command_with_a_plain_message(tmp_path):
+    with pytest.raises(SystemExit, match="no table sales_orders"):
+        main(["order_totals", "--input", str(tmp_path)])
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_sql_over_the_registered_tables_agrees_with_the_job(odd_tables, output, stored, job):
     main(["sql", STATEMENTS[job], "--input", odd_tables, "--output", output])

@@ -44,6 +44,12 @@ def test_a_csv_value_of_the_wrong_type_fails_instead_of_becoming_null(spark, tmp
         scores.collect()
 
 
+def test_parquet_is_recognised_inside_partition_folders(spark, tmp_path):
+    vendors = spark.sql("SELECT 'Mouse' AS product, 'Acme' AS vendor, 2019 AS year")
+    vendors.write.partitionBy("year").parquet(str(tmp_path / "product_vendor"))
+    assert_rows(read_table(spark, str(tmp_path), tables.PRODUCT_VENDOR), [("Mouse", "Acme")])
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="product_vendor"):
         read_table(spark, str(tmp_path), tables.PRODUCT_VENDOR)

@@ -28,7 +28,10 @@ Job = Callable[..., DataFrame]
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, and show the first rows of a result that is not stored."""
     arguments = build_parser().parse_args(argv)
-    result = arguments.run(build_session(f"tidetable {arguments.command}"), arguments)
+    try:
+        result = arguments.run(build_session(f"tidetable {arguments.command}"), arguments)
+    except (FileNotFoundError, FileExistsError) as error:
+        raise SystemExit(f"tidetable: {error}") from error
     if not arguments.output:
         result.show(truncate=60)
 
@@ -46,7 +49,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, job in JOBS.items():
         about, parameters = inspect.getdoc(job), inspect.signature(job).parameters
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=partial(_run_job, job), output=None)
         if "database" in parameters:
             _add_connection(command)
@@ -128,7 +136,8 @@ def _add_connection(command: argparse.ArgumentParser) -> None:
 
 def _add_stream_options(command: argparse.ArgumentParser) -> None:
     add = command.add_argument_group("stream options").add_argument
-    add("--until", type=Until, metavar="|".join(until.value for until in Until))
+    endings = "|".join(until.value for until in Until)
+    add("--until", type=Until, metavar=endings, help="only end-of-input closes the last windows")
     add("--poll-interval-ms", type=int, help="how often to look for new input")
     add("--batch-limit", type=int, help="the most files or messages in one micro-batch")
     add("--from-latest", action="store_true", help="skip what a topic holds at the first start")

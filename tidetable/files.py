@@ -38,10 +38,18 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Tell whether any path matches a glob pattern."""
-    system, resolved = _resolve(spark, pattern)
-    return bool(system.globStatus(resolved))
+def any_data_file(spark: SparkSession, path: str) -> str | None:
+    """Return the name of some file that Spark would read at ``path``, without listing them all."""
+    system, resolved = _resolve(spark, path)
+    entries = system.listStatusIterator(resolved)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if found := name if entry.isFile() else any_data_file(spark, f"{path}/{name}"):
+            return found
+    return None
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -79,7 +79,7 @@ def _read_files(
     if location.format is Format.CSV_WITH_HEADER:
         multi_line = spark.conf.get(CSV_LINE_BREAKS_SETTING, "true")
         return reader.csv(location.address, header=True, multiLine=multi_line, **CSV_OPTIONS)
-    return reader.parquet(location.address)
+    return reader.parquet(location.address).selectExpr(table.columns)
 
 
 def _numbered_lines(whole_files: DataFrame) -> DataFrame:

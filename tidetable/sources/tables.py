@@ -115,6 +115,5 @@ def locate(spark: SparkSession, source: Source, table: Table) -> Location:
     address = str(address).rstrip("/")
     if address.startswith("kafka://"):
         return Location(address, Format.KAFKA)
-    if address.endswith(".parquet") or files.has_match(spark, f"{address}/*.parquet"):
-        return Location(address, Format.PARQUET)
-    return Location(address, table.file_format)
+    name = address if address.endswith(".parquet") else files.any_data_file(spark, address) or ""
+    return Location(address, Format.PARQUET if name.endswith(".parquet") else table.file_format)

@@ -1,6 +1,7 @@
 """The shared Spark session and the input tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,12 +17,9 @@ from tidetable.sinks.batch_tables import read_output
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[*]",
         "spark.driver.memory": "3g",
-        # No query here runs long enough to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
-        ),
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # A zone that is no whole number of hours from UTC exposes any dependence on it.
@@ -50,6 +48,38 @@ def odd_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), ODD_ROWS)
 
 
+@pytest.fixture(scope="session")
+def finished_checks():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, spark, finished_checks):
+    """Offer a function that gives the outcome of ``check(session, job)``.
+
+    Jobs on small tables mostly wait, so the first case of a test runs the check for the jobs of
+    all its selected cases at once, each in a copy of the session.
+    """
+
+    def in_own_session(check, job):
+        session = spark.newSession()
+        for name, value in spark.conf.getAll.items():
+            if name.startswith("spark.tidetable.") or spark.conf.isModifiable(name):
+                session.conf.set(name, value)
+        return check(session, job)
+
+    def outcome(check, job):
+        if request.function not in finished_checks:
+            cases = [item for item in request.session.items if item.function is request.function]
+            jobs = [case.callspec.params["job"] for case in cases]
+            with ThreadPoolExecutor(6) as pool:
+                running = {name: pool.submit(in_own_session, check, name) for name in jobs}
+            finished_checks[request.function] = running
+        return finished_checks[request.function][job].result()
+
+    return outcome
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")

@@ -10,16 +10,18 @@ from tidetable.sources.tables import TABLES
 pytestmark = pytest.mark.parametrize("job", [name for name in JOBS if sql_of(name)])
 
 
-def test_sample_tables(spark, sample_tables, job):
-    assert_matches_sql(JOBS[job](spark, sample_tables), sample_tables, sql_of(job))
+def matches_sql_on(source):
+    return lambda spark, job: assert_matches_sql(JOBS[job](spark, source), source, sql_of(job))
+
+
+def test_sample_tables(side_by_side, sample_tables, job):
+    side_by_side(matches_sql_on(sample_tables), job)
 
 
 @pytest.mark.usefixtures("small_slices")
-def test_odd_rows_with_heavy_keys(spark, odd_tables, job):
-    result = JOBS[job](spark, odd_tables)
-    assert assert_matches_sql(result, odd_tables, sql_of(job)) > 0
+def test_odd_rows_with_heavy_keys(side_by_side, odd_tables, job):
+    assert side_by_side(matches_sql_on(odd_tables), job) > 0
 
 
-def test_empty_tables(spark, tmp_path, job):
-    source = write_tables(tmp_path, dict.fromkeys(TABLES, ()))
-    assert_matches_sql(JOBS[job](spark, source), source, sql_of(job))
+def test_empty_tables(side_by_side, tmp_path, job):
+    side_by_side(matches_sql_on(write_tables(tmp_path, dict.fromkeys(TABLES, ()))), job)

@@ -38,10 +38,13 @@ def forget_last_commits(output: Path) -> None:
 
 
 @pytest.mark.parametrize("job", STREAM_JOBS)
-def test_result_survives_stops_and_a_repeated_batch(spark, tmp_path, job):
-    folder, output = tmp_path / "input", tmp_path / "output"
-    JOBS[job](spark, deliver(folder, 0, 3), output)
-    JOBS[job](spark, deliver(folder, 1, 3), output)
-    forget_last_commits(output)
-    result = JOBS[job](spark, deliver(folder, 2, 3), output, StreamOptions(Until.END_OF_INPUT))
-    assert_matches_sql(result, folder, sql_of(job))
+def test_result_survives_stops_and_a_repeated_batch(side_by_side, tmp_path, job):
+    def check(spark, name):
+        folder, output = tmp_path / name / "input", tmp_path / name / "output"
+        JOBS[name](spark, deliver(folder, 0, 3), output)
+        JOBS[name](spark, deliver(folder, 1, 3), output)
+        forget_last_commits(output)
+        result = JOBS[name](spark, deliver(folder, 2, 3), output, StreamOptions(Until.END_OF_INPUT))
+        assert_matches_sql(result, folder, sql_of(name))
+
+    side_by_side(check, job)

@@ -54,6 +54,11 @@ def test_narrowing_keeps_each_wanted_row_once(spark, monkeypatch, max_bytes):
     assert_rows(joins.narrow_to_keys(rows, probe), [(None, 1), ("a", 2)])
 
 
+def test_keys_that_would_hash_differently_are_refused(spark):
+    with pytest.raises(TypeError, match="different types"):
+        joins.narrow_to_keys(spark.range(3), spark.range(3).selectExpr("int(id) AS id"))
+
+
 @pytest.mark.usefixtures("sixteen_tasks")
 @pytest.mark.parametrize(("left_size", "right_size"), [(120, 90), (2_000, 1), (1, 2_000)])
 def test_a_crowded_key_is_paired_exactly_and_by_many_tasks(spark, left_size, right_size):

@@ -1,5 +1,10 @@
 """Parsing lines of text. All lines are made up for the tests, many damaged on purpose."""
 
+import random
+import re
+
+import pytest
+
 from tests.compare import rows_of
 from tidetable.session import local_table
 from tidetable.sources.records import parse_csv, parse_feed
@@ -67,3 +72,45 @@ def test_feed_lines_become_records_or_reasons(spark):
 def test_csv_lines_become_records_or_reasons(spark):
     schema = "id bigint, name string, rate double, note string"
     assert outcomes(spark, parse_csv, CSV_CASES, schema) == CSV_CASES
+
+
+def typed(fields):
+    """Read an integer, a text and an integer."""
+    numbers = fields[0], fields[2]
+    if all(re.fullmatch("[+-]?[0-9]+", n) and -(2**31) <= int(n) < 2**31 for n in numbers):
+        return int(fields[0]), fields[1], int(fields[2])
+    return "bad_number"
+
+
+def read_feed_line(line):
+    fields = line.replace('"', "").split(",")
+    return typed(fields) if len(fields) >= 3 else "missing_fields"
+
+
+def read_csv_line(line):
+    fields, rest = [], line + ","
+    while rest:
+        if rest.startswith('"'):
+            field, _, rest = rest[1:].partition('"')
+            if not rest.startswith(","):
+                return "bad_shape"
+            rest = rest[1:]
+        else:
+            field, _, rest = rest.partition(",")
+        fields.append(field)
+    return typed(fields) if len(fields) == 3 else "bad_shape"
+
+
+@pytest.mark.parametrize(
+    ("parse", "read_line"), [(parse_feed, read_feed_line), (parse_csv, read_csv_line)]
+)
+def test_random_lines_are_read_as_a_plain_loop_reads_them(spark, parse, read_line):
+    draw = random.Random(4)
+    pieces = ["7", "7", "7", '"7"', "214748364", "8", "0", "-", "+", '"', '"', ",", " ", "a", "\n"]
+
+    def field():
+        return "".join(draw.choices(pieces, k=draw.choice([0, 1, 1, 2, 3])))
+
+    lines = {f"{field()},{field()},{field()}" for _ in range(40_000)}
+    expected = {line: read_line(line) for line in lines}
+    assert outcomes(spark, parse, lines, "a int, b string, c int") == expected

@@ -60,6 +60,7 @@ def join_lookup(
     heavy = find_heavy_keys(rows, keys)
     if not heavy:
         return join(rows, table)
+    _require_same_types(rows, table, keys)
     is_heavy = has_key_among(keys, heavy)
     in_place = join(rows.where(is_heavy), broadcast_if_small(table.where(is_heavy)))
     return join(rows.where(~is_heavy), table).unionByName(in_place)
@@ -71,6 +72,7 @@ def narrow_to_keys(rows: DataFrame, probe: DataFrame) -> DataFrame:
     Keys are compared by hash, which makes many more of them fit into a broadcast. No wanted row
     is lost, but a few others may stay.
     """
+    _require_same_types(rows, probe, probe.columns)
     hashed = key_hash(probe.columns)
     wanted = probe.select(hashed)
     fits = size_in_bytes(wanted) <= MAX_BROADCAST_BYTES
@@ -86,6 +88,7 @@ def join_spread(
     A sample finds the crowded keys. Each side of one is dealt into lanes, and every pair of a
     left and a right lane becomes a join key of its own. Other keys' rows are not copied.
     """
+    _require_same_types(left, right, keys)
     hashed, fraction = key_hash(keys), sample_fraction(lane_rows)
 
     def lane_count(side: str) -> Column:
@@ -156,3 +159,10 @@ def join_latest(
         .withColumn("latest", F.when(is_recent, latest.withField(time, latest_time)))
         .drop("_is_probe", "latest_before")
     )
+
+
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Refuse keys of different types, whose equal values would have different hashes."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if unlike := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"the keys {unlike} have different types on the two sides")

@@ -77,12 +77,12 @@ def audit_event_time_sessions(
         with (
             cached(sessions.condense(records)) as new,
             cached(table.lookup(_within_reach(new, gap_ms), batch_id)) as stored,
-            cached(sessions.merge(new.unionByName(stored, allowMissingColumns=True))) as merged,
         ):
-            changed = _with_day(merged.where(F.col("new_records") > 0))
-            replaced = stored.join(merged, _SESSION, "left_anti")
-            changes = changed.unionByName(replaced, allowMissingColumns=True)
-            table.upsert(changes, batch_id, remove_if=F.col("new_records").isNull())
+            merged = sessions.merge(new.unionByName(stored, allowMissingColumns=True))
+            compared = merged.join(stored.select(_SESSION), _SESSION, "full")
+            is_replaced = F.isnull("record_count")
+            changes = compared.where((F.col("new_records") > 0) | is_replaced)
+            table.upsert(_with_day(changes), batch_id, remove_if=is_replaced)
 
     usable = job.read(AUDIT_TRAIL).where(has_user() & has_event_time())
     spans = usable.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.times import HOUR_MS, utc_day
 from tidetable.operators.chains import reach_chances
-from tidetable.operators.joins import join_lookup
+from tidetable.operators.joins import broadcast_if_small, join_lookup
 from tidetable.operators.ranking import first_per_group
 from tidetable.plans.browser.history import action_transitions
 from tidetable.plans.browser.steps import LOGOUT, read_steps
@@ -79,14 +79,12 @@ def predict_actions(training: DataFrame, contexts: DataFrame) -> DataFrame:
         "user_name", "action_name", F.col("count") / F.col("overall") * F.lit(all_steps)
     )
 
-    def most_frequent(counts: DataFrame, key: str, name: str) -> DataFrame:
-        first = first_per_group(counts, [key], [F.desc("count"), "action_name"])
-        return first.select(key, F.col("action_name").alias(name))
-
+    usual = broadcast_if_small(_most_frequent(followers, "previous_action", "usual"))
+    followers = broadcast_if_small(followers)
     choices = (
         contexts.distinct()
-        .join(most_frequent(followers, "previous_action", "usual"), "previous_action", "left")
-        .join(most_frequent(habits, "user_name", "favourite"), "user_name", "left")
+        .join(usual, "previous_action", "left")
+        .join(_most_frequent(habits, "user_name", "favourite"), "user_name", "left")
     )
     weight = _habit_weight(habits, overall)
     score = F.zeroifnull("followed") * (1 - weight + weight * F.zeroifnull("liking"))
@@ -103,6 +101,11 @@ def predict_actions(training: DataFrame, contexts: DataFrame) -> DataFrame:
     return choices.select(*contexts.columns, prediction.alias("predicted_action"))
 
 
+def _most_frequent(counts: DataFrame, key: str, name: str) -> DataFrame:
+    first = first_per_group(counts, [key], [F.desc("count"), "action_name"])
+    return first.select(key, F.col("action_name").alias(name))
+
+
 def _habit_weight(habits: DataFrame, overall: DataFrame) -> float:
     """Estimate, from 0 to 1, how much one step says about its user's preferences.
 

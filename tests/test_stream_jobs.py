@@ -210,6 +210,18 @@ def test_a_correction_moves_an_order_and_removes_the_emptied_customer(run):
     assert_rows(deliver(2, "7,Overtaken,Mouse,x,1,5,"), [("Tom", 1, 0.2)])
 
 
+def test_first_deliveries_can_be_the_input_of_a_batch_job_but_not_of_a_stream(spark, run, output):
+    first, repeat = audit_record(0, user=None), audit_record(9e6, happened=0, user=None)
+    run("audit_drop_redeliveries", {AUDIT_TRAIL: [first]})
+    assert_rows(run("audit_drop_redeliveries", {AUDIT_TRAIL: [repeat]}), [first])
+
+    cleaned = {"audit_trail": f"{output}/first_deliveries"}
+    profile = JOBS["audit_lateness_profile"](spark, cleaned, delays_seconds=[0])
+    assert_rows(profile, [(0, 1, 0, 0.0)])
+    with pytest.raises(ValueError, match="cannot be followed"):
+        JOBS["customer_activity_totals"](spark, cleaned)
+
+
 def test_live_tail_skips_the_backlog_but_not_what_came_while_it_was_down(run):
     lower_id, backlog, simultaneous = audit_message(1), audit_message(0), audit_message(0)
     assert_rows(run("audit_topic_live_tail", {AUDIT_MESSAGES: [backlog]}), [])

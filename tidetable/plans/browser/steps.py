@@ -25,9 +25,9 @@ def read_history(spark: SparkSession, source: Source) -> tuple[DataFrame, KeyedO
 
     Usable events are complete and have a plausible time; one that was sent twice counts once.
     """
-    events = read_table(spark, source, BROWSER_EVENTS)
-    events = events.where(is_plausible(F.col("event_ms"))).dropna()
-    order = KeyedOrder(events, ["user_name"], ["event_ms", "event_id", "action_name"])
+    stored = read_table(spark, source, BROWSER_EVENTS)
+    order = KeyedOrder(stored, ["user_name"], ["event_ms", "event_id", "action_name"])
+    events = stored.where(is_plausible(F.col("event_ms"))).dropna()
     if order.has_heavy_ties:
         events = events.distinct()
     # In this order a repeat comes right after its original, so it takes no shuffle of its own.

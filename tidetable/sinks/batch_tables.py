@@ -108,7 +108,7 @@ class KeyedTable:
     @staticmethod
     def is_at(spark: SparkSession, path: str) -> bool:
         """Tell whether a folder holds a keyed table."""
-        return files.exists(spark, f"{path}/{_DEFINITION}")
+        return not files.is_file(spark, path) and files.exists(spark, f"{path}/{_DEFINITION}")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyedTable:

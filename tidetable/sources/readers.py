@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tidetable import files
+from tidetable.sinks.batch_tables import KeyedTable
 from tidetable.sources import kafka
 from tidetable.sources.tables import TABLES, Format, Location, Source, Table, find, locate
 
@@ -36,6 +37,8 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     location = locate(spark, source, table)
     if location.format is Format.KAFKA:
         return kafka.read_messages(spark.read, location.address, table)
+    if location.format is Format.KEYED_TABLE:
+        return KeyedTable.open(spark, location.address).read().select(table.columns)
     return _read_files(spark, spark.read, location, table)
 
 
@@ -43,6 +46,8 @@ def read_stream(
     spark: SparkSession, location: Location, table: Table, batch_limit: int | None = None
 ) -> DataFrame:
     """Follow a table in files, taking at most ``batch_limit`` new files per micro-batch."""
+    if location.format is Format.KEYED_TABLE:
+        raise ValueError(f"{location.address} is rewritten as it grows and cannot be followed")
     reader = spark.readStream.option("maxFileAge", _NO_AGE_LIMIT)
     if batch_limit:
         reader = reader.option("maxFilesPerTrigger", batch_limit)

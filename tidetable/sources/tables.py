@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tidetable import files
+from tidetable.sinks.batch_tables import KeyedTable
 
 Source = str | Mapping[str, str]
 """A job's input: a folder that holds the tables under their names, or a location per table."""
@@ -23,6 +24,7 @@ class Format(enum.Enum):
     """How a table is stored."""
 
     PARQUET = enum.auto()
+    KEYED_TABLE = enum.auto()
     CSV_WITH_HEADER = enum.auto()
     TEXT_LINES = enum.auto()
     KAFKA = enum.auto()
@@ -115,5 +117,7 @@ def locate(spark: SparkSession, source: Source, table: Table) -> Location:
     address = str(address).rstrip("/")
     if address.startswith("kafka://"):
         return Location(address, Format.KAFKA)
+    if KeyedTable.is_at(spark, address):
+        return Location(address, Format.KEYED_TABLE)
     name = address if address.endswith(".parquet") else files.any_data_file(spark, address) or ""
     return Location(address, Format.PARQUET if name.endswith(".parquet") else table.file_format)

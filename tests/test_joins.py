@@ -10,10 +10,11 @@ from tidetable.session import local_table
 
 
 @pytest.mark.parametrize(("text_length", "is_broadcast"), [(1, True), (5_000, False)])
-def test_a_side_is_broadcast_by_its_bytes_not_its_rows(
-    spark, configure, monkeypatch, text_length, is_broadcast
+@pytest.mark.parametrize("own_threshold", ["-1", "10m"])
+def test_a_side_is_broadcast_by_its_measured_bytes_whatever_spark_would_choose(
+    spark, configure, monkeypatch, text_length, is_broadcast, own_threshold
 ):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", own_threshold)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
     side = local_table(spark, [(1, "x" * text_length), (2, None)], "id bigint, text string")
     joined = spark.range(2).join(joins.broadcast_if_small(side), "id")

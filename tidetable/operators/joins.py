@@ -30,8 +30,8 @@ def size_in_bytes(rows: DataFrame) -> int:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure a join side, and have it broadcast if it fits; otherwise both sides are shuffled."""
-    return F.broadcast(rows) if size_in_bytes(rows) <= MAX_BROADCAST_BYTES else rows
+    """Measure a join side: broadcast it if it fits, else shuffle it, whatever Spark estimates."""
+    return rows.hint("broadcast" if size_in_bytes(rows) <= MAX_BROADCAST_BYTES else "merge")
 
 
 def join_groups(
@@ -59,11 +59,11 @@ def join_lookup(
         return join(rows, F.broadcast(table))
     heavy = find_heavy_keys(rows, keys)
     if not heavy:
-        return join(rows, table)
+        return join(rows, table.hint("merge"))
     _require_same_types(rows, table, keys)
     is_heavy = has_key_among(keys, heavy)
     in_place = join(rows.where(is_heavy), broadcast_if_small(table.where(is_heavy)))
-    return join(rows.where(~is_heavy), table).unionByName(in_place)
+    return join(rows.where(~is_heavy), table.hint("merge")).unionByName(in_place)
 
 
 def narrow_to_keys(rows: DataFrame, probe: DataFrame) -> DataFrame:

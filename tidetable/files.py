@@ -38,6 +38,16 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
+def is_smaller(spark: SparkSession, path: str, size: int) -> bool:
+    """Tell whether ``path`` is a file, or a folder of only files, with under ``size`` bytes."""
+    system, resolved = _resolve(spark, path)
+    entries = system.listStatusIterator(resolved)
+    while size > 0 and entries.hasNext():
+        entry = entries.next()
+        size -= entry.getLen() if entry.isFile() else size
+    return size > 0
+
+
 def any_data_file(spark: SparkSession, path: str) -> str | None:
     """Return the name of some file that Spark would read at ``path``, without listing them all."""
     system, resolved = _resolve(spark, path)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tidetable.operators.ordered import KeyedOrder
 from tidetable.operators.skew import (
@@ -23,10 +24,9 @@ LANE_ROWS = 2_000
 
 
 def size_in_bytes(rows: DataFrame) -> int:
-    """Measure a frame of numbers and text: a word per row and field, and the text on top."""
-    texts = [f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    width = " + ".join([str(8 * (1 + len(rows.columns))), *texts])
-    return rows.selectExpr(f"nvl(sum({width}), 0)").first()[0]
+    """Measure a frame: a word per row, field and array element, and text and bytes on top."""
+    widths = (_width(rows[field.name], field.dataType) for field in rows.schema)
+    return rows.select(F.sum(sum(widths, F.lit(8).cast("bigint")))).first()[0] or 0
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -161,6 +161,17 @@ def join_latest(
     )
 
 
+def _width(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, ArrayType):
+        whole = F.aggregate(value, F.lit(8), lambda n, item: n + _width(item, kind.elementType))
+        return F.coalesce(whole, F.lit(8))
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+    return F.lit(8)
+
+
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
     """Refuse keys of different types, whose equal values would have different hashes."""
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)

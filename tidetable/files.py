@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Return ``path`` in full, with its file system."""
+    system, resolved = _resolve(spark, path)
+    return system.makeQualified(resolved).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Tell whether ``path`` is a plain file."""
     system, resolved = _resolve(spark, path)

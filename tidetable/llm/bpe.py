@@ -45,7 +45,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     The file must describe a byte-level BPE; its truncation and padding are not applied. Special
     tokens spelt out in a text get their ids. A null or empty text has no tokens.
     """
-    encoder = _TextEncoder(Codec(tokenizer_path))
+    encoder = TextEncoder(Codec(tokenizer_path))
     return docs.withColumn("token_ids", from_text(docs, encoder, "array<int>", _PORTION_BYTES))
 
 
@@ -63,7 +63,7 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
 def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add both ``token_ids`` and their ``decoded`` text, in one pass through Python."""
     codec = Codec(tokenizer_path)
-    encoder = _TextEncoder(codec)
+    encoder = TextEncoder(codec)
 
     def there_and_back(texts: Ragged) -> pa.Array:
         token_ids = encoder(texts)
@@ -237,7 +237,7 @@ class Codec:
         )
 
 
-class _TextEncoder:
+class TextEncoder:
     """Encodes whole texts chunk by chunk, so that a repeated word is merged only once."""
 
     def __init__(self, codec: Codec):

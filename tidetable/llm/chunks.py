@@ -31,9 +31,7 @@ class ChunkMemo:
         opens = np.append(cuts, True)
         opens[texts.bounds] = True
         edges = np.flatnonzero(opens)
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(texts.values)]
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-        coded = chunks.dictionary_encode()
+        coded = Ragged(texts.values, edges).to_binary().dictionary_encode()
         answers = self._look_up(coded.dictionary).take(coded.indices)
         return answers, np.searchsorted(edges, texts.bounds)
 
@@ -49,5 +47,5 @@ class ChunkMemo:
         return self._answers.take(places)
 
     def _forget(self) -> None:
-        self._chunks = pa.array([], pa.large_binary())
+        self._chunks = pa.array([], pa.binary())
         self._answers = self._compute([])

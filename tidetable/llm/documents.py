@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidetable import files
 from tidetable.operators.joins import broadcast_if_small
-from tidetable.session import scratch_path
+from tidetable.session import materialize, scratch_path
 
 # Ids may be null or used twice, so a document is known by its id and the hash of its text.
 DOC_KEY = ["doc_id", "text_hash"]
@@ -37,6 +37,15 @@ def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     return joined.select("doc.*", *(f"result.{name}" for name in values))
 
 
+def once_each(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return any one row per document, and the keys that ``keys`` lists more than once."""
+    repeated = materialize(keys.groupBy(DOC_KEY).count().where("count > 1").drop("count"))
+    if repeated.count():
+        survivors = attach(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+        docs = attach(docs, repeated, "left_anti").union(survivors)
+    return docs, repeated
+
+
 @contextmanager
 def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Yield a new folder inside the shared one, and remove it at the end of the block."""

@@ -5,13 +5,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidetable.llm import bpe, decontamination, quality, tables, token_counts, toxicity
+from tidetable.llm import (
+    bpe,
+    decontamination,
+    jaccard_join,
+    line_dedup,
+    quality,
+    suffix_dedup,
+    tables,
+    token_counts,
+    toxicity,
+)
 from tidetable.llm.chunks import tokenizer_file
 
 BPE_FILE = "word_bpe_49k.json"
 UNIGRAM_FILE = "piece_bpe_32k.model"
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give each document's text without the lines that resemble an earlier line."""
+    cleaned = line_dedup.remove_similar_lines(tables.read_documents(spark, sf_dir))
+    n_removed = _count("removed_lines").alias("n_removed")
+    return cleaned.select("doc_id", n_removed, "removed_lines", "text")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measure the long repeats in each document, and give a digest of what is left."""
+    cut = suffix_dedup.remove_repeats(tables.read_documents(spark, sf_dir))
+    return cut.selectExpr(
+        "doc_id",
+        "bigint(nvl(octet_length(text), 0)) AS n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Name each document's group of near duplicates."""
+    groups = jaccard_join.group_similar(tables.read_documents(spark, sf_dir))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def unigram_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count each document's tokens."""
     vocabulary = token_counts.UnigramVocabulary.load(tokenizer_file(UNIGRAM_FILE))

@@ -86,6 +86,11 @@ class Ragged:
         """Return the rows as Arrow lists."""
         return as_lists(as_arrow(self.values), self.bounds)
 
+    def to_binary(self) -> pa.Array:
+        """Return rows of bytes as an Arrow binary array."""
+        buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
+
 
 def as_arrow(values: np.ndarray | Ragged | pa.Array) -> pa.Array:
     """Hand values to Arrow; hashes become signed, as Spark has no unsigned numbers."""

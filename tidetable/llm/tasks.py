@@ -16,6 +16,8 @@ BATCH_BYTES = 8 * 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a text weighs besides its bytes, so that a portion of empty ones is bounded too.
 _ROW_BYTES = 256
+# Groups are dealt to tasks by hash, so it takes several per task to load them evenly.
+_GROUPS_PER_TASK = 4
 
 
 def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[tuple[slice, Ragged]]:
@@ -65,6 +67,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def group_count(spark: SparkSession, needed: int) -> int:
+    """Return into how many groups to deal rows: as memory needs, and several for each task."""
+    return max(needed, _GROUPS_PER_TASK * shuffle_tasks(spark))
+
+
 def _bound_batches(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)

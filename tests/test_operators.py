@@ -7,6 +7,7 @@ from statistics import mean
 import pytest
 
 from tests.compare import assert_rows, rows_of
+from tidetable.operators import joins
 from tidetable.operators.chains import reach_chances
 from tidetable.operators.effects import group_effects
 from tidetable.operators.frequent import SUMMARY_SCHEMA, fold_into_summary, frequent_items
@@ -15,8 +16,10 @@ from tidetable.operators.sessions import Sessions
 from tidetable.session import local_table, materialize
 
 
-@pytest.mark.parametrize("max_dense_groups", [0, 256], ids=["by joins", "by matrix"])
-def test_group_effects_equal_alternating_means(spark, max_dense_groups):
+@pytest.mark.usefixtures("small_slices")
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20], ids=["shuffled", "broadcast"])
+def test_group_effects_equal_alternating_means(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(5)
     rows = [(draw.choice("aaabcdef"), f"g'{n % 200}", draw.random()) for n in range(600)]
     effects = {group: 0.0 for _, group, _ in rows}
@@ -25,14 +28,13 @@ def test_group_effects_equal_alternating_means(spark, max_dense_groups):
         effects = {g: mean(v - levels[m] for m, where, v in rows if where == g) for g in effects}
 
     frame = local_table(spark, rows, "member string, group string, value double")
-    assert_rows(group_effects(frame, 3, max_dense_groups), effects.items())
+    assert_rows(group_effects(frame, 3), effects.items())
 
 
-@pytest.mark.parametrize("max_local_bytes", [0, 1_000], ids=["by joins", "in memory"])
-def test_reach_chances_with_a_loop_and_a_dead_end(spark, max_local_bytes):
+def test_reach_chances_with_a_loop_and_a_dead_end(spark):
     shares = [("a", "goal", 0.5), ("a", "a", 0.25), ("a", "dead end", 0.25), ("b", "a", 1.0)]
     transitions = local_table(spark, shares, "state string, next_state string, share double")
-    chances = reach_chances(transitions, "goal", 2, max_local_bytes)
+    chances = reach_chances(transitions, "goal", 2)
     assert_rows(chances, [("a", 1, 0.5), ("a", 2, 0.625), ("b", 1, 0.0), ("b", 2, 0.5)])
 
 

@@ -2,58 +2,26 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidetable.operators.joins import size_in_bytes
-from tidetable.session import local_table, materialize
+from tidetable.session import materialize
 
-# A chain whose transitions take no more room than this is iterated without further Spark jobs.
-MAX_LOCAL_BYTES = 500_000
 
-_SCHEMA = "state string, steps int, chance double"
-
-
-def reach_chances(
-    transitions: DataFrame, goal: str, max_steps: int, max_local_bytes: int = MAX_LOCAL_BYTES
-) -> DataFrame:
+def reach_chances(transitions: DataFrame, goal: str, max_steps: int) -> DataFrame:
     """Give each state that has transitions its chance of reaching ``goal`` in 1 to n steps.
 
     ``transitions`` has one row per ``state`` and ``next_state`` with its ``share``, and none
-    that leaves the goal. Columns: ``state``, ``steps``, ``chance``.
+    that leaves the goal. Columns: ``state``, ``steps``, ``chance``. Each step is one join.
     """
     transitions = materialize(transitions.select("state", "next_state", "share"))
-    if size_in_bytes(transitions) <= max_local_bytes:
-        chances = _iterate_locally(transitions.collect(), goal, max_steps)
-        return local_table(transitions.sparkSession, chances, _SCHEMA)
-    return _iterate_by_joins(transitions, goal, max_steps)
-
-
-def _iterate_locally(transitions: list[Row], goal: str, max_steps: int) -> list[tuple]:
-    chances: dict[str, float] = {}
-    results = []
-    for steps in range(1, max_steps + 1):
-        onward = {**chances, goal: 1.0}
-        chances = defaultdict(float)
-        for state, next_state, share in transitions:
-            chances[state] += share * onward.get(next_state, 0.0)
-        results += [(state, steps, chance) for state, chance in chances.items()]
-    return results
-
-
-def _iterate_by_joins(transitions: DataFrame, goal: str, max_steps: int) -> DataFrame:
-    chances = local_table(transitions.sparkSession, [], _SCHEMA)
-    onward = F.when(F.col("next_state") == goal, 1.0).otherwise(F.coalesce("chance", F.lit(0.0)))
-    results = []
+    onward = F.when(F.col("next_state") == goal, 1.0).otherwise(F.zeroifnull("chance"))
+    reached, results = transitions.withColumn("chance", F.lit(0.0)), []
     for steps in range(1, max_steps + 1):
-        known = chances.select(F.col("state").alias("next_state"), "chance")
-        chances = materialize(
-            transitions.join(known, "next_state", "left")
-            .groupBy("state")
-            .agg(F.lit(steps).alias("steps"), F.sum(F.col("share") * onward).alias("chance"))
-        )
-        results.append(chances)
-    return reduce(DataFrame.unionByName, results)
+        chances = reached.groupBy("state").agg(F.sum(F.col("share") * onward).alias("chance"))
+        chances = materialize(chances)
+        results.append(chances.select("state", F.lit(steps).alias("steps"), "chance"))
+        reached = transitions.join(chances.toDF("next_state", "chance"), "next_state", "left")
+    return reduce(DataFrame.union, results)

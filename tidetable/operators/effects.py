@@ -6,72 +6,28 @@ its rows, and then each group's effect to the mean of ``value - level`` over its
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidetable.operators.joins import join_lookup
-from tidetable.session import local_table, materialize
+from tidetable.operators.joins import lookup_joiner
+from tidetable.session import cached, materialize
 
-# Up to this many groups, a square matrix over the groups is cheap to sum in every task.
-MAX_DENSE_GROUPS = 256
 
-
-def group_effects(
-    rows: DataFrame, iterations: int, max_dense_groups: int = MAX_DENSE_GROUPS
-) -> DataFrame:
+def group_effects(rows: DataFrame, iterations: int) -> DataFrame:
     """Return ``group`` and ``effect`` for rows of ``member``, ``group`` and ``value``, no nulls.
 
-    With few groups, one iteration is an affine map of the effects, whose matrix one pass over
-    the data gives; the iterations then cost nothing. With many, each iteration is two joins.
+    Rows are summed per member and group once, and kept by member, who thus has at most a row per
+    group. An iteration then shuffles only each task's sums per group.
     """
-    totals = rows.groupBy("group").agg(F.count("*").alias("n"), F.sum("value").alias("total"))
-    groups = totals.limit(max_dense_groups + 1).collect()
-    if not 0 < len(groups) <= max_dense_groups:
-        return _effects_by_joins(rows, iterations if groups else 0)
-
-    names, sizes, sums = zip(*groups, strict=True)
-    coupling, member_means = _coupling_sums(rows, names)
-    effects = np.zeros(len(groups))
-    for _ in range(iterations):
-        effects = (sums - member_means + coupling @ effects) / sizes
-    named = zip(names, effects.tolist(), strict=True)
-    return local_table(rows.sparkSession, named, "group string, effect double")
-
-
-def _coupling_sums(rows: DataFrame, groups: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Sum, over the rows of group i, their member's share of rows in group j, and its mean."""
-    places = local_table(rows.sparkSession, enumerate(groups), "place int, group string")
-    counts = ", ".join(f"count_if(place = {j})" for j in range(len(groups)))
-    shares = ", ".join(f"sum(weight * counts[{j}])" for j in range(len(groups)))
-    members = (
-        rows.join(places, "group")
-        .groupBy("member")
-        .agg(F.expr(f"array({counts})"), F.count("*"), F.sum("value"))
-        .toDF("member", "counts", "n", "total")
-    )
-    sums = (
-        members.selectExpr("*", "posexplode(counts) AS (place, n_here)")
-        .where("n_here > 0")
-        .withColumn("weight", F.col("n_here") / F.col("n"))
-        .groupBy("place")
-        .agg(F.expr(f"array({shares}, sum(weight * total))"))
-    )
-    matrix = np.array([line for _, line in sorted(sums.collect())])
-    return matrix[:, :-1], matrix[:, -1]
-
-
-def _effects_by_joins(rows: DataFrame, iterations: int) -> DataFrame:
-    cells = materialize(
-        rows.groupBy("member", "group").agg(F.count("*").alias("n"), F.sum("value").alias("total"))
-    )
-
-    def remainder(known: DataFrame, known_side: str, wanted_side: str) -> DataFrame:
-        mean = F.sum(F.col("total") - F.col("n") * F.col("effect")) / F.sum("n")
-        joined = join_lookup(cells, known, [known_side])
-        return materialize(joined.groupBy(wanted_side).agg(mean.alias("effect")))
-
-    effects = materialize(cells.select("group", F.lit(0.0).alias("effect")).distinct())
-    for _ in range(iterations):
-        effects = remainder(remainder(effects, "group", "member"), "member", "group")
+    cells = rows.groupBy("member", "group").agg(F.count("*").alias("n"), F.sum("value").alias("sum"))
+    size, own_cells = F.col("n"), Window.partitionBy("member")
+    level = F.sum(F.col("sum") - size * F.col("effect")).over(own_cells) / F.sum(size).over(own_cells)
+    effect = F.sum(F.col("sum") - size * F.col("level")) / F.sum(size)
+
+    with cached(cells.repartition("member").sortWithinPartitions("member")) as cells:
+        effects = materialize(cells.select("group", F.lit(0.0).alias("effect")).distinct())
+        with_effects = lookup_joiner(cells, effects, ["group"])
+        for _ in range(iterations):
+            levelled = with_effects(effects).withColumn("level", level)
+            effects = materialize(levelled.groupBy("group").agg(effect.alias("effect")))
     return effects

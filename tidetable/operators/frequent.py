@@ -15,23 +15,26 @@ SUMMARY_SCHEMA = "total bigint, discounted bigint, counters array<struct<n: bigi
 def fold_into_summary(summary: DataFrame, items: DataFrame, size: int) -> DataFrame:
     """Return the summary, of ``size`` counters, after also seeing the column ``item``.
 
-    ``summary`` may be empty. Only the greatest counts leave the tasks that add them up.
+    ``summary`` may be empty, and no item null. Only the greatest counts leave their tasks.
     """
     total, discounted = summary.select("total", "discounted").first() or (0, 0)
+    # Every item also counts towards a null one, which so becomes their number in the same pass.
+    counted = items.selectExpr("explode(array(item, NULL)) AS item", "1 AS n")
     greatest = (
         summary.select(F.inline("counters"))
-        .unionByName(items.withColumn("n", F.lit(1)))
+        .unionByName(counted)
         .groupBy("item")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"))
-        .limit(size + 1)
+        .orderBy(F.isnotnull("item"), F.desc("n"))
+        .limit(size + 2)
     )
-    cut = F.col("cut")
+    cut, is_item = F.col("cut"), F.isnotnull("item")
     return greatest.agg(
-        F.collect_list(F.struct("n", "item")).alias("counters"),
-        F.when(F.count("*") > size, F.min("n")).otherwise(0).alias("cut"),
+        F.zeroifnull(F.max(F.when(~is_item, F.col("n")))).alias("seen"),
+        F.collect_list(F.when(is_item, F.struct("n", "item"))).alias("counters"),
+        F.when(F.count("item") > size, F.min(F.when(is_item, F.col("n")))).otherwise(0).alias("cut"),
     ).select(
-        F.lit(total + items.count()).cast("bigint").alias("total"),
+        (F.col("seen") + total).alias("total"),
         (cut + discounted).alias("discounted"),
         F.transform(
             F.filter("counters", lambda counter: counter.n > cut),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,19 +51,27 @@ def join_lookup(
     A table that fits is broadcast. Of a larger one only the part for the heavy keys is, so that
     their rows still stay where they are, and the rest is joined by a shuffle.
     """
+    return lookup_joiner(rows, table, keys, how, null_safe)(table)
+
+
+def lookup_joiner(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", null_safe: bool = False
+) -> Callable[[DataFrame], DataFrame]:
+    """Plan a ``join_lookup`` once, for any tables with the keys and the size of this one."""
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         return join_groups(left, right, keys, how) if null_safe else left.join(right, keys, how)
 
     if size_in_bytes(table) <= MAX_BROADCAST_BYTES:
-        return join(rows, F.broadcast(table))
+        return lambda like: join(rows, F.broadcast(like))
     heavy = find_heavy_keys(rows, keys)
     if not heavy:
-        return join(rows, table.hint("merge"))
+        return lambda like: join(rows, like.hint("merge"))
     _require_same_types(rows, table, keys)
     is_heavy = has_key_among(keys, heavy)
-    in_place = join(rows.where(is_heavy), broadcast_if_small(table.where(is_heavy)))
-    return join(rows.where(~is_heavy), table.hint("merge")).unionByName(in_place)
+    return lambda like: join(rows.where(~is_heavy), like.hint("merge")).unionByName(
+        join(rows.where(is_heavy), broadcast_if_small(like.where(is_heavy)))
+    )
 
 
 def narrow_to_keys(rows: DataFrame, probe: DataFrame) -> DataFrame:

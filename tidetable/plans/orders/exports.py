@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.plans.orders.columns import is_dated_between, order_day, order_value
-from tidetable.session import local_table, materialize, run_together, scratch_path
+from tidetable.session import materialize, run_together, scratch_path
 from tidetable.sinks.exports import (
-    export_csv_file,
+    empty_days,
+    export_delimited,
     export_text_lines,
     replace_days,
     stored_days,
@@ -41,7 +42,32 @@ def mouse_orders_csv_export(
     output = output or scratch_path(spark, "mouse_orders_csv_export")
     register_table(spark, source, SALES_ORDERS)
     orders = spark.sql(LARGE_ORDERS_QUERY, {"product": product, "above_quantity": above_quantity})
-    return export_csv_file(orders, f"{output}/large_orders.csv")
+    return export_delimited(orders, output, "large_orders").drop("file_no")
+
+
+def orders_delimited_export(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    delimiter: str = ",",
+    file_count: int = 1,
+) -> DataFrame:
+    """Export all orders as delimited text in some number of files, replacing the last export.
+
+    The files are ``orders.csv``, ``orders-2.csv`` and so on, without a header. Text is quoted and
+    a null is an empty field. The result is the files read back, with each row's ``file_no``.
+    """
+    output = output or scratch_path(spark, "orders_delimited_export")
+    orders = read_table(spark, source, SALES_ORDERS)
+    return export_delimited(orders, output, "orders", delimiter, file_count)
+
+
+def orders_semicolon_export(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Run the usual bulk export of all orders: four files with semicolons between the fields."""
+    return orders_delimited_export(spark, source, output, delimiter=";", file_count=4)
 
 
 def product_list_text_export(
@@ -72,8 +98,8 @@ def daily_product_totals(
 
     ``daily_totals`` is stored by day, and the result is all of it. The days from ``first_day``
     to ``last_day`` are replaced and the others left alone; a stored day that has lost all its
-    orders is replaced by one row with an ``order_count`` of 0. Orders without a valid date belong
-    to no day; each run lists them in a new version of ``quarantine``.
+    orders is left without rows. Orders without a valid date belong to no day; each run lists them
+    in a new version of ``quarantine``.
     """
     output = output or scratch_path(spark, "daily_product_totals")
     table = f"{output}/daily_totals"
@@ -90,21 +116,14 @@ def daily_product_totals(
         .drop("order_date")
     )
     days = stored_days(spark, table, "order_day")
-    if rebuilt := [day for day in days if first_day <= day <= last_day]:
-        totals = _with_empty_days(materialize(totals), rebuilt)
+    if rebuilt := {day for day in days if first_day <= day <= last_day}:
+        totals = materialize(totals)
+        filled = {day for (day,) in totals.select("order_day").distinct().collect()}
+        empty_days(totals, table, "order_day", rebuilt - filled)
     undated = {"undated_orders": orders.where(order_day().isNull())}
     run_together(
         spark,
         lambda: replace_days(totals, table, "order_day", sort_by="product"),
         lambda: write_version(f"{output}/quarantine", undated),
     )
-    stored = spark.read.schema(totals.schema).parquet(table)
-    return stored.where("order_count > 0").select(totals.columns)
-
-
-def _with_empty_days(totals: DataFrame, days: list[dt.date]) -> DataFrame:
-    zeros = local_table(
-        totals.sparkSession, [(day, 0) for day in days], "order_day date, order_count bigint"
-    )
-    empty = zeros.join(totals.select("order_day").distinct(), "order_day", "left_anti")
-    return totals.unionByName(empty, allowMissingColumns=True)
+    return spark.read.schema(totals.schema).parquet(table).select(totals.columns)

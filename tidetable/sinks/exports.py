@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 from functools import partial
+from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from tidetable import files
-from tidetable.session import run_together
+from tidetable.operators.joins import broadcast_if_small
+from tidetable.session import materialize, run_together
 from tidetable.sources.readers import CSV_OPTIONS
 
 
@@ -30,26 +33,43 @@ def deliver(rows: DataFrame, output: str | None) -> DataFrame:
     return write_tables(output, {"result": rows})["result"] if output else rows
 
 
-def export_csv_file(rows: DataFrame, path: str) -> DataFrame:
-    """Write one CSV file without a header, replacing the last export, and return it as stored.
+def export_delimited(
+    rows: DataFrame, folder: str, name: str, delimiter: str = ",", file_count: int = 1
+) -> DataFrame:
+    """Write files without a header over the last export, and return their rows with ``file_no``.
 
-    Rows are selected and formatted in parallel; the one task that a single file needs only
-    copies finished lines. The new file takes the old one's place by a rename, so a failed run
-    leaves the last export intact.
+    The files are ``NAME.csv``, ``NAME-2.csv`` and so on. Rows are formatted in parallel; the task
+    that each file needs only copies finished lines. When all are written, each takes its old
+    namesake's place by a rename. Further files of the last export are replaced by empty ones.
     """
-    spark = rows.sparkSession
-    lines = rows.select(F.concat_ws(",", *map(_csv_field, rows.schema.fields)))
-    with files.temporary_sibling(spark, path) as staging:
-        lines.repartition(1).write.text(staging)
-        (part,) = (name for name in files.list_names(spark, staging) if name.startswith("part-"))
-        files.replace_file(spark, f"{staging}/{part}", path)
-    return spark.read.csv(path, rows.schema, multiLine=True, lineSep="\n", **CSV_OPTIONS)
-
-
-def _csv_field(field: StructField) -> Column:
+    if file_count < 1 or len(delimiter) != 1 or delimiter in '"\r\n':
+        raise ValueError("an export needs a file, and one character that is no quote or line break")
+    spark, folder = rows.sparkSession, str(folder)
+    fields = (_csv_field(field, delimiter) for field in rows.schema)
+    lines = rows.select(F.concat_ws(delimiter, *fields))
+    names = [f"{name}.csv", *(f"{name}-{number}.csv" for number in range(2, file_count + 1))]
+    of_export = re.compile(rf"{re.escape(name)}-[1-9][0-9]*\.csv")
+    surplus = sorted(set(filter(of_export.fullmatch, files.list_names(spark, folder))) - set(names))
+
+    with files.temporary_sibling(spark, f"{folder}/{name}") as staging:
+        lines.repartition(file_count).write.text(staging)
+        parts = [part for part in files.list_names(spark, staging) if part.startswith("part-")]
+        for target, part in zip_longest([*names, *surplus], parts):
+            if part is None:
+                files.write_note(spark, f"{staging}/{target}", "")
+            files.replace_file(spark, f"{staging}/{part or target}", f"{folder}/{target}")
+
+    options = {"sep": delimiter.replace("\\", "\\\\"), "multiLine": True, "lineSep": "\n"}
+    paths = [f"{folder}/{file}" for file in names]
+    number = F.regexp_extract("_metadata.file_name", rf"\A\Q{name}\E-([0-9]+)", 1).try_cast("int")
+    stored = spark.read.csv(paths, rows.schema, **options, **CSV_OPTIONS)
+    return stored.withColumn("file_no", F.coalesce(number, F.lit(1)))
+
+
+def _csv_field(field: StructField, delimiter: str) -> Column:
     """Quote all text, so that only a null is written as a bare empty field."""
     text = F.col(field.name).cast("string")
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, StringType) or delimiter not in ",;|\t":
         quote = F.lit('"')
         text = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
     return F.coalesce(text, F.lit(""))
@@ -62,7 +82,23 @@ def export_text_lines(rows: DataFrame, column: str, folder: str) -> DataFrame:
     """
     lines = rows.where(F.col(column).isNotNull()).select(F.translate(column, "\r\n", "  "))
     lines.write.mode("errorifexists").text(folder)
-    return rows.sparkSession.read.text(folder, lineSep="\n")
+    return _with_leading_marks(rows.sparkSession.read.text(folder, lineSep="\n"))
+
+
+def _with_leading_marks(lines: DataFrame) -> DataFrame:
+    """Restore the U+FEFF that Spark drops from the start of a file, as the file's size betrays."""
+    file = F.col("_metadata")
+    lines = lines.select("value", file.file_name, file.file_size, file.file_block_start)
+    lines = lines.toDF("value", "file", "size", "block")
+    bytes_read = F.sum(F.octet_length("value") + 1).alias("read")
+    short = materialize(lines.groupBy("file", "size").agg(bytes_read).where("read < size"))
+    if short.isEmpty():
+        return lines.select("value")
+    numbered = lines.withColumn("row", F.monotonically_increasing_id())
+    place = F.row_number().over(Window.partitionBy("file", "block").orderBy("row"))
+    lost_mark = F.isnotnull("read") & (F.col("block") == 0) & (place == 1)
+    marked = numbered.join(broadcast_if_small(short), "file", "left")
+    return marked.select(F.concat(F.when(lost_mark, "\ufeff").otherwise(""), "value").alias("value"))
 
 
 def list_versions(spark: SparkSession, folder: str) -> list[str]:
@@ -95,8 +131,19 @@ def stored_days(spark: SparkSession, path: str, day: str) -> list[dt.date]:
 def replace_days(rows: DataFrame, path: str, day: str, sort_by: str) -> None:
     """Replace the days that ``rows`` has in a table partitioned by the date column ``day``.
 
-    Tasks take even ranges of day and ``sort_by``: a small day is one file, a large one several.
+    Spark sizes the tasks once it has seen the rows: a small day is one file, a large one several.
     """
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    writer = rows.repartitionByRange(tasks, day, sort_by).sortWithinPartitions(day, sort_by).write
+    writer = rows.hint("rebalance", day).sortWithinPartitions(day, sort_by).write
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=day)
+
+
+def empty_days(like: DataFrame, path: str, day: str, days: Iterable[dt.date]) -> None:
+    """Replace the files of some stored days by ones without rows; ``like`` gives the columns."""
+    spark = like.sparkSession
+    for folder in (f"{path}/{day}={date.isoformat()}" for date in days):
+        for name in files.list_names(spark, folder):
+            if name.startswith("part-"):
+                with files.temporary_sibling(spark, folder) as staging:
+                    like.drop(day).limit(0).write.parquet(staging)
+                    blank = f"{staging}/{files.any_data_file(spark, staging)}"
+                    files.replace_file(spark, blank, f"{folder}/{name}")

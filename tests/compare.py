@@ -71,6 +71,21 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """Return how many rows a frame that has been collected took from files."""
+    total, nodes = 0, [collected._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().startswith("Scan parquet"):
+            total += node.metrics().apply("numOutputRows").value()
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+    return total
+
+
 def largest_task_share(frame: DataFrame) -> float:
     """Return the share of a frame's rows that its fullest partition holds."""
     sizes = Counter(row[0] for row in rows_of(frame.selectExpr("spark_partition_id()", "*")))

@@ -33,14 +33,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def given_tables(size):
+    """Return the folder with the tables of a size, skipping the test if none is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder with the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

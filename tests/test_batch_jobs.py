@@ -1,6 +1,8 @@
 """What batch jobs write, replace and refuse, on rows small enough to check by hand."""
 
 import datetime as dt
+import math
+import os
 from collections import Counter
 from itertools import product
 
@@ -56,6 +58,18 @@ def test_merging_the_same_files_again_changes_no_order(spark, tmp_path, output):
     assert_rows(again.drop("row_origin"), rows_of(merged.drop("row_origin")))
 
 
+@pytest.mark.parametrize("inbox", ["in", "inbox", "drop/zone"])
+def test_of_simultaneous_files_the_later_name_wins_in_any_folder(spark, tmp_path, inbox):
+    stored_orders = f"{write_tables(tmp_path, {SALES_ORDERS: []})}/sales_orders.parquet"
+    (tmp_path / inbox).mkdir(parents=True)
+    for name in "acdb":
+        (tmp_path / inbox / f"{name}.csv").write_text(f"header\n1,{name},Mouse,x,1,1,\n")
+        os.utime(tmp_path / inbox / f"{name}.csv", (0, 1_000))
+    source = {"sales_orders": stored_orders, "order_file_lines": tmp_path / inbox}
+    for job in (deliveries.order_file_upsert, deliveries.customer_summary_upsert_stream):
+        assert_rows(job(spark, source).select("customer_name"), [("d",)])
+
+
 def test_a_version_that_fails_midway_never_appears(spark, output):
     first = file_outputs.write_version(output, {"numbers": spark.range(3)})
     failing = spark.range(3).selectExpr("int(assert_true(id < 2)) AS id")
@@ -72,12 +86,35 @@ def test_csv_export_is_one_file_that_replaces_the_last(spark, tmp_path):
     assert file.read_text() == '"Ann","Mouse",4,10.0\n'
 
 
-def test_any_text_survives_the_csv_export(spark, output):
-    characters = ['"', ",", "\\", "\r", "\n", "\0", " ", "#", "\ufeff", "a"]
+@pytest.mark.parametrize("delimiter", [",", ";", "\t", ".", "\\"])
+def test_any_text_survives_the_delimited_export(spark, output, delimiter):
+    characters = ['"', delimiter, "\\", "\r", "\n", "\0", " ", "#", "\ufeff", "a"]
     texts = ["".join(text) for size in range(4) for text in product(characters, repeat=size)]
-    rows = [(text, text, number) for number, text in enumerate([*texts, None])]
-    frame = local_table(spark, rows, "first string, middle string, number int")
-    assert_rows(file_outputs.export_csv_file(frame, f"{output}/texts.csv"), rows)
+    rows = [(text, text, number / 3) for number, text in enumerate([*texts, None])]
+    rows += [(None, None, number) for number in (None, math.nan, -math.inf)]
+    frame = local_table(spark, rows, "first string, middle string, number double")
+    stored = file_outputs.export_delimited(frame, output, "texts", delimiter, file_count=3)
+    assert_rows(stored.drop("file_no"), rows)
+    assert_rows(stored.select("file_no").distinct(), [(1,), (2,), (3,)])
+
+
+def test_an_export_in_fewer_files_leaves_no_order_of_the_last(spark, tmp_path):
+    folder = tmp_path / "export"
+    first = write_tables(tmp_path, {SALES_ORDERS: ORDERS * 9})
+    assert_rows(exports.orders_semicolon_export(spark, first, folder).drop("file_no"), ORDERS * 9)
+    (folder / "notes.csv").write_text("not part of the export")
+
+    second = write_tables(tmp_path / "second", {SALES_ORDERS: ORDERS[2:3]})
+    assert_rows(exports.orders_delimited_export(spark, second, folder), [(*ORDERS[2], 1)])
+    assert {file.name: text for file in folder.glob("*.csv") if (text := file.read_text())} == {
+        "orders.csv": '3,"Bob","Mouse","2019/11/03",2,20.0,\n',
+        "notes.csv": "not part of the export",
+    }
+
+
+def test_text_export_keeps_a_leading_byte_order_mark(spark, tmp_path):
+    source = write_tables(tmp_path, {PRODUCT_VENDOR: [("\ufeffa", "x"), ("a", "x")]})
+    assert_rows(exports.product_list_text_export(spark, source), [("\ufeffa", 2), ("a", 2)])
 
 
 def test_text_export_refuses_to_overwrite(spark, tmp_path, output):
@@ -95,6 +132,7 @@ def test_rebuilding_days_replaces_them_and_leaves_the_others(spark, tmp_path, ou
     source = write_tables(tmp_path / "corrected", {SALES_ORDERS: corrected})
     rebuilt = exports.daily_product_totals(spark, source, output, first_day=NOV[2], last_day=NOV[3])
     assert_rows(rebuilt, [(NOV[1], "Mouse", 1, 4, 40.0), (NOV[2], "Desk", 1, 1, 9.0)])
+    assert_rows(stored("daily_totals").select("order_day"), [(NOV[1],), (NOV[2],)])
 
 
 def test_discounts_come_from_memory_and_strict_mode_names_the_gap(spark, tmp_path, output):

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.compare import assert_rows, plan_of
+from tests.compare import assert_rows, plan_of, rows_scanned
 from tidetable.session import local_table
 from tidetable.sinks.batch_tables import AppendTable, KeyedTable, SnapshotTable, read_output
 
@@ -79,3 +79,12 @@ def test_lookup_reads_only_the_partitions_asked_for(frame, keyed):
     found = keyed.lookup(frame((1, "a", 0), (None, "a", 0)).drop("amount"), batch_id=2)
     assert "PartitionFilters" in plan_of(found)
     assert_rows(found, [(1, "a", 2), (None, "a", 1)])
+
+
+def test_looking_up_one_key_reads_a_small_part_of_the_table(spark, frame, keyed):
+    keyed.upsert(spark.range(0, 300_000, 1, 4).selectExpr("1 day", "string(id) name", "1 amount"), 0)
+    for batch_id in (1, 8):
+        keyed.upsert(frame((1, "other", 0)), batch_id)
+        found = keyed.lookup(frame((1, "123456", 0)).drop("amount"), batch_id + 1)
+        assert found.collect() == [(1, "123456", 1)]
+        assert 0 < rows_scanned(found) <= 10_000

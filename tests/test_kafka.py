@@ -17,7 +17,7 @@ from pyspark.sql.datasource import (
 
 from tests.compare import assert_rows
 from tests.inputs import at, audit_line, ms, write_tables
-from tidetable.plans.audit import ingest, lateness
+from tidetable.plans.audit import activity, ingest, lateness
 from tidetable.session import local_table
 from tidetable.sources import kafka, tables
 from tidetable.streaming.options import StreamOptions
@@ -35,12 +35,14 @@ class EchoConnector(DataSource):
         return EchoReader(json.dumps(dict(self.options)))
 
     def writer(self, schema, overwrite):
-        return FolderWriter(self.options["kafka.bootstrap.servers"], self.options["topic"])
+        client = (value for name, value in sorted(self.options.items()) if "kafka." in name)
+        return FolderWriter(" ".join(client), self.options["topic"])
 
 
 class EchoReader(SimpleDataSourceStreamReader):
     def __init__(self, key):
-        self.message = (key.encode(), b"7,Ann,Customer,Query,1,1,1", 0, 0, dt.datetime.now(dt.UTC))
+        payload = b"cut,off" if "damaged" in key else b"7,Ann,Customer,Query,1,1,1"
+        self.message = (key.encode(), payload, 0, 0, dt.datetime.now(dt.UTC))
 
     def initialOffset(self):
         return {"offset": 0}
@@ -70,13 +72,17 @@ def connector(spark, monkeypatch):
 
 
 @pytest.mark.usefixtures("connector")
-def test_the_live_tail_subscribes_from_the_newest_position(spark, output):
+def test_the_live_tail_subscribes_from_the_newest_position(spark, output, configure):
     source = {"audit_messages": "kafka://one:9092,two:9092/audit"}
-    tail = ingest.audit_topic_live_tail(spark, source, output, StreamOptions(batch_limit=50))
+    configure("spark.tidetable.kafka.group.id", "audit-jobs")
+    options = StreamOptions(batch_limit=50, client_properties={"security.protocol": "SSL"})
+    tail = ingest.audit_topic_live_tail(spark, source, output, options)
     (message,) = tail.collect()
     assert message.user_name == "Ann"
     assert json.loads(message.msg_key) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
+        "kafka.group.id": "audit-jobs",
+        "kafka.security.protocol": "SSL",
         "subscribe": "audit",
         "startingoffsets": "latest",
         "maxoffsetspertrigger": "50",
@@ -92,20 +98,42 @@ def test_counts_are_sent_to_the_named_topic(spark, tmp_path, tmp_path_factory):
     assert [sent.read_text() for sent in topic.iterdir()] == [f"one:9092|{ms(0)}|{ms(0.5)} = 1"]
 
 
+@pytest.mark.usefixtures("connector")
+def test_forwarded_lines_are_sent_with_the_client_properties(spark, tmp_path, tmp_path_factory):
+    topic = tmp_path_factory.mktemp("topic")
+    lines = [(1, at(0), '"+07", Ann,,Query,-0,1,2,extra'), (2, at(0), "cut,off")]
+    source = write_tables(tmp_path, {tables.AUDIT_FILE_LINES: lines})
+    options = StreamOptions(topic=f"kafka://one:9092/{topic}", client_properties={"acks": "all"})
+    ingest.audit_files_to_topic(spark, source, options=options)
+    assert [sent.read_text() for sent in topic.iterdir()] == ["all one:9092|0|7, Ann,,Query,0,1,2"]
+
+
+@pytest.mark.usefixtures("connector")
+def test_an_undecodable_typed_message_is_quarantined_and_not_counted(spark, output, stored):
+    source = {"audit_trail": "kafka://one:9092/damaged"}
+    assert_rows(activity.customer_activity_changelog(spark, source, output), [])
+    rejects = stored("quarantine/audit_trail").select("payload", "reject_reason")
+    assert_rows(rejects, [("cut,off", "undecodable")])
+
+
 def test_connector_rows_become_messages_with_unique_ids_in_offset_order(spark):
-    payload = "7,Ann,Customer,Delete,1000,x,2"
-    rows = [(b"k", payload.encode(), 1, 0, at(0)), (None, None, 0, 1, at(1))]
-    received = local_table(spark, rows, CONNECTOR_COLUMNS)
-    assert_rows(
-        kafka.decode_messages(received, tables.AUDIT_MESSAGES),
-        [(1, at(0), "k", payload), (65_536, at(1), None, None)],
-    )
+    rows = [(b"k", b"text", 1, 0, at(0)), (None, None, 0, 1, at(1))]
     assert_rows(
-        kafka.decode_messages(received, tables.AUDIT_TRAIL),
-        [(1, at(0), 7, "Ann", "Customer", "Delete", 1000, None, 2), (65_536, at(1), *[None] * 7)],
+        kafka.decode_messages(local_table(spark, rows, CONNECTOR_COLUMNS), tables.AUDIT_MESSAGES),
+        [(1, at(0), "k", "text"), (65_536, at(1), None, None)],
     )
 
 
+def test_typed_messages_may_lack_values_but_must_fit_the_schema(spark):
+    payloads = [b'7,"Lee, Ann",,Delete,1000,,2', b"7,Ann,Customer,Delete,1000,x,2", b"7,Ann", None]
+    rows = [(None, payload, number, 0, at(0)) for number, payload in enumerate(payloads)]
+    decoded = kafka.decode_messages(local_table(spark, rows, CONNECTOR_COLUMNS), tables.AUDIT_TRAIL)
+    good, bad = kafka.split_undecodable(decoded, tables.AUDIT_TRAIL)
+    assert_rows(good, [(0, at(0), 7, "Lee, Ann", None, "Delete", 1000, None, 2)])
+    reasons = [(1, "undecodable"), (2, "undecodable"), (3, "no_payload")]
+    assert_rows(bad.select("msg_id", "reject_reason"), reasons)
+
+
 def test_an_address_without_a_topic_is_refused():
     with pytest.raises(ValueError, match="expected kafka://"):
         kafka.split_address("kafka://one:9092")

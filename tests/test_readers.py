@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from tests.compare import assert_rows, largest_task_share, rows_of
 from tests.inputs import at, ms
 from tidetable.sources import tables
-from tidetable.sources.readers import CSV_LINE_BREAKS_SETTING, read_table, register_all
+from tidetable.sources.readers import read_table, register_all
 
 
 def test_csv_columns_are_named_by_position_and_keep_their_text(spark, tmp_path):
@@ -29,7 +29,6 @@ def test_csv_columns_are_named_by_position_and_keep_their_text(spark, tmp_path):
 
 
 def test_a_large_csv_file_without_line_breaks_is_split_among_tasks(spark, tmp_path, configure):
-    configure(CSV_LINE_BREAKS_SETTING, False)
     configure("spark.sql.files.maxPartitionBytes", 2_000)
     (tmp_path / "product_vendor.csv").write_text("Product,Vendor\n" + 'Mouse,"A, B"\n' * 1_000)
     vendors = read_table(spark, str(tmp_path), tables.PRODUCT_VENDOR)
@@ -64,3 +63,14 @@ def test_dropped_files_become_numbered_lines_that_arrive_with_their_file(spark,
         ("a.csv", 2, at(5), ""),
         ("a.csv", 3, at(5), "last"),
     ]
+
+
+def test_a_large_dropped_file_is_split_among_tasks_and_numbered_alike(spark, tmp_path, configure):
+    (tmp_path / "a.csv").write_text("".join(f"line {number}\n" for number in range(1, 3_001)))
+    source = {"order_file_lines": tmp_path}
+    in_one_task = rows_of(read_table(spark, source, tables.ORDER_FILE_LINES))
+    configure("spark.sql.files.maxPartitionBytes", 2_000)
+    lines = read_table(spark, source, tables.ORDER_FILE_LINES)
+    assert largest_task_share(lines) < 0.2
+    assert_rows(lines, in_one_task)
+    assert lines.where("line_text = 'line ' || line_no").count() == 3_000

@@ -1,5 +1,6 @@
 """When stream jobs emit, what they remember, and what else they write, on hand-checked rows."""
 
+import os
 import time
 
 import pytest
@@ -18,7 +19,6 @@ from tidetable.sources.tables import (
     ORDER_FILE_LINES,
 )
 from tidetable.streaming.options import StreamOptions, Until
-from tidetable.streaming.queries import ArrivalOrderError
 
 
 @pytest.fixture
@@ -43,11 +43,11 @@ def test_a_window_is_emitted_once_the_clock_passes_it_or_input_ends(run):
 
 
 @pytest.mark.parametrize("job", ["user_counts_by_arrival", "audit_user_sessions"])
-def test_an_ended_job_can_be_run_again_but_takes_no_more_records(run, job):
+def test_an_ended_job_can_be_run_again_and_still_counts_further_records(run, job):
     emitted = rows_of(run(job, {AUDIT_MESSAGES: [audit_message(0)]}, until=Until.END_OF_INPUT))
     assert_rows(run(job, {}, until=Until.END_OF_INPUT), emitted)
-    with pytest.raises(ArrivalOrderError, match="after the end of input"):
-        run(job, {AUDIT_MESSAGES: [audit_message(20)]})
+    more = run(job, {AUDIT_MESSAGES: [audit_message(1), audit_message(20)]})
+    assert_rows(more.select("record_count"), [(2,), (1,)])
 
 
 def test_a_folder_is_resumed_only_by_the_same_job_with_the_same_parameters(run):
@@ -66,11 +66,41 @@ def test_limited_batches_are_all_read_before_input_ends(run, tmp_path):
     assert_rows(sums.select("window_start"), [(at(0),), (at(10),), (at(20),)])
 
 
-def test_records_for_closed_windows_are_never_lost_silently(run):
-    for second in (60, 70):
-        run("user_changes_tumbling", {AUDIT_TRAIL: [audit_record(second)]})
-    with pytest.raises(ArrivalOrderError):
-        run("user_changes_tumbling", {AUDIT_TRAIL: [audit_record(0)]})
+def test_a_record_for_a_closed_window_is_kept_whole_and_counted(run, stored):
+    for record in (audit_record(60), audit_record(70), audit_record(62)):
+        run("user_changes_tumbling", {AUDIT_TRAIL: [record]})
+    sums = run("user_changes_tumbling", {}, until=Until.END_OF_INPUT)
+    assert_rows(sums.select("window_start", "total_changes"), [(at(60), 2), (at(70), 1)])
+    assert_rows(stored("stragglers").drop("batch"), [record])
+
+
+def test_a_file_moved_in_with_an_old_time_is_counted_and_published(spark, tmp_path, output, stored):
+    source = {"audit_file_lines": tmp_path / "dropped"}
+    source["audit_file_lines"].mkdir()
+    for second, times in {60: [60.5], 90: [90], 59: [60.9, 60.1]}.items():
+        file = source["audit_file_lines"] / f"{second}.csv"
+        file.write_text("".join(f"{audit_line(0, happened=time)[2]}\n" for time in times))
+        os.utime(file, (0, ms(second) / 1000))
+        counts = JOBS["audit_event_counts_to_topic"](spark, source, output)
+    assert_rows(counts, [(at(60), 3, f"{ms(60.9)} = 3")])
+    assert_rows(stored("topic").select("value"), [(f"{ms(60.5)} = 1",), (f"{ms(60.9)} = 3",)])
+
+
+def test_a_tie_that_is_read_in_the_wrong_order_revises_the_totals(run, stored):
+    first, second = audit_line(0, duration=1), audit_line(0, duration=10)
+    assert_rows(run("audit_running_duration", {AUDIT_FILE_LINES: [second]}), [(second[0], "Ann", 10)])
+    totals = run("audit_running_duration", {AUDIT_FILE_LINES: [first]})
+    assert_rows(totals, [(first[0], "Ann", 1), (second[0], "Ann", 11)])
+    log = stored("running_durations").select("running_duration", "is_revision")
+    assert_rows(log, [(10, False), (1, False), (11, True)])
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size(run, tmp_path):
+    for second in (20, 0, 10):
+        write_tables(tmp_path, {AUDIT_TRAIL: [audit_record(second)]})
+    windows = run("audit_wall_clock_windows", {}, {"width_ms": 1}, batch_bytes=1, state_partitions=2)
+    assert_rows(windows.select("record_count"), [(1,)] * 3)
+    assert len(list(tmp_path.glob("output/checkpoints/windows/state/0/[0-9]*"))) == 2
 
 
 def test_a_fresh_start_refuses_a_folder_with_other_files(run, tmp_path):
@@ -120,7 +150,8 @@ def test_split_writes_both_branches_and_their_counts(run, stored):
     assert_rows(stored("customers").select("user_name", "event_ms"), [("Ann", ms(0))])
     assert_rows(stored("sales_reps").select("user_name", "record_count"), [("Tom", 1)])
     labels = [f"{branch} Records in Trail : Last 5 secs" for branch in ("Customer", "Sales Rep")]
-    assert_rows(stored("branch_counts"), [(at(0), label, 1) for label in labels])
+    counts = stored("branch_counts").select("window_start", "branch_label", "record_count")
+    assert_rows(counts, [(at(0), label, 1) for label in labels])
 
 
 def test_changelog_retracts_a_summary_from_an_earlier_run(run, stored):
@@ -129,7 +160,7 @@ def test_changelog_retracts_a_summary_from_an_earlier_run(run, stored):
     changes = run("customer_activity_changelog", {AUDIT_TRAIL: records[2:]})
     summaries = changes.select("is_add", "record_count", "total_duration")
     assert_rows(summaries, [(True, 1, None), (False, 1, None), (True, 2, 1)])
-    assert_rows(stored("records"), records)
+    assert_rows(stored("records").drop("batch"), records)
 
 
 def test_a_user_is_forgotten_at_logout(run, stored):
@@ -156,7 +187,7 @@ def test_a_crash_between_state_and_output_counts_nothing_twice(run, monkeypatch,
     assert_rows(totals.select("running_duration"), [(1,), (2,), (3,)])
 
 
-def test_rows_wait_for_the_slower_feed_and_no_longer(run, stored):
+def test_a_pair_is_found_however_late_its_second_half_comes(run):
     def pairs(lines, messages):
         tables = {
             AUDIT_FILE_LINES: [audit_line(second) for second in lines],
@@ -167,9 +198,7 @@ def test_rows_wait_for_the_slower_feed_and_no_longer(run, stored):
     assert_rows(pairs([0, 1, 60], []), [])
     assert_rows(pairs([], [4]), [(at(0),)] * 2)
     assert_rows(pairs([], [4.5, 30]), [(at(0),)] * 4)
-    assert_rows(stored("state/pairs/batch=2").select("arrived_ms"), [(ms(30),), (ms(60),)])
-    with pytest.raises(StreamingQueryException, match="held records for closed windows"):
-        pairs([], [2])
+    assert_rows(pairs([], [2]), [(at(0),)] * 6)
 
 
 def test_simultaneous_arrivals_in_different_batches_do_not_make_each_other_late(run, stored):
@@ -210,7 +239,7 @@ def test_a_correction_moves_an_order_and_removes_the_emptied_customer(run):
     assert_rows(deliver(2, "7,Overtaken,Mouse,x,1,5,"), [("Tom", 1, 0.2)])
 
 
-def test_first_deliveries_can_be_the_input_of_a_batch_job_but_not_of_a_stream(spark, run, output):
+def test_first_deliveries_can_be_the_input_of_batch_and_stream_jobs(spark, run, output):
     first, repeat = audit_record(0, user=None), audit_record(9e6, happened=0, user=None)
     run("audit_drop_redeliveries", {AUDIT_TRAIL: [first]})
     assert_rows(run("audit_drop_redeliveries", {AUDIT_TRAIL: [repeat]}), [first])
@@ -218,15 +247,16 @@ def test_first_deliveries_can_be_the_input_of_a_batch_job_but_not_of_a_stream(sp
     cleaned = {"audit_trail": f"{output}/first_deliveries"}
     profile = JOBS["audit_lateness_profile"](spark, cleaned, delays_seconds=[0])
     assert_rows(profile, [(0, 1, 0, 0.0)])
-    with pytest.raises(ValueError, match="cannot be followed"):
-        JOBS["customer_activity_totals"](spark, cleaned)
+    assert_rows(JOBS["customer_activity_totals"](spark, cleaned), [(None, 1, 1)])
+    assert_rows(JOBS["audit_drop_redeliveries"](spark, cleaned), [first])
 
 
 def test_live_tail_skips_the_backlog_but_not_what_came_while_it_was_down(run):
     lower_id, backlog, simultaneous = audit_message(1), audit_message(0), audit_message(0)
     assert_rows(run("audit_topic_live_tail", {AUDIT_MESSAGES: [backlog]}), [])
-    tail = run("audit_topic_live_tail", {AUDIT_MESSAGES: [simultaneous, lower_id]})
-    assert_rows(tail.select("msg_id"), [simultaneous[:1], lower_id[:1]])
+    published = [simultaneous, lower_id, audit_message(-0.1)]
+    tail = run("audit_topic_live_tail", {AUDIT_MESSAGES: published})
+    assert_rows(tail.select("msg_id"), [message[:1] for message in published])
 
 
 def test_wall_clock_windows_hold_every_record_at_the_time_of_the_run(run):
@@ -248,7 +278,7 @@ def test_following_the_wall_clock_closes_windows_while_the_folder_is_quiet(spark
         JOBS["audit_counts_to_files"](spark, {"audit_file_lines": folder}, output, options)
 
     def summary():
-        return "".join(part.read_text() for part in tmp_path.glob("output/summary/part-*"))
+        return "".join(part.read_text() for part in tmp_path.glob("output/summary/batch=*/part-*"))
 
     with meanwhile(spark, follow):
         (folder / ".next").write_text(f"{audit_line(0)[2]}\n" * 3)

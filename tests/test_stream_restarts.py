@@ -1,6 +1,7 @@
 """Stream jobs give the same result however their input is batched and wherever they stop."""
 
 import inspect
+import random
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from tests.compare import assert_matches_sql, sql_of
 from tests.inputs import write_tables
 from tests.odd_rows import ODD_ROWS
 from tidetable.plans.catalog import JOBS
+from tidetable.sources.tables import PRODUCT_VENDOR
 from tidetable.streaming.options import StreamOptions, Until
 
 STREAM_JOBS = [
@@ -16,17 +18,21 @@ STREAM_JOBS = [
     for name, job in JOBS.items()
     if "options" in inspect.signature(job).parameters and sql_of(name)
 ]
+# Whether a record is late for this job is settled by the records that were read before it.
+NEEDS_ARRIVAL_ORDER = ["audit_counts_by_observed_watermark"]
 
 
-def deliver(folder: Path, part: int, parts: int) -> str:
-    """Add the next part of every odd table to a folder."""
-    return write_tables(
-        folder,
-        {
-            table: rows[part * len(rows) // parts : (part + 1) * len(rows) // parts]
-            for table, rows in ODD_ROWS.items()
-        },
-    )
+def deliver(folder: Path, part: int, parts: int, disorder: float = 0) -> str:
+    """Add the next part of every odd table to a folder; a share of the rows is delayed."""
+    delivered = {}
+    for table, rows in ODD_ROWS.items():
+        draw = random.Random(table.name)
+        due = (place * parts // len(rows) for place in range(len(rows)))
+        turns = (draw.randrange(turn, parts) if draw.random() < disorder else turn for turn in due)
+        delivered[table] = [row for row, turn in zip(rows, turns, strict=True) if turn == part]
+    # The vendor list is no stream, and is there from the start.
+    delivered[PRODUCT_VENDOR] = ODD_ROWS[PRODUCT_VENDOR] if part == 0 else []
+    return write_tables(folder, delivered)
 
 
 def forget_last_commits(output: Path) -> None:
@@ -38,13 +44,15 @@ def forget_last_commits(output: Path) -> None:
 
 
 @pytest.mark.parametrize("job", STREAM_JOBS)
-def test_result_survives_stops_and_a_repeated_batch(side_by_side, tmp_path, job):
+def test_result_survives_stops_disorder_and_a_repeated_batch(side_by_side, tmp_path, job):
     def check(spark, name):
         folder, output = tmp_path / name / "input", tmp_path / name / "output"
-        JOBS[name](spark, deliver(folder, 0, 3), output)
-        JOBS[name](spark, deliver(folder, 1, 3), output)
+        disorder = 0 if name in NEEDS_ARRIVAL_ORDER else 0.3
+        parts = (deliver(folder, part, 3, disorder) for part in range(3))
+        JOBS[name](spark, next(parts), output)
+        JOBS[name](spark, next(parts), output)
         forget_last_commits(output)
-        result = JOBS[name](spark, deliver(folder, 2, 3), output, StreamOptions(Until.END_OF_INPUT))
+        result = JOBS[name](spark, next(parts), output, StreamOptions(Until.END_OF_INPUT))
         assert_matches_sql(result, folder, sql_of(name))
 
     side_by_side(check, job)

@@ -27,8 +27,8 @@ Job = Callable[..., DataFrame]
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, and show the first rows of a result that is not stored."""
-    arguments = build_parser().parse_args(argv)
     try:
+        arguments = build_parser().parse_args(argv)
         result = arguments.run(build_session(f"tidetable {arguments.command}"), arguments)
     except (FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"tidetable: {error}") from error
@@ -78,8 +78,8 @@ def _run_job(job: Job, spark: SparkSession, arguments: argparse.Namespace) -> Da
     given, parameters = vars(arguments), inspect.signature(job).parameters
     values = {parameter.name: given[parameter.name] for parameter in _own_parameters(job)}
     if "database" in parameters:
-        properties = json.loads(arguments.properties.read_text()) if arguments.properties else {}
-        return job(spark, Database(arguments.url, properties, arguments.connections), **values)
+        database = Database(arguments.url, arguments.properties or {}, arguments.connections)
+        return job(spark, database, **values)
     if "options" in parameters:
         values["options"] = StreamOptions(*(given[field.name] for field in fields(StreamOptions)))
     if "output" in parameters:
@@ -130,7 +130,7 @@ def _add_locations(command: argparse.ArgumentParser) -> None:
 
 def _add_connection(command: argparse.ArgumentParser) -> None:
     command.add_argument("--url", required=True, help="the database's JDBC address")
-    command.add_argument("--properties", type=Path, help="a JSON file with user and password")
+    command.add_argument("--properties", type=_json_file, help="a JSON file with user and password")
     command.add_argument("--connections", type=int, default=Database.connections)
 
 
@@ -144,4 +144,11 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     add("--wall-clock", action="store_true", help="take the time of processing as arrival time")
     add("--clock-tolerance-ms", type=int, help="how far arrival times may run backwards")
     add("--topic", help="the kafka:// address or folder to publish to")
+    add("--batch-bytes", type=int, help="about the most input in one micro-batch")
+    add("--state-partitions", type=int, help="into how many parts state is split, for good")
+    add("--client-properties", type=_json_file, help="a JSON file with Kafka client properties")
     command.set_defaults(**vars(StreamOptions()))
+
+
+def _json_file(path: str) -> dict[str, str]:
+    return json.loads(Path(path).read_text())

@@ -7,10 +7,10 @@ merged by the same step.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetable.functions.numbers import floor_to
@@ -19,13 +19,17 @@ from tidetable.operators.ordered import Fold, KeyedOrder
 
 @dataclass(frozen=True)
 class Sessions:
-    """The columns of a span, and the longest pause that still continues a session."""
+    """The columns of a span, and the longest pause that still continues a session.
+
+    ``extremes`` are further columns, each with its ``min`` or ``max``.
+    """
 
     keys: Sequence[str]
     first: str
     last: str
     totals: Sequence[str]
     gap: int
+    extremes: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
 
     def condense(self, records: DataFrame) -> DataFrame:
         """Fold single records into one span per key and gap-wide cell of time.
@@ -45,4 +49,5 @@ class Sessions:
 
     def _folds(self) -> dict[str, Fold]:
         aggregates = {self.first: F.min, self.last: F.max} | dict.fromkeys(self.totals, F.sum)
+        aggregates |= self.extremes
         return {name: (aggregate, F.col(name)) for name, aggregate in aggregates.items()}

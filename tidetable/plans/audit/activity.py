@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +9,17 @@ from tidetable.functions.times import MINUTE_MS
 from tidetable.operators.changelog import as_changes
 from tidetable.operators.joins import join_groups
 from tidetable.plans.audit.columns import is_customer_record
-from tidetable.session import cached, run_together
-from tidetable.sinks.batch_tables import AppendTable
-from tidetable.sources.tables import AUDIT_TRAIL, LINE_ARRIVAL_ORDER, MESSAGE_ARRIVAL_ORDER, Source
+from tidetable.session import cached, meanwhile, run_together
+from tidetable.sinks.batch_tables import IS_REVISION, AppendTable
+from tidetable.sources.tables import AUDIT_TRAIL, LINE_ARRIVAL, MESSAGE_ARRIVAL, Source, field_types
 from tidetable.streaming.feeds import AUDIT_FOLDER
-from tidetable.streaming.job import StreamJob
+from tidetable.streaming.job import BatchHandler, StreamJob
 from tidetable.streaming.options import StreamOptions
-from tidetable.streaming.state import add_totals, running_totals
-from tidetable.streaming.windows import per_window, time_window
+from tidetable.streaming.state import RunningTotals, add_totals
+from tidetable.streaming.windows import ArrivalWindows, WindowedStream, count
 
 _SUMMARY = "record_count bigint, total_duration bigint"
+_REVISION = f"{IS_REVISION} boolean"
 
 
 def audit_running_duration(
@@ -35,19 +34,18 @@ def audit_running_duration(
     """
     job = StreamJob("audit_running_duration", spark, source, output, options)
     user_total = "user_name string, running_duration bigint"
-    totals = job.keyed_table("state/totals", user_total, ["user_name"])
-    emitted = job.append_table("running_durations", f"line_id bigint, {user_total}")
+    state = job.keyed_table("state/totals", user_total, ["user_name"])
+    totals = RunningTotals(job, state, LINE_ARRIVAL)
+    emitted = job.append_table("running_durations", f"line_id bigint, {user_total}, {_REVISION}")
 
-    def accumulate(batch: DataFrame, batch_id: int) -> None:
-        with running_totals(totals, batch, batch_id, LINE_ARRIVAL_ORDER) as summed:
+    def accumulate(records: DataFrame, batch_id: int) -> None:
+        durations = records.withColumnRenamed("duration", "running_duration")
+        with totals.take(durations, batch_id) as summed:
             emitted.append(summed, batch_id)
 
-    durations = AUDIT_FOLDER.stream(job).select(
-        *LINE_ARRIVAL_ORDER, "user_name", F.col("duration").alias("running_duration")
-    )
-    job.each_batch("running_durations", durations, accumulate)
+    AUDIT_FOLDER.each_batch(job, accumulate, ["user_name", "duration"])
     job.run()
-    return emitted.read()
+    return emitted.read_revised(["line_id"])
 
 
 def customer_activity_totals(
@@ -81,20 +79,20 @@ def customer_activity_changelog(
     it is their first, a retraction of the old one. All incoming records go to ``records``.
     """
     job = StreamJob("customer_activity_changelog", spark, source, output, options)
-    records = job.read(AUDIT_TRAIL)
-    job.append("records", records)
+    incoming = job.append_table("records", AUDIT_TRAIL.schema)
     changes = job.append_table(
-        "changes", f"msg_id bigint, is_add boolean, user_name string, {_SUMMARY}"
-    )
-    increments = records.where(is_customer_record()).select(
-        *MESSAGE_ARRIVAL_ORDER,
-        "user_name",
-        F.lit(1).alias("record_count"),
-        F.col("duration").alias("total_duration"),
+        "changes", f"msg_id bigint, is_add boolean, user_name string, {_SUMMARY}, {_REVISION}"
     )
-    _log_changes(job, increments, MESSAGE_ARRIVAL_ORDER, changes)
+    log = _change_logger(job, MESSAGE_ARRIVAL, changes)
+
+    def process(records: DataFrame, batch_id: int) -> None:
+        increments = {"record_count": F.lit(1), "total_duration": F.col("duration")}
+        with meanwhile(spark, lambda: incoming.append(records, batch_id)):
+            log(records.where(is_customer_record()).withColumns(increments), batch_id)
+
+    job.each_batch("changes", job.read(AUDIT_TRAIL), process)
     job.run()
-    return changes.read()
+    return changes.read_revised(["msg_id", "is_add"])
 
 
 def customer_activity_netted_changelog(
@@ -114,18 +112,19 @@ def customer_activity_netted_changelog(
         "customer_activity_netted_changelog", spark, source, output, options, width_ms=width_ms
     )
     changes = job.append_table(
-        "changes", f"window_start timestamp, user_name string, is_add boolean, {_SUMMARY}"
+        "changes",
+        f"window_start timestamp, user_name string, is_add boolean, {_SUMMARY}, {_REVISION}",
     )
-    increments = per_window(
-        job.with_clock(job.read(AUDIT_TRAIL).where(is_customer_record())),
-        time_window("arrived_at", width_ms),
+    increments = WindowedStream(
+        job,
+        AUDIT_TRAIL,
+        ArrivalWindows(width_ms),
         ["user_name"],
-        record_count=F.count("*"),
-        total_duration=F.sum("duration"),
+        {"record_count": count(), "total_duration": (F.sum, F.col("duration"))},
+        only=is_customer_record(),
     )
-    _log_changes(job, increments.drop("window_end"), ["window_start"], changes)
-    job.run()
-    return changes.read()
+    increments.run("increments", on_totals=_change_logger(job, "window_start timestamp", changes))
+    return changes.read_revised(["window_start", "user_name", "is_add"])
 
 
 def user_activity_histogram(
@@ -166,13 +165,13 @@ def user_activity_histogram(
     return histogram.read()
 
 
-def _log_changes(
-    job: StreamJob, increments: DataFrame, order: Sequence[str], changes: AppendTable
-) -> None:
-    summaries = job.keyed_table("state/summaries", f"user_name string, {_SUMMARY}", ["user_name"])
+def _change_logger(job: StreamJob, order_schema: str, changes: AppendTable) -> BatchHandler:
+    state = job.keyed_table("state/summaries", f"user_name string, {_SUMMARY}", ["user_name"])
+    summaries = RunningTotals(job, state, order_schema)
+    carried = [*field_types(order_schema), "user_name", IS_REVISION]
 
-    def log(batch: DataFrame, batch_id: int) -> None:
-        with running_totals(summaries, batch, batch_id, order) as steps:
-            changes.append(as_changes(steps, [*order, "user_name"], summaries.values), batch_id)
+    def log(increments: DataFrame, batch_id: int) -> None:
+        with summaries.take(increments, batch_id) as steps:
+            changes.append(as_changes(steps, carried, state.values), batch_id)
 
-    job.each_batch("changes", increments, log)
+    return log

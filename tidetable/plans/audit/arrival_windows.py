@@ -6,19 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.functions.times import MINUTE_MS, SECOND_MS, utc_text, utc_time_of_day
+from tidetable.operators.ordered import Fold
+from tidetable.operators.sessions import Sessions
 from tidetable.plans.audit.columns import has_user
-from tidetable.session import run_together
+from tidetable.session import cached, run_together
 from tidetable.sources.tables import AUDIT_TRAIL, Source
 from tidetable.streaming.feeds import AUDIT_TOPIC
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
-from tidetable.streaming.windows import per_window, time_window
+from tidetable.streaming.windows import ArrivalWindows, WindowedStream, count, per_window
 
 ARRIVALS_VIEW = "audit_arrivals"
 
 _CHANGE_SUMS = (
     "window_start timestamp, window_end timestamp, user_name string, total_changes bigint"
 )
+_COUNT_AND_RANGE = "record_count bigint, min_event_ms bigint, max_event_ms bigint"
+_USER_COUNTS = "window_start timestamp, user_name string, record_count bigint"
 
 
 def audit_sliding_summary(
@@ -44,16 +48,13 @@ def audit_sliding_summary(
         width_ms=width_ms,
         slide_ms=slide_ms,
     )
-    records = job.with_clock(AUDIT_TOPIC.stream(job))
-    window = time_window("arrived_at", width_ms, slide_ms)
-    summary = per_window(records, window, **_count_and_range())
     times = {
         "min_time": utc_time_of_day(F.col("min_event_ms")),
         "max_time": utc_time_of_day(F.col("max_event_ms")),
     }
-    windows = job.append("windows", summary.drop("window_end").withColumns(times))
-    job.run()
-    return windows.read()
+    windows = ArrivalWindows(width_ms, slide_ms)
+    summary = WindowedStream(job, AUDIT_TOPIC, windows, [], _count_and_range())
+    return summary.run("windows", lambda rows: rows.withColumns(times)).drop("window_end")
 
 
 def audit_user_sessions(
@@ -67,23 +68,42 @@ def audit_user_sessions(
     """Group each user's audit messages into sessions that end after a pause over ``gap_ms``.
 
     A session is appended to ``sessions`` once it closes, with its count and event time range.
+    Messages are first folded into cells as wide as the gap, so a busy user is spread over tasks.
     """
     job = StreamJob("audit_user_sessions", spark, source, output, options, gap_ms=gap_ms)
-    measures = _count_and_range()
-    closed = (
-        job.with_clock(AUDIT_TOPIC.stream(job))
-        .groupBy("user_name", F.session_window("arrived_at", f"{gap_ms} milliseconds"))
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .select(
-            "user_name",
-            F.col("session_window.start").alias("session_start"),
-            F.col("session_window.end").alias("session_end"),
-            *measures,
-        )
-    )
-    sessions = job.append("sessions", closed)
+    arrival, gap = F.unix_micros("arrived_at"), gap_ms * 1_000
+    folds = {"first": (F.min, arrival), "last": (F.max, arrival), **_count_and_range()}
+    cells = WindowedStream(job, AUDIT_TOPIC, ArrivalWindows(gap_ms), ["user_name"], folds)
+    extremes = {"min_event_ms": F.min, "max_event_ms": F.max}
+    sessions = Sessions(["user_name"], "first", "last", ["record_count"], gap, extremes)
+
+    span = f"user_name string, first bigint, last bigint, {_COUNT_AND_RANGE}"
+    still_open = job.snapshot_table("state/open", span)
+    session = f"user_name string, session_start timestamp, session_end timestamp, {_COUNT_AND_RANGE}"
+    closed = job.append_table("sessions", session)
+    bounds = {
+        "session_start": F.timestamp_micros("first"),
+        "session_end": F.timestamp_micros(F.col("last") + gap),
+    }
+
+    def extend(new_cells: DataFrame, batch_id: int) -> None:
+        spans = still_open.read(before=batch_id)
+        open_cells_start = cells.closed_until_ms(batch_id) // gap_ms * gap
+        has_ended = F.col("last") + gap < open_cells_start
+        with cached(sessions.merge(spans.union(new_cells.select(spans.columns)))) as merged:
+            run_together(
+                spark,
+                lambda: closed.append(merged.where(has_ended).withColumns(bounds), batch_id),
+                lambda: still_open.replace(merged.where(~has_ended), batch_id),
+            )
+
+    cells.each_batch(extend)
     job.run()
-    return sessions.read()
+    result = closed.read()
+    if not cells.has_stragglers:
+        return result
+    times = {"first": F.unix_micros("session_start"), "last": F.unix_micros("session_end") - gap}
+    return sessions.merge(result.withColumns(times)).withColumns(bounds).select(result.columns)
 
 
 def user_counts_by_arrival(
@@ -97,20 +117,13 @@ def user_counts_by_arrival(
     """Count each user's audit messages per window of arrival time.
 
     The decoded stream is published as the view ``audit_arrivals``. A count is appended to
-    ``counts`` once its window closes, and never revised.
+    ``counts`` once its window closes.
     """
     job = StreamJob("user_counts_by_arrival", spark, source, output, options, width_ms=width_ms)
-    records = AUDIT_TOPIC.stream(job).select("user_name", "entity", "duration", "arrived_at")
-    job.with_clock(records).createOrReplaceTempView(ARRIVALS_VIEW)
-    windows = per_window(
-        spark.table(ARRIVALS_VIEW),
-        time_window("arrived_at", width_ms),
-        ["user_name"],
-        record_count=F.count("*"),
-    )
-    counts = job.append("counts", windows.drop("window_end"))
-    job.run()
-    return counts.read()
+    view = ARRIVALS_VIEW, ["user_name", "entity", "duration", "arrived_at"]
+    windows, folds = ArrivalWindows(width_ms), {"record_count": count()}
+    counts = WindowedStream(job, AUDIT_TOPIC, windows, ["user_name"], folds, view=view)
+    return counts.run("counts").drop("window_end")
 
 
 def user_changes_tumbling(
@@ -123,15 +136,9 @@ def user_changes_tumbling(
 ) -> DataFrame:
     """Sum each user's changes in tumbling windows, appending closed windows to ``tumbling``."""
     job = StreamJob("user_changes_tumbling", spark, source, output, options, width_ms=width_ms)
-    windows = per_window(
-        job.with_clock(job.read(AUDIT_TRAIL)),
-        time_window("arrived_at", width_ms),
-        ["user_name"],
-        total_changes=F.sum("change_count"),
-    )
-    sums = job.append("tumbling", windows)
-    job.run()
-    return sums.read()
+    folds = {"total_changes": (F.sum, F.col("change_count"))}
+    sums = WindowedStream(job, AUDIT_TRAIL, ArrivalWindows(width_ms), ["user_name"], folds)
+    return sums.run("tumbling")
 
 
 def user_changes_sliding_to_topic(
@@ -146,7 +153,8 @@ def user_changes_sliding_to_topic(
     """Sum each user's changes in tumbling and sliding windows, and publish the sliding sums.
 
     Writes ``tumbling``, in windows as wide as the slide, and ``sliding``, which is the result.
-    A tumbling window is the last slide of a sliding one, so one aggregation gives both.
+    A tumbling window is the last slide of a sliding one, so one aggregation gives both. A
+    straggler makes a window's whole sum be published, and appended to ``tumbling``, once more.
     """
     if width_ms % slide_ms:
         raise ValueError("width_ms must be a multiple of slide_ms")
@@ -159,22 +167,17 @@ def user_changes_sliding_to_topic(
         width_ms=width_ms,
         slide_ms=slide_ms,
     )
-    window = time_window("arrived_at", width_ms, slide_ms)
     in_last_slide = F.unix_millis("arrived_at") >= F.unix_millis("window.end") - slide_ms
-    windows = per_window(
-        job.with_clock(job.read(AUDIT_TRAIL)).select("*", window),
-        F.col("window"),
-        ["user_name"],
-        total_changes=F.sum("change_count"),
-        last_slide_records=F.count_if(in_last_slide),
-        last_slide_changes=F.sum(F.when(in_last_slide, F.col("change_count"))),
-    )
-    tumbling = job.append_table("tumbling", _CHANGE_SUMS)
-    key = F.concat_ws(",", F.unix_millis("window_start"), "user_name")
-    sliding = job.outbox("sliding", f"{_CHANGE_SUMS}, message string", key)
+    folds = {
+        "total_changes": (F.sum, F.col("change_count")),
+        "last_slide_records": (F.sum, in_last_slide.cast("int")),
+        "last_slide_changes": (F.sum, F.when(in_last_slide, F.col("change_count"))),
+    }
+    tumbling, topic = job.append_table("tumbling", _CHANGE_SUMS), job.topic()
 
-    def write(closed: DataFrame, batch_id: int) -> None:
-        last_slides = closed.where("last_slide_records > 0").withColumns(
+    def publish(totals: DataFrame, batch_id: int) -> None:
+        key = F.concat_ws(",", F.unix_millis("window_start"), "user_name")
+        last_slides = totals.where("last_slide_records > 0").withColumns(
             {
                 "window_start": F.timestamp_millis(F.unix_millis("window_end") - slide_ms),
                 "total_changes": F.col("last_slide_changes"),
@@ -182,13 +185,13 @@ def user_changes_sliding_to_topic(
         )
         run_together(
             spark,
-            lambda: sliding.append(closed.withColumn("message", _change_message()), batch_id),
+            lambda: topic.append(totals.select(key, "message").toDF("key", "value"), batch_id),
             lambda: tumbling.append(last_slides, batch_id),
         )
 
-    job.each_batch("windows", windows, write)
-    job.run()
-    return sliding.table.read()
+    sums = WindowedStream(job, AUDIT_TRAIL, ArrivalWindows(width_ms, slide_ms), ["user_name"], folds)
+    sliding = sums.run("sliding", lambda rows: rows.withColumn("message", _change_message()), publish)
+    return sliding.drop("last_slide_records", "last_slide_changes")
 
 
 def busiest_user_per_minute(
@@ -199,19 +202,36 @@ def busiest_user_per_minute(
 ) -> DataFrame:
     """Name the user with the most audit records in every minute; ties go by name.
 
-    A minute is appended to ``leaders`` once it closes, with the number of all users' records.
+    Once a minute closes, its users' counts are appended to ``counts``, and its row in ``leaders``
+    is written with the number of all users' records.
     """
     job = StreamJob("busiest_user_per_minute", spark, source, output, options)
-    records = job.with_clock(job.read(AUDIT_TRAIL).where(has_user()))
-    by_user = records.groupBy(time_window("arrived_at", MINUTE_MS), "user_name").count()
-    minutes = per_window(
-        by_user,
-        F.col("window"),
-        user_name=F.min(F.struct(-F.col("count"), "user_name"))["user_name"],
-        record_count=F.max("count"),
-        window_records=F.sum("count"),
+    by_user = WindowedStream(
+        job,
+        AUDIT_TRAIL,
+        ArrivalWindows(MINUTE_MS),
+        ["user_name"],
+        {"record_count": count()},
+        only=has_user(),
     )
-    leaders = job.append("leaders", minutes.drop("window_end"))
+    counts = job.append_table("counts", _USER_COUNTS)
+    schema = f"{_USER_COUNTS}, window_records bigint"
+    leaders = job.keyed_table("leaders", schema, ["window_start"], lookup_by=[])
+
+    def elect(rows: DataFrame, batch_id: int) -> None:
+        counts.append(rows, batch_id)
+        if by_user.has_stragglers:
+            stored = by_user.in_windows_of(counts.read(), rows).join(rows, "window_start", "semi")
+            rows = stored.groupBy("window_start", "user_name")
+            rows = rows.agg(F.sum("record_count").alias("record_count"))
+        minutes = rows.groupBy("window_start").agg(
+            F.min(F.struct(-F.col("record_count"), "user_name"))["user_name"].alias("user_name"),
+            F.max("record_count").alias("record_count"),
+            F.sum("record_count").alias("window_records"),
+        )
+        leaders.upsert(minutes, batch_id)
+
+    by_user.each_batch(elect)
     job.run()
     return leaders.read()
 
@@ -227,17 +247,20 @@ def audit_wall_clock_windows(
     """Count and sum each user's audit records in windows of the clock at processing time.
 
     This shows what the job itself gets through, so the result differs from run to run. Records
-    of one micro-batch share its start time. The table ``windows`` includes the current window.
+    of one micro-batch share its start time, and a backlog is taken in batches of bounded size.
+    The table ``windows`` includes the current window.
     """
     job = StreamJob("audit_wall_clock_windows", spark, source, output, options, width_ms=width_ms)
     stamped = job.read(AUDIT_TRAIL).withColumn("processed_at", F.current_timestamp())
     totals = per_window(
         stamped.withWatermark("processed_at", f"{job.options.clock_tolerance_ms} milliseconds"),
-        time_window("processed_at", width_ms),
+        ArrivalWindows(width_ms).window("processed_at"),
         ["user_name"],
-        record_count=F.count("*"),
-        total_duration=F.sum("duration"),
-        total_changes=F.sum("change_count"),
+        {
+            "record_count": count(),
+            "total_duration": (F.sum, F.col("duration")),
+            "total_changes": (F.sum, F.col("change_count")),
+        },
     )
     windows = job.upsert("windows", totals, ["window_start", "user_name"])
     job.run()
@@ -251,9 +274,9 @@ def _change_message() -> Column:
     return F.concat_ws(",", *bounds, *(F.coalesce(value, F.lit("null")) for value in values))
 
 
-def _count_and_range() -> dict[str, Column]:
+def _count_and_range() -> dict[str, Fold]:
     return {
-        "record_count": F.count("*"),
-        "min_event_ms": F.min("event_ms"),
-        "max_event_ms": F.max("event_ms"),
+        "record_count": count(),
+        "min_event_ms": (F.min, F.col("event_ms")),
+        "max_event_ms": (F.max, F.col("event_ms")),
     }

@@ -12,18 +12,19 @@ from tidetable.operators.ordered import KeyedOrder
 from tidetable.operators.ranking import first_per_group
 from tidetable.plans.audit.columns import has_event_time, has_user, is_delete
 from tidetable.session import cached, run_together
+from tidetable.sinks.batch_tables import IS_REVISION
 from tidetable.sources.readers import read_table
 from tidetable.sources.tables import (
     AUDIT_TRAIL,
     BROWSER_EVENTS,
-    LINE_ARRIVAL_ORDER,
+    LINE_ARRIVAL,
     MESSAGE_ARRIVAL_ORDER,
     Source,
 )
 from tidetable.streaming.feeds import AUDIT_FOLDER
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
-from tidetable.streaming.state import previous_values
+from tidetable.streaming.state import PreviousValues
 
 # A delete that follows the same user's last one sooner than this raises an alert.
 ALERT_WITHIN_MS = 10 * SECOND_MS
@@ -42,24 +43,24 @@ def audit_delete_alerts(
 ) -> DataFrame:
     """Raise an alert whenever a user deletes again within ten seconds of their last delete.
 
-    Deletes are compared in arrival order, so an alert is appended to ``alerts`` at once and is
-    final. The price is that a repeated or late record also alerts, with a gap of zero or less;
-    ``delete_alerts_in_event_order`` avoids that by revising its alerts.
+    Deletes are compared in arrival order, so an alert is appended to ``alerts`` at once. The price
+    is that a repeated or late record also alerts, with a gap of zero or less, which
+    ``delete_alerts_in_event_order`` avoids. Only a line that is read out of arrival order leads to
+    revisions, of which those without ``is_alert`` withdraw an alert.
     """
     job = StreamJob("audit_delete_alerts", spark, source, output, options, within_ms=within_ms)
-    last_deletes = job.keyed_table(
-        "state/last_deletes", "user_name string, event_ms bigint", ["user_name"]
-    )
-    alerts = job.append_table("alerts", "line_id bigint, user_name string, gap_ms bigint")
+    state = job.keyed_table("state/last_deletes", "user_name string, event_ms bigint", ["user_name"])
+    last_deletes = PreviousValues(job, state, LINE_ARRIVAL)
+    flags = f"is_alert boolean, {IS_REVISION} boolean"
+    alerts = job.append_table("alerts", f"line_id bigint, user_name string, gap_ms bigint, {flags}")
 
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        with previous_values(last_deletes, batch, batch_id, LINE_ARRIVAL_ORDER) as linked:
-            alerts.append(_too_soon(linked, within_ms), batch_id)
+    def alert(records: DataFrame, batch_id: int) -> None:
+        with last_deletes.take(records.where(is_delete()), batch_id) as linked:
+            alerts.append(_judged(linked, within_ms).where(f"is_alert OR {IS_REVISION}"), batch_id)
 
-    deletes = AUDIT_FOLDER.stream(job).where(is_delete())
-    job.each_batch("alerts", deletes.select(*LINE_ARRIVAL_ORDER, "user_name", "event_ms"), alert)
+    AUDIT_FOLDER.each_batch(job, alert, ["user_name", "operation_name", "event_ms"])
     job.run()
-    return alerts.read()
+    return alerts.read_revised(["line_id"]).where("is_alert").drop("is_alert")
 
 
 def delete_alerts_in_event_order(
@@ -84,6 +85,7 @@ def delete_alerts_in_event_order(
         f"{_DELETE}, cell_ms bigint, arrived_at timestamp",
         keys=[*_DELETE_KEY, "cell_ms"],
         partition_by=["event_day"],
+        lookup_by=["user_name", "cell_ms"],
     )
     alerts = job.keyed_table("alerts", f"{_DELETE}, gap_ms bigint", _DELETE_KEY, ["event_day"])
 
@@ -98,7 +100,7 @@ def delete_alerts_in_event_order(
             run_together(
                 spark,
                 lambda: filed.upsert(firsts, batch_id),
-                lambda: alerts.upsert(_too_soon(linked, within_ms), batch_id),
+                lambda: alerts.upsert(_judged(linked, within_ms).where("is_alert"), batch_id),
             )
 
     deletes = job.read(AUDIT_TRAIL).where(is_delete() & has_user() & has_event_time())
@@ -131,10 +133,11 @@ def delete_browser_context(
     )
 
 
-def _too_soon(linked: DataFrame, within_ms: int) -> DataFrame:
-    """Keep the deletes that alert; a negative gap does even if it is too large to be stated."""
+def _judged(linked: DataFrame, within_ms: int) -> DataFrame:
+    """Add ``gap_ms`` and ``is_alert``; a negative gap alerts even if too large to be stated."""
     gaps = linked.withColumn("gap_ms", F.try_subtract("event_ms", "previous_event_ms"))
-    return gaps.where(f"gap_ms < {within_ms} OR event_ms < previous_event_ms")
+    too_soon = F.expr(f"(gap_ms < {within_ms} OR event_ms < previous_event_ms) IS TRUE")
+    return gaps.withColumn("is_alert", too_soon)
 
 
 def _in_cell(rows: DataFrame, cell_ms: Column) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidetable.operators.joins import join_groups
+from tidetable.operators.ranking import first_per_group
 from tidetable.plans.audit.columns import event_day
+from tidetable.session import cached, run_together
 from tidetable.sources.records import REJECT_REASON
 from tidetable.sources.tables import (
     AUDIT_FIELDS,
@@ -19,7 +22,6 @@ from tidetable.sources.tables import (
 from tidetable.streaming.feeds import AUDIT_FOLDER, AUDIT_TOPIC
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
-from tidetable.streaming.state import add_first_occurrences
 
 
 def audit_file_ingest(
@@ -58,8 +60,9 @@ def audit_topic_live_tail(
 ) -> DataFrame:
     """Follow the raw audit topic from its newest position, decoding only what comes later.
 
-    The position is fixed at the first start, so a resumed job also takes the messages that came
-    while it was down. Outputs and result are those of ``audit_topic_ingest``.
+    The position is fixed at the first start, as Kafka's offsets or the files that a topic folder
+    holds. A resumed job thus also takes the messages that came while it was down, whatever their
+    times. Outputs and result are those of ``audit_topic_ingest``.
     """
     options = replace(options or StreamOptions(), from_latest=True)
     return _ingest_topic(StreamJob("audit_topic_live_tail", spark, source, output, options))
@@ -74,17 +77,56 @@ def audit_drop_redeliveries(
     """Append the first delivery of every audit event to ``first_deliveries``.
 
     Senders reuse their ids, so an event is identified by all of its fields. A repeat is
-    recognised however much later it comes: the table is stored by the day of the event, and a
-    batch is held against the days that it mentions.
+    recognised however much later it comes, by looking it up among the events seen on its day.
+    Other stream jobs can follow ``first_deliveries``. Should an earlier delivery be read after a
+    later one, the event is not appended again, but the result names the earlier one.
     """
     job = StreamJob("audit_drop_redeliveries", spark, source, output, options)
     records = job.read(AUDIT_TRAIL).withColumn("event_day", event_day())
-    event = [*field_types(AUDIT_FIELDS), "event_day"]
-    table = job.keyed_table("first_deliveries", records.schema, event, partition_by=["event_day"])
-    add_new = partial(add_first_occurrences, table, order=MESSAGE_ARRIVAL_ORDER)
-    job.each_batch("first_deliveries", records, add_new, cache=False)
+    event, arrival = [*field_types(AUDIT_FIELDS), "event_day"], F.struct(*MESSAGE_ARRIVAL_ORDER)
+    seen = job.keyed_table("state/seen", records.schema, event, partition_by=["event_day"])
+    cleaned = job.append_table("first_deliveries", AUDIT_TRAIL.schema)
+
+    def sift(batch: DataFrame, batch_id: int) -> None:
+        firsts = first_per_group(batch, event, MESSAGE_ARRIVAL_ORDER)
+        with seen.stored_for(firsts, batch_id) as stored:
+            known = join_groups(firsts, stored.select(*event, arrival.alias("seen")), event, "left")
+            with cached(known.where(F.isnull("seen") | (arrival < F.col("seen")))) as earliest:
+                run_together(
+                    spark,
+                    lambda: seen.upsert(earliest, batch_id),
+                    lambda: cleaned.append(earliest.where("seen IS NULL"), batch_id),
+                )
+
+    job.each_batch("first_deliveries", records, sift, cache=False)
     job.run()
-    return table.read().drop("event_day")
+    return seen.read().drop("event_day")
+
+
+def audit_files_to_topic(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    options: StreamOptions | None = None,
+) -> DataFrame:
+    """Forward the audit folder's records to a topic, as messages keyed by their event time.
+
+    A payload is the record's fields, joined by commas without quotes. Messages are sent from the
+    table ``published``, which is the result, so the topic never holds one that the table lacks.
+    """
+    job = StreamJob("audit_files_to_topic", spark, source, output, options)
+    published = job.append_table("published", "line_id bigint, msg_key string, payload string")
+    payload, topic = F.concat_ws(",", *AUDIT_FOLDER.field_names), job.topic()
+
+    def forward(records: DataFrame, batch_id: int) -> None:
+        message = {"msg_key": F.col("event_ms").cast("string"), "payload": payload}
+        published.append(records.withColumns(message), batch_id)
+        stored = published.read_batch(batch_id)
+        topic.append(stored.selectExpr("msg_key AS key", "payload AS value"), batch_id)
+
+    AUDIT_FOLDER.each_batch(job, forward)
+    job.run()
+    return published.read()
 
 
 def _ingest_topic(job: StreamJob) -> DataFrame:

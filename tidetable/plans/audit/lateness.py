@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.functions.times import SECOND_MS, utc_day, window_end_ms, window_start
 from tidetable.plans.audit.columns import has_event_time
+from tidetable.sinks.batch_tables import AppendTable
 from tidetable.sources.readers import read_table
-from tidetable.sources.tables import AUDIT_TRAIL, LINE_ARRIVAL_ORDER, Source
+from tidetable.sources.tables import AUDIT_FIELDS, AUDIT_TRAIL, LINE_ARRIVAL_ORDER, Source
 from tidetable.streaming.feeds import AUDIT_FOLDER, AUDIT_TOPIC
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
 from tidetable.streaming.state import add_totals
 from tidetable.streaming.watermarks import ClockedEventWindows, ObservedEventWindows
-from tidetable.streaming.windows import per_window
+from tidetable.streaming.windows import WindowedStream, count
 
 # How long a window of event time waits for stragglers.
 GRACE_MS = 2 * SECOND_MS
@@ -25,6 +27,10 @@ TOPIC_WINDOWS = ClockedEventWindows(5 * SECOND_MS, tick_ms=5 * SECOND_MS, grace_
 
 EVENTS_VIEW = "audit_events"
 
+_LATE_LINES = (
+    f"line_id bigint, arrived_at timestamp, {AUDIT_FIELDS}, "
+    "window_start timestamp, watermark_at timestamp"
+)
 _SECOND_COUNTS = "event_day date, window_start timestamp, on_time_count bigint, late_count bigint"
 
 
@@ -40,7 +46,8 @@ def audit_late_records(
     each missed and the watermark that it arrived under.
     """
     job = StreamJob("audit_late_records", spark, source, output, options)
-    late = job.append("late", FOLDER_WINDOWS.late(AUDIT_FOLDER.stream(job, needs_event_time=True)))
+    late = job.append_table("late", _LATE_LINES)
+    AUDIT_FOLDER.with_event_time().each_batch(job, partial(_keep_late, late))
     job.run()
     return late.read().select("line_id", "user_name", "event_ms", "window_start", "watermark_at")
 
@@ -57,19 +64,22 @@ def audit_event_counts_to_topic(
     Closed windows go to ``counts``, which is the result, and late records to ``late``.
     """
     job = StreamJob("audit_event_counts_to_topic", spark, source, output, options)
-    records = AUDIT_FOLDER.stream(job, needs_event_time=True)
-    job.append("late", FOLDER_WINDOWS.late(records))
-    first_event_ms = F.min_by("event_ms", F.struct(*LINE_ARRIVAL_ORDER))
-    windows = per_window(
-        FOLDER_WINDOWS.on_time(job, records, AUDIT_FOLDER.table),
-        FOLDER_WINDOWS.window(),
-        record_count=F.count("*"),
-        message=F.concat_ws(" = ", first_event_ms, F.count("*")),
-    ).drop("window_end")
-    counts = job.outbox("counts", windows.schema, key=F.unix_millis("window_start"))
-    job.each_batch("counts", windows, counts.append)
-    job.run()
-    return counts.table.read()
+    late, topic = job.append_table("late", _LATE_LINES), job.topic()
+    folds = {"record_count": count(), "first": (F.min, F.struct(*LINE_ARRIVAL_ORDER, "event_ms"))}
+    message = F.concat_ws(" = ", "first.event_ms", "record_count")
+
+    def publish(totals: DataFrame, batch_id: int) -> None:
+        keyed = totals.selectExpr("string(unix_millis(window_start)) AS key", "message AS value")
+        topic.append(keyed, batch_id)
+
+    seconds = WindowedStream(job, AUDIT_FOLDER.with_event_time(), FOLDER_WINDOWS, [], folds)
+    counts = seconds.run(
+        "counts",
+        finish=lambda rows: rows.withColumn("message", message),
+        on_totals=publish,
+        on_records=partial(_keep_late, late),
+    )
+    return counts.drop("window_end", "first")
 
 
 def audit_count_corrections(spark: SparkSession, source: Source) -> DataFrame:
@@ -104,15 +114,9 @@ def user_counts_by_event_time(
     ``counts`` once the watermark passes it.
     """
     job = StreamJob("user_counts_by_event_time", spark, source, output, options)
-    records = AUDIT_TOPIC.stream(job, needs_event_time=True)
-    on_time = TOPIC_WINDOWS.on_time(job, records, AUDIT_TOPIC.table)
-    on_time.select("user_name", "duration", "event_time").createOrReplaceTempView(EVENTS_VIEW)
-    windows = per_window(
-        spark.table(EVENTS_VIEW), TOPIC_WINDOWS.window(), ["user_name"], record_count=F.count("*")
-    )
-    counts = job.append("counts", windows)
-    job.run()
-    return counts.read()
+    feed, view = AUDIT_TOPIC.with_event_time(), (EVENTS_VIEW, ["user_name", "duration", "event_time"])
+    folds = {"record_count": count()}
+    return WindowedStream(job, feed, TOPIC_WINDOWS, ["user_name"], folds, view=view).run("counts")
 
 
 def audit_counts_by_observed_watermark(
@@ -143,14 +147,15 @@ def audit_counts_by_observed_watermark(
             F.lit(late_count).alias("late_count"),
         )
 
-    def count(batch: DataFrame, batch_id: int) -> None:
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
         with seconds.late(batch, batch_id) as late_records:
             late.append(late_records, batch_id)
         # Every record is counted as on time, and the few late ones are then moved over.
         tallies = tally(batch, 1, 0).union(tally(late.read_batch(batch_id), -1, 1))
         add_totals(counts, tallies, batch_id)
 
-    job.each_batch("counts", job.read(AUDIT_TRAIL).where(has_event_time()), count, cache=False)
+    records = job.read(AUDIT_TRAIL, needs_order=True).where(has_event_time())
+    job.each_batch("counts", records, count_batch)
     job.run()
     return counts.read().drop("event_day")
 
@@ -175,3 +180,7 @@ def audit_lateness_profile(
         .select(F.inline("delays"))
         .withColumn("late_share", F.try_divide("late_count", "record_count"))
     )
+
+
+def _keep_late(late: AppendTable, records: DataFrame, batch_id: int) -> None:
+    late.append(FOLDER_WINDOWS.late(records), batch_id)

@@ -69,7 +69,8 @@ def audit_event_time_sessions(
     under a null day, and a batch reads only the days and users that it can affect.
     """
     job = StreamJob("audit_event_time_sessions", spark, source, output, options, gap_ms=gap_ms)
-    table = job.keyed_table("sessions", _SESSION_TABLE, ["event_day", *_SESSION], ["event_day"])
+    keys = ["event_day", *_SESSION]
+    table = job.keyed_table("sessions", _SESSION_TABLE, keys, ["event_day"], ["user_name"])
     totals = ["record_count", "total_changes", "new_records"]
     sessions = Sessions(["user_name"], "first_event_ms", "last_event_ms", totals, gap_ms)
 

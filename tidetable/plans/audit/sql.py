@@ -22,6 +22,13 @@ AUDIT_FILE_INGEST = f"SELECT * EXCLUDE (arrived_at) FROM {parsed_feed(*_FOLDER)}
 
 AUDIT_TOPIC_INGEST = f"SELECT * EXCLUDE (arrived_at) FROM {parsed_feed(*_TOPIC)}"
 
+AUDIT_FILES_TO_TOPIC = f"""
+    SELECT line_id, event_ms::VARCHAR AS msg_key,
+           concat_ws(',', audit_id, user_name, entity, operation_name, event_ms, duration,
+                     change_count) AS payload
+    FROM {_LINES}
+"""
+
 AUDIT_DROP_REDELIVERIES = """
     SELECT * REPLACE (make_timestamp(epoch_us(arrived_at)) AS arrived_at) FROM audit_trail
     QUALIFY 1 = row_number() OVER (

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.functions.times import SECOND_MS, window_start
+from tidetable.operators.ranking import first_per_group
 from tidetable.plans.audit.columns import is_customer_record
 from tidetable.session import run_together
 from tidetable.sources.tables import AUDIT_FIELDS, Source
 from tidetable.streaming.feeds import AUDIT_FOLDER
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
-from tidetable.streaming.windows import per_window, time_window
+from tidetable.streaming.windows import ArrivalWindows, WindowedStream, count
 
 COUNT_SECONDS = 5
+COUNT_WINDOWS = ArrivalWindows(COUNT_SECONDS * SECOND_MS)
 
 # How the two branches are named in throughput counts and in the merged stream.
 CUSTOMER_LABEL = f"Customer Records in Trail : Last {COUNT_SECONDS} secs"
@@ -23,12 +25,17 @@ CUSTOMER_TAG = "Stream-1"
 SALES_REP_TAG = "Stream-2"
 
 
-def branch_counts(records: DataFrame) -> DataFrame:
-    """Count the customer records, and all others, per window of arrival time."""
+def branch_counts(job: StreamJob) -> WindowedStream:
+    """Count the audit folder's customer records, and all others, per window of arrival time."""
     label = F.when(is_customer_record(), CUSTOMER_LABEL).otherwise(SALES_REP_LABEL)
-    labelled = records.withColumn("branch_label", label)
-    counts = per_window(labelled, _count_window(), ["branch_label"], record_count=F.count("*"))
-    return counts.drop("window_end")
+    return WindowedStream(
+        job,
+        AUDIT_FOLDER,
+        COUNT_WINDOWS,
+        ["branch_label"],
+        {"record_count": count()},
+        derived={"branch_label": label},
+    )
 
 
 def split_by_entity(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -58,20 +65,28 @@ def audit_counts_to_files(
 ) -> DataFrame:
     """Count the audit folder's records every five seconds, and write the counts as text.
 
-    Each closed window adds the line ``(FIRST_ARRIVAL_MS,COUNT)`` to the folder ``summary``. The
-    result is read back from those lines.
+    Each closed window adds the line ``(FIRST_ARRIVAL_MS,COUNT)`` to the folder ``summary``, and
+    a straggler adds one with the new count. The result is read back from each window's last line.
     """
     job = StreamJob("audit_counts_to_files", spark, source, output, options)
-    line = F.format_string("(%s,%s)", F.unix_millis(F.min("arrived_at")), F.count("*"))
-    windows = per_window(job.with_clock(AUDIT_FOLDER.stream(job)), _count_window(), value=line)
-    summary = job.append("summary", windows.select("value"), file_format="text")
-    job.run()
+    summary = job.append_table("summary", "value string", file_format="text")
+
+    def write_lines(totals: DataFrame, batch_id: int) -> None:
+        line = F.format_string("(%s,%s)", "first_ms", "record_count")
+        summary.append(totals.select(line.alias("value")), batch_id)
+
+    folds = {"first_ms": (F.min, F.unix_millis("arrived_at")), "record_count": count()}
+    counts = WindowedStream(job, AUDIT_FOLDER, COUNT_WINDOWS, [], folds)
+    counts.run("counts", on_totals=write_lines)
     numbers = F.split(F.btrim("value", F.lit("()")), ",").cast("array<bigint>")
-    return summary.read().select(
-        window_start(numbers[0], COUNT_SECONDS * SECOND_MS).alias("window_start"),
+    lines = summary.read().select(
+        window_start(numbers[0], COUNT_WINDOWS.width_ms).alias("window_start"),
         numbers[1].alias("record_count"),
         F.col("value").alias("summary_line"),
     )
+    if not counts.has_stragglers:
+        return lines
+    return first_per_group(lines, ["window_start"], [F.desc("record_count")])
 
 
 def audit_branch_counts(
@@ -85,9 +100,7 @@ def audit_branch_counts(
     A window's counts are appended to ``branch_counts`` once it closes.
     """
     job = StreamJob("audit_branch_counts", spark, source, output, options)
-    counts = job.append("branch_counts", branch_counts(job.with_clock(AUDIT_FOLDER.stream(job))))
-    job.run()
-    return counts.read()
+    return branch_counts(job).run("branch_counts").drop("window_end")
 
 
 def audit_split_and_merge(
@@ -117,12 +130,5 @@ def audit_split_and_merge(
             lambda: merged.append(merge_branches(customers, sales_reps), batch_id),
         )
 
-    records = AUDIT_FOLDER.stream(job)
-    job.each_batch("branches", records, route)
-    job.append("branch_counts", branch_counts(job.with_clock(records)))
-    job.run()
+    branch_counts(job).run("branch_counts", on_records=route)
     return merged.read()
-
-
-def _count_window() -> Column:
-    return time_window("arrived_at", COUNT_SECONDS * SECOND_MS)

@@ -31,9 +31,7 @@ def audit_feed_window_join(
     A pair is appended to ``pairs`` as soon as both halves are there.
     """
     job = StreamJob("audit_feed_window_join", spark, source, output, options, width_ms=width_ms)
-    lines = AUDIT_FOLDER.stream(job).select("line_id", "user_name", "arrived_at")
-    messages = AUDIT_TOPIC.stream(job).select("msg_id", "user_name", "arrived_at")
-    pairs = window_join(job, "pairs", lines, messages, "user_name", width_ms)
+    pairs = window_join(job, "pairs", AUDIT_FOLDER, AUDIT_TOPIC, "user_name", width_ms)
     job.run()
     return pairs.read()
 
@@ -56,6 +54,8 @@ def audit_feeds_user_totals(
         F.sum("duration").alias("total_duration"),
     )
     totals = job.upsert("totals", summaries, ["user_name"])
+    for feed in (AUDIT_FOLDER, AUDIT_TOPIC):
+        feed.only_quarantine(job)
     job.run()
     return totals.read()
 

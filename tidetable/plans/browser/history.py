@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidetable.functions.times import HOUR_MS, window_start
+from tidetable.operators.joins import join_lookup
 from tidetable.operators.ordered import KeyedOrder
 from tidetable.operators.ranking import is_lower_median, value_distribution
 from tidetable.plans.browser.steps import LOGIN, LOGOUT, continues_visit, read_history, read_steps
@@ -16,6 +20,9 @@ QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 # An estimated quantile is off by at most one in this many rows.
 QUANTILE_ACCURACY = 10_000
 
+FUNNEL_STAGES = (LOGIN, "ViewVideo", "ViewLink", "ViewReview", LOGOUT)
+_FUNNEL_COLUMNS = ("stage_no", "action_name", "visit_count", "user_count")
+
 
 def browser_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Cut each user's history into numbered visits, with their bounds and size.
@@ -36,29 +43,67 @@ def browser_visits(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def concurrent_visits(spark: SparkSession, source: Source, *, width_ms: int = HOUR_MS) -> DataFrame:
+def concurrent_visits(
+    spark: SparkSession, source: Source, *, width_ms: int = HOUR_MS, idle_ms: int = 6 * HOUR_MS
+) -> DataFrame:
     """Give, per hour, how many visits began and the most that were open at the same time.
 
-    A visit is open from its first event through its last. Hours in which no visit begins or ends
-    have no row.
+    A visit is open from its first event through its last. A pause of more than ``idle_ms`` ends
+    it too, so that a wrong clock cannot keep it open for years. Every hour in which any visit is
+    open has a row.
     """
-    edges = browser_visits(spark, source).selectExpr(
-        "stack(2, start_ms, 1, end_ms + 1, -1) AS (at_ms, change)"
-    )
+    history, order = read_history(spark, source)
+    time = F.col("event_ms")
+    continues = continues_visit() & (time - F.col("previous_ms") <= idle_ms)
+    visits = order.runs(history, continues, "visit_no", first=(F.min, time), last=(F.max, time))
+    # A visit also marks the start of each hour that it touches, where the level is then read.
+    marks = f"""inline(
+        array(struct(first AS at_ms, 1 AS change), struct(last + 1 AS at_ms, -1 AS change))
+        || transform(sequence(first DIV {width_ms}, last DIV {width_ms}),
+                     hour -> struct(hour * {width_ms} AS at_ms, 0 AS change))
+    )"""
     changes = materialize(
-        edges.groupBy("at_ms").agg(
-            F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("begun")
-        )
+        visits.selectExpr(marks)
+        .groupBy("at_ms")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("begun"))
     )
-    levels = KeyedOrder(changes, [], ["at_ms"]).running(changes, open=(F.sum, F.col("change")))
-    # The level before a change belongs to the same window, unless the change is at its very start.
-    carried_in = F.when(F.col("at_ms") % width_ms > 0, F.col("open_before"))
-    return levels.groupBy(window_start(F.col("at_ms"), width_ms).alias("window_start")).agg(
-        F.sum("begun").alias("visits_begun"),
-        F.max(F.greatest("open", carried_in)).alias("peak_open_visits"),
+    return (
+        KeyedOrder(changes, [], ["at_ms"])
+        .running(changes, open=(F.sum, F.col("change")))
+        .where("open > 0")
+        .groupBy(window_start(F.col("at_ms"), width_ms).alias("window_start"))
+        .agg(F.sum("begun").alias("visits_begun"), F.max("open").alias("peak_open_visits"))
     )
 
 
+def browser_funnel(
+    spark: SparkSession, source: Source, *, stages: Sequence[str] = FUNNEL_STAGES
+) -> DataFrame:
+    """Show how many visits get through each stage of a sequence of actions.
+
+    A visit reaches a stage if it has the actions up to there in order, with any others between.
+    Taking each stage at its earliest event is never worse, so a stage is one join of its action's
+    events with where the visits reached the stage before.
+    """
+    history, order = read_history(spark, source)
+    opens = F.when(continues_visit(), 0).otherwise(1)
+    visit, place = ["user_name", "visit_no"], F.struct("event_ms", "event_id", "action_name")
+    numbered = order.running(history, visit_no=(F.sum, opens)).select(*visit, place.alias("place"))
+    events = materialize(numbered.where(F.col("place.action_name").isin(*stages)))
+
+    counts, reached = [], None
+    for number, action in enumerate(stages, start=1):
+        steps = events.where(F.col("place.action_name") == action)
+        if reached is not None:
+            steps = join_lookup(steps, reached, visit).where("place > reached_at")
+        reached = materialize(steps.groupBy(visit).agg(F.min("place").alias("reached_at")))
+        sizes = F.count("*"), F.count_distinct("user_name")
+        counts.append(reached.agg(F.lit(number), F.lit(action), *sizes))
+    funnel = reduce(DataFrame.union, counts).toDF(*_FUNNEL_COLUMNS)
+    entered = F.lag("visit_count").over(Window.orderBy("stage_no"))
+    return funnel.withColumn("conversion_share", F.try_divide("visit_count", entered))
+
+
 def action_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Count which action follows which within visits, and each follower's share."""
     counts = materialize(

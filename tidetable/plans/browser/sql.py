@@ -30,18 +30,46 @@ BROWSER_VISITS = f"""
 """
 
 CONCURRENT_VISITS = f"""
-    WITH visits AS MATERIALIZED ({BROWSER_VISITS}),
-    edges AS (SELECT unnest([start_ms, end_ms + 1]) AS ms FROM visits),
-    instants AS (SELECT DISTINCT unnest([ms, ms // 3600000 * 3600000]) AS ms FROM edges),
-    levels AS (
-        SELECT ms, count(start_ms) AS open, count(*) FILTER (start_ms = ms) AS begun
-        FROM instants LEFT JOIN visits ON ms BETWEEN start_ms AND end_ms GROUP BY ms
+    WITH visits AS MATERIALIZED (
+        SELECT min(event_ms) AS start_ms, max(event_ms) AS end_ms
+        FROM (
+            SELECT *, count(*) FILTER (({_CONTINUES} AND duration_ms <= 21600000) IS NOT TRUE)
+                          OVER {_IN_ORDER} AS visit_no
+            FROM {_HISTORY}
+        )
+        GROUP BY user_name, visit_no
+    ), instants AS (
+        SELECT start_ms AS ms FROM visits
+        UNION SELECT unnest(range(start_ms // 3600000 * 3600000, end_ms + 1, 3600000)) FROM visits
+    ), levels AS (
+        SELECT ms, count(*) AS open, count(*) FILTER (start_ms = ms) AS begun
+        FROM instants JOIN visits ON ms BETWEEN start_ms AND end_ms GROUP BY ms
     )
     SELECT epoch_ms(ms // 3600000 * 3600000) AS window_start, sum(begun)::BIGINT AS visits_begun,
            max(open) AS peak_open_visits
     FROM levels GROUP BY ALL
 """
 
+_STAGES = "['Login', 'ViewVideo', 'ViewLink', 'ViewReview', 'Logout']"
+
+BROWSER_FUNNEL = f"""
+    WITH visits AS (
+        SELECT user_name, string_agg(list_position({_STAGES}, action_name), ''
+                                     ORDER BY event_ms, event_id, action_name) AS path
+        FROM (
+            SELECT *, count(*) FILTER ({_CONTINUES} IS NOT TRUE) OVER {_IN_ORDER} AS visit_no
+            FROM {_HISTORY}
+        )
+        GROUP BY user_name, visit_no
+    )
+    SELECT n::INT AS stage_no, {_STAGES}[n] AS action_name, count(user_name) AS visit_count,
+           count(DISTINCT user_name) AS user_count,
+           visit_count / nullif(lag(visit_count) OVER (ORDER BY n), 0) AS conversion_share
+    FROM range(1, 6) AS stages (n)
+    LEFT JOIN visits ON regexp_matches(path, array_to_string(generate_series(1, n), '.*'))
+    GROUP BY n
+"""
+
 ACTION_TRANSITIONS = f"""
     SELECT previous_action AS from_action, action_name AS to_action, count(*) AS step_count,
            count(*) / sum(count(*)) OVER (PARTITION BY previous_action) AS step_share

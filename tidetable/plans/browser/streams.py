@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tidetable.functions.times import SECOND_MS
 from tidetable.plans.browser.steps import LOGOUT, continues_visit
+from tidetable.sinks.batch_tables import IS_REVISION
 from tidetable.sources.records import REJECT_REASON
-from tidetable.sources.tables import LINE_ARRIVAL_ORDER, Source
+from tidetable.sources.tables import LINE_ARRIVAL, Source
 from tidetable.streaming.feeds import BROWSER_FOLDER
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
-from tidetable.streaming.state import previous_values
-from tidetable.streaming.windows import per_window, time_window
+from tidetable.streaming.state import PreviousValues
+from tidetable.streaming.windows import ArrivalWindows, WindowedStream, count
 
 # Reported in place of the previous action when an event opens a visit.
 NO_ACTION = "None"
@@ -47,15 +48,9 @@ def browser_action_counts(
     A window's rows are appended to ``counts`` once it closes.
     """
     job = StreamJob("browser_action_counts", spark, source, output, options, width_ms=width_ms)
-    windows = per_window(
-        job.with_clock(BROWSER_FOLDER.stream(job)),
-        time_window("arrived_at", width_ms),
-        ["user_name", "action_name"],
-        event_count=F.count("*"),
-    )
-    counts = job.append("counts", windows.drop("window_end"))
-    job.run()
-    return counts.read()
+    keys, folds = ["user_name", "action_name"], {"event_count": count()}
+    counts = WindowedStream(job, BROWSER_FOLDER, ArrivalWindows(width_ms), keys, folds)
+    return counts.run("counts").drop("window_end")
 
 
 def browser_action_durations(
@@ -71,13 +66,12 @@ def browser_action_durations(
     ``durations``; the job remembers each user's last action until they log out.
     """
     job = StreamJob("browser_action_durations", spark, source, output, options)
-    last_actions = job.keyed_table(
+    state = job.keyed_table(
         "state/last_actions", "user_name string, action_name string, event_ms bigint", ["user_name"]
     )
-    durations = job.append_table(
-        "durations", "line_id bigint, user_name string, previous_action string, duration_ms bigint"
-    )
-    logs_out = F.col("action_name") == LOGOUT
+    last_actions = PreviousValues(job, state, LINE_ARRIVAL, F.col("action_name") == LOGOUT)
+    measured = "line_id bigint, user_name string, previous_action string, duration_ms bigint"
+    durations = job.append_table("durations", f"{measured}, {IS_REVISION} boolean")
     in_visit = continues_visit("previous_action_name")
     elapsed_ms = F.try_subtract("event_ms", "previous_event_ms")
     measures = {
@@ -86,9 +80,9 @@ def browser_action_durations(
     }
 
     def measure(batch: DataFrame, batch_id: int) -> None:
-        with previous_values(last_actions, batch, batch_id, LINE_ARRIVAL_ORDER, logs_out) as linked:
+        with last_actions.take(batch, batch_id) as linked:
             durations.append(linked.withColumns(measures), batch_id)
 
-    job.each_batch("durations", BROWSER_FOLDER.stream(job).drop("event_id"), measure)
+    BROWSER_FOLDER.each_batch(job, measure, state.schema.names)
     job.run()
-    return durations.read()
+    return durations.read_revised(["line_id"])

@@ -15,6 +15,7 @@ from tidetable.plans.audit import (
 from tidetable.plans.browser import history, models, streams
 from tidetable.plans.feeds import health
 from tidetable.plans.orders import (
+    baskets,
     customers,
     database,
     deliveries,
@@ -36,13 +37,16 @@ JOBS = {
         customers.customer_quantity_and_rate,
         customers.customer_favourite_product,
         customers.customer_running_value,
+        baskets.products_bought_together,
         database.customer_summary_database_load,
         deliveries.order_file_report,
         deliveries.order_file_load,
         deliveries.order_file_upsert,
         deliveries.order_corrections,
         deliveries.customer_summary_upsert_stream,
+        deliveries.order_stream_enrichment,
         exports.mouse_orders_csv_export,
+        exports.orders_delimited_export,
         exports.product_list_text_export,
         exports.daily_product_totals,
         pricing.order_totals,
@@ -67,6 +71,7 @@ JOBS = {
         reports.subject_score_ranks,
         history.browser_visits,
         history.concurrent_visits,
+        history.browser_funnel,
         history.action_transitions,
         history.action_duration_summary,
         history.approx_action_duration_quantiles,
@@ -95,6 +100,7 @@ JOBS = {
         ingest.audit_topic_ingest,
         ingest.audit_topic_live_tail,
         ingest.audit_drop_redeliveries,
+        ingest.audit_files_to_topic,
         lateness.audit_late_records,
         lateness.audit_event_counts_to_topic,
         lateness.audit_count_corrections,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,24 +14,32 @@ from tidetable.operators.ranking import first_per_group
 from tidetable.plans.orders.columns import (
     PERIOD_FIRST_DAY,
     PERIOD_LAST_DAY,
+    PRODUCT_DISCOUNTS,
+    discount,
     is_dated_between,
     order_value,
 )
 from tidetable.plans.orders.pricing import overall_totals
 from tidetable.plans.orders.tags import tags_by_customer
+from tidetable.plans.orders.vendors import suppliers
 from tidetable.session import cached, materialize, run_together, scratch_path
 from tidetable.sinks.exports import write_tables, write_version
-from tidetable.sources.readers import read_table
+from tidetable.sources.readers import read_delivered, read_table
 from tidetable.sources.records import REJECT_REASON
-from tidetable.sources.tables import SALES_ORDERS, Source
+from tidetable.sources.tables import PRODUCT_VENDOR, SALES_ORDERS, SOURCE_FILE, Source
 from tidetable.streaming.feeds import ORDER_FILES
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
 from tidetable.streaming.state import add_totals
 
-_DELIVERY_ORDER = ("delivered_at", "line_id")
+_DELIVERY_ORDER = ("delivered_at", SOURCE_FILE, "line_id")
 _ORDER_STATE = (
-    "order_id bigint, delivered_at timestamp, line_id bigint, customer_name string, value double"
+    f"order_id bigint, delivered_at timestamp, {SOURCE_FILE} string, line_id bigint, "
+    "customer_name string, value double"
+)
+_ENRICHED_ORDER = (
+    "line_id bigint, vendor string, order_id bigint, customer_name string, product string, "
+    "net_value double"
 )
 _CUSTOMER_SUMMARY = (
     "customer_name string, order_count bigint, decimal_value decimal(38, 8), other_value double"
@@ -47,7 +56,7 @@ def product_totals(orders: DataFrame) -> DataFrame:
 
 
 def latest_versions(lines: DataFrame) -> DataFrame:
-    """Keep each order's last delivered line; the higher line id settles a tie."""
+    """Keep each order's last delivered line; the later file name, then line, settles a tie."""
     return first_per_group(lines, ["order_id"], [F.desc(name) for name in _DELIVERY_ORDER])
 
 
@@ -105,34 +114,44 @@ def order_file_upsert(spark: SparkSession, source: Source, output: str | None =
     """
     output = output or scratch_path(spark, "order_file_upsert")
     stored = read_table(spark, source, SALES_ORDERS)
-    lines, bad_lines = ORDER_FILES.read(spark, source)
-    delivered = materialize(latest_versions(lines).select(SALES_ORDERS.columns))
-
-    key = ["order_id"]
-    kept = join_lookup(stored, delivered.select(key), key, "left_anti")
-    replaced = join_lookup(stored.select(key), delivered.select(key), key, "left_semi")
-    origins = replaced.distinct().withColumn("row_origin", F.lit("updated"))
-    changed = delivered.join(origins, key, "left").fillna({"row_origin": "inserted"})
-    merged = kept.withColumn("row_origin", F.lit("kept")).unionByName(changed)
-
-    version = write_version(output, {SALES_ORDERS.name: merged, "quarantine": bad_lines})
+    with ORDER_FILES.parsed_once(read_delivered(spark, source, ORDER_FILES.table)) as (lines, bad):
+        delivered = materialize(latest_versions(lines).select(SALES_ORDERS.columns))
+        key = ["order_id"]
+        # The second use of this join reads only the ids of the stored orders.
+        marked = join_lookup(stored, delivered.selectExpr(*key, "'updated' row_origin"), key, "left")
+        kept = marked.where("row_origin IS NULL").fillna({"row_origin": "kept"})
+        origins = marked.select(*key, "row_origin").dropna().distinct()
+        merged = kept.union(delivered.join(origins, key, "left").fillna({"row_origin": "inserted"}))
+        version = write_version(output, {SALES_ORDERS.name: merged, "quarantine": bad})
     return spark.read.schema(merged.schema).parquet(f"{version}/{SALES_ORDERS.name}")
 
 
 def order_corrections(spark: SparkSession, source: Source) -> DataFrame:
-    """List the delivered lines that correct an earlier one, with what they change.
+    """List the delivered lines that correct a stored order or an earlier line, with the changes.
 
     Merging keeps only an order's last version; this is the trail that explains it. A line that
-    merely repeats the version before it is no correction.
+    merely repeats the version before it is no correction, and ``corrected_line_id`` is null where
+    that version is the stored one. If several stored rows share the id, a line changes each field
+    on which they differ, and replaces the value of them all.
     """
-    lines, _ = ORDER_FILES.read(spark, source)
-    lines = lines.withColumn("value", order_value())
     fields = SALES_ORDERS.columns[1:]
+    agreed = (f"IF(min({x}) = max({x}) AND count({x}) = count(*), min({x}), NULL) {x}" for x in fields)
+    stored = (
+        read_table(spark, source, SALES_ORDERS)
+        .dropna(subset="order_id")
+        .groupBy("order_id")
+        .agg(*map(F.expr, agreed), F.zeroifnull(F.sum(order_value())).alias("value"))
+    )
+    lines = ORDER_FILES.read(spark, source)[0].withColumn("value", order_value())
+    versions = lines.withColumn("is_line", F.lit(True)).unionByName(
+        stored.withColumn("is_line", F.lit(False)), allowMissingColumns=True
+    )
     earlier = {f"corrected_{name}": name for name in (*fields, "line_id", "value")}
-    changed = (F.when(F.col(name) != F.col(f"corrected_{name}"), name) for name in fields)
+    changed = (F.when(~F.col(name).eqNullSafe(F.col(f"corrected_{name}")), name) for name in fields)
     return (
-        KeyedOrder(lines, ["order_id"], _DELIVERY_ORDER)
-        .previous(lines, **earlier)
+        KeyedOrder(versions.where("is_line"), ["order_id"], ["is_line", *_DELIVERY_ORDER])
+        .previous(versions, **earlier)
+        .where("corrected_value IS NOT NULL")
         .select(
             "order_id",
             "line_id",
@@ -161,7 +180,8 @@ def customer_summary_upsert_stream(
     in_force = job.keyed_table("state/orders", _ORDER_STATE, ["order_id"])
     summary = job.keyed_table("customer_summary", _CUSTOMER_SUMMARY, ["customer_name"])
 
-    def book(lines: DataFrame, batch_id: int) -> None:
+    def book(records: DataFrame, batch_id: int) -> None:
+        lines = records.withColumn("value", order_value()).select(in_force.schema.names)
         with (
             cached(in_force.lookup(lines.select("order_id"), batch_id)) as old,
             cached(latest_versions(lines.unionByName(old))) as new,
@@ -174,13 +194,38 @@ def customer_summary_upsert_stream(
                 lambda: add_totals(summary, bookings, batch_id, remove_if=is_emptied),
             )
 
-    lines = ORDER_FILES.stream(job).withColumn("value", order_value())
-    job.each_batch("customer_summary", lines.select(*in_force.keys, *in_force.values), book)
+    ORDER_FILES.each_batch(job, book, ["order_id", "customer_name", "quantity", "rate"])
     job.run()
     total = F.col("decimal_value").cast("double") + F.col("other_value")
     return summary.read().select("customer_name", "order_count", total.alias("total_value"))
 
 
+def order_stream_enrichment(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    options: StreamOptions | None = None,
+    *,
+    discounts: Mapping[str, float] = PRODUCT_DISCOUNTS,
+) -> DataFrame:
+    """As order files arrive, give each order its vendors and its value after discount.
+
+    ``enriched_orders`` gets a row per valid line and vendor of its product, or one without a
+    vendor. The vendor list is read once per run, and rows already written are not revised.
+    """
+    job = StreamJob("order_stream_enrichment", spark, source, output, options)
+    vendors = materialize(suppliers(read_table(spark, source, PRODUCT_VENDOR)))
+    enriched = job.append_table("enriched_orders", _ENRICHED_ORDER)
+
+    def enrich(orders: DataFrame, batch_id: int) -> None:
+        valued = orders.withColumn("net_value", order_value() * (1 - discount(discounts)))
+        enriched.append(join_lookup(valued, vendors, ["product"], "left"), batch_id)
+
+    ORDER_FILES.each_batch(job, enrich, ["order_id", "customer_name", "product", "quantity", "rate"])
+    job.run()
+    return enriched.read()
+
+
 def _booking(sign: int) -> list[Column]:
     """Book or cancel an order.
 

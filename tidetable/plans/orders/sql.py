@@ -209,16 +209,44 @@ CUSTOMER_SUMMARY_UPSERT_STREAM = f"""
 """
 
 _CHANGED_FIELDS = ", ".join(
-    f"CASE WHEN {name} <> lag({name}) OVER versions THEN '{name}' END"
+    f"CASE WHEN bool_or(new.{name} IS DISTINCT FROM old.{name}) THEN '{name}' END"
     for name in _COLUMNS.split(", ")[1:]
 )
 
 ORDER_CORRECTIONS = f"""
-    SELECT order_id, line_id, make_timestamp(epoch_us(delivered_at)) AS delivered_at,
-           lag(line_id) OVER versions AS corrected_line_id,
-           concat_ws(',', {_CHANGED_FIELDS}) AS changed_fields,
-           quantity * rate - lag(quantity * rate) OVER versions AS value_change
-    FROM {_VALID_LINES}
-    WINDOW versions AS (PARTITION BY order_id ORDER BY delivered_at, line_id)
-    QUALIFY changed_fields <> ''
+    WITH versions AS MATERIALIZED (
+        SELECT *, quantity * rate AS value,
+               row_number() OVER (PARTITION BY order_id ORDER BY delivered_at, line_id) AS version
+        FROM {_VALID_LINES}
+        UNION ALL BY NAME SELECT *, {_VALUE} AS value, 0 AS version FROM sales_orders
+    )
+    SELECT new.order_id, new.line_id, make_timestamp(epoch_us(new.delivered_at)) AS delivered_at,
+           old.line_id AS corrected_line_id, concat_ws(',', {_CHANGED_FIELDS}) AS changed_fields,
+           min(new.value) - coalesce(sum(old.value), 0) AS value_change
+    FROM versions new
+    JOIN versions old ON old.order_id = new.order_id AND old.version = new.version - 1
+    GROUP BY 1, 2, 3, 4 HAVING changed_fields <> ''
+"""
+
+ORDER_STREAM_ENRICHMENT = f"""
+    SELECT line_id, vendor, order_id, customer_name, product,
+           quantity * rate * (1 - {_DISCOUNT}) AS net_value
+    FROM {_VALID_LINES} LEFT JOIN {_SUPPLIERS} USING (product)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+    WITH bought AS MATERIALIZED (
+        SELECT *, count(*) OVER (PARTITION BY product) AS buyers
+        FROM (
+            SELECT DISTINCT customer_name, product FROM sales_orders
+            WHERE {_COMPLETE} AND quantity > 0
+        )
+    )
+    SELECT a.product,
+           (row_number() OVER (PARTITION BY a.product ORDER BY count(*) DESC, b.product))::INT
+               AS partner_rank,
+           b.product AS partner_product, count(*) AS shared_buyers,
+           count(*) / a.buyers AS buyer_share
+    FROM bought a JOIN bought b ON a.customer_name = b.customer_name AND a.product <> b.product
+    GROUP BY a.product, b.product, a.buyers QUALIFY partner_rank <= 5
 """

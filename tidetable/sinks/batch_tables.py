@@ -17,33 +17,70 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidetable import files
-from tidetable.operators.joins import narrow_to_keys
+from tidetable.operators.joins import join_groups, narrow_to_keys
+from tidetable.operators.ranking import first_per_group
 from tidetable.session import cached
 
 # The file in a keyed table's folder that tells readers its columns and keys.
 _DEFINITION = "_table.json"
+# The folder by which readers know an append table even while it is empty.
+_APPEND_MARK = "_by_batch"
+
+# Marks a row that replaces one which an earlier batch appended.
+IS_REVISION = "is_revision"
+
+_BUCKET, _BUCKETS = "_bucket", 2**20
+# A lookup reads at least one Parquet page per file and bucket, so pages are kept short.
+_PAGE_ROWS = 2_000
+# With more buckets than this, nearly every page holds one of them.
+_MAX_PUSHED_BUCKETS = 2_000
 
 
 class AppendTable:
     """A table to which each micro-batch adds its rows exactly once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+    ):
         self._spark = spark
         self._path = path
+        self._format = file_format
         self._schema = schema.toNullable()
-        files.make_folder(spark, path)
+        files.make_folder(spark, f"{path}/{_APPEND_MARK}")
+
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        """Tell whether a folder holds an append table."""
+        return files.exists(spark, f"{path}/{_APPEND_MARK}")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless an earlier attempt already did."""
-        _write_once(self._spark, rows.to(self._schema), f"{self._path}/batch={batch_id}")
+        folder = f"{self._path}/batch={batch_id}"
+        _write_once(self._spark, rows.to(self._schema), folder, format=self._format)
+
+    def batch_ids(self) -> list[int]:
+        """List the batches that have been appended."""
+        return _batch_ids(self._spark, self._path)
 
     def read(self) -> DataFrame:
         """Return the rows of all batches."""
-        return self._spark.read.schema(self._schema).parquet(self._path).drop("batch")
+        return self._load(self._path).drop("batch")
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """Return the rows that one batch added."""
-        return self._spark.read.schema(self._schema).parquet(f"{self._path}/batch={batch_id}")
+        return self._load(f"{self._path}/batch={batch_id}")
+
+    def read_revised(self, keys: Sequence[str]) -> DataFrame:
+        """Return the rows, of which those marked ``is_revision`` replace their keys' earlier ones."""
+        rows = self._load(self._path)
+        if len(self.batch_ids()) > 1:
+            revisions = first_per_group(rows.where(IS_REVISION), keys, [F.desc("batch")])
+            originals = rows.where(f"NOT {IS_REVISION}")
+            rows = join_groups(originals, revisions.select(*keys), keys, "left_anti").union(revisions)
+        return rows.drop("batch", IS_REVISION)
+
+    def _load(self, path: str) -> DataFrame:
+        return self._spark.read.load(path, self._format, self._schema)
 
 
 class SnapshotTable:
@@ -57,9 +94,7 @@ class SnapshotTable:
 
     def read(self, before: float = math.inf) -> DataFrame:
         """Return the current rows, or the rows as they were before a batch."""
-        names = files.list_names(self._spark, self._path)
-        batches = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
-        earlier = [batch_id for batch_id in batches if batch_id < before]
+        earlier = [number for number in _batch_ids(self._spark, self._path) if number < before]
         reader = self._spark.read.schema(self._schema)
         if not earlier:
             return reader.parquet().limit(0)
@@ -79,7 +114,11 @@ class KeyedTable:
 
     A batch writes only the rows that it changes, and readers take each key's newest row. The
     folders of every 8, 64, 512, ... batches are merged into one, so a reader opens few folders
-    and a row is rewritten only a few times in its life. ``partition_by`` must be key columns.
+    and a row is rewritten only a few times in its life.
+
+    Rows are stored in the order of a hash bucket of ``lookup_by``, by default all keys, so that
+    Parquet's statistics let a lookup skip the files and pages of other buckets. A table that is
+    never looked up in is ordered by its first key. ``partition_by`` must be key columns.
     """
 
     MERGE_FACTOR = 8
@@ -91,18 +130,22 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
+        lookup_by: Sequence[str] | None = None,
     ):
         if not set(partition_by) <= set(keys):
             raise ValueError("a keyed table can only be partitioned by key columns")
         self.keys = list(keys)
         self.values = [name for name in schema.names if name not in keys]
+        self.schema = schema
         self._spark = spark
         self._path = path
-        self._schema = schema
         self._partition_by = list(partition_by)
+        self._lookup_by = list(keys if lookup_by is None else lookup_by)
+        self._stored_order = [*partition_by, _BUCKET if self._lookup_by else keys[0]]
         self._written_here: set[range] = set()
         if not self.is_at(spark, path):
-            definition = {"schema": schema.jsonValue(), "keys": keys, "partition_by": partition_by}
+            layout = {"keys": keys, "partition_by": partition_by, "lookup_by": self._lookup_by}
+            definition = {"schema": schema.jsonValue(), **layout}
             files.write_note(spark, f"{path}/{_DEFINITION}", json.dumps(definition))
 
     @staticmethod
@@ -116,6 +159,10 @@ class KeyedTable:
         definition = json.loads(files.read_note(spark, f"{path}/{_DEFINITION}"))
         return cls(spark, path, StructType.fromJson(definition.pop("schema")), **definition)
 
+    def has_batches(self, before: float = math.inf) -> bool:
+        """Tell whether any batch, or any before a given one, has been stored."""
+        return bool(self._spans(before))
+
     def read(self, before: float = math.inf) -> DataFrame:
         """Return the current rows, or the rows as they were before a batch."""
         spans = self._spans(before)
@@ -124,8 +171,8 @@ class KeyedTable:
     def lookup(self, probe: DataFrame, batch_id: int) -> DataFrame:
         """Return the rows as they were before a batch, for the keys in ``probe``.
 
-        ``probe`` holds the partition columns, so that only those partitions are read, and some
-        or all of the other key columns. A few rows with other keys may come along.
+        ``probe`` holds the partition and lookup columns, by which files and pages are skipped,
+        and any of the other keys. A few rows with other keys may come along.
         """
         spans = self._spans(before=batch_id)
         changes = self._scan(spans)
@@ -134,26 +181,35 @@ class KeyedTable:
                 touched = [value for (value,) in probe.select(name).distinct().collect()]
                 is_touched = F.col(name).isin(touched) | (F.isnull(name) & F.lit(None in touched))
                 changes = changes.where(is_touched)
+            buckets = probe.select(self._bucket()).distinct().head(_MAX_PUSHED_BUCKETS + 1)
+            if len(buckets) <= _MAX_PUSHED_BUCKETS:
+                listed = ", ".join(str(bucket) for (bucket,) in buckets) or "-1"
+                changes = changes.where(f"{_BUCKET} IN ({listed})")
             changes = narrow_to_keys(changes, probe)
         return self._present(self._newest(changes, spans))
 
     @contextmanager
     def stored_for(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """Yield the ``lookup`` of the keys in ``rows``, with both cached for the block."""
-        if not self._spans(before=batch_id):
+        """Yield the ``lookup`` for ``rows``, with both cached for the block."""
+        if not self.has_batches(before=batch_id):
             yield self.read(before=batch_id)
             return
-        with cached(rows), cached(self.lookup(rows.select(self.keys), batch_id)) as stored:
+        probe = rows.select(*dict.fromkeys([*self._lookup_by, *self._partition_by]))
+        with cached(rows), cached(self.lookup(probe, batch_id)) as stored:
             yield stored
 
     def upsert(self, rows: DataFrame, batch_id: int, remove_if: Column | None = None) -> None:
         """Store a batch's changed rows, one per key; those that meet ``remove_if`` are removed."""
         self._merge_before(batch_id)
         flagged = rows.withColumn("_removed", F.lit(False) if remove_if is None else remove_if)
-        self._write(flagged.to(self._stored_schema()), range(batch_id, batch_id + 1))
+        changes = flagged.to(self._stored_schema()).withColumn(_BUCKET, self._bucket())
+        self._write(changes, range(batch_id, batch_id + 1))
+
+    def _bucket(self) -> Column:
+        return F.expr(f"int(pmod(xxhash64({', '.join(['0', *self._lookup_by])}), {_BUCKETS}))")
 
     def _stored_schema(self) -> StructType:
-        return self._schema.toNullable().add("_removed", "boolean")
+        return self.schema.toNullable().add("_removed", "boolean")
 
     def _folder(self, span: range) -> str:
         return f"{self._path}/batches={span[0]:012d}-{span[-1]:012d}"
@@ -172,7 +228,7 @@ class KeyedTable:
         return spans
 
     def _scan(self, spans: list[range]) -> DataFrame:
-        schema = self._stored_schema().add("batches", "string")
+        schema = self._stored_schema().add(_BUCKET, "integer").add("batches", "string")
         reader = self._spark.read.schema(schema).option("basePath", self._path)
         return reader.parquet(*map(self._folder, spans)) if spans else reader.parquet().limit(0)
 
@@ -183,10 +239,12 @@ class KeyedTable:
         return changes.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _present(self, changes: DataFrame) -> DataFrame:
-        return changes.where("NOT _removed").select(self._schema.names)
+        return changes.where("NOT _removed").select(self.schema.names)
 
     def _write(self, changes: DataFrame, span: range) -> None:
-        if _write_once(self._spark, changes, self._folder(span), self._partition_by):
+        options = {"partitionBy": self._partition_by, "parquet.page.row.count.limit": _PAGE_ROWS}
+        ordered = changes.sortWithinPartitions(*self._stored_order)
+        if _write_once(self._spark, ordered, self._folder(span), **options):
             self._written_here.add(span)
 
     def _merge_before(self, batch_id: int) -> None:
@@ -208,7 +266,7 @@ class KeyedTable:
         merged = self._newest(self._scan(parts), parts).drop("batches")
         if block.start == 0:
             merged = merged.where("NOT _removed")
-        self._write(merged.hint("rebalance", *self._partition_by), block)
+        self._write(merged.repartitionByRange(*self._stored_order), block)
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
@@ -218,14 +276,17 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _write_once(
-    spark: SparkSession, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
-) -> bool:
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    names = files.list_names(spark, path)
+    return [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+
+
+def _write_once(spark: SparkSession, rows: DataFrame, folder: str, **options: object) -> bool:
     """Write a batch's folder unless it exists, and tell whether this call made it."""
     if files.exists(spark, folder):
         # The rows are still computed, because stateful operators save their state only when run.
         rows.write.format("noop").mode("append").save()
         return False
     with files.staged(spark, folder) as staging:
-        rows.write.partitionBy(*partition_by).parquet(staging)
+        rows.write.format("parquet").save(staging, **options)
     return True

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidetable.sinks.batch_tables import AppendTable
@@ -20,35 +20,19 @@ class KafkaTopic:
     then has the same key and value, and a compacted topic keeps it once.
     """
 
-    def __init__(self, address: str):
+    def __init__(self, spark: SparkSession, address: str, properties: Mapping[str, str]):
         brokers, topic = kafka.split_address(address)
-        self._options = {"kafka.bootstrap.servers": brokers, "topic": topic}
+        self._options = kafka.client_options(spark, brokers, properties) | {"topic": topic}
 
     def append(self, messages: DataFrame, _batch_id: int) -> None:
         """Send a batch's messages."""
         messages.write.format(kafka.CONNECTOR).options(**self._options).mode("append").save()
 
 
-def open_topic(spark: SparkSession, address: str) -> KafkaTopic | AppendTable:
+def open_topic(
+    spark: SparkSession, address: str, properties: Mapping[str, str]
+) -> KafkaTopic | AppendTable:
     """Open a ``kafka://`` topic, or a folder that receives each message exactly once."""
     if address.startswith("kafka://"):
-        return KafkaTopic(address)
+        return KafkaTopic(spark, address, properties)
     return AppendTable(spark, address, StructType.fromDDL(MESSAGE_SCHEMA))
-
-
-@dataclass(frozen=True)
-class Outbox:
-    """A table whose column ``message`` is sent to a topic, under a ``key`` that names the row.
-
-    Messages are sent from the stored rows, so the topic never holds one that the table lacks.
-    """
-
-    table: AppendTable
-    topic: KafkaTopic | AppendTable
-    key: Column
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store and publish a batch's rows."""
-        self.table.append(rows, batch_id)
-        messages = self.table.read_batch(batch_id).select(self.key.cast("string"), "message")
-        self.topic.append(messages.toDF("key", "value"), batch_id)

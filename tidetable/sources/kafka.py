@@ -5,13 +5,18 @@ Using one needs Spark's Kafka connector (``spark-sql-kafka-0-10``) on the class
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tidetable.sources.tables import AUDIT_FIELDS, AUDIT_TRAIL, TOPICS, Table
+from tidetable.sources.records import REJECT_REASON, accepted, rejected
+from tidetable.sources.tables import AUDIT_FIELDS, AUDIT_MESSAGES, AUDIT_TRAIL, TOPICS, Table
 
 CONNECTOR = "kafka"
+# Session settings with this prefix are properties of every client, those of batch jobs included.
+PROPERTY_SETTINGS = "spark.tidetable.kafka."
 # A message id is its offset followed by this many bits for its partition.
 PARTITION_BITS = 16
 
@@ -24,32 +29,40 @@ def split_address(address: str) -> tuple[str, str]:
     return brokers, topic
 
 
+def client_options(
+    spark: SparkSession, brokers: str, properties: Mapping[str, str] | None = None
+) -> dict[str, str]:
+    """Return the connector's options for a client with the session's and the given properties."""
+    of_session = {
+        name.removeprefix(PROPERTY_SETTINGS): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(PROPERTY_SETTINGS)
+    }
+    merged = {**of_session, **(properties or {}), "bootstrap.servers": brokers}
+    return {f"kafka.{name}": value for name, value in merged.items()}
+
+
 def read_messages(
-    reader: DataFrameReader | DataStreamReader, address: str, table: Table
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    address: str,
+    table: Table,
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a topic as the rows of ``table``."""
+    """Read a topic as ``decode_messages`` gives it."""
     if table not in TOPICS:
         raise ValueError(f"{table.name} cannot be read from a topic")
     brokers, topic = split_address(address)
-    reader = reader.format(CONNECTOR).option("kafka.bootstrap.servers", brokers)
+    reader = reader.format(CONNECTOR).options(**client_options(spark, brokers, properties))
     return decode_messages(reader.option("subscribe", topic).load(), table)
 
 
-def follow(
-    spark: SparkSession, address: str, table: Table, from_latest: bool, batch_limit: int | None
-) -> DataFrame:
-    """Stream a topic from its oldest or newest position, ``batch_limit`` messages at a time."""
-    reader = spark.readStream.option("startingOffsets", "latest" if from_latest else "earliest")
-    if batch_limit:
-        reader = reader.option("maxOffsetsPerTrigger", batch_limit)
-    return read_messages(reader, address, table)
-
-
 def decode_messages(messages: DataFrame, table: Table) -> DataFrame:
     """Map the connector's rows to a topic table.
 
-    The broker's timestamp is the time of arrival, so the topic should use ``LogAppendTime``.
-    The typed audit topic is decoded here; a field that does not fit its type becomes null.
+    The broker's timestamp is the time of arrival, so the topic should use ``LogAppendTime``. The
+    typed audit topic is decoded here, with empty fields as nulls. Its rows also keep the message
+    and a ``reject_reason``: ``no_payload``, or ``undecodable`` if it does not fit the schema.
     """
     rows = messages.select(
         (F.shiftleft("offset", PARTITION_BITS) + F.col("partition")).alias("msg_id"),
@@ -57,7 +70,20 @@ def decode_messages(messages: DataFrame, table: Table) -> DataFrame:
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
     )
-    if table == AUDIT_TRAIL:
-        record = F.from_csv("payload", AUDIT_FIELDS, {"escape": '"'})
-        rows = rows.withColumn("record", record).select("*", "record.*")
-    return rows.select(table.columns)
+    if table != AUDIT_TRAIL:
+        return rows
+    options = {"escape": '"', "columnNameOfCorruptRecord": "corrupt"}
+    reason = f"""
+        CASE WHEN nvl(trim(payload), '') = '' THEN 'no_payload'
+             WHEN record.corrupt IS NOT NULL THEN 'undecodable' END AS {REJECT_REASON}
+    """
+    record = F.from_csv("payload", f"{AUDIT_FIELDS}, corrupt string", options)
+    decoded = rows.withColumn("record", record).selectExpr("*", "record.*", reason)
+    return decoded.drop("record", "corrupt")
+
+
+def split_undecodable(messages: DataFrame, table: Table) -> tuple[DataFrame, DataFrame | None]:
+    """Return the rows of ``table`` and, for the typed topic, the messages that are none."""
+    if table != AUDIT_TRAIL:
+        return messages, None
+    return accepted(messages).select(table.columns), rejected(messages, AUDIT_MESSAGES.columns)

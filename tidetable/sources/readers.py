@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tidetable import files
-from tidetable.sinks.batch_tables import KeyedTable
+from tidetable.sinks.batch_tables import AppendTable, KeyedTable
 from tidetable.sources import kafka
-from tidetable.sources.tables import TABLES, Format, Location, Source, Table, find, locate
+from tidetable.sources.lines import number_lines, read_dropped
+from tidetable.sources.tables import (
+    SOURCE_FILE,
+    TABLES,
+    Format,
+    Location,
+    Source,
+    Table,
+    find,
+    locate,
+)
 
 # Quoted fields may hold commas, doubled quotes and line breaks. Naming a null marker that no
 # file uses makes Spark tell a bare empty field (null) from a quoted one (empty text).
@@ -24,38 +35,63 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
 }
 
-# A CSV file whose fields may hold line breaks can only be read by one task. Set this to false
-# if they never do, and large files are split among tasks.
+# A CSV file whose fields hold line breaks can only be read by one task. Unless this setting says
+# whether any do, a batch job looks first, and a stream assumes that they may.
 CSV_LINE_BREAKS_SETTING = "spark.tidetable.csvLineBreaks"
+_CLOSED_FIELD = '(?:(?:"[^"]*+")++|(?!")[^,]*+)'
 
 # Spark skips files a week older than the newest one unless told otherwise.
 _NO_AGE_LIMIT = "36500d"
 
 
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
-    """Read all that a table holds now. CSV columns get their names by position."""
+    """Read all that a table holds now. CSV columns get their names by position.
+
+    Messages of a typed Kafka topic that cannot be decoded are left out.
+    """
+    rows = read_delivered(spark, source, table)
+    return rows.drop(SOURCE_FILE) if table.file_format is Format.TEXT_LINES else rows
+
+
+def read_delivered(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    """Read a table like ``read_table``, but leave lines their ``SOURCE_FILE``."""
     location = locate(spark, source, table)
     if location.format is Format.KAFKA:
-        return kafka.read_messages(spark.read, location.address, table)
+        messages = kafka.read_messages(spark, spark.read, location.address, table)
+        return kafka.split_undecodable(messages, table)[0]
     if location.format is Format.KEYED_TABLE:
         return KeyedTable.open(spark, location.address).read().select(table.columns)
-    return _read_files(spark, spark.read, location, table)
+    return number_lines(_read_files(spark, spark.read, location, table))
 
 
 def read_stream(
-    spark: SparkSession, location: Location, table: Table, batch_limit: int | None = None
+    spark: SparkSession,
+    location: Location,
+    table: Table,
+    limits: Mapping[str, int],
+    skipped_files: DataFrame | None = None,
 ) -> DataFrame:
-    """Follow a table in files, taking at most ``batch_limit`` new files per micro-batch."""
+    """Follow a table in files, but for any from ``list_files``, under Spark's trigger limits."""
     if location.format is Format.KEYED_TABLE:
         raise ValueError(f"{location.address} is rewritten as it grows and cannot be followed")
-    reader = spark.readStream.option("maxFileAge", _NO_AGE_LIMIT)
-    if batch_limit:
-        reader = reader.option("maxFilesPerTrigger", batch_limit)
+    reader = spark.readStream.options(maxFileAge=_NO_AGE_LIMIT, **limits)
     if files.is_file(spark, location.address):
         # A file stream takes a folder or a glob, so one file is named by a glob that matches it.
         folder, name = posixpath.split(location.address)
         location = Location(posixpath.join(folder, f"{{{name}}}"), location.format)
-    return _read_files(spark, reader, location, table)
+    elif AppendTable.is_at(spark, location.address):
+        reader = reader.option("recursiveFileLookup", True)
+    stream = _read_files(spark, reader, location, table)
+    if skipped_files is None:
+        return stream
+    named = stream.withColumn("_file", F.col("_metadata.file_path"))
+    return named.join(skipped_files.toDF("_file"), "_file", "left_anti").drop("_file")
+
+
+def list_files(spark: SparkSession, location: Location, table: Table) -> DataFrame:
+    """List the files that hold the rows of a Parquet table now."""
+    rows = spark.read.schema(table.schema).parquet(location.address)
+    return rows.select("_metadata.file_path").distinct()
 
 
 def register_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
@@ -79,31 +115,19 @@ def _read_files(
     table: Table,
 ) -> DataFrame:
     if location.format is Format.TEXT_LINES:
-        return _numbered_lines(reader.text(location.address, wholetext=True)).select(table.columns)
+        return read_dropped(reader, location.address, table)
     reader = reader.schema(table.schema)
     if location.format is Format.CSV_WITH_HEADER:
-        multi_line = spark.conf.get(CSV_LINE_BREAKS_SETTING, "true")
+        multi_line = (
+            spark.conf.get(CSV_LINE_BREAKS_SETTING, None)
+            or isinstance(reader, DataStreamReader)
+            or _has_open_quotes(spark, location.address)
+        )
         return reader.csv(location.address, header=True, multiLine=multi_line, **CSV_OPTIONS)
-    return reader.parquet(location.address).selectExpr(table.columns)
+    no_file = [f"'' AS {SOURCE_FILE}"] if table.file_format is Format.TEXT_LINES else []
+    return reader.parquet(location.address).selectExpr(*table.columns, *no_file)
 
 
-def _numbered_lines(whole_files: DataFrame) -> DataFrame:
-    """Cut dropped files into lines that know their file, position and time of arrival.
-
-    Files are read in parallel but each by one task, which is what gives line numbers without a
-    shuffle. A line's id is a hash of the file's path plus its number: the same in every run,
-    and rising within a file.
-    """
-    lines = F.split(F.regexp_replace("value", r"\A\uFEFF|\r?\n\z", ""), r"\r?\n")
-    exploded = whole_files.select(
-        F.col("_metadata").alias("file"), F.posexplode(lines).alias("position", "line_text")
-    )
-    first_id = F.shiftrightunsigned(F.xxhash64("file.file_path"), 2)
-    return exploded.select(
-        (first_id + F.col("position")).alias("line_id"),
-        "file.file_name",
-        (F.col("position") + 1).alias("line_no"),
-        F.col("file.file_modification_time").alias("arrived_at"),
-        F.col("file.file_modification_time").alias("delivered_at"),
-        "line_text",
-    )
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    is_closed = F.col("value").rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
+    return not spark.read.text(path).where(~is_closed).isEmpty()

@@ -81,9 +81,15 @@ AUDIT_MESSAGES = Table(
     "audit_messages", f"{_TOPIC_POSITION}, msg_key string, payload string", Format.PARQUET
 )
 
+# A dropped file's name within its folder, which orders the files that arrive at the same time.
+# It is empty for lines that are stored as a table.
+SOURCE_FILE = "source_file"
+
 # The order of arrival within a watched folder and within a topic.
-LINE_ARRIVAL_ORDER = ("arrived_at", "line_id")
-MESSAGE_ARRIVAL_ORDER = ("arrived_at", "msg_id")
+LINE_ARRIVAL = f"arrived_at timestamp, {SOURCE_FILE} string, line_id bigint"
+MESSAGE_ARRIVAL = "arrived_at timestamp, msg_id bigint"
+LINE_ARRIVAL_ORDER = tuple(field_types(LINE_ARRIVAL))
+MESSAGE_ARRIVAL_ORDER = tuple(field_types(MESSAGE_ARRIVAL))
 
 TOPICS = (AUDIT_TRAIL, AUDIT_MESSAGES)
 TABLES = (

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable.functions.times import is_plausible
+from tidetable.session import cached, meanwhile
+from tidetable.sinks.batch_tables import AppendTable
 from tidetable.sources import records, tables
-from tidetable.sources.readers import read_table
-from tidetable.streaming.job import StreamJob
+from tidetable.sources.lines import number_lines, unnumbered
+from tidetable.sources.readers import read_delivered
+from tidetable.streaming.job import BatchHandler, StreamJob
 
 
 @dataclass(frozen=True)
@@ -23,12 +27,25 @@ class Feed:
     fields: str
     parser: Callable[[DataFrame, str, str], DataFrame] = records.parse_feed
     has_headers: bool = False
+    needs_event_time: bool = False
+
+    @property
+    def field_names(self) -> list[str]:
+        """The record's field names in their declared order."""
+        return list(tables.field_types(self.fields))
+
+    def with_event_time(self) -> Feed:
+        """Return a feed that also rejects the records whose ``event_ms`` is implausible."""
+        return replace(self, needs_event_time=True)
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Parse the table's rows, as a batch or a stream, leaving out each file's header."""
         if self.has_headers:
             lines = lines.where(F.col("line_no") != 1)
-        return self.parser(lines, self.text, self.fields)
+        parsed = self.parser(lines, self.text, self.fields)
+        if not self.needs_event_time:
+            return parsed
+        return records.reject_unless(parsed, is_plausible(F.col("event_ms")), "implausible_time")
 
     def split(self, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Separate the typed records from the bad lines, which keep their text and reason."""
@@ -37,30 +54,63 @@ class Feed:
 
     def read(self, spark: SparkSession, source: tables.Source) -> tuple[DataFrame, DataFrame]:
         """Return the records and the bad lines among all that the table holds now."""
-        return self.split(self.parse(read_table(spark, source, self.table)))
-
-    def stream(self, job: StreamJob, needs_event_time: bool = False) -> DataFrame:
-        """Return the stream of good records; bad lines go to the job's ``quarantine`` folder."""
-        parsed = self.parse(job.read(self.table))
-        if needs_event_time:
-            usable = is_plausible(F.col("event_ms"))
-            parsed = records.reject_unless(parsed, usable, "implausible_time")
-        good, bad = self.split(parsed)
-        job.append(f"quarantine/{self.table.name}", bad)
-        return good
+        return self.split(self.parse(read_delivered(spark, source, self.table)))
+
+    def raw(self, job: StreamJob) -> DataFrame:
+        """Return the unparsed stream, whose micro-batches go to ``sort_out``."""
+        return unnumbered(job.read(self.table))
+
+    def stream(self, job: StreamJob) -> DataFrame:
+        """Return the stream of good records, for Spark's own stateful operators."""
+        return self.split(self.parse(job.read(self.table)))[0]
+
+    def quarantine(self, job: StreamJob) -> AppendTable:
+        """Open the table of a job's bad lines from this feed."""
+        schema = f"{self.table.schema}, {records.REJECT_REASON} string"
+        return job.append_table(f"quarantine/{self.table.name}", schema)
+
+    @contextmanager
+    def parsed_once(
+        self, lines: DataFrame, fields: Sequence[str] | None = None
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Yield the records, with some or all of their fields, and the bad lines, from one scan."""
+        unused = set(self.field_names).difference(self.field_names if fields is None else fields)
+        bad_text = F.when(F.isnotnull(records.REJECT_REASON), F.col(self.text))
+        with cached(self.parse(lines).withColumn(self.text, bad_text).drop(*unused)) as parsed:
+            yield self.split(parsed)
+
+    @contextmanager
+    def sort_out(
+        self, job: StreamJob, batch: DataFrame, batch_id: int, fields: Sequence[str] | None = None
+    ) -> Iterator[DataFrame]:
+        """Yield the records of a raw micro-batch, and quarantine its bad lines meanwhile."""
+        with (
+            self.parsed_once(number_lines(batch), fields) as (good, bad),
+            meanwhile(job.spark, lambda: self.quarantine(job).append(bad, batch_id)),
+        ):
+            yield good
+
+    def each_batch(
+        self, job: StreamJob, process: BatchHandler, fields: Sequence[str] | None = None
+    ) -> None:
+        """Hand ``process`` the records of every micro-batch, which is read and parsed once."""
+
+        def process_records(batch: DataFrame, batch_id: int) -> None:
+            with self.sort_out(job, batch, batch_id, fields) as good:
+                process(good, batch_id)
+
+        job.each_batch(self.table.name, self.raw(job), process_records, cache=False)
+
+    def only_quarantine(self, job: StreamJob) -> None:
+        """Set bad lines aside for a job that takes its records from ``stream`` alone."""
+        self.each_batch(job, lambda _records, _batch_id: None, fields=())
 
     def ingest(self, job: StreamJob, name: str) -> DataFrame:
         """Run a job that loads the typed table ``name``, and return it with its quarantine."""
-        good, bad = self.split(self.parse(job.read(self.table)))
-        typed = job.append(name, good)
-        quarantine = job.append(f"quarantine/{self.table.name}", bad)
+        typed = job.append_table(name, self.stream(job).drop(tables.SOURCE_FILE).schema)
+        self.each_batch(job, typed.append)
         job.run()
-        return typed.read().unionByName(quarantine.read(), allowMissingColumns=True)
-
-    @property
-    def field_names(self) -> list[str]:
-        """The record's field names in their declared order."""
-        return list(tables.field_types(self.fields))
+        return typed.read().unionByName(self.quarantine(job).read(), allowMissingColumns=True)
 
 
 AUDIT_FOLDER = Feed(tables.AUDIT_FILE_LINES, "line_text", tables.AUDIT_FIELDS)

@@ -6,7 +6,7 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -14,13 +14,19 @@ from pyspark.sql.types import StructType
 from tidetable import files
 from tidetable.session import cached, scratch_path
 from tidetable.sinks.batch_tables import AppendTable, KeyedTable, SnapshotTable
-from tidetable.sinks.topics import Outbox, open_topic
+from tidetable.sinks.topics import KafkaTopic, open_topic
 from tidetable.sources import kafka
-from tidetable.sources.readers import read_stream, read_table
-from tidetable.sources.tables import TOPICS, Format, Source, Table, locate
+from tidetable.sources.readers import list_files, read_stream
+from tidetable.sources.tables import TOPICS, Format, Location, Source, Table, locate
 from tidetable.streaming.options import StreamOptions, Until
-from tidetable.streaming.queries import run_queries
-from tidetable.streaming.windows import END_OF_TIME, watermarked
+from tidetable.streaming.queries import logged_watermark_ms, run_queries
+
+# The latest time that a clock can show: the start of the year 9999.
+END_OF_TIME = "TIMESTAMP_LTZ '9999-01-01 00:00:00Z'"
+
+BATCH_BYTES_PER_CORE = 128 * 2**20
+# Kafka limits a micro-batch by messages, each of which is taken to have this size.
+_MESSAGE_BYTES = 256
 
 Schema = str | StructType
 
@@ -57,16 +63,21 @@ class StreamJob:
         self._streams: dict[Table, DataFrame] = {}
         self._writers: list[DataStreamWriter] = []
         self._has_windows = False
+        self._may_take_batches = False
         self._claim_output(parameters | {"wall_clock": self.options.wall_clock})
 
     def path(self, name: str) -> str:
         """Return the folder of an output."""
         return f"{self._output}/{name}"
 
-    def read(self, table: Table) -> DataFrame:
-        """Read an input table as a stream; all uses within one query see the same batches."""
+    def read(self, table: Table, needs_order: bool = False) -> DataFrame:
+        """Read an input table as a stream; all uses within one query see the same batches.
+
+        The files of a Parquet table need not be in arrival order. A job that ``needs_order``
+        therefore takes all that are present in one batch, unless the options set a limit.
+        """
         if table not in self._streams:
-            stream = self._open(table)
+            stream = self._open(table, needs_order)
             if self.options.wall_clock and "arrived_at" in table.columns:
                 stream = stream.withColumn("arrived_at", F.current_timestamp())
             self._streams[table] = stream
@@ -87,37 +98,42 @@ class StreamJob:
             ticks = ticks.union(beats.select(F.current_timestamp()))
         return ticks
 
-    def with_clock(self, stream: DataFrame) -> DataFrame:
-        """Let ``arrived_at`` drive the watermark, and so close the windows built on it."""
-        return watermarked(stream, self.ticks(), self.options.clock_tolerance_ms, keep=F.lit(True))
+    def watermark_ms(self, name: str, batch_id: int) -> int:
+        """Return the watermark under which the query ``name`` ran, or is running, a micro-batch."""
+        return logged_watermark_ms(self.spark, f"{self._checkpoints}/{name}", batch_id)
 
-    def append_table(self, name: str, schema: Schema) -> AppendTable:
+    def append_table(self, name: str, schema: Schema, file_format: str = "parquet") -> AppendTable:
         """Open an output that ``each_batch`` appends to."""
-        return AppendTable(self.spark, self.path(name), _struct(schema))
+        return AppendTable(self.spark, self.path(name), _struct(schema), file_format)
 
     def keyed_table(
-        self, name: str, schema: Schema, keys: Sequence[str], partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        schema: Schema,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        lookup_by: Sequence[str] | None = None,
     ) -> KeyedTable:
         """Open an output, or a table of carried state, that ``each_batch`` keeps current."""
-        return KeyedTable(self.spark, self.path(name), _struct(schema), keys, partition_by)
+        layout = keys, partition_by, lookup_by
+        return KeyedTable(self.spark, self.path(name), _struct(schema), *layout)
 
     def snapshot_table(self, name: str, schema: Schema) -> SnapshotTable:
         """Open a small table of carried state that ``each_batch`` replaces as a whole."""
         return SnapshotTable(self.spark, self.path(name), _struct(schema))
 
-    def outbox(self, name: str, schema: Schema, key: Column) -> Outbox:
-        """Open an output whose column ``message`` is also published to the job's topic."""
-        topic = open_topic(self.spark, self.options.topic or self.path("topic"))
-        return Outbox(self.append_table(name, schema), topic, key)
+    def topic(self) -> KafkaTopic | AppendTable:
+        """Open the topic that the job publishes rows of ``key`` and ``value`` to."""
+        address = self.options.topic or self.path("topic")
+        return open_topic(self.spark, address, self.options.client_properties)
 
-    def append(self, name: str, stream: DataFrame, file_format: str = "parquet") -> FileOutput:
+    def append(self, name: str, stream: DataFrame) -> None:
         """Write each row of a stream exactly once to the folder ``name``."""
-        self._add(name, stream.writeStream.format(file_format).option("path", self.path(name)))
-        return FileOutput(self.spark, self.path(name), file_format, _struct(stream.schema))
+        self._add(name, stream.writeStream.format("parquet").option("path", self.path(name)))
 
     def upsert(self, name: str, totals: DataFrame, keys: Sequence[str]) -> KeyedTable:
         """Keep the table ``name`` equal to a streaming aggregation, writing only changed rows."""
-        table = self.keyed_table(name, totals.schema, keys)
+        table = self.keyed_table(name, totals.schema, keys, lookup_by=[])
         self._add(name, totals.writeStream.outputMode("update").foreachBatch(table.upsert))
         return table
 
@@ -141,12 +157,15 @@ class StreamJob:
         signal = f"{self._end_signals}/signal"
         closes_windows = self._has_windows and self._until is Until.END_OF_INPUT
         if closes_windows and not files.exists(self.spark, signal):
-            if self.options.batch_limit:
-                # With limited batches the signal would overtake the input that is still waiting.
-                run_queries(self.spark, self._writers, self._checkpoints, follow=False)
+            if self._may_take_batches:
+                # The signal would overtake the input that is still waiting.
+                self._run_queries(follow=False)
             files.write_note(self.spark, signal, "end of input\n")
-        follow = self._until is Until.STOPPED
-        run_queries(self.spark, self._writers, self._checkpoints, follow)
+        self._run_queries(follow=self._until is Until.STOPPED)
+
+    def _run_queries(self, follow: bool) -> None:
+        partitions = self.options.state_partitions
+        run_queries(self.spark, self._writers, self._checkpoints, follow, partitions)
 
     def _claim_output(self, parameters: dict[str, float]) -> None:
         identity, note = {"job": self._name, **parameters}, self.path("_job.json")
@@ -167,39 +186,41 @@ class StreamJob:
         writer = writer.queryName(f"{self._name}.{name}.{uuid.uuid4().hex[:8]}")
         self._writers.append(writer.option("checkpointLocation", f"{self._checkpoints}/{name}"))
 
-    def _open(self, table: Table) -> DataFrame:
-        location = locate(self.spark, self._source, table)
-        from_latest, limit = self.options.from_latest, self.options.batch_limit
+    def _open(self, table: Table, needs_order: bool) -> DataFrame:
+        location, options = locate(self.spark, self._source, table), self.options
+        cores = self.spark.sparkContext.defaultParallelism
+        size = options.batch_bytes or cores * BATCH_BYTES_PER_CORE
         if location.format is Format.KAFKA:
-            return kafka.follow(self.spark, location.address, table, from_latest, limit)
-        stream = read_stream(self.spark, location, table, limit)
-        return self._skip_backlog(stream, table) if from_latest and table in TOPICS else stream
-
-    def _skip_backlog(self, stream: DataFrame, table: Table) -> DataFrame:
-        """Keep the messages after the last one that a topic folder held at the first start."""
-        position = "struct(unix_micros(arrived_at) AS micros, msg_id)"
-        note = f"{self._checkpoints}/{table.name}.start"
-        if not files.exists(self.spark, note):
-            backlog = read_table(self.spark, self._source, table)
-            (newest,) = backlog.selectExpr(f"max({position})").first()
-            files.write_note(self.spark, note, json.dumps(newest))
-        newest = json.loads(files.read_note(self.spark, note))
-        if newest is None:
-            return stream
-        micros, msg_id = newest
-        return stream.where(f"{position} > struct({micros}L AS micros, {msg_id}L AS msg_id)")
-
-
-class FileOutput:
-    """A folder written by Spark's streaming file sink."""
-
-    def __init__(self, spark: SparkSession, path: str, file_format: str, schema: StructType):
-        self._reader = spark.read.format(file_format).schema(schema)
-        self._path = path
-
-    def read(self) -> DataFrame:
-        """Return the committed rows."""
-        return self._reader.load(self._path)
+            return self._subscribe(location, table, options.batch_limit or size // _MESSAGE_BYTES + 1)
+
+        limits = {"maxBytesPerTrigger": size}
+        if options.batch_limit:
+            limits = {"maxFilesPerTrigger": options.batch_limit}
+        elif needs_order and location.format is Format.PARQUET and not options.batch_bytes:
+            limits = {}
+        if options.batch_limit or not files.is_smaller(self.spark, location.address, size):
+            self._may_take_batches = True
+        backlog = self._backlog(location, table) if options.from_latest and table in TOPICS else None
+        return read_stream(self.spark, location, table, limits, backlog)
+
+    def _subscribe(self, location: Location, table: Table, limit: int) -> DataFrame:
+        self._may_take_batches = True
+        start = "latest" if self.options.from_latest else "earliest"
+        reader = self.spark.readStream.options(startingOffsets=start, maxOffsetsPerTrigger=limit)
+        properties = self.options.client_properties
+        messages = kafka.read_messages(self.spark, reader, location.address, table, properties)
+        rows, undecodable = kafka.split_undecodable(messages, table)
+        if undecodable is not None:
+            self.append(f"quarantine/{table.name}", undecodable)
+        return rows
+
+    def _backlog(self, location: Location, table: Table) -> DataFrame:
+        """Return the files that a topic folder held at the job's first start."""
+        noted = f"{self._checkpoints}/{table.name}.backlog"
+        if not files.exists(self.spark, noted):
+            with files.staged(self.spark, noted) as staging:
+                list_files(self.spark, location, table).write.parquet(staging)
+        return self.spark.read.schema("file_path string").parquet(noted)
 
 
 def _struct(schema: Schema) -> StructType:

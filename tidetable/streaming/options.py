@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import enum
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 
 class Until(enum.Enum):
@@ -27,16 +28,21 @@ class StreamOptions:
         until: When to stop. By default a job with an output folder can be resumed, so it stops
             when caught up; one without is a one-off and treats its input as complete.
         poll_interval_ms: How often a following job looks for new input.
-        batch_limit: The most files, or Kafka messages, in one micro-batch. Files are taken
-            oldest first, so set it only if that is also the arrival order of their rows.
+        batch_limit: The most files, or Kafka messages, in one micro-batch.
         from_latest: On its first start, skip the messages that a topic already holds.
         wall_clock: Let records arrive when their micro-batch starts, instead of when the broker
             or the file system took them. No record can then miss its window, and a following
             job closes windows while its input is quiet, but a replay gives other results.
-        clock_tolerance_ms: How far arrival times may run backwards between micro-batches, as
-            they do between the brokers of a topic. Windows close this much later.
+        clock_tolerance_ms: How long windows wait for arrival times that run backwards, as they
+            do between the brokers of a topic. A record that comes later adds a further row.
         topic: Where a publishing job sends its messages: a ``kafka://`` address or a new folder.
             By default, the folder ``topic`` in the job's output.
+        batch_bytes: Without ``batch_limit``, about the most input of one source in a micro-batch.
+            By default 128 MB per core. Whatever is left comes in the next ones.
+        state_partitions: Into how many parts Spark splits the job's state, for the life of its
+            output folder. By default the session's shuffle partitions if set, or one per core.
+        client_properties: Properties of Kafka consumers and producers, such as
+            ``security.protocol``. They are never stored with the job.
     """
 
     until: Until | None = None
@@ -46,3 +52,6 @@ class StreamOptions:
     wall_clock: bool = False
     clock_tolerance_ms: int = 1_000
     topic: str | None = None
+    batch_bytes: int | None = None
+    state_partitions: int | None = None
+    client_properties: Mapping[str, str] = field(default_factory=dict, repr=False)

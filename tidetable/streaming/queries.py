@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -16,15 +17,13 @@ _MIN_STATE_PARTITIONS = 8
 _SETTINGS_LOCK = threading.Lock()
 
 # Used unless the session says otherwise. State lives on disk instead of the heap and is saved as
-# a change log, a busy user's records are merged into sessions before the shuffle, and a cached
-# micro-batch is too short-lived to be worth compressing.
+# a change log, and a cached micro-batch is too short-lived to be worth compressing.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 # Used, on the same terms, for checkpoints on a disk or a mounted share. Renames are atomic and
@@ -36,66 +35,54 @@ LOCAL_CHECKPOINT_DEFAULTS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
-# Used always: windows close when the slowest clock has passed them, even if no more rows come.
+# Used always: windows close when the slowest clock has passed them, even if no more rows come, and
+# take records until the batch that emits them.
 STREAM_REQUIREMENTS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "true",
 }
 
 
-class ArrivalOrderError(RuntimeError):
-    """Records came with an arrival time whose window had already closed, and were not counted."""
-
-    def __init__(self, query: str, batch_id: int):
-        super().__init__(
-            f"batch {batch_id} of {query} held records for closed windows: they came after the "
-            "end of input, or further out of arrival order than clock_tolerance_ms allows"
-        )
-
-
 def run_queries(
-    spark: SparkSession, writers: Sequence[DataStreamWriter], checkpoints: str, follow: bool
+    spark: SparkSession,
+    writers: Sequence[DataStreamWriter],
+    checkpoints: str,
+    follow: bool,
+    state_partitions: int | None = None,
 ) -> None:
     """Run queries until all have caught up or, when following, until one of them is stopped.
 
     If one fails, the others are stopped and its error is raised.
     """
     queries: list[StreamingQuery] = []
+    required = dict(STREAM_REQUIREMENTS)
+    if state_partitions:
+        required["spark.sql.shuffle.partitions"] = str(state_partitions)
     try:
-        with _stream_settings(spark, checkpoints):
+        with _stream_settings(spark, checkpoints, required):
             for writer in writers:
                 queries.append(writer.start())
-        watches = [_Watch(query) for query in queries]
-        keeps_running = all if follow else any
-        while keeps_running([watch.is_running() for watch in watches]):
+        is_over = any if follow else all
+        while not is_over([query.awaitTermination(_CHECK_SECONDS) for query in queries]):
             pass
     finally:
         for query in queries:
             query.stop()
 
 
-class _Watch:
-    """Follows a query's progress, to raise if it fails or silently leaves out records."""
-
-    def __init__(self, query: StreamingQuery):
-        self._query = query
-        self._checked_batch = -1
-
-    def is_running(self) -> bool:
-        """Wait a moment, and check the batches that have finished since the last call."""
-        has_ended = self._query.awaitTermination(_CHECK_SECONDS)
-        last = self._query.lastProgress
-        if last and last.stateOperators:
-            has_skipped = last.batchId > self._checked_batch + 1
-            for progress in self._query.recentProgress if has_skipped else [last]:
-                if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                    raise ArrivalOrderError(self._query.name, progress.batchId)
-            self._checked_batch = last.batchId
-        return not has_ended
+def logged_watermark_ms(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
+    """Return the watermark that Spark wrote to a query's offset log before running a batch."""
+    if batch_id < 0:
+        return 0
+    _version, metadata, *_ = files.read_note(spark, f"{checkpoint}/offsets/{batch_id}").splitlines()
+    return json.loads(metadata)["batchWatermarkMs"]
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession, checkpoints: str) -> Iterator[None]:
+def _stream_settings(
+    spark: SparkSession, checkpoints: str, required: dict[str, str]
+) -> Iterator[None]:
     """Apply the stream settings just while queries start; each query keeps its own copy."""
     defaults = dict(STREAM_DEFAULTS)
     if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
@@ -105,9 +92,9 @@ def _stream_settings(spark: SparkSession, checkpoints: str) -> Iterator[None]:
     if files.is_local(spark, checkpoints):
         defaults |= LOCAL_CHECKPOINT_DEFAULTS
     with _SETTINGS_LOCK:
-        own = {name: spark.conf.get(name, None) for name in defaults | STREAM_REQUIREMENTS}
+        own = {name: spark.conf.get(name, None) for name in defaults | required}
         unset = {name: value for name, value in defaults.items() if own[name] is None}
-        changes = unset | STREAM_REQUIREMENTS
+        changes = unset | required
         for name, value in changes.items():
             spark.conf.set(name, value)
         try:

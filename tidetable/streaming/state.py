@@ -1,4 +1,4 @@
-"""State per key, carried from one micro-batch to the next in a keyed table.
+"""Results that depend on a key's earlier rows, kept up from one micro-batch to the next.
 
 Spark's arbitrary-state operators hand all of a key's rows in a batch to one task, unordered.
 Here the stored row of a key simply goes in front of its new rows, and the batch operators do the
@@ -7,8 +7,9 @@ rest, so one busy key is spread over many tasks and no row passes through Python
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from tidetable.operators.joins import join_groups
 from tidetable.operators.ordered import KeyedOrder
 from tidetable.operators.ranking import first_per_group
-from tidetable.session import meanwhile
-from tidetable.sinks.batch_tables import KeyedTable
+from tidetable.session import cached, meanwhile
+from tidetable.sinks.batch_tables import IS_REVISION, KeyedTable
+from tidetable.sources.tables import field_types
+from tidetable.streaming.job import StreamJob
 
-_IS_NEW = "_is_new"
+_IS_ROW = "_is_step"
 
 
 def add_totals(
@@ -31,65 +34,108 @@ def add_totals(
         table.upsert(_sums(table, added.unionByName(stored)), batch_id, remove_if)
 
 
-def add_first_occurrences(
-    table: KeyedTable, batch: DataFrame, batch_id: int, order: Sequence[str]
-) -> None:
-    """Insert the first row by ``order`` of every key that the table does not hold yet.
+class Steps(ABC):
+    """Takes each key's rows in the order of some columns, whatever batches they come in.
 
-    ``dropDuplicates`` would keep any one of a batch's copies, and hold every key ever seen in
-    the state store. Here the table is the state, and only the partitions concerned are read.
+    ``state`` holds each key's values after its last row. Every row is also filed with the values
+    before it, so when a batch brings a row that belongs earlier, the rows that overtook it are
+    worked out again from there. They are handed on a second time, marked ``is_revision``.
     """
-    firsts = first_per_group(batch, table.keys, order)
-    with table.stored_for(firsts, batch_id) as stored:
-        table.upsert(join_groups(firsts, stored, table.keys, "left_anti"), batch_id)
 
+    def __init__(self, job: StreamJob, state: KeyedTable, order_schema: str):
+        self._state, self._order = state, list(field_types(order_schema))
+        self._identity = [*self._order, *state.keys]
+        keys = ", ".join(state.schema[name].simpleString() for name in state.keys)
+        values = f"struct<{', '.join(state.schema[name].simpleString() for name in state.values)}>"
+        schema = f"{order_schema}, {keys.replace(':', ' ')}, own {values}, before {values}"
+        self._filed = job.keyed_table("state/steps", schema, self._identity, lookup_by=[])
+
+    @contextmanager
+    def take(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Yield a batch's rows and the revised ones, and bring the tables up to date meanwhile.
+
+        A row with the key and place of an earlier one replaces it.
+        """
+        state = self._state
+        rows = batch.select(*self._identity, *state.values, F.lit(False).alias(IS_REVISION))
+        with state.stored_for(rows, batch_id) as seeds, ExitStack() as stack:
+            if self._filed.has_batches(before=batch_id):
+                ahead = stack.enter_context(cached(self._ahead_of(rows, batch_id)))
+                if ahead.count():
+                    rows, seeds = self._rewind(rows, seeds, ahead)
+            own = {_IS_ROW: F.lit(True), "own": F.struct(*state.values)}
+            seeded = rows.withColumns(own).unionByName(
+                seeds.withColumn(_IS_ROW, F.lit(False)), allowMissingColumns=True
+            )
+            with meanwhile(batch.sparkSession, lambda: self._save(seeded, batch_id)):
+                order = KeyedOrder(seeded, state.keys, [_IS_ROW, *self._order])
+                steps = stack.enter_context(cached(self._scan(order, seeded).where(_IS_ROW)))
+                with meanwhile(batch.sparkSession, lambda: self._filed.upsert(steps, batch_id)):
+                    yield steps
+
+    @abstractmethod
+    def _scan(self, order: KeyedOrder, rows: DataFrame) -> DataFrame:
+        """Add each row's results, and the struct ``before`` with its key's values until then."""
+
+    @abstractmethod
+    def _save(self, rows: DataFrame, batch_id: int) -> None:
+        """Store each key's values after its last row."""
+
+    def _ahead_of(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Return the filed rows that do not come before all of their key's new rows."""
+        time, place, keys = self._order[0], F.struct(*self._order), self._state.keys
+        (earliest,) = rows.agg(F.min(F.unix_micros(time))).first()
+        since = F.col(time) >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
+        starts = rows.groupBy(keys).agg(F.min(place).alias("_start"))
+        recent = self._filed.read(before=batch_id).where(since)
+        return join_groups(recent, starts, keys).where(place >= F.col("_start"))
+
+    def _rewind(
+        self, rows: DataFrame, seeds: DataFrame, ahead: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """Put the rows that went ahead among the new ones, and set their keys' values back."""
+        keys = self._state.keys
+        again = ahead.select(*self._identity, "own.*", F.lit(True).alias(IS_REVISION))
+        newest = (F.min_by(name, IS_REVISION).alias(name) for name in self._state.values)
+        rows = rows.unionByName(again).groupBy(self._identity)
+        set_back = first_per_group(ahead, keys, self._order).select(*keys, "before.*")
+        return (
+            rows.agg(*newest, F.max(IS_REVISION).alias(IS_REVISION)),
+            join_groups(seeds, set_back, keys, "left_anti").unionByName(set_back),
+        )
+
+
+class RunningTotals(Steps):
+    """Replaces increments by their running sums; ``NAME_before`` is a sum without the row."""
+
+    def _scan(self, order: KeyedOrder, rows: DataFrame) -> DataFrame:
+        names = self._state.values
+        summed = order.running(rows, **{name: (F.sum, F.col(name)) for name in names})
+        return summed.withColumn("before", F.struct([summed[f"{x}_before"].alias(x) for x in names]))
+
+    def _save(self, rows: DataFrame, batch_id: int) -> None:
+        self._state.upsert(_sums(self._state, rows), batch_id)
+
+
+class PreviousValues(Steps):
+    """Adds ``previous_NAME``. A key whose last row meets ``forget_if`` leaves the state."""
+
+    def __init__(
+        self, job: StreamJob, state: KeyedTable, order_schema: str, forget_if: Column | None = None
+    ):
+        super().__init__(job, state, order_schema)
+        self._forget_if = forget_if
 
-@contextmanager
-def running_totals(
-    state: KeyedTable, batch: DataFrame, batch_id: int, order: Sequence[str]
-) -> Iterator[DataFrame]:
-    """Yield the batch with its increments replaced by running sums per key over the stream.
+    def _scan(self, order: KeyedOrder, rows: DataFrame) -> DataFrame:
+        names = {f"previous_{name}": name for name in self._state.values}
+        linked = order.previous(rows, **names)
+        return linked.withColumn("before", F.struct([linked[x].alias(names[x]) for x in names]))
 
-    The sums are the value columns of ``state``, which is brought up to date while the block runs.
-    ``NAME_before`` is a sum without the row itself.
-    """
-    with state.stored_for(batch, batch_id) as stored:
-        rows = _after_stored(batch, stored)
-        with meanwhile(batch.sparkSession, lambda: state.upsert(_sums(state, rows), batch_id)):
-            scan = KeyedOrder(rows, state.keys, [_IS_NEW, *order])
-            summed = scan.running(rows, **{name: (F.sum, F.col(name)) for name in state.values})
-            yield summed.where(_IS_NEW).drop(_IS_NEW)
-
-
-@contextmanager
-def previous_values(
-    state: KeyedTable,
-    batch: DataFrame,
-    batch_id: int,
-    order: Sequence[str],
-    forget_if: Column | None = None,
-) -> Iterator[DataFrame]:
-    """Yield the batch with ``previous_NAME`` from each key's preceding row in the stream.
-
-    The names are the value columns of ``state``, which is brought up to date while the block
-    runs. A key whose last row in the batch meets ``forget_if`` is dropped from it.
-    """
-    last_rows = first_per_group(batch, state.keys, [F.desc(name) for name in order])
-    with (
-        state.stored_for(batch, batch_id) as stored,
-        meanwhile(batch.sparkSession, lambda: state.upsert(last_rows, batch_id, forget_if)),
-    ):
-        rows = _after_stored(batch, stored)
-        scan = KeyedOrder(rows, state.keys, [_IS_NEW, *order])
-        linked = scan.previous(rows, **{f"previous_{name}": name for name in state.values})
-        yield linked.where(_IS_NEW).drop(_IS_NEW)
+    def _save(self, rows: DataFrame, batch_id: int) -> None:
+        latest_first = [F.desc(name) for name in self._order]
+        last_rows = first_per_group(rows.where(_IS_ROW), self._state.keys, latest_first)
+        self._state.upsert(last_rows, batch_id, self._forget_if)
 
 
 def _sums(table: KeyedTable, rows: DataFrame) -> DataFrame:
     return rows.groupBy(table.keys).agg(*(F.sum(name).alias(name) for name in table.values))
-
-
-def _after_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    return batch.withColumn(_IS_NEW, F.lit(True)).unionByName(
-        stored.withColumn(_IS_NEW, F.lit(False)), allowMissingColumns=True
-    )

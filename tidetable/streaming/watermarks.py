@@ -20,11 +20,11 @@ from tidetable.operators.ordered import KeyedOrder
 from tidetable.session import cached, meanwhile
 from tidetable.sources.tables import Table
 from tidetable.streaming.job import StreamJob
-from tidetable.streaming.windows import time_window, watermarked
+from tidetable.streaming.windows import ArrivalWindows, watermarked
 
 
-@dataclass(frozen=True)
-class ClockedEventWindows:
+@dataclass(frozen=True, kw_only=True)
+class ClockedEventWindows(ArrivalWindows):
     """Tumbling windows of event time that are closed by the arrival clock.
 
     The watermark moves every ``tick_ms`` of arrival time, to that tick minus ``grace_ms``. A
@@ -32,13 +32,12 @@ class ClockedEventWindows:
     whose clock runs ahead cannot make other records late.
     """
 
-    width_ms: int
     tick_ms: int
     grace_ms: int
 
-    def window(self) -> Column:
-        """Return the window to group the records of ``on_time`` by."""
-        return time_window("event_time", self.width_ms)
+    def window(self, column: str = "event_time") -> Column:
+        """Return the window to group on-time records by."""
+        return super().window(column)
 
     def is_late(self) -> Column:
         """Tell whether a record's window had closed when it arrived."""
@@ -53,7 +52,7 @@ class ClockedEventWindows:
             }
         )
 
-    def on_time(self, job: StreamJob, records: DataFrame, table: Table) -> DataFrame:
+    def clocked(self, job: StreamJob, records: DataFrame, table: Table) -> DataFrame:
         """Keep the records, from ``table``, that are not late, with a watermarked ``event_time``.
 
         Spark's watermark follows the greatest event time, which one bad clock can push years
@@ -69,6 +68,16 @@ class ClockedEventWindows:
         brake = watermarked(arrivals, ticks, job.options.clock_tolerance_ms, keep=F.lit(False))
         return timed.unionByName(brake, allowMissingColumns=True)
 
+    def may_straggle(self, watermark_ms: int) -> Column:
+        """Tell whether a record arrived under an earlier watermark than the stream has reached."""
+        return self._watermark_ms() < watermark_ms
+
+    def stragglers(self, records: DataFrame, watermark_ms: int) -> DataFrame:
+        """Keep the records that arrived on time, but were read after their window had closed."""
+        is_closed = window_end_ms(F.col("event_ms"), self.width_ms) <= watermark_ms
+        missed = records.where(is_closed & ~self.is_late())
+        return missed.withColumn("event_time", F.timestamp_millis("event_ms"))
+
     def _watermark_ms(self) -> Column:
         return floor_to(F.unix_millis("arrived_at"), self.tick_ms) - self.grace_ms
 

@@ -1,73 +1,70 @@
-"""Pair the rows of two streams that share a key and a window of arrival time.
+"""Pair the records of two feeds that share a key and a window of arrival time.
 
-Spark's stream-stream join puts every row into the state store, and all rows of a key into one
-task. But most windows open and close within one micro-batch. So each batch is joined like two
-tables, and only the rows of the windows that are still open wait for the next one.
+Spark's stream-stream join gives all rows of a key to one task, and forgets a row once the
+watermark passes it. Here both sides are filed in a table by window. A micro-batch is joined with
+itself and with the filed rows of the windows that it mentions, however long ago those were.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidetable.functions.numbers import floor_to
+from tidetable.functions.times import utc_day
 from tidetable.operators.joins import join_spread
 from tidetable.session import meanwhile
 from tidetable.sinks.batch_tables import AppendTable
+from tidetable.streaming.feeds import Feed
 from tidetable.streaming.job import StreamJob
-from tidetable.streaming.queries import ArrivalOrderError
 
 
 def window_join(
-    job: StreamJob, name: str, left: DataFrame, right: DataFrame, key: str, width_ms: int
+    job: StreamJob, name: str, left: Feed, right: Feed, key: str, width_ms: int
 ) -> AppendTable:
-    """Append each pair to the output ``name`` as soon as both of its rows have arrived.
+    """Append each pair to the output ``name`` as soon as both of its records have arrived.
 
-    The streams have only ``key`` and ``arrived_at`` in common. A pair holds their other columns,
-    the key and ``window_start``.
+    A pair holds the ids of the two, which are their tables' first columns, the text column
+    ``key`` and ``window_start``.
     """
-    left_only, right_only = (side.drop(key, "arrived_at").columns for side in (left, right))
-
-    def tagged(side: DataFrame, is_left: bool) -> DataFrame:
-        arrived_ms = F.unix_millis("arrived_at")
-        return side.withColumns({"is_left": F.lit(is_left), "arrived_ms": arrived_ms})
-
-    both = (
-        tagged(left, True)
-        .unionByName(tagged(right, False), allowMissingColumns=True)
-        .withColumn("window_start", F.timestamp_millis(floor_to(F.col("arrived_ms"), width_ms)))
-        .drop("arrived_at")
+    left_id, right_id = left.table.columns[0], right.table.columns[0]
+    cell, cell_schema = [key, "window_start"], f"{key} string, window_start timestamp"
+    pairs = job.append_table(name, f"{left_id} bigint, {right_id} bigint, {cell_schema}")
+    filed = job.keyed_table(
+        f"state/{name}",
+        f"is_left boolean, id bigint, {cell_schema}, day date",
+        keys=["is_left", "id", "window_start", "day"],
+        partition_by=["day"],
+        lookup_by=["window_start"],
     )
-    cell = [key, "window_start"]
-    waiting = job.snapshot_table(f"state/{name}", both.schema)
-    pairs = job.append_table(name, both.select(*left_only, *right_only, *cell).schema)
 
-    def open_from(among: str) -> Column:
-        """Return where the open windows begin; null until both streams have shown their clock."""
-        left_ms = F.expr(f"max(arrived_ms) FILTER (WHERE {among} AND is_left)")
-        right_ms = F.expr(f"max(arrived_ms) FILTER (WHERE {among} AND NOT is_left)")
-        slower_ms = F.when(left_ms < right_ms, left_ms).when(left_ms >= right_ms, right_ms)
-        return floor_to(slower_ms - job.options.clock_tolerance_ms, width_ms)
+    def in_cells(records: DataFrame, id_column: str, is_left: bool) -> DataFrame:
+        start_ms = floor_to(F.unix_millis("arrived_at"), width_ms)
+        placed = [F.lit(is_left), id_column, key, F.timestamp_millis(start_ms), utc_day(start_ms)]
+        return records.select(placed).toDF("is_left", "id", *cell, "day")
 
-    # Each stream's latest row is always among the waiting ones, so they carry the clocks too.
-    is_too_late = F.expr("min(arrived_ms) FILTER (WHERE is_new)") < open_from("NOT is_new")
-    next_open_from = open_from("true")
-
-    def pair_up(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("is_new", F.lit(True)).unionByName(
-            waiting.read(before=batch_id).withColumn("is_new", F.lit(False))
-        )
-        too_late, first_open_ms = rows.agg(is_too_late, next_open_from).first()
-        if too_late:
-            raise ArrivalOrderError(name, batch_id)
-        still_open = rows if first_open_ms is None else rows.where(f"arrived_ms >= {first_open_ms}")
-        with meanwhile(job.spark, lambda: waiting.replace(still_open, batch_id)):
+    def pair_up(new: DataFrame, batch_id: int) -> None:
+        with (
+            filed.stored_for(new, batch_id) as old,
+            meanwhile(job.spark, lambda: filed.upsert(new, batch_id)),
+        ):
+            rows = new.selectExpr("*", "true AS is_new").union(old.selectExpr("*", "false"))
             joined = join_spread(
-                rows.where("is_left").selectExpr(*cell, *left_only, "is_new AS new_left"),
-                rows.where("NOT is_left").selectExpr(*cell, *right_only, "is_new AS new_right"),
+                rows.where("is_left").selectExpr(*cell, f"id AS {left_id}", "is_new AS new_left"),
+                rows.where("NOT is_left").selectExpr(*cell, f"id AS {right_id}", "is_new"),
                 cell,
             )
-            pairs.append(joined.where("new_left OR new_right"), batch_id)
+            pairs.append(joined.where("new_left OR is_new"), batch_id)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        sides = [batch.dropna(subset=side).select(f"{side}.*") for side in ("left", "right")]
+        with (
+            left.sort_out(job, sides[0], batch_id, [key]) as lefts,
+            right.sort_out(job, sides[1], batch_id, [key]) as rights,
+        ):
+            pair_up(in_cells(lefts, left_id, True).union(in_cells(rights, right_id, False)), batch_id)
 
-    job.each_batch(name, both, pair_up)
+    lefts = left.raw(job).select(F.struct("*").alias("left"))
+    rights = right.raw(job).select(F.struct("*").alias("right"))
+    job.each_batch(name, lefts.unionByName(rights, allowMissingColumns=True), process)
     return pairs

@@ -1,14 +1,36 @@
-"""Time windows, aggregates in them, and the watermark that closes them."""
+"""Aggregates in time windows, emitted as the windows close, without losing any record.
+
+Spark's watermark and state store close the windows. Spark drops a *straggler*, a record whose
+window has closed, so the same query also passes its input through untouched. Before a micro-batch
+commits, its stragglers are stored whole, and their totals follow as a further row of each window.
+All aggregates are sums, minima or maxima, so the rows of a window merge into its exact result.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The latest time that a clock can show: the start of the year 9999.
-END_OF_TIME = "TIMESTAMP_LTZ '9999-01-01 00:00:00Z'"
+from tidetable.operators.joins import join_groups
+from tidetable.operators.ordered import Fold
+from tidetable.session import cached, meanwhile
+from tidetable.sources.tables import Table
+from tidetable.streaming.feeds import Feed
+from tidetable.streaming.job import END_OF_TIME, BatchHandler, StreamJob
+
+Transform = Callable[[DataFrame], DataFrame]
+
+_QUERY, _CLOSED = "windows", "_closed"
+
+
+def count() -> Fold:
+    """Return the fold that counts records."""
+    return F.sum, F.lit(1)
 
 
 def watermarked(rows: DataFrame, ticks: DataFrame, delay_ms: int, keep: Column) -> DataFrame:
@@ -23,15 +45,158 @@ def watermarked(rows: DataFrame, ticks: DataFrame, delay_ms: int, keep: Column)
     return both.withWatermark(column, f"{delay_ms} milliseconds").where(is_kept).drop("_keep")
 
 
-def time_window(column: str, width_ms: int, slide_ms: int | None = None) -> Column:
-    """Return epoch-aligned windows of a timestamp: tumbling, or starting every ``slide_ms``."""
-    return F.window(column, f"{width_ms} milliseconds", f"{slide_ms or width_ms} milliseconds")
-
-
 def per_window(
-    rows: DataFrame, window: Column, keys: Sequence[str] = (), **aggregates: Column
+    rows: DataFrame, window: Column, keys: Sequence[str], folds: Mapping[str, Fold]
 ) -> DataFrame:
     """Aggregate by a time window and keys; the result opens with the window's two bounds."""
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    named = [aggregate(value).alias(name) for name, (aggregate, value) in folds.items()]
     bounds = ["window.start AS window_start", "window.end AS window_end"]
-    return rows.groupBy(window, *keys).agg(*named).selectExpr(*bounds, *keys, *aggregates)
+    totals = rows.select("*", window).groupBy("window", *keys).agg(*named)
+    return totals.selectExpr(*bounds, *keys, *folds)
+
+
+@dataclass(frozen=True)
+class ArrivalWindows:
+    """Epoch-aligned windows of arrival time: tumbling, or starting every ``slide_ms``."""
+
+    width_ms: int
+    slide_ms: int | None = None
+
+    def window(self, column: str = "arrived_at") -> Column:
+        """Return the windows to group records by."""
+        lengths = (self.width_ms, self.slide_ms or self.width_ms)
+        return F.window(column, *(f"{length} milliseconds" for length in lengths))
+
+    def clocked(self, job: StreamJob, records: DataFrame, table: Table) -> DataFrame:
+        """Give a stream of records, read from ``table``, the watermark that closes the windows."""
+        return watermarked(records, job.ticks(), job.options.clock_tolerance_ms, keep=F.lit(True))
+
+    def may_straggle(self, watermark_ms: int) -> Column:
+        """Tell by ``arrived_at`` alone whether a record can have a window that is closed."""
+        slide_ms = self.slide_ms or self.width_ms
+        last_closed_end = watermark_ms - (watermark_ms - self.width_ms) % slide_ms
+        return F.unix_millis("arrived_at") < last_closed_end
+
+    def stragglers(self, records: DataFrame, watermark_ms: int) -> DataFrame:
+        """Keep the records of a batch that have a window which ends by the watermark."""
+        return records.where(self.may_straggle(watermark_ms))
+
+
+class WindowedStream:
+    """The folds of a feed's or typed topic's records by window and keys; a job can have one.
+
+    ``only`` selects the records, and keys may be ``derived`` from them. With a ``view``, the
+    records that enter the windows are also published under that name, with the given columns.
+    """
+
+    def __init__(
+        self,
+        job: StreamJob,
+        source: Feed | Table,
+        windows: ArrivalWindows,
+        keys: Sequence[str],
+        folds: Mapping[str, Fold],
+        only: Column | None = None,
+        derived: Mapping[str, Column] | None = None,
+        view: tuple[str, Sequence[str]] | None = None,
+    ):
+        self._job, self._windows = job, windows
+        self._only, self._derived = F.lit(True) if only is None else only, dict(derived or {})
+        self._keys, self._folds = list(keys), folds
+        self._feed = source if isinstance(source, Feed) else None
+        self._raw = self._feed.raw(job) if self._feed else job.read(source)
+        records = self._feed.stream(job) if self._feed else self._raw
+        self._stragglers = job.append_table("stragglers", records.schema)
+        table = self._feed.table if self._feed else source
+        clocked = windows.clocked(job, records.where(self._only), table)
+        if view:
+            clocked.select(*view[1]).createOrReplaceTempView(view[0])
+            clocked = job.spark.table(view[0])
+        self._closed = self._aggregate(clocked)
+
+    @property
+    def has_stragglers(self) -> bool:
+        """Whether any window may have been given more than one row."""
+        return bool(self._stragglers.batch_ids())
+
+    def closed_until_ms(self, batch_id: int) -> int:
+        """Return the latest window end that is closed once a micro-batch has run."""
+        return self._job.watermark_ms(_QUERY, batch_id)
+
+    def each_batch(self, on_rows: BatchHandler, on_records: BatchHandler | None = None) -> None:
+        """Hand over the rows of closed windows whenever the clock moves, and perhaps all records."""
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            watermark_ms = self.closed_until_ms(batch_id - 1)
+            is_closed, may_straggle = F.isnotnull(_CLOSED), self._windows.may_straggle(watermark_ms)
+            if not (self._feed or on_records):
+                batch = batch.where(is_closed | may_straggle)
+            with cached(batch), ExitStack() as stack:
+                has_closed, is_disordered = batch.agg(F.max(is_closed), F.max(may_straggle)).first()
+                rows = batch.where(is_closed).select(f"{_CLOSED}.*")
+                records = batch.where(~is_closed).drop(_CLOSED)
+                if self._feed:
+                    fields = None if on_records or is_disordered else ()
+                    sorting = self._feed.sort_out(self._job, records, batch_id, fields)
+                    records = stack.enter_context(sorting)
+                if on_records:
+                    hand_over = partial(on_records, records, batch_id)
+                    stack.enter_context(meanwhile(self._job.spark, hand_over))
+                if is_disordered:
+                    rows = rows.union(self._catch_up(records, watermark_ms, batch_id))
+                if has_closed or is_disordered or self.closed_until_ms(batch_id) > watermark_ms:
+                    on_rows(rows, batch_id)
+
+        closed = self._closed.select(F.struct("*").alias(_CLOSED))
+        both = closed.unionByName(self._raw, allowMissingColumns=True)
+        self._job.each_batch(_QUERY, both, process, cache=False)
+
+    def run(
+        self,
+        name: str,
+        finish: Transform = lambda rows: rows,
+        on_totals: BatchHandler | None = None,
+        on_records: BatchHandler | None = None,
+    ) -> DataFrame:
+        """Run the job, appending rows to the table ``name``, and return them merged by window.
+
+        ``finish`` may add columns to the rows. ``on_totals`` is handed the stored totals, over all
+        micro-batches so far, of the windows and keys that a micro-batch has added to.
+        """
+        table = self._job.append_table(name, finish(self._closed).schema)
+
+        def store(rows: DataFrame, batch_id: int) -> None:
+            table.append(finish(rows), batch_id)
+            if on_totals:
+                added = table.read_batch(batch_id)
+                if self.has_stragglers:
+                    earlier = self.in_windows_of(table.read(), added)
+                    same = join_groups(earlier, added, ["window_start", *self._keys], "left_semi")
+                    added = finish(self._merge(same))
+                on_totals(added, batch_id)
+
+        self.each_batch(store, on_records)
+        self._job.run()
+        return finish(self._merge(table.read())) if self.has_stragglers else table.read()
+
+    @staticmethod
+    def in_windows_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Narrow stored rows to the span of some others' windows, which lets Parquet skip files."""
+        start = F.unix_millis("window_start")
+        first, last = rows.agg(F.min(start), F.max(start)).first()
+        bounds = (F.timestamp_millis(F.lit(bound).cast("bigint")) for bound in (first, last))
+        return stored.where(F.col("window_start").between(*bounds))
+
+    def _aggregate(self, records: DataFrame) -> DataFrame:
+        labelled = records.withColumns(self._derived)
+        return per_window(labelled, self._windows.window(), self._keys, self._folds)
+
+    def _catch_up(self, records: DataFrame, watermark_ms: int, batch_id: int) -> DataFrame:
+        """Store a batch's stragglers, and return their totals in the windows that were closed."""
+        stragglers = self._windows.stragglers(records.where(self._only), watermark_ms)
+        self._stragglers.append(stragglers, batch_id)
+        return self._aggregate(stragglers).where(F.unix_millis("window_end") <= watermark_ms)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        merged = (aggregate(name).alias(name) for name, (aggregate, _) in self._folds.items())
+        return rows.groupBy("window_start", "window_end", *self._keys).agg(*merged)

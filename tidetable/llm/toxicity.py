@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidetable.llm.examples import labelled_texts, sample_labels
 from tidetable.llm.ragged import Ragged, opens_run
 from tidetable.llm.tasks import from_text
-from tidetable.llm.words import NON_ALPHANUMERIC, hash_grams, hash_words, mix
+from tidetable.llm.words import NON_ALPHANUMERIC, hash_grams, hash_words, mix, word_stems
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 30_000
@@ -28,8 +28,8 @@ SHARD_EXAMPLES = 8_000
 FEATURE_BITS = 22
 # Words per gram and the step between them: single words, pairs, and pairs that skip a word.
 GRAMS = ((1, 1), (2, 1), (2, 2))
-# A word's first bytes are a feature too, which the inflected forms of a word share.
-STEM_BYTES = 6
+# A word's first bytes are features too, which its inflected and misspelt forms share.
+STEM_BYTES = (4, 5, 6, 7)
 
 _BIAS = 1 << FEATURE_BITS
 
@@ -133,7 +133,7 @@ def hash_features(texts: Ragged, wanted: np.ndarray | None = None) -> Ragged:
     """List each text's distinct features in ascending order, or only those that a mask wants."""
     words = hash_words(texts, NON_ALPHANUMERIC)
     kinds = [hash_grams(words, size, step) for size, step in GRAMS]
-    kinds.append(hash_words(texts, NON_ALPHANUMERIC, STEM_BYTES))
+    kinds += word_stems(texts, NON_ALPHANUMERIC, STEM_BYTES)
     lists = [Ragged(np.full(len(texts), _BIAS), np.arange(len(texts) + 1))]
     for seed, grams in enumerate(kinds):
         lists.append(grams.holding((mix(grams.values, seed) >> 64 - FEATURE_BITS).view(np.int64)))

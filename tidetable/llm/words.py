@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column
@@ -53,11 +54,10 @@ def find_words(folded: Ragged) -> tuple[Ragged, np.ndarray]:
     return Ragged(starts, np.searchsorted(starts, folded.bounds)), lasts + 1 - starts
 
 
-def hash_words(texts: Ragged, separators: bytes = WHITE_SPACE, stem_bytes: int = 0) -> Ragged:
-    """Hash the words of each text in order, or their stems, with A to Z in lower case."""
+def hash_words(texts: Ragged, separators: bytes = WHITE_SPACE) -> Ragged:
+    """Hash the words of each text, in order, with A to Z in lower case."""
     folded = fold_text(texts, separators)
     starts, lengths = find_words(folded)
-    lengths = np.minimum(lengths, stem_bytes) if stem_bytes else lengths
     blocks = eight_bytes(folded.values)
     hashes = mix(blocks[starts.values] & _FIRST_BYTES[np.minimum(lengths, 8)])
 
@@ -70,6 +70,14 @@ def hash_words(texts: Ragged, separators: bytes = WHITE_SPACE, stem_bytes: int =
     return starts.holding(hashes + lengths.view(np.uint64) * _GOLDEN)
 
 
+def word_stems(texts: Ragged, separators: bytes, sizes: Sequence[int]) -> list[Ragged]:
+    """Return, for each size up to eight, that many first bytes of every word as a number."""
+    folded = fold_text(texts, separators)
+    starts, lengths = find_words(folded)
+    heads = eight_bytes(folded.values)[starts.values] & _FIRST_BYTES[np.minimum(lengths, 8)]
+    return [starts.holding(heads & _FIRST_BYTES[size]) for size in sizes]
+
+
 def word_list(text: Column) -> Column:
     """Return as strings the words that ``hash_words`` finds between white space."""
     folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -24,7 +24,7 @@ def messages(pairs):
 
 
 def records(spark, values):
-    texts = [value if value is None or isinstance(value, str) else json.dumps(value) for value in values]
+    texts = [json.dumps(value) if isinstance(value, dict) else value for value in values]
     return local_table(spark, enumerate(texts), "id int, record string")
 
 
@@ -55,7 +55,7 @@ def test_each_layout_is_recognised_by_its_field_paths(spark):
 
 
 def test_a_struct_column_with_a_layout_of_its_own(spark):
-    table = spark.sql("SELECT named_struct('ask', named_struct('body', 'Hi'), 'say', 'Yo') AS turns")
+    table = spark.sql("SELECT named_struct('ask', named_struct('body', 'Hi'), 'say', 'Yo') turns")
     layouts = {"own": (Said("user", ("ask.body",)), Said("assistant", ("say",)))}
     found = canonical_turns(table, "turns", layouts)
     assert rows_of(found.select("layout", "turns")) == [("own", as_turns(EXCHANGE))]
@@ -73,12 +73,13 @@ def test_the_template_and_its_mask(spark):
 
 def test_no_role_or_text_can_forge_a_turn(spark):
     draw = random.Random(0)
-    pieces = ["#", "### ", "assistant", ": ", ":", " ", "</turn>", "<", "/turn>", "\n", "\\", "$1", "🙂"]
+    pieces = ["### ", "assistant", ": ", "</turn>", "/turn>", "$1", *"#: <\n\\🙂"]
 
     def hostile():
         return "".join(draw.choices(pieces, k=draw.randrange(6)))
 
-    chats = [[(draw.choice(["assistant", hostile()]), hostile()) for _ in range(4)] for _ in range(400)]
+    turns = [(draw.choice(["assistant", hostile()]), hostile()) for _ in range(1_600)]
+    chats = [turns[at : at + 4] for at in range(0, 1_600, 4)]
     chats.append([("assistant", LONG_TEXT)])
     formatted = format_chats(records(spark, map(messages, chats)), "record").orderBy("id")
     text, spans = F.col("formatted"), F.col("loss_spans")

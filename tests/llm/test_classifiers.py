@@ -19,7 +19,10 @@ LABELS = "doc_id bigint, label int"
 
 @pytest.mark.parametrize(
     ("query", "column", "least_accuracy", "least_recall"),
-    [(queries.toxicity_scores, "toxic", 0.97, 0.8), (queries.quality_scores, "quality", 0.98, 0.95)],
+    [
+        (queries.toxicity_scores, "toxic", 0.97, 0.8),
+        (queries.quality_scores, "quality", 0.98, 0.95),
+    ],
 )
 def test_held_out_accuracy(spark, larger_tables, query, column, least_accuracy, least_recall):
     scores = query(spark, larger_tables).where("held_out")

@@ -33,7 +33,8 @@ def test_whole_and_partial_leaks(spark, vocabulary, width, gram):
         before, after = (some_words(draw, draw.choice([0, 1, 20]), vocabulary) for _ in range(2))
         rows.append((doc_id, draw.choice([" ", ", ", "\n"]).join(before + leak + after).upper()))
     items = list(enumerate(map(" ".join, passages)))
-    found = find_contamination(documents(spark, rows), local_table(spark, items, ITEMS), width, gram)
+    benchmark = local_table(spark, items, ITEMS)
+    found = find_contamination(documents(spark, rows), benchmark, width, gram)
     assert_rows(found, brute_force.contamination(rows, items, width))
 
 

@@ -17,7 +17,11 @@ def test_a_line_goes_at_the_threshold_even_if_its_match_goes_too(spark):
 
 @pytest.mark.parametrize(
     ("percent", "lengths", "edits", "vocabulary", "lane_postings"),
-    [(75, [3, 12, 60, 150, 400], 30, 5_000, 10**6), (75, [20], 9, 90, 60), (50, [6, 30], 14, 300, 150)],
+    [
+        (75, [3, 12, 60, 150, 400], 30, 5_000, 10**6),
+        (75, [20], 9, 90, 60),
+        (50, [6, 30], 14, 300, 150),
+    ],
 )
 def test_families_of_lines(spark, configure, percent, lengths, edits, vocabulary, lane_postings):
     configure(LANE_POSTINGS_SETTING, lane_postings)

@@ -15,7 +15,7 @@ TEXTS = st.lists(st.none() | st.text("aAbé\x00 \n\x0b", max_size=60), max_size=
 
 
 def rows_of(ragged):
-    return [ragged.values[start:stop].tolist() for start, stop in zip(ragged.bounds, ragged.bounds[1:])]
+    return ragged.to_arrow().to_pylist()
 
 
 @QUICK

@@ -33,7 +33,7 @@ class Said:
 
 @dataclass(frozen=True)
 class Listed:
-    """The turns in the list at ``path``. A text may be a list of parts that have a ``part_text``."""
+    """The turns in the list at ``path``. A text may be a list of parts with a ``part_text``."""
 
     path: str
     role: str

@@ -35,7 +35,8 @@ def format_chats(records: DataFrame, column: str, layouts: Layouts = LAYOUTS) ->
 
 def render(turns: Column) -> Column:
     """Return the training text for an array of ``role`` and ``text``."""
-    rendered = F.transform(turns, lambda turn: F.concat(_opening(turn), _body(turn), F.lit(TURN_END)))
+    end = F.lit(TURN_END)
+    rendered = F.transform(turns, lambda turn: F.concat(_opening(turn), _body(turn), end))
     return F.array_join(rendered, "")
 
 

@@ -41,7 +41,9 @@ _CONTEXTS = "doc_id bigint, text_hash bigint, offset int, before int, context bi
 _COMPARED = f"{_CONTEXTS}, start int, end int, open_shifts array<int>"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES
+) -> DataFrame:
     """Add ``removed_spans`` and ``kept``, the bytes of the text outside those spans.
 
     A byte is removed if it lies in a string of ``min_bytes`` that also starts anywhere else, in
@@ -96,10 +98,12 @@ def _compare_contexts(docs: DataFrame, index: SuffixIndex, store: Store) -> Data
     groups = group_count(spark, math.ceil(2 * matches.count() / limit))
     lanes = matches.groupBy("head_hash").agg(F.ceil(F.count("*") / limit).alias("lanes"))
     offsets = store(matches.groupBy("doc_hash").agg(F.collect_set("offset").alias("offsets")))
-    texts = docs.select(*doc_key(), doc_hash(), "text").join(broadcast_if_small(offsets), "doc_hash")
+    texts = docs.select(*doc_key(), doc_hash(), "text")
+    texts = texts.join(broadcast_if_small(offsets), "doc_hash")
 
     def compare(contexts: pa.Table) -> pa.Table:
-        return pa.Table.from_struct_array(_compare(contexts.combine_chunks().to_batches()[0], width))
+        (batch,) = contexts.combine_chunks().to_batches()
+        return pa.Table.from_struct_array(_compare(batch, width))
 
     lane = F.pmod(F.xxhash64(*DOC_KEY, "offset"), "lanes")
     return (

@@ -82,7 +82,8 @@ def test_lookup_reads_only_the_partitions_asked_for(frame, keyed):
 
 
 def test_looking_up_one_key_reads_a_small_part_of_the_table(spark, frame, keyed):
-    keyed.upsert(spark.range(0, 300_000, 1, 4).selectExpr("1 day", "string(id) name", "1 amount"), 0)
+    ids = spark.range(300_000, numPartitions=4)
+    keyed.upsert(ids.selectExpr("1 AS day", "string(id) AS name", "1 AS amount"), 0)
     for batch_id in (1, 8):
         keyed.upsert(frame((1, "other", 0)), batch_id)
         found = keyed.lookup(frame((1, "123456", 0)).drop("amount"), batch_id + 1)

@@ -17,8 +17,8 @@ def browsing(user, *events):
     return [(1, user, action, ms(MIDNIGHT + second)) for second, action in events]
 
 
-def visit(user, *actions):
-    return browsing(user, *enumerate(actions))
+def history(user, actions):
+    return browsing(user, *enumerate(actions.split()))
 
 
 def order(customer, product, quantity=1, rate=1.0, order_id=1, day="2019/11/01"):
@@ -46,8 +46,8 @@ CASES = {
     "browser_funnel": (
         {
             tables.BROWSER_EVENTS: [
-                *visit("Ann", "Login", "ViewLink", "ViewVideo", "Login", "ViewVideo", "x", "ViewLink"),
-                *visit("Bob", "ViewVideo", "Login", "Logout", "ViewVideo", "Login"),
+                *history("Ann", "Login ViewLink ViewVideo Login ViewVideo Other ViewLink"),
+                *history("Bob", "ViewVideo Login Logout ViewVideo Login"),
             ]
         },
         [

@@ -88,7 +88,8 @@ def test_a_file_moved_in_with_an_old_time_is_counted_and_published(spark, tmp_pa
 
 def test_a_tie_that_is_read_in_the_wrong_order_revises_the_totals(run, stored):
     first, second = audit_line(0, duration=1), audit_line(0, duration=10)
-    assert_rows(run("audit_running_duration", {AUDIT_FILE_LINES: [second]}), [(second[0], "Ann", 10)])
+    totals = run("audit_running_duration", {AUDIT_FILE_LINES: [second]})
+    assert_rows(totals, [(second[0], "Ann", 10)])
     totals = run("audit_running_duration", {AUDIT_FILE_LINES: [first]})
     assert_rows(totals, [(first[0], "Ann", 1), (second[0], "Ann", 11)])
     log = stored("running_durations").select("running_duration", "is_revision")
@@ -98,7 +99,8 @@ def test_a_tie_that_is_read_in_the_wrong_order_revises_the_totals(run, stored):
 def test_a_backlog_is_taken_in_batches_of_bounded_size(run, tmp_path):
     for second in (20, 0, 10):
         write_tables(tmp_path, {AUDIT_TRAIL: [audit_record(second)]})
-    windows = run("audit_wall_clock_windows", {}, {"width_ms": 1}, batch_bytes=1, state_partitions=2)
+    options = {"batch_bytes": 1, "state_partitions": 2}
+    windows = run("audit_wall_clock_windows", {}, {"width_ms": 1}, **options)
     assert_rows(windows.select("record_count"), [(1,)] * 3)
     assert len(list(tmp_path.glob("output/checkpoints/windows/state/0/[0-9]*"))) == 2
 

@@ -19,10 +19,11 @@ def group_effects(rows: DataFrame, iterations: int) -> DataFrame:
     Rows are summed per member and group once, and kept by member, who thus has at most a row per
     group. An iteration then shuffles only each task's sums per group.
     """
-    cells = rows.groupBy("member", "group").agg(F.count("*").alias("n"), F.sum("value").alias("sum"))
-    size, own_cells = F.col("n"), Window.partitionBy("member")
-    level = F.sum(F.col("sum") - size * F.col("effect")).over(own_cells) / F.sum(size).over(own_cells)
-    effect = F.sum(F.col("sum") - size * F.col("level")) / F.sum(size)
+    sums = [F.count("*").alias("n"), F.sum("value").alias("total")]
+    cells = rows.groupBy("member", "group").agg(*sums)
+    n, total, own_cells = F.col("n"), F.col("total"), Window.partitionBy("member")
+    level = F.sum(total - n * F.col("effect")).over(own_cells) / F.sum(n).over(own_cells)
+    effect = F.sum(total - n * F.col("level")) / F.sum(n)
 
     with cached(cells.repartition("member").sortWithinPartitions("member")) as cells:
         effects = materialize(cells.select("group", F.lit(0.0).alias("effect")).distinct())

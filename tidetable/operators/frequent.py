@@ -32,7 +32,7 @@ def fold_into_summary(summary: DataFrame, items: DataFrame, size: int) -> DataFr
     return greatest.agg(
         F.zeroifnull(F.max(F.when(~is_item, F.col("n")))).alias("seen"),
         F.collect_list(F.when(is_item, F.struct("n", "item"))).alias("counters"),
-        F.when(F.count("item") > size, F.min(F.when(is_item, F.col("n")))).otherwise(0).alias("cut"),
+        F.expr(f"IF(count(item) > {size}, min(n) FILTER (WHERE item IS NOT NULL), 0) AS cut"),
     ).select(
         (F.col("seen") + total).alias("total"),
         (cut + discounted).alias("discounted"),

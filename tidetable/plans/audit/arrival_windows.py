@@ -79,8 +79,8 @@ def audit_user_sessions(
 
     span = f"user_name string, first bigint, last bigint, {_COUNT_AND_RANGE}"
     still_open = job.snapshot_table("state/open", span)
-    session = f"user_name string, session_start timestamp, session_end timestamp, {_COUNT_AND_RANGE}"
-    closed = job.append_table("sessions", session)
+    session = "user_name string, session_start timestamp, session_end timestamp"
+    closed = job.append_table("sessions", f"{session}, {_COUNT_AND_RANGE}")
     bounds = {
         "session_start": F.timestamp_micros("first"),
         "session_end": F.timestamp_micros(F.col("last") + gap),
@@ -189,8 +189,9 @@ def user_changes_sliding_to_topic(
             lambda: tumbling.append(last_slides, batch_id),
         )
 
-    sums = WindowedStream(job, AUDIT_TRAIL, ArrivalWindows(width_ms, slide_ms), ["user_name"], folds)
-    sliding = sums.run("sliding", lambda rows: rows.withColumn("message", _change_message()), publish)
+    windows, message = ArrivalWindows(width_ms, slide_ms), _change_message()
+    sums = WindowedStream(job, AUDIT_TRAIL, windows, ["user_name"], folds)
+    sliding = sums.run("sliding", lambda rows: rows.withColumn("message", message), publish)
     return sliding.drop("last_slide_records", "last_slide_changes")
 
 

@@ -49,7 +49,8 @@ def audit_delete_alerts(
     revisions, of which those without ``is_alert`` withdraw an alert.
     """
     job = StreamJob("audit_delete_alerts", spark, source, output, options, within_ms=within_ms)
-    state = job.keyed_table("state/last_deletes", "user_name string, event_ms bigint", ["user_name"])
+    last_delete = "user_name string, event_ms bigint"
+    state = job.keyed_table("state/last_deletes", last_delete, ["user_name"])
     last_deletes = PreviousValues(job, state, LINE_ARRIVAL)
     flags = f"is_alert boolean, {IS_REVISION} boolean"
     alerts = job.append_table("alerts", f"line_id bigint, user_name string, gap_ms bigint, {flags}")

@@ -114,8 +114,8 @@ def user_counts_by_event_time(
     ``counts`` once the watermark passes it.
     """
     job = StreamJob("user_counts_by_event_time", spark, source, output, options)
-    feed, view = AUDIT_TOPIC.with_event_time(), (EVENTS_VIEW, ["user_name", "duration", "event_time"])
-    folds = {"record_count": count()}
+    feed, folds = AUDIT_TOPIC.with_event_time(), {"record_count": count()}
+    view = EVENTS_VIEW, ["user_name", "duration", "event_time"]
     return WindowedStream(job, feed, TOPIC_WINDOWS, ["user_name"], folds, view=view).run("counts")
 
 

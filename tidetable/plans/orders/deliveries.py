@@ -117,8 +117,9 @@ def order_file_upsert(spark: SparkSession, source: Source, output: str | None =
     with ORDER_FILES.parsed_once(read_delivered(spark, source, ORDER_FILES.table)) as (lines, bad):
         delivered = materialize(latest_versions(lines).select(SALES_ORDERS.columns))
         key = ["order_id"]
+        updates = delivered.selectExpr(*key, "'updated' AS row_origin")
         # The second use of this join reads only the ids of the stored orders.
-        marked = join_lookup(stored, delivered.selectExpr(*key, "'updated' row_origin"), key, "left")
+        marked = join_lookup(stored, updates, key, "left")
         kept = marked.where("row_origin IS NULL").fillna({"row_origin": "kept"})
         origins = marked.select(*key, "row_origin").dropna().distinct()
         merged = kept.union(delivered.join(origins, key, "left").fillna({"row_origin": "inserted"}))
@@ -135,12 +136,11 @@ def order_corrections(spark: SparkSession, source: Source) -> DataFrame:
     on which they differ, and replaces the value of them all.
     """
     fields = SALES_ORDERS.columns[1:]
-    agreed = (f"IF(min({x}) = max({x}) AND count({x}) = count(*), min({x}), NULL) {x}" for x in fields)
     stored = (
         read_table(spark, source, SALES_ORDERS)
         .dropna(subset="order_id")
         .groupBy("order_id")
-        .agg(*map(F.expr, agreed), F.zeroifnull(F.sum(order_value())).alias("value"))
+        .agg(*map(_agreed, fields), F.zeroifnull(F.sum(order_value())).alias("value"))
     )
     lines = ORDER_FILES.read(spark, source)[0].withColumn("value", order_value())
     versions = lines.withColumn("is_line", F.lit(True)).unionByName(
@@ -221,11 +221,18 @@ def order_stream_enrichment(
         valued = orders.withColumn("net_value", order_value() * (1 - discount(discounts)))
         enriched.append(join_lookup(valued, vendors, ["product"], "left"), batch_id)
 
-    ORDER_FILES.each_batch(job, enrich, ["order_id", "customer_name", "product", "quantity", "rate"])
+    fields = ["order_id", "customer_name", "product", "quantity", "rate"]
+    ORDER_FILES.each_batch(job, enrich, fields)
     job.run()
     return enriched.read()
 
 
+def _agreed(name: str) -> Column:
+    """Aggregate a column to the value that all rows share, or to null."""
+    is_shared = (F.min(name) == F.max(name)) & (F.count(name) == F.count("*"))
+    return F.when(is_shared, F.min(name)).alias(name)
+
+
 def _booking(sign: int) -> list[Column]:
     """Book or cancel an order.
 

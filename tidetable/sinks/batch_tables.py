@@ -71,12 +71,13 @@ class AppendTable:
         return self._load(f"{self._path}/batch={batch_id}")
 
     def read_revised(self, keys: Sequence[str]) -> DataFrame:
-        """Return the rows, of which those marked ``is_revision`` replace their keys' earlier ones."""
+        """Return the rows; one marked ``is_revision`` replaces the earlier ones of its key."""
         rows = self._load(self._path)
         if len(self.batch_ids()) > 1:
             revisions = first_per_group(rows.where(IS_REVISION), keys, [F.desc("batch")])
             originals = rows.where(f"NOT {IS_REVISION}")
-            rows = join_groups(originals, revisions.select(*keys), keys, "left_anti").union(revisions)
+            unrevised = join_groups(originals, revisions.select(*keys), keys, "left_anti")
+            rows = unrevised.union(revisions)
         return rows.drop("batch", IS_REVISION)
 
     def _load(self, path: str) -> DataFrame:

@@ -98,7 +98,7 @@ def _with_leading_marks(lines: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("file", "block").orderBy("row"))
     lost_mark = F.isnotnull("read") & (F.col("block") == 0) & (place == 1)
     marked = numbered.join(broadcast_if_small(short), "file", "left")
-    return marked.select(F.concat(F.when(lost_mark, "\ufeff").otherwise(""), "value").alias("value"))
+    return marked.select(F.concat_ws("", F.when(lost_mark, "\ufeff"), "value").alias("value"))
 
 
 def list_versions(spark: SparkSession, folder: str) -> list[str]:

@@ -41,7 +41,8 @@ def read_dropped(reader: DataFrameReader | DataStreamReader, path: str, table: T
         SOURCE_FILE: F.substring_index(file.file_path, "/", -len(lines.columns)),
         _BLOCK: file.file_block_start,
     }
-    return lines.select([columns[name].alias(name) for name in (*table.columns, SOURCE_FILE, _BLOCK)])
+    names = [*table.columns, SOURCE_FILE, _BLOCK]
+    return lines.select([columns[name].alias(name) for name in names])
 
 
 def unnumbered(lines: DataFrame) -> DataFrame:
@@ -59,7 +60,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
         return lines
     marked = unnumbered(lines).withColumn("_mark", F.monotonically_increasing_id())
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy(SOURCE_FILE).orderBy(_BLOCK))
-    blocks = marked.groupBy(SOURCE_FILE, _BLOCK).agg((lines_so_far - F.max("_mark")).alias("_shift"))
+    shift = (lines_so_far - F.max("_mark")).alias("_shift")
+    blocks = marked.groupBy(SOURCE_FILE, _BLOCK).agg(shift)
     number = F.col("_mark") + F.col("_shift")
     line_id = F.shiftrightunsigned(F.xxhash64(SOURCE_FILE), 2) + number
     return (

@@ -191,7 +191,8 @@ class StreamJob:
         cores = self.spark.sparkContext.defaultParallelism
         size = options.batch_bytes or cores * BATCH_BYTES_PER_CORE
         if location.format is Format.KAFKA:
-            return self._subscribe(location, table, options.batch_limit or size // _MESSAGE_BYTES + 1)
+            messages = options.batch_limit or size // _MESSAGE_BYTES + 1
+            return self._subscribe(location, table, messages)
 
         limits = {"maxBytesPerTrigger": size}
         if options.batch_limit:
@@ -200,7 +201,8 @@ class StreamJob:
             limits = {}
         if options.batch_limit or not files.is_smaller(self.spark, location.address, size):
             self._may_take_batches = True
-        backlog = self._backlog(location, table) if options.from_latest and table in TOPICS else None
+        skips_backlog = options.from_latest and table in TOPICS
+        backlog = self._backlog(location, table) if skips_backlog else None
         return read_stream(self.spark, location, table, limits, backlog)
 
     def _subscribe(self, location: Location, table: Table, limit: int) -> DataFrame:

@@ -111,7 +111,8 @@ class RunningTotals(Steps):
     def _scan(self, order: KeyedOrder, rows: DataFrame) -> DataFrame:
         names = self._state.values
         summed = order.running(rows, **{name: (F.sum, F.col(name)) for name in names})
-        return summed.withColumn("before", F.struct([summed[f"{x}_before"].alias(x) for x in names]))
+        before = [F.col(f"{name}_before").alias(name) for name in names]
+        return summed.withColumn("before", F.struct(before))
 
     def _save(self, rows: DataFrame, batch_id: int) -> None:
         self._state.upsert(_sums(self._state, rows), batch_id)
@@ -129,7 +130,8 @@ class PreviousValues(Steps):
     def _scan(self, order: KeyedOrder, rows: DataFrame) -> DataFrame:
         names = {f"previous_{name}": name for name in self._state.values}
         linked = order.previous(rows, **names)
-        return linked.withColumn("before", F.struct([linked[x].alias(names[x]) for x in names]))
+        before = [F.col(previous).alias(name) for previous, name in names.items()]
+        return linked.withColumn("before", F.struct(before))
 
     def _save(self, rows: DataFrame, batch_id: int) -> None:
         latest_first = [F.desc(name) for name in self._order]

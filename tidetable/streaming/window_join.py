@@ -62,7 +62,8 @@ def window_join(
             left.sort_out(job, sides[0], batch_id, [key]) as lefts,
             right.sort_out(job, sides[1], batch_id, [key]) as rights,
         ):
-            pair_up(in_cells(lefts, left_id, True).union(in_cells(rights, right_id, False)), batch_id)
+            new = in_cells(lefts, left_id, True).union(in_cells(rights, right_id, False))
+            pair_up(new, batch_id)
 
     lefts = left.raw(job).select(F.struct("*").alias("left"))
     rights = right.raw(job).select(F.struct("*").alias("right"))

@@ -124,7 +124,7 @@ class WindowedStream:
         return self._job.watermark_ms(_QUERY, batch_id)
 
     def each_batch(self, on_rows: BatchHandler, on_records: BatchHandler | None = None) -> None:
-        """Hand over the rows of closed windows whenever the clock moves, and perhaps all records."""
+        """Hand over closed windows whenever the clock moves and, if asked for, all records."""
 
         def process(batch: DataFrame, batch_id: int) -> None:
             watermark_ms = self.closed_until_ms(batch_id - 1)

@@ -8,12 +8,12 @@ import pytest
 from tests.compare import assert_rows, connect, rows_of
 from tests.inputs import at, audit_record, ms, write_tables
 from tests.odd_rows import ODD_ROWS
-from tidetable.plans.audit.anomalies import unusual_audit_users
+from tidetable.plans.audit.anomalies import audit_history_outbursts, unusual_audit_users
 from tidetable.plans.audit.sketches import approx_active_users, approx_heavy_users
 from tidetable.plans.browser.history import QUANTILES, approx_action_duration_quantiles
 from tidetable.plans.browser.models import next_action_prediction
 from tidetable.plans.browser.sql import BROWSER_STEPS
-from tidetable.sources.tables import AUDIT_TRAIL, BROWSER_EVENTS
+from tidetable.sources.tables import AUDIT_HISTORY, AUDIT_TRAIL, BROWSER_EVENTS
 
 MIDNIGHT_MS = ms(120)
 
@@ -126,3 +126,14 @@ def test_only_the_hour_that_is_unusual_for_its_own_user_is_flagged(spark, tmp_pa
     flagged = unusual_audit_users(spark, write_tables(tmp_path, {AUDIT_TRAIL: records}))
     findings = flagged.select("user_name", "hour_start", "measure", "observed", "typical")
     assert_rows(findings, [("Ann", at(120 + 5 * 3600), "deletes", 30, 0.0)])
+
+
+def test_an_outburst_in_the_history_is_found_but_repeats_of_a_record_are_none(spark, tmp_path):
+    def record(hour, second, **details):
+        return audit_record(120 + 3600 * hour + second, **details)[2:]
+
+    records = [record(hour, second) for hour in range(20) for second in range(5 + hour % 3)]
+    records += [record(4, 0)] * 200 + [record(9, 30, changes=400), (None,) * 7]
+    flagged = audit_history_outbursts(spark, write_tables(tmp_path, {AUDIT_HISTORY: records}))
+    findings = flagged.select("hour_start", "measure", "observed")
+    assert_rows(findings, [(at(120 + 9 * 3600), "changes", 405)])

@@ -1,40 +1,11 @@
 """Jobs give the same result when shuffle output and cached rows vanish while they run."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from tests.compare import assert_matches_sql, sql_of
+from tests.losses import repeated_losses
 from tidetable.plans.catalog import JOBS
 
-# Spark itself gives up on a stage that loses its input four times in a row.
-LOSSES = 3
-SECONDS_BETWEEN_LOSSES = 0.4
-
-
-@contextmanager
-def repeated_losses(spark):
-    """Make Spark forget what its only executor holds, as it does when one is lost."""
-    environment, has_ended = spark.sparkContext._jsc.sc().env(), threading.Event()
-    executor = environment.executorId()
-
-    def lose():
-        for _ in range(LOSSES):
-            if has_ended.wait(SECONDS_BETWEEN_LOSSES):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(executor)
-            for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
-                environment.blockManager().removeRdd(rdd_id)
-
-    losses = threading.Thread(target=lose)
-    losses.start()
-    try:
-        yield
-    finally:
-        has_ended.set()
-        losses.join()
-
 
 @pytest.mark.usefixtures("small_slices")
 @pytest.mark.parametrize("job", [name for name in JOBS if sql_of(name)])

@@ -105,6 +105,17 @@ def test_a_backlog_is_taken_in_batches_of_bounded_size(run, tmp_path):
     assert len(list(tmp_path.glob("output/checkpoints/windows/state/0/[0-9]*"))) == 2
 
 
+def test_the_messages_of_one_dominant_user_are_spread_over_tasks(spark, run, output):
+    seconds = [number * 7_919 % 4_000 for number in range(4_000)]
+    messages = {AUDIT_MESSAGES: [audit_message(second) for second in seconds]}
+    options = {"state_partitions": 8, "clock_tolerance_ms": 10**7}
+    run("audit_user_sessions", messages, **options)
+    state = spark.read.load(f"{output}/checkpoints/windows", format="statestore")
+    assert max(rows_of(state.groupBy("partition_id").count().select("count"))) < (800 / 5,)
+    sessions = run("audit_user_sessions", {}, until=Until.END_OF_INPUT, **options)
+    assert_rows(sessions, [("Ann", at(0), at(4_004), 4_000, ms(0), ms(3_999))])
+
+
 def test_a_fresh_start_refuses_a_folder_with_other_files(run, tmp_path):
     (tmp_path / "output" / "summary").mkdir(parents=True)
     with pytest.raises(FileExistsError):

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidetable.functions.times import HOUR_MS, window_start
-from tidetable.plans.audit.columns import has_user, is_delete
+from tidetable.plans.audit.columns import has_event_time, has_user, is_delete
 from tidetable.sources.readers import read_table
-from tidetable.sources.tables import AUDIT_TRAIL, Source
+from tidetable.sources.tables import AUDIT_HISTORY, AUDIT_TRAIL, Source
 
 # Before their own history says otherwise, a user's hours are taken to differ by about a factor
 # of two (0.7 on a log scale). That belief weighs as much as this many observed hours.
@@ -26,11 +26,30 @@ def unusual_audit_users(
     vary alike. One row per flagged hour and ``measure``: the ``observed`` and ``typical`` amount
     and their distance in standard deviations, ``score``, which is negative for a drop.
     """
-    hour_start = window_start(F.unix_millis("arrived_at"), HOUR_MS)
+    records = read_table(spark, source, AUDIT_TRAIL)
+    return flag_unusual_hours(records, F.unix_millis("arrived_at"), threshold, min_history_hours)
+
+
+def audit_history_outbursts(
+    spark: SparkSession, source: Source, *, threshold: float = 3.0, min_history_hours: int = 10
+) -> DataFrame:
+    """Search the stored weeks of audit records for hours far above their user's own habit.
+
+    Hours are those of event time; records without a plausible one are left out, and a record that
+    was stored twice counts once. The columns are those of ``unusual_audit_users``.
+    """
+    records = read_table(spark, source, AUDIT_HISTORY).where(has_event_time()).distinct()
+    flagged = flag_unusual_hours(records, F.col("event_ms"), threshold, min_history_hours)
+    return flagged.where("score > 0")
+
+
+def flag_unusual_hours(
+    records: DataFrame, time_ms: Column, threshold: float, min_history_hours: int
+) -> DataFrame:
+    """Score each of a user's active hours against their others, and keep the outliers."""
     hours = (
-        read_table(spark, source, AUDIT_TRAIL)
-        .where(has_user())
-        .groupBy("user_name", hour_start.alias("hour_start"))
+        records.where(has_user())
+        .groupBy("user_name", window_start(time_ms, HOUR_MS).alias("hour_start"))
         .agg(
             F.count("*").alias("records"),
             F.count_if(is_delete()).alias("deletes"),

@@ -72,8 +72,10 @@ def predict_actions(training: DataFrame, contexts: DataFrame) -> DataFrame:
         training.groupBy("user_name", "action_name").agg(F.count("*").alias("count"), in_even_hours)
     )
     overall = followers.groupBy("action_name").agg(F.sum("count").alias("overall"))
-    all_steps, commonest = overall.agg(
-        F.sum("overall"), F.min(F.struct(-F.col("overall"), "action_name"))["action_name"]
+    all_steps, commonest, same_by_chance = overall.agg(
+        F.sum("overall"),
+        F.min(F.struct(-F.col("overall"), "action_name"))["action_name"],
+        F.sum(F.pow("overall", 2)) / F.pow(F.sum("overall"), 2),
     ).first()
     likings = join_lookup(habits, overall, ["action_name"]).select(
         "user_name", "action_name", F.col("count") / F.col("overall") * F.lit(all_steps)
@@ -86,7 +88,7 @@ def predict_actions(training: DataFrame, contexts: DataFrame) -> DataFrame:
         .join(usual, "previous_action", "left")
         .join(_most_frequent(habits, "user_name", "favourite"), "user_name", "left")
     )
-    weight = _habit_weight(habits, overall)
+    weight = _habit_weight(habits, same_by_chance)
     score = F.zeroifnull("followed") * (1 - weight + weight * F.zeroifnull("liking"))
     for answer in ("usual", "favourite"):
         transition, habit = ["previous_action", answer], ["user_name", answer]
@@ -106,7 +108,7 @@ def _most_frequent(counts: DataFrame, key: str, name: str) -> DataFrame:
     return first.select(key, F.col("action_name").alias(name))
 
 
-def _habit_weight(habits: DataFrame, overall: DataFrame) -> float:
+def _habit_weight(habits: DataFrame, by_chance: float) -> float:
     """Estimate, from 0 to 1, how much one step says about its user's preferences.
 
     This is how much more often than by chance a user does the same in an even and an odd hour.
@@ -115,7 +117,6 @@ def _habit_weight(habits: DataFrame, overall: DataFrame) -> float:
     even, odd = F.col("in_even_hours").cast("double"), F.col("count") - F.col("in_even_hours")
     same = F.try_divide(F.sum(even * odd), F.sum(even) * F.sum(odd)).alias("same")
     (observed,) = habits.groupBy("user_name").agg(same).agg(F.avg("same")).first()
-    (by_chance,) = overall.agg(F.sum(F.pow("overall", 2)) / F.pow(F.sum("overall"), 2)).first()
     if observed is None or observed <= by_chance:
         return 0.0
     return (observed - by_chance) / (1 - by_chance)

@@ -86,6 +86,7 @@ JOBS = {
         activity.customer_activity_netted_changelog,
         activity.user_activity_histogram,
         anomalies.unusual_audit_users,
+        anomalies.audit_history_outbursts,
         arrival_windows.audit_sliding_summary,
         arrival_windows.audit_user_sessions,
         arrival_windows.user_counts_by_arrival,

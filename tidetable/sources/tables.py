@@ -73,6 +73,7 @@ SALES_ORDERS = Table("sales_orders", ORDER_FIELDS, Format.CSV_WITH_HEADER)
 PRODUCT_VENDOR = Table("product_vendor", "product string, vendor string", Format.CSV_WITH_HEADER)
 STUDENT_SCORES = Table("student_scores", SCORE_FIELDS, Format.CSV_WITH_HEADER)
 BROWSER_EVENTS = Table("browser_events", BROWSER_FIELDS, Format.CSV_WITH_HEADER)
+AUDIT_HISTORY = Table("audit_history", AUDIT_FIELDS, Format.CSV_WITH_HEADER)
 ORDER_FILE_LINES = Table("order_file_lines", _DELIVERED_LINE, Format.TEXT_LINES)
 AUDIT_FILE_LINES = Table("audit_file_lines", _WATCHED_LINE, Format.TEXT_LINES)
 BROWSER_FILE_LINES = Table("browser_file_lines", _WATCHED_LINE, Format.TEXT_LINES)
@@ -97,6 +98,7 @@ TABLES = (
     PRODUCT_VENDOR,
     STUDENT_SCORES,
     BROWSER_EVENTS,
+    AUDIT_HISTORY,
     ORDER_FILE_LINES,
     AUDIT_FILE_LINES,
     BROWSER_FILE_LINES,

@@ -17,7 +17,8 @@ _MIN_STATE_PARTITIONS = 8
 _SETTINGS_LOCK = threading.Lock()
 
 # Used unless the session says otherwise. State lives on disk instead of the heap and is saved as
-# a change log, and a cached micro-batch is too short-lived to be worth compressing.
+# a change log, a cached micro-batch is too short-lived to be worth compressing, and times are
+# written in the form of which Parquet keeps statistics.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,6 +26,7 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 # Used, on the same terms, for checkpoints on a disk or a mounted share. Renames are atomic and
 # files have checksums there already, and Spark's default way starts several processes per file.

@@ -13,6 +13,7 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidetable.operators.joins import join_groups
 from tidetable.operators.ordered import KeyedOrder
@@ -35,7 +36,7 @@ def add_totals(
 
 
 class Steps(ABC):
-    """Takes each key's rows in the order of some columns, whatever batches they come in.
+    """Takes each key's rows in the order of a time and further columns, however they are batched.
 
     ``state`` holds each key's values after its last row. Every row is also filed with the values
     before it, so when a batch brings a row that belongs earlier, the rows that overtook it are
@@ -45,10 +46,16 @@ class Steps(ABC):
     def __init__(self, job: StreamJob, state: KeyedTable, order_schema: str):
         self._state, self._order = state, list(field_types(order_schema))
         self._identity = [*self._order, *state.keys]
-        keys = ", ".join(state.schema[name].simpleString() for name in state.keys)
-        values = f"struct<{', '.join(state.schema[name].simpleString() for name in state.values)}>"
-        schema = f"{order_schema}, {keys.replace(':', ' ')}, own {values}, before {values}"
-        self._filed = job.keyed_table("state/steps", schema, self._identity, lookup_by=[])
+        self._micros = F.unix_micros(self._order[0])
+        keys, values = (
+            StructType([state.schema[name] for name in names]).toDDL()
+            for names in (state.keys, state.values)
+        )
+        step = f"{order_schema}, {keys}, own struct<{values}>, before struct<{values}>"
+        # Steps are stored by time as a number, of which Parquet always keeps statistics.
+        self._filed = job.keyed_table(
+            "state/steps", f"micros bigint, {step}", ["micros", *self._identity], lookup_by=[]
+        )
 
     @contextmanager
     def take(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
@@ -70,7 +77,8 @@ class Steps(ABC):
             with meanwhile(batch.sparkSession, lambda: self._save(seeded, batch_id)):
                 order = KeyedOrder(seeded, state.keys, [_IS_ROW, *self._order])
                 steps = stack.enter_context(cached(self._scan(order, seeded).where(_IS_ROW)))
-                with meanwhile(batch.sparkSession, lambda: self._filed.upsert(steps, batch_id)):
+                timed = steps.withColumn("micros", self._micros)
+                with meanwhile(batch.sparkSession, lambda: self._filed.upsert(timed, batch_id)):
                     yield steps
 
     @abstractmethod
@@ -83,11 +91,10 @@ class Steps(ABC):
 
     def _ahead_of(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Return the filed rows that do not come before all of their key's new rows."""
-        time, place, keys = self._order[0], F.struct(*self._order), self._state.keys
-        (earliest,) = rows.agg(F.min(F.unix_micros(time))).first()
-        since = F.col(time) >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
+        place, keys = F.struct(*self._order), self._state.keys
+        (earliest,) = rows.agg(F.min(self._micros)).first()
         starts = rows.groupBy(keys).agg(F.min(place).alias("_start"))
-        recent = self._filed.read(before=batch_id).where(since)
+        recent = self._filed.read(before=batch_id).where(F.col("micros") >= F.lit(earliest))
         return join_groups(recent, starts, keys).where(place >= F.col("_start"))
 
     def _rewind(

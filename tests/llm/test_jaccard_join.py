@@ -67,3 +67,15 @@ def test_components_that_span_many_tasks(spark, sixteen_tasks):
     links = [*zip(chain, chain[1:]), *((node, 150) for node in range(100, 150)), (7, 7)]
     roots = connected_components(local_table(spark, links, "a bigint, b bigint"))
     assert_rows(roots, [*((n, 0) for n in range(1, 60)), *((n, 100) for n in range(101, 151))])
+
+
+def test_followers_link_families_whose_pivots_are_too_far_apart(spark):
+    # Each group has two much copied texts that do not link, and a variant of each that may.
+    draw, rows = random.Random(3), []
+    for group in range(12):
+        words = [f"g{group}w{number}" for number in range(120)]
+        for start in [0] * 5 + [20] * 5 + [4, 16 if group % 2 else 19]:
+            rows.append((len(rows), " ".join(draw.sample(words[start : start + 100], 100))))
+    expected = brute_force.components(rows, size=1)
+    assert len({component for *_, component in expected}) == 18
+    assert_rows(group_similar(documents(spark, rows), shingle_words=1).select(RESULT), expected)

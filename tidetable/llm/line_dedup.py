@@ -12,12 +12,12 @@ the lines that were stopped in vain to the end.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidetable.llm import token_sets
@@ -35,7 +35,7 @@ from tidetable.session import materialize
 SIMILARITY_PERCENT = 75
 
 # The first search stops a line at this many candidates in a shard, and keeps the closest few.
-_ENOUGH_CANDIDATES, _KEPT_CANDIDATES = 8, 3
+_ENOUGH_CANDIDATES, _KEPT_CANDIDATES = 8, 2
 _PAIRS_AT_ONCE = 2**16
 
 # The order of lines. The hash only parts documents that have the same id.
@@ -44,13 +44,15 @@ _LINES = (
     "doc_id bigint, text_hash bigint, line_no int, set_key_1 bigint, set_key_2 bigint, size int, "
     "prefix array<int>, signature array<bigint>"
 )
-_CANDIDATES = "line_id bigint, partner_id bigint"
-# Stands for the partners that a stopped search did not get to.
-_UNSEEN = -1
+_CANDIDATES = "line_id bigint, partner_id bigint, distance bigint"
+# The distance of a stand-in for the partners that a stopped search did not get to.
+_UNSEEN = 2**62
+
+_Verifier = Callable[[DataFrame], DataFrame]
 
 
 def remove_similar_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """Cut from ``text`` each line whose Jaccard similarity to an earlier one is ``percent`` or more.
+    """Cut from ``text`` each line whose Jaccard similarity to an earlier one reaches ``percent``.
 
     Lines end at line feeds and are compared as sets of words, which white space parts, with A to Z
     in lower case. They are ordered by ``doc_id``, nulls first, then by position, and a line counts
@@ -64,7 +66,8 @@ def remove_similar_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
         described = map_batches(docs.select(*doc_key(), "text"), describe, _LINES)
         lines = store(described.withColumn("line_id", F.monotonically_increasing_id()))
         firsts, copies = _split_off_copies(lines, store)
-        removed = copies.unionByName(_find_matched(docs, firsts, percent, store))
+        verify = partial(_verify, docs, lines, percent, store)
+        removed = copies.unionByName(_find_matched(firsts, percent, verify, store))
         numbers = F.sort_array(F.collect_set("line_no")).alias("removed_lines")
         removed = materialize(removed.groupBy(DOC_KEY).agg(numbers))
 
@@ -109,53 +112,59 @@ def _split_off_copies(lines: DataFrame, store: Store) -> tuple[DataFrame, DataFr
     return firsts, marked.where(F.struct(*_PLACE) > F.col("first.place")).select(_PLACE)
 
 
-def _find_matched(docs: DataFrame, lines: DataFrame, percent: int, store: Store) -> DataFrame:
+def _find_matched(lines: DataFrame, percent: int, verify: _Verifier, store: Store) -> DataFrame:
     """Return the places of the lines that are similar to an earlier one among ``lines``."""
 
     def entries(marked: DataFrame) -> DataFrame:
-        own = ["line_id AS set_id", "size", "size AS rest", "prefix", "is_open"]
-        return marked.selectExpr(*own, f"nvl(doc_id, {-(2**63)}) AS doc_id", "line_no", "signature")
+        place = [f"nvl(doc_id, {-(2**63)}) AS doc_id", "line_no"]
+        return marked.selectExpr("line_id set_id", "size", "prefix", "is_open", *place, "signature")
 
     everything = entries(lines.withColumn("is_open", F.lit(True)))
     quick = partial(_first_candidates, percent)
     found = search_index(everything, percent, quick, _CANDIDATES, across_lanes=False)
-    found = store(found.distinct())
-    is_stopped = F.col("partner_id") == _UNSEEN
-    matched = store(_verify(docs, lines, found.where(~is_stopped), percent, store))
-
-    unsettled = store(found.where(is_stopped).join(matched, "line_id", "left_anti"))
+    rank = F.dense_rank().over(Window.partitionBy("line_id").orderBy("distance", "partner_id"))
+    is_left_over = (F.col("rank") > _KEPT_CANDIDATES) | (F.col("distance") == _UNSEEN)
+    closest = found.withColumn("rank", rank).where(F.col("rank") <= _KEPT_CANDIDATES + 1)
+    found = store(closest.distinct())
+    matched = store(verify(found.where(~is_left_over)))
+
+    unsettled = found.where(is_left_over).join(matched, "line_id", "left_anti")
+    unsettled = store(unsettled.selectExpr("line_id", "true AS is_open").distinct())
     if not unsettled.isEmpty():
-        marked = join_lookup(lines, unsettled, ["line_id"], "left")
-        marked = marked.withColumn("is_open", F.isnotnull("partner_id"))
+        marked = join_lookup(lines, unsettled, ["line_id"], "left").fillna({"is_open": False})
         wanted = HashFilter(marked.where("is_open").select(F.explode("prefix")))
         thorough = partial(_all_candidates, percent)
         found = search_index(entries(marked), percent, thorough, _CANDIDATES, among=wanted)
-        matched = matched.union(_verify(docs, lines, store(found.distinct()), percent, store))
+        matched = matched.union(verify(store(found.distinct())))
     return matched.select("place.*")
 
 
 def _verify(
-    docs: DataFrame, lines: DataFrame, candidates: DataFrame, percent: int, store: Store
+    docs: DataFrame, lines: DataFrame, percent: int, store: Store, candidates: DataFrame
 ) -> DataFrame:
-    """Fetch the candidates' words; return ``line_id`` and ``place`` of lines with a true match."""
+    """Fetch the candidates' lines; return ``line_id`` and ``place`` of those with a true match."""
     ids = candidates.select(F.explode(F.array("line_id", "partner_id")).alias("line_id"))
     wanted = join_lookup(lines, ids, ["line_id"], "left_semi").groupBy(DOC_KEY)
-    wanted = store(wanted.agg(F.collect_list(F.struct("line_id", *_PLACE)).alias("wanted")))
+    wanted = store(wanted.agg(F.collect_list(F.struct("line_id", "line_no")).alias("wanted")))
 
-    def with_words(texts: Column) -> Column:
-        return F.transform("wanted", lambda at: at.withField("words", word_list(texts[at.line_no])))
+    def with_text(texts: Column) -> Column:
+        return F.transform("wanted", lambda line: line.withField("line", texts[line.line_no]))
 
-    words = store(
+    texts = store(
         attach(docs.select("doc_id", "text"), wanted, "inner")
-        .select(F.inline(let(F.split("text", "\n"), with_words)))
-        .select("line_id", F.struct(*_PLACE), F.array_distinct("words"))
-        .toDF("line_id", "place", "words")
-    )
-    partners = words.toDF("partner_id", "partner_place", "partner_words")
-    pairs = join_lookup(join_lookup(candidates, words, ["line_id"]), partners, ["partner_id"])
-    overlap = F.size(F.array_intersect("words", "partner_words"))
-    is_similar = token_sets.is_similar(overlap, F.size("words") + F.size("partner_words"), percent)
-    matches = pairs.where((F.col("partner_place") < F.col("place")) & is_similar)
+        .select(*doc_key(), let(F.split("text", "\n"), with_text).alias("wanted"))
+        .select(*DOC_KEY, F.inline("wanted"))
+        .select("line_id", F.struct(*_PLACE).alias("place"), "line")
+    ).hint("merge")
+    partners = texts.toDF("partner_id", "partner_place", "partner_line")
+    pairs = candidates.join(partners, "partner_id").join(texts, "line_id")
+
+    def are_similar(sets: Column) -> Column:
+        overlap = F.size(F.array_intersect(sets[0], sets[1]))
+        return token_sets.is_similar(overlap, F.size(sets[0]) + F.size(sets[1]), percent)
+
+    sets = F.array(*(F.array_distinct(word_list(F.col(x))) for x in ("line", "partner_line")))
+    matches = pairs.where((F.col("partner_place") < F.col("place")) & let(sets, are_similar))
     return matches.select("line_id", "place")
 
 
@@ -204,8 +213,8 @@ class _ListWalk:
 
 def _all_candidates(percent: int, shard: Shard) -> Iterator[pa.StructArray]:
     ids = shard.sets["set_id"]
-    for lines, partners, _ in _ListWalk(shard, percent):
-        yield as_structs(line_id=ids[lines], partner_id=ids[partners])
+    for lines, partners, distances in _ListWalk(shard, percent):
+        yield as_structs(line_id=ids[lines], partner_id=ids[partners], distance=distances)
 
 
 def _first_candidates(percent: int, shard: Shard) -> Iterator[pa.StructArray]:
@@ -218,12 +227,12 @@ def _first_candidates(percent: int, shard: Shard) -> Iterator[pa.StructArray]:
         walk.is_open[lines] = tallies[lines] < _ENOUGH_CANDIDATES
 
     found = np.hstack(found)
-    partners, _, lines = found[:, np.lexsort(found)]
-    distinct = opens_run(lines, partners)
-    lines, partners = lines[distinct], partners[distinct]
+    found = found[:, np.lexsort(found)]
+    partners, distances, lines = found[:, opens_run(*found)]
     is_kept = np.arange(len(lines)) - lines.searchsorted(lines) < _KEPT_CANDIDATES
-    yield as_structs(line_id=ids[lines[is_kept]], partner_id=ids[partners[is_kept]])
+    candidates = as_structs(line_id=ids[lines], partner_id=ids[partners], distance=distances)
+    yield candidates.filter(is_kept)
 
     walk.is_open[lines[~is_kept]] = False
     stopped = ids[~(walk.is_open & shard.is_whole)]
-    yield as_structs(line_id=stopped, partner_id=np.full(len(stopped), _UNSEEN))
+    yield as_structs(line_id=stopped, partner_id=stopped, distance=np.full(len(stopped), _UNSEEN))

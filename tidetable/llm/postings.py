@@ -57,10 +57,10 @@ def search_index(
 ) -> DataFrame:
     """Index ``entries`` and return what ``search`` yields for all shards.
 
-    An entry has a ``set_id``, a ``size`` and the tokens of its ``prefix``. ``rest`` says how many
-    tokens the set has at most from the first of those on. Two entries with a common token meet in
-    some shard if either ``is_open``; without ``across_lanes``, only if they share a lane too. With
-    ``among``, tokens outside that filter are left out. No column may be null.
+    An entry has a ``set_id``, a ``size`` and the tokens of its ``prefix``. An optional ``rest``
+    says how many tokens the set has at most from the first of those on. Two entries with a common
+    token meet in some shard if either ``is_open``; without ``across_lanes``, only if they share a
+    lane too. With ``among``, tokens outside that filter are left out. No column may be null.
     """
     layout = _Layout.measure(entries)
     carried = [column for column in entries.dtypes if column[0] != "prefix"]
@@ -159,7 +159,8 @@ def _unpack(rows: pa.Table, percent: int, across_lanes: bool) -> Shard:
     sets = {name: rows[name].combine_chunks().flatten().to_numpy(False) for name in lists}
     tokens, positions, n_postings = (sets.pop(name) for name in ("token", "position", "n_postings"))
     owners = np.repeat(np.arange(len(n_postings)), n_postings)
-    sizes, rests = (sets[name][owners].astype(np.int64) for name in ("size", "rest"))
+    sizes = sets["size"][owners].astype(np.int64)
+    rests = sets["rest"][owners].astype(np.int64) if "rest" in sets else sizes
     reaches = (rests - positions) * (100 + percent) // percent - sizes
     is_whole = across_lanes or rows["partner_lanes"][0].as_py() == 1
     return Shard(tokens, owners, sizes, reaches, sets, is_whole)

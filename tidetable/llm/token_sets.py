@@ -5,7 +5,6 @@ Thresholds are whole percentages, so that every comparison with one is exact.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,6 +24,7 @@ SET_KEY = ["set_key_1", "set_key_2"]
 
 COUNTER_BITS = 22
 _SLICE_COUNTERS = 2**16
+_SLICES = "slice bigint, counters binary"
 _TOKENS_PER_SIGNATURE_WORD = 48
 
 
@@ -41,16 +41,15 @@ class Rarity:
             for batch in batches:
                 for _, texts in text_portions(batch["text"]):
                     np.add.at(counts, _counter(tokenize(texts).values), np.uint32(1))
-            yield _pack(dict(enumerate(counts.reshape(-1, _SLICE_COUNTERS))))
-
-        schema = "slice int, counts binary"
-        per_task = map_tasks(docs.select("text"), count, schema).repartition("slice")
-        totals = map_tasks(per_task, lambda batches: [_pack(_add_up(batches))], schema).toArrow()
-        counts = np.zeros(1 << COUNTER_BITS, np.float32)
-        for number, part in _add_up(totals.to_batches()).items():
-            counts.reshape(-1, _SLICE_COUNTERS)[number] = part
-        excess = np.maximum(counts - np.median(counts), 0)
-        levels = np.minimum(8 * np.log2(1 + excess), 255).astype(np.uint8)
+            slices = counts.reshape(-1, _SLICE_COUNTERS)
+            used = np.flatnonzero(slices.any(axis=1))
+            packed = [pa.compress(slices[number], "zstd", asbytes=True) for number in used]
+            yield as_structs(slice=used, counters=pa.array(packed, pa.binary()))
+
+        slices = map_tasks(docs.select("text"), count, _SLICES).groupBy("slice")
+        levels = np.zeros(1 << COUNTER_BITS, np.uint8)
+        for number, part in slices.applyInArrow(_sum_to_levels, _SLICES).collect():
+            levels.reshape(-1, _SLICE_COUNTERS)[number] = np.frombuffer(part, np.uint8)
         self._levels = docs.sparkSession.sparkContext.broadcast(levels)
 
     def levels(self, tokens: np.ndarray) -> np.ndarray:
@@ -162,16 +161,12 @@ def _counter(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> 64 - COUNTER_BITS).view(np.int64)
 
 
-def _pack(slices: dict[int, np.ndarray]) -> pa.StructArray:
-    used = {number: counts.astype(np.int64) for number, counts in slices.items() if counts.any()}
-    packed = [pa.compress(counts, "zstd", asbytes=True) for counts in used.values()]
-    return as_structs(slice=pa.array(list(used), pa.int32()), counts=pa.array(packed, pa.binary()))
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    totals = defaultdict(int)
+def _sum_to_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up one slice of all tasks' counters, and grade each by its excess over the usual one."""
+    totals = np.zeros(_SLICE_COUNTERS, np.int64)
     for batch in batches:
-        for row in batch.to_pylist():
-            counts = pa.decompress(row["counts"], 8 * _SLICE_COUNTERS, "zstd")
-            totals[row["slice"]] += np.frombuffer(counts, np.int64)
-    return totals
+        for packed in batch["counters"].to_pylist():
+            totals += np.frombuffer(pa.decompress(packed, 4 * _SLICE_COUNTERS, "zstd"), np.uint32)
+    levels = np.minimum(8 * np.log2(1 + np.maximum(totals - np.median(totals), 0)), 255)
+    counters = pa.array([levels.astype(np.uint8).tobytes()])
+    yield pa.record_batch({"slice": batch["slice"][:1], "counters": counters})

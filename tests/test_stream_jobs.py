@@ -71,7 +71,7 @@ def test_a_record_for_a_closed_window_is_kept_whole_and_counted(run, stored):
         run("user_changes_tumbling", {AUDIT_TRAIL: [record]})
     sums = run("user_changes_tumbling", {}, until=Until.END_OF_INPUT)
     assert_rows(sums.select("window_start", "total_changes"), [(at(60), 2), (at(70), 1)])
-    assert_rows(stored("stragglers").drop("batch"), [record])
+    assert_rows(stored("stragglers"), [record])
 
 
 def test_a_file_moved_in_with_an_old_time_is_counted_and_published(spark, tmp_path, output, stored):
@@ -173,7 +173,7 @@ def test_changelog_retracts_a_summary_from_an_earlier_run(run, stored):
     changes = run("customer_activity_changelog", {AUDIT_TRAIL: records[2:]})
     summaries = changes.select("is_add", "record_count", "total_duration")
     assert_rows(summaries, [(True, 1, None), (False, 1, None), (True, 2, 1)])
-    assert_rows(stored("records").drop("batch"), records)
+    assert_rows(stored("records"), records)
 
 
 def test_a_user_is_forgotten_at_logout(run, stored):

@@ -51,7 +51,7 @@ class AppendTable:
     @staticmethod
     def is_at(spark: SparkSession, path: str) -> bool:
         """Tell whether a folder holds an append table."""
-        return files.exists(spark, f"{path}/{_APPEND_MARK}")
+        return not files.is_file(spark, path) and files.exists(spark, f"{path}/{_APPEND_MARK}")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless an earlier attempt already did."""
@@ -271,10 +271,12 @@ class KeyedTable:
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """Read any table that a job has written to its output folder."""
+    """Read any table in a job's output folder; a log with revisions shows each row's ``batch``."""
     if KeyedTable.is_at(spark, path):
         return KeyedTable.open(spark, path).read()
-    return spark.read.parquet(path)
+    rows = spark.read.parquet(path)
+    is_plain = AppendTable.is_at(spark, path) and IS_REVISION not in rows.columns
+    return rows.drop("batch") if is_plain else rows
 
 
 def _batch_ids(spark: SparkSession, path: str) -> list[int]:

@@ -27,6 +27,8 @@ END_OF_TIME = "TIMESTAMP_LTZ '9999-01-01 00:00:00Z'"
 BATCH_BYTES_PER_CORE = 128 * 2**20
 # Kafka limits a micro-batch by messages, each of which is taken to have this size.
 _MESSAGE_BYTES = 256
+# Raised whenever jobs store their state in a way that earlier output folders cannot resume.
+_FOLDER_LAYOUT = 2
 
 Schema = str | StructType
 
@@ -168,7 +170,8 @@ class StreamJob:
         run_queries(self.spark, self._writers, self._checkpoints, follow, partitions)
 
     def _claim_output(self, parameters: dict[str, float]) -> None:
-        identity, note = {"job": self._name, **parameters}, self.path("_job.json")
+        identity = {"job": self._name, "layout": _FOLDER_LAYOUT, **parameters}
+        note = self.path("_job.json")
         if files.exists(self.spark, note):
             owner = json.loads(files.read_note(self.spark, note))
             if owner != identity:

@@ -1,4 +1,4 @@
-"""Watermarks that give each record the same verdict however the stream is cut into batches.
+"""Watermarks that judge each record alike however the stream is cut into batches.
 
 Spark's own watermark moves once per micro-batch and drops late rows silently. Here lateness is
 a column, so late records can be kept and a replay gives the same result. Records need the

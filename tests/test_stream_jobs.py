@@ -84,6 +84,8 @@ def test_a_file_moved_in_with_an_old_time_is_counted_and_published(spark, tmp_pa
         counts = JOBS["audit_event_counts_to_topic"](spark, source, output)
     assert_rows(counts, [(at(60), 3, f"{ms(60.9)} = 3")])
     assert_rows(stored("topic").select("value"), [(f"{ms(60.5)} = 1",), (f"{ms(60.9)} = 3",)])
+    ended = StreamOptions(Until.END_OF_INPUT)
+    assert JOBS["audit_event_counts_to_topic"](spark, source, output, ended).count() == 2
 
 
 def test_a_tie_that_is_read_in_the_wrong_order_revises_the_totals(run, stored):

@@ -1,16 +1,17 @@
 """Stream jobs give the same result however their input is batched and wherever they stop."""
 
 import inspect
+import os
 import random
 from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_matches_sql, sql_of
-from tests.inputs import write_tables
+from tests.compare import assert_matches_sql, assert_rows, rows_of, sql_of
+from tests.inputs import ms, write_tables
 from tests.odd_rows import ODD_ROWS
 from tidetable.plans.catalog import JOBS
-from tidetable.sources.tables import PRODUCT_VENDOR
+from tidetable.sources.tables import AUDIT_FILE_LINES, AUDIT_MESSAGES, PRODUCT_VENDOR
 from tidetable.streaming.options import StreamOptions, Until
 
 STREAM_JOBS = [
@@ -56,3 +57,31 @@ def test_result_survives_stops_disorder_and_a_repeated_batch(side_by_side, tmp_p
         assert_matches_sql(result, folder, sql_of(name))
 
     side_by_side(check, job)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "audit_counts_to_files",
+        "audit_event_counts_to_topic",
+        "audit_feed_window_join",
+        "audit_feeds_user_totals",
+        "audit_running_duration",
+        "audit_split_and_merge",
+    ],
+)
+def test_a_backlog_of_large_dropped_files_gives_the_one_batch_result(side_by_side, tmp_path, job):
+    def check(spark, name):
+        folder = tmp_path / name
+        write_tables(folder, {AUDIT_MESSAGES: ODD_ROWS[AUDIT_MESSAGES]})
+        (folder / "audit_file_lines").mkdir()
+        for part, second in enumerate((0, 0, 12)):
+            file = folder / "audit_file_lines" / f"{part}.csv"
+            file.write_text("\n".join(row[2] for row in ODD_ROWS[AUDIT_FILE_LINES][part::3]))
+            os.utime(file, (0, ms(second) / 1000))
+        at_once = rows_of(JOBS[name](spark, str(folder)))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", 4_096)
+        assert_rows(JOBS[name](spark, str(folder), options=StreamOptions(batch_bytes=1)), at_once)
+        assert at_once
+
+    side_by_side(check, job)

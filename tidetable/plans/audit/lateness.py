@@ -12,7 +12,13 @@ from tidetable.functions.times import SECOND_MS, utc_day, window_end_ms, window_
 from tidetable.plans.audit.columns import has_event_time
 from tidetable.sinks.batch_tables import AppendTable
 from tidetable.sources.readers import read_table
-from tidetable.sources.tables import AUDIT_FIELDS, AUDIT_TRAIL, LINE_ARRIVAL_ORDER, Source
+from tidetable.sources.tables import (
+    AUDIT_FIELDS,
+    AUDIT_TRAIL,
+    LINE_ARRIVAL,
+    LINE_ARRIVAL_ORDER,
+    Source,
+)
 from tidetable.streaming.feeds import AUDIT_FOLDER, AUDIT_TOPIC
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
@@ -65,8 +71,10 @@ def audit_event_counts_to_topic(
     """
     job = StreamJob("audit_event_counts_to_topic", spark, source, output, options)
     late, topic = job.append_table("late", _LATE_LINES), job.topic()
-    folds = {"record_count": count(), "first": (F.min, F.struct(*LINE_ARRIVAL_ORDER, "event_ms"))}
-    message = F.concat_ws(" = ", "first.event_ms", "record_count")
+    # The cast fixes which fields may be null, which stored state requires to stay the same.
+    first = F.struct(*LINE_ARRIVAL_ORDER, "event_ms").cast(f"struct<{LINE_ARRIVAL}, ms bigint>")
+    folds = {"record_count": count(), "first": (F.min, first)}
+    message = F.concat_ws(" = ", "first.ms", "record_count")
 
     def publish(totals: DataFrame, batch_id: int) -> None:
         keyed = totals.selectExpr("string(unix_millis(window_start)) AS key", "message AS value")

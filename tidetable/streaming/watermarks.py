@@ -18,7 +18,6 @@ from tidetable.functions.numbers import floor_to
 from tidetable.functions.times import window_end_ms, window_start
 from tidetable.operators.ordered import KeyedOrder
 from tidetable.session import cached, meanwhile
-from tidetable.sources.tables import Table
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.windows import ArrivalWindows, watermarked
 
@@ -52,21 +51,23 @@ class ClockedEventWindows(ArrivalWindows):
             }
         )
 
-    def clocked(self, job: StreamJob, records: DataFrame, table: Table) -> DataFrame:
-        """Keep the records, from ``table``, that are not late, with a watermarked ``event_time``.
+    def clocked(
+        self, job: StreamJob, records: DataFrame, raw: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """Return the on-time records, with a watermarked ``event_time``, and the raw input.
 
         Spark's watermark follows the greatest event time, which one bad clock can push years
-        ahead. But of several watermarks Spark heeds the slowest, so a second branch, which reads
-        only the arrival times and passes on no rows, holds it back to the arrival clock. Late
-        records stand in for that clock in the first branch, so that it is never the slower one.
+        ahead. But of several watermarks Spark heeds the slowest, so one on the raw input holds it
+        back to the arrival clock. Late records stand in for that clock among the others, so that
+        theirs is never the slower one.
         """
         is_late, watermark = self.is_late(), F.timestamp_millis(self._watermark_ms())
         ticks = job.ticks().select(watermark.alias("event_time"))
-        arrivals = job.read(table).select(watermark.alias("event_time"))
         event_time = F.when(is_late, watermark).otherwise(F.timestamp_millis("event_ms"))
         timed = watermarked(records.withColumn("event_time", event_time), ticks, 0, keep=~is_late)
-        brake = watermarked(arrivals, ticks, job.options.clock_tolerance_ms, keep=F.lit(False))
-        return timed.unionByName(brake, allowMissingColumns=True)
+        arrivals = raw.withColumn("event_time", watermark)
+        brake = watermarked(arrivals, ticks, job.options.clock_tolerance_ms, keep=F.lit(True))
+        return timed, brake.drop("event_time")
 
     def may_straggle(self, watermark_ms: int) -> Column:
         """Tell whether a record arrived under an earlier watermark than the stream has reached."""

@@ -67,9 +67,11 @@ class ArrivalWindows:
         lengths = (self.width_ms, self.slide_ms or self.width_ms)
         return F.window(column, *(f"{length} milliseconds" for length in lengths))
 
-    def clocked(self, job: StreamJob, records: DataFrame, table: Table) -> DataFrame:
-        """Give a stream of records, read from ``table``, the watermark that closes the windows."""
-        return watermarked(records, job.ticks(), job.options.clock_tolerance_ms, keep=F.lit(True))
+    def clocked(
+        self, job: StreamJob, records: DataFrame, raw: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """Return the records and the raw input, with the watermarks that close the windows."""
+        return watermarked(records, job.ticks(), job.options.clock_tolerance_ms, F.lit(True)), raw
 
     def may_straggle(self, watermark_ms: int) -> Column:
         """Tell by ``arrived_at`` alone whether a record can have a window that is closed."""
@@ -104,11 +106,10 @@ class WindowedStream:
         self._only, self._derived = F.lit(True) if only is None else only, dict(derived or {})
         self._keys, self._folds = list(keys), folds
         self._feed = source if isinstance(source, Feed) else None
-        self._raw = self._feed.raw(job) if self._feed else job.read(source)
-        records = self._feed.stream(job) if self._feed else self._raw
+        raw = self._feed.raw(job) if self._feed else job.read(source)
+        records = self._feed.stream(job) if self._feed else raw
         self._stragglers = job.append_table("stragglers", records.schema)
-        table = self._feed.table if self._feed else source
-        clocked = windows.clocked(job, records.where(self._only), table)
+        clocked, self._raw = windows.clocked(job, records.where(self._only), raw)
         if view:
             clocked.select(*view[1]).createOrReplaceTempView(view[0])
             clocked = job.spark.table(view[0])

@@ -3,8 +3,9 @@
 import duckdb
 import pytest
 
-from tests.compare import assert_rows
-from tidetable.llm import queries, sql
+from tests.compare import assert_rows, rows_of
+from tidetable.llm import queries, sql, tables
+from tidetable.llm.__main__ import main
 
 
 @pytest.mark.parametrize(
@@ -23,3 +24,16 @@ def test_a_report_matches_its_sql(spark, sample_tables, query, statement):
         result = query(spark, sample_tables)
         assert result.columns == expected.columns
         assert_rows(result, expected.fetchall())
+
+
+@pytest.mark.parametrize(
+    ("report", "table", "key"),
+    [
+        ("document_fingerprints", "documents", "doc_id"),
+        ("chat_training_texts", "conversations", "conv_id"),
+    ],
+)
+def test_the_command_line_writes_a_report(spark, sample_tables, output, report, table, key):
+    main([report, "--input", sample_tables, "--output", output])
+    ids = tables.read(spark, sample_tables, table).select(key).distinct()
+    assert_rows(spark.read.parquet(output).dropna().select(key), rows_of(ids))

@@ -1,4 +1,4 @@
-"""Reports that apply one operator to the corpus tables of a folder, a row per document."""
+"""Reports that apply one operator to the corpus tables of a folder."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tidetable.llm import (
     bpe,
+    chat_layouts,
+    chat_template,
     decontamination,
+    fingerprints,
     jaccard_join,
     line_dedup,
     quality,
@@ -47,6 +50,23 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint every document."""
+    marked = fingerprints.add_fingerprints(tables.read_documents(spark, sf_dir))
+    return marked.select("doc_id", "signature", "fingerprint")
+
+
+def chat_training_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Render every conversation, a long one in parts, with its loss mask."""
+    parts = chat_layouts.gather_turns(tables.read(spark, sf_dir, "conversations"))
+    return parts.select(
+        "conv_id",
+        "part",
+        chat_template.render(parts.turns).alias("formatted"),
+        chat_template.loss_spans(parts.turns).alias("loss_spans"),
+    )
+
+
 def unigram_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count each document's tokens."""
     vocabulary = token_counts.UnigramVocabulary.load(tokenizer_file(UNIGRAM_FILE))

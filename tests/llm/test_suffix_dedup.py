@@ -72,5 +72,5 @@ def test_a_reopened_index_merges_equal_levels_and_matches_all_earlier_batches(sp
     assert not [table for table in spark.catalog.listTables() if "suffixes" in table.name]
 
     docs = documents(spark, rows)
-    cut = cut_spans(docs, find_repeats(docs, index))
+    cut = cut_spans(docs, find_repeats(docs, index.matches()))
     assert_rows(cut.select(RESULT), brute_force.repeats(rows, 200))

@@ -56,7 +56,8 @@ def remove_repeats(
         index = SuffixIndex(docs.sparkSession, folder, min_bytes)
         for number in range(batches):
             index.add(distinct.where(F.pmod(doc_hash(), F.lit(batches)) == number))
-        spans = find_repeats(distinct, index)
+        matches = materialize(index.matches())
+    spans = find_repeats(distinct, matches, min_bytes)
     if repeated_rows.count():
         whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("end")))
         long = distinct.where(F.octet_length("text") >= min_bytes)
@@ -67,14 +68,14 @@ def remove_repeats(
     return cut_spans(docs, spans)
 
 
-def find_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
-    """Return ``DOC_KEY`` and ``removed_spans`` for the indexed ``docs`` that hold a repeat."""
+def find_repeats(docs: DataFrame, matches: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """Extend an index's ``matches``; return ``DOC_KEY`` and ``removed_spans`` where any remain."""
     with working_tables(docs.sparkSession, "repeats") as store:
-        compared = store(_compare_contexts(docs, index, store))
+        compared = store(_compare_contexts(docs, matches, min_bytes, store))
         spans = compared.where("start < end").select(*DOC_KEY, "start", "end")
         unfinished = compared.where("size(open_shifts) > 0")
         if unfinished.count():
-            spans = spans.union(_compare_lanes(unfinished, index.min_bytes))
+            spans = spans.union(_compare_lanes(unfinished, min_bytes))
         return materialize(_maximal(spans))
 
 
@@ -91,15 +92,15 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return marked.withColumn("kept", let(F.expr("binary(nvl(text, ''))"), between_spans))
 
 
-def _compare_contexts(docs: DataFrame, index: SuffixIndex, store: Store) -> DataFrame:
+def _compare_contexts(docs: DataFrame, matches: DataFrame, width: int, store: Store) -> DataFrame:
     """Compare the bytes around matching suffixes; a very common head is split into lanes."""
-    spark, matches, width = docs.sparkSession, index.matches(), index.min_bytes
+    spark = docs.sparkSession
     limit = int(spark.conf.get(LANE_CONTEXTS_SETTING, str(LANE_CONTEXTS)))
     groups = group_count(spark, math.ceil(2 * matches.count() / limit))
     lanes = matches.groupBy("head_hash").agg(F.ceil(F.count("*") / limit).alias("lanes"))
-    offsets = store(matches.groupBy("doc_hash").agg(F.collect_set("offset").alias("offsets")))
-    texts = docs.select(*doc_key(), doc_hash(), "text")
-    texts = texts.join(broadcast_if_small(offsets), "doc_hash")
+    # The offsets are a fair share of the corpus, so no broadcast of them is even tried.
+    offsets = matches.groupBy("doc_hash").agg(F.collect_set("offset").alias("offsets"))
+    texts = docs.select(*doc_key(), doc_hash(), "text").join(offsets.hint("merge"), "doc_hash")
 
     def compare(contexts: pa.Table) -> pa.Table:
         (batch,) = contexts.combine_chunks().to_batches()

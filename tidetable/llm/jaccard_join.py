@@ -125,15 +125,14 @@ class _Join:
         pairs = self._candidates(self._entries(sets, kin, followers, families), families)
         roots = connected_components(self._links(pairs, followers, families))
 
-        led = join_lookup(sets, followers.select("node", "pivot"), ["node"], "left")
-        led = join_lookup(led.withColumn("node", F.nvl("pivot", "node")), roots, ["node"], "left")
+        led = sets.join(followers.select("node", "pivot"), "node", "left")
+        led = led.withColumn("node", F.nvl("pivot", "node")).join(roots, "node", "left")
         return self._label(led.withColumn("root", F.nvl("root", "node")))
 
     def _propose_pivots(self, sets: DataFrame) -> DataFrame:
         pivot = F.max_by("node", "commonness").alias("pivot")
         leaders = sets.groupBy("family_key").agg(pivot, F.count("*").alias("n")).where("n > 1")
-        proposed = join_lookup(sets, self._store(leaders), ["family_key"])
-        return proposed.select(*DOC_KEY, "node", "pivot")
+        return sets.join(self._store(leaders), "family_key").select(*DOC_KEY, "node", "pivot")
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
         """Add the whole sorted set, ``shingles``, to rows of ``DOC_KEY`` and ``node``."""
@@ -144,7 +143,7 @@ class _Join:
     def _followers(self, kin: DataFrame) -> DataFrame:
         """Keep the sets that are similar to their proposed pivot, as differences from it."""
         pivots = kin.where("node = pivot").selectExpr("pivot", "shingles AS led")
-        compared = join_lookup(kin.where("node != pivot"), pivots, ["pivot"]).selectExpr(
+        compared = kin.where("node != pivot").join(pivots, "pivot").selectExpr(
             "node",
             "pivot",
             "size(shingles) AS size",
@@ -161,10 +160,10 @@ class _Join:
         self, sets: DataFrame, kin: DataFrame, followers: DataFrame, families: DataFrame
     ) -> DataFrame:
         """List each family so that it passes every filter that any of its members would pass."""
-        related = followers.selectExpr("explode(array(node, pivot)) AS node")
-        single = self._store(join_lookup(sets, related, ["node"], "left_anti").select("node"))
-        singles = join_lookup(self._rows, single, ["node"], "left_semi")
-        pivots = join_lookup(kin, families, ["node"])
+        related = followers.selectExpr("explode(array(node, pivot)) AS node").distinct()
+        copies = self._rows.select("node").join(sets, "node", "left_anti")
+        singles = join_lookup(self._rows, self._store(related.union(copies)), ["node"], "left_anti")
+        pivots = kin.join(families, "node")
         additions = (
             followers.selectExpr("pivot", "size", "posexplode(own_prefix) AS (position, token)")
             .groupBy("pivot", "token")
@@ -183,11 +182,10 @@ class _Join:
         """Return the families ``a`` and ``b`` that neither index nor signatures can tell apart."""
         found = search_index(entries, self._percent, candidate_pairs, "a bigint, b bigint")
         pairs = self._store(found.distinct())
-        concerned = join_lookup(self._rows, _ends(pairs), ["node"], "left_semi")
-        outlines = join_lookup(concerned, families, ["node"], "left").selectExpr(
+        outlines = self._rows.join(families, "node", "left").selectExpr(
             "node", "signature", "nvl(most_size, size) AS most_size", "nvl(spread, 0) AS spread"
         )
-        pairs = _on_both_sides(pairs, self._store(outlines))
+        pairs = _on_both_sides(pairs, self._store(_among_ends(outlines, pairs)))
         distance = token_sets.signature_distance(F.col("a_signature"), F.col("b_signature"))
         return self._store(pairs.where(self._may_link(distance)).drop("a_signature", "b_signature"))
 
@@ -197,8 +195,7 @@ class _Join:
 
     def _links(self, pairs: DataFrame, followers: DataFrame, families: DataFrame) -> DataFrame:
         """Compare the pivots of each pair, and derive the followers' answers where they miss."""
-        concerned = join_lookup(self._rows, _ends(pairs), ["node"], "left_semi")
-        pivots = self._fetch(concerned.select(*DOC_KEY, "node"))
+        pivots = self._fetch(_among_ends(self._rows.select(*DOC_KEY, "node"), pairs))
         overlap = F.size(F.array_intersect("a_shingles", "b_shingles")).alias("overlap")
         both_sizes = (F.size("a_shingles") + F.size("b_shingles")).alias("both_sizes")
         answers = _on_both_sides(pairs, pivots).select(*pairs.columns, overlap, both_sizes)
@@ -217,18 +214,16 @@ class _Join:
         """Test families whose pivots miss each other, one bounded pair of cohorts at a time."""
         percent, counts = self._percent, families.select("node", "cohorts")
         cohorts = self._store(
-            join_lookup(followers, counts.toDF("pivot", "cohorts"), ["pivot"])
+            followers.join(counts.toDF("pivot", "cohorts"), "pivot")
             .groupBy("pivot", F.pmod(F.xxhash64("node"), "cohorts").alias("cohort"))
             .agg(F.collect_list(F.struct("added", "lacking")).alias("members"))
         )
         tiles = _on_both_sides(near.select("a", "b", "overlap"), counts, "left")
         for side in "ab":
             numbers = F.expr(f"explode(sequence(0L, nvl({side}_cohorts, 1) - 1))")
-            tiles = tiles.withColumn(f"{side}_cohort", numbers)
-            tiles = tiles.repartition("a", "b", *(f"{x}_cohort" for x in "ab" if x <= side))
-        for side in "ab":
             keys = [side, f"{side}_cohort"]
-            tiles = join_lookup(tiles, cohorts.toDF(*keys, f"{side}_members"), keys, "left")
+            tiles = tiles.withColumn(keys[1], numbers)
+            tiles = tiles.join(cohorts.toDF(*keys, f"{side}_members"), keys, "left")
 
         @F.arrow_udf("boolean")
         def has_link(a: pa.Array, b: pa.Array, overlaps: pa.Array) -> pa.Array:
@@ -236,13 +231,15 @@ class _Join:
             return pa.array([x.links_with(y, shared, percent) for x, y, shared in tests], "bool")
 
         sides = (F.struct(f"{side}_shingles", f"{side}_members") for side in "ab")
-        return _on_both_sides(tiles, pivots).where(has_link(*sides, "overlap")).select("a", "b")
+        tiles = _on_both_sides(tiles, pivots).hint("rebalance")
+        return tiles.where(has_link.asNondeterministic()(*sides, "overlap")).select("a", "b")
 
     def _label(self, sets: DataFrame) -> DataFrame:
         """Name every row's component after its first document."""
+        sets = self._store(sets.select(*SET_KEY, *DOC_KEY, "root"))
         firsts = self._store(sets.groupBy("root").agg(_first().alias("first")))
-        labels = self._store(join_lookup(sets, firsts, ["root"]).select(*SET_KEY, "first"))
-        return join_lookup(self._rows, labels, SET_KEY, "left").selectExpr(
+        labels = sets.join(firsts, "root").select(*SET_KEY, "first")
+        return self._rows.join(labels, SET_KEY, "left").selectExpr(
             *DOC_KEY,
             "bigint(size) AS n_shingles",
             "nvl(first.doc_id, doc_id) AS component_id",
@@ -268,15 +265,15 @@ def _families(followers: DataFrame) -> DataFrame:
     )
 
 
-def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("explode(array(a, b)) AS node")
+def _among_ends(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    return nodes.join(pairs.selectExpr("explode(array(a, b)) AS node").distinct(), "node")
 
 
 def _on_both_sides(pairs: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
     """Join a table of nodes to ``a`` and to ``b``, prefixing its other columns with the side."""
     for side in "ab":
         names = (side if name == "node" else f"{side}_{name}" for name in table.columns)
-        pairs = join_lookup(pairs, table.toDF(*names), [side], how)
+        pairs = pairs.join(table.toDF(*names), side, how)
     return pairs
 
 

@@ -6,6 +6,7 @@ import argparse
 from collections.abc import Sequence
 
 from tidetable.llm import queries
+from tidetable.llm.documents import CORPUS_SETTINGS
 from tidetable.session import build_session
 
 REPORTS = (
@@ -32,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("--output", required=True, help="a new folder for the report")
         command.set_defaults(report=report)
     arguments = parser.parse_args(argv)
-    spark = build_session(f"tidetable {arguments.command}")
+    spark = build_session(f"tidetable {arguments.command}", CORPUS_SETTINGS)
     arguments.report(spark, arguments.input).write.parquet(arguments.output)
 
 

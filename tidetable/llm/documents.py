@@ -16,6 +16,9 @@ from tidetable.session import materialize, scratch_path
 # Ids may be null or used twice, so a document is known by its id and the hash of its text.
 DOC_KEY = ["doc_id", "text_hash"]
 
+# For sessions of our own. Every step ends in a table, so its shuffle files can go at once.
+CORPUS_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 Store = Callable[[DataFrame], DataFrame]
 """Writes rows as a table, and returns them as read from it."""
 

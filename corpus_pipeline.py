@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidetable.llm import bpe, decontamination, jaccard_join, line_dedup, tables, toxicity
 from tidetable.llm.chunks import tokenizer_file
+from tidetable.llm.documents import CORPUS_SETTINGS
 from tidetable.llm.queries import BPE_FILE
 from tidetable.session import build_session, scratch_path
 
@@ -68,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents``.
 
     Null and empty texts are judged like any other and end with no tokens, rows with the same id
-    and text end as one, and extra columns are carried along until the last stage.
+    and text end as one, and every stage but the last returns the columns that it was given.
     """
     docs, folder = tables.read_documents(spark, sf_dir), scratch_path(spark, "corpus")
     for name, stage in STAGES:
@@ -84,7 +85,8 @@ def main() -> None:
     parser.add_argument("tables", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the token ids")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
+    spark = build_session("corpus pipeline", CORPUS_SETTINGS)
+    run(spark, arguments.tables).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

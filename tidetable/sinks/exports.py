@@ -131,9 +131,10 @@ def stored_days(spark: SparkSession, path: str, day: str) -> list[dt.date]:
 def replace_days(rows: DataFrame, path: str, day: str, sort_by: str) -> None:
     """Replace the days that ``rows`` has in a table partitioned by the date column ``day``.
 
-    Spark sizes the tasks once it has seen the rows: a small day is one file, a large one several.
+    Each day becomes one file, which suits rows that are already summed.
     """
-    writer = rows.hint("rebalance", day).sortWithinPartitions(day, sort_by).write
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    writer = rows.repartition(tasks, day).sortWithinPartitions(day, sort_by).write
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=day)
 
 

@@ -11,7 +11,6 @@ from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, some_words, with_columns
 from tidetable.llm import quality, queries, tables, toxicity
 from tidetable.llm.examples import sample_labels
-from tidetable.llm.ragged import Ragged
 from tidetable.session import local_table
 
 LABELS = "doc_id bigint, label int"
@@ -60,8 +59,7 @@ def test_ftrl_follows_the_published_update():
             z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / 0.5 * w
             n[i] += gradient**2
 
-    lists = Ragged.of_sizes(np.concatenate(examples), np.array([2, 2, 3, 1]))
-    fitted = settings.fit(lists, np.array(labels), np.ones(5, np.float32))
+    fitted = settings.fit(list(zip(map(np.array, examples), labels)), np.ones(5, np.float32))
     assert fitted == pytest.approx([weight(i) for i in range(5)], abs=1e-5)
 
 

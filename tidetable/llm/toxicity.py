@@ -33,6 +33,9 @@ STEM_BYTES = (4, 5, 6, 7)
 
 _BIAS = 1 << FEATURE_BITS
 
+Example = tuple[np.ndarray, float]
+"""The features of a text, and its label."""
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -44,18 +47,19 @@ class Ftrl:
     l2: float = 0.01
     epochs: int = 3
 
-    def fit(self, examples: Ragged, labels: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Return the weights for examples that list their features, each with a fixed value."""
+    def fit(self, examples: list[Example], values: np.ndarray) -> np.ndarray:
+        """Return the weights for examples in which each feature has a fixed value."""
         z, squares = np.zeros((2, len(values)), np.float32)
-        for example in np.tile(np.arange(len(examples)), self.epochs):
-            features = examples.values[examples.bounds[example] : examples.bounds[example + 1]]
+        for features, label in examples * self.epochs:
             x, old_z, old_squares = values[features], z[features], squares[features]
             weights = self._weights(old_z, old_squares)
-            gradient = float(_sigmoid(weights @ x) - labels[example]) * x
+            gradient = float(_sigmoid(weights @ x) - label) * x
             squares[features] = new_squares = old_squares + gradient**2
             sigma = (np.sqrt(new_squares) - np.sqrt(old_squares)) / self.alpha
             z[features] = old_z + gradient - sigma * weights
-        return self._weights(z, squares)
+        weights, is_used = np.zeros(len(z), np.float32), (z > self.l1) | (z < -self.l1)
+        weights[is_used] = self._weights(z[is_used], squares[is_used])
+        return weights
 
     def _weights(self, z: np.ndarray, squares: np.ndarray) -> np.ndarray:
         beyond_l1 = z - z.clip(-self.l1, self.l1)
@@ -84,11 +88,13 @@ def train(
     texts = labelled_texts(docs, sample)
     features = from_text(texts, lambda part: hash_features(part).to_arrow(), "array<int>")
 
-    def fit_shard(examples: pa.Table) -> pa.Table:
-        examples = examples.sort_by("draw")
-        lists, marks = Ragged.of_lists(examples["features"].chunk(0)), examples["label"].to_numpy()
-        values = _log_count_ratios(lists, marks)
-        weights = ftrl.fit(lists, marks, values) * values
+    def fit_shard(rows: pa.Table) -> pa.Table:
+        # Examples are views of the rows; sorting the table itself would copy it twice.
+        lists, marks = rows["features"], rows["label"].to_pylist()
+        order = np.argsort(rows["draw"].to_numpy()).tolist()
+        examples = [(lists[row].values.to_numpy(), marks[row]) for row in order]
+        values = _log_count_ratios(examples)
+        weights = ftrl.fit(examples, values) * values
         kept = np.union1d(np.flatnonzero(weights), _BIAS)
         return pa.table({"feature": kept, "weight": weights[kept]})
 
@@ -144,10 +150,10 @@ def hash_features(texts: Ragged, wanted: np.ndarray | None = None) -> Ragged:
     return Ragged(pairs.astype(np.int32), pairs.searchsorted(np.arange(len(texts) + 1) << 32))
 
 
-def _log_count_ratios(examples: Ragged, labels: np.ndarray, prior: float = 8.0) -> np.ndarray:
+def _log_count_ratios(examples: list[Example], prior: float = 8.0) -> np.ndarray:
     """Measure how unevenly each feature falls on the classes, after ``prior`` even sightings."""
     positive, negative = np.zeros((2, _BIAS + 1), np.float32)
-    for features, label in zip(np.split(examples.values, examples.bounds[1:-1]), labels.tolist()):
+    for features, label in examples:
         positive[features] += label
         negative[features] += 1 - label
     share = (positive.sum() + 1) / (positive.sum() + negative.sum() + 2)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidetable import files
-from tidetable.operators.joins import broadcast_if_small
+from tidetable.llm.key_filter import KeyFilter
+from tidetable.operators import joins
 from tidetable.session import materialize, scratch_path
 
 # Ids may be null or used twice, so a document is known by its id and the hash of its text.
@@ -31,13 +32,25 @@ def doc_key() -> list[Column]:
 def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """Join documents to stored results, which have one row per ``DOC_KEY``.
 
-    The texts stay where they are if the results measure small enough to be broadcast.
+    The texts stay where they are if the results measure small enough to be broadcast. Beyond that,
+    only the texts that a ``KeyFilter`` cannot rule out are shuffled.
     """
-    values = [name for name in results.columns if name not in DOC_KEY]
+    values = [field for field in results.schema if field.name not in DOC_KEY]
+    docs = docs.drop(*(field.name for field in values))
     same = F.expr("doc.doc_id <=> result.doc_id AND xxhash64(doc.text) = result.text_hash")
-    results = broadcast_if_small(results).alias("result")
-    joined = docs.drop(*values).alias("doc").join(results, same, how)
-    return joined.select("doc.*", *(f"result.{name}" for name in values))
+
+    def join(texts: DataFrame, strategy: str) -> DataFrame:
+        joined = texts.alias("doc").join(results.hint(strategy).alias("result"), same, how)
+        return joined.select("doc.*", *(f"result.{field.name}" for field in values))
+
+    if joins.size_in_bytes(results) <= joins.MAX_BROADCAST_BYTES:
+        return join(docs, "broadcast")
+    listed = KeyFilter(results.select(F.xxhash64(*DOC_KEY)))
+    concerned, others = listed.split(docs, F.xxhash64(*doc_key()))
+    if how in ("inner", "left_semi"):
+        return join(concerned, "merge")
+    nulls = (F.lit(None).cast(field.dataType) for field in values)
+    return join(concerned, "merge").union(others.select("*", *nulls))
 
 
 def once_each(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:

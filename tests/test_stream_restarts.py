@@ -19,8 +19,6 @@ STREAM_JOBS = [
     for name, job in JOBS.items()
     if "options" in inspect.signature(job).parameters and sql_of(name)
 ]
-# Whether a record is late for this job is settled by the records that were read before it.
-NEEDS_ARRIVAL_ORDER = ["audit_counts_by_observed_watermark"]
 
 
 def deliver(folder: Path, part: int, parts: int, disorder: float = 0) -> str:
@@ -48,8 +46,7 @@ def forget_last_commits(output: Path) -> None:
 def test_result_survives_stops_disorder_and_a_repeated_batch(side_by_side, tmp_path, job):
     def check(spark, name):
         folder, output = tmp_path / name / "input", tmp_path / name / "output"
-        disorder = 0 if name in NEEDS_ARRIVAL_ORDER else 0.3
-        parts = (deliver(folder, part, 3, disorder) for part in range(3))
+        parts = (deliver(folder, part, 3, disorder=0.3) for part in range(3))
         JOBS[name](spark, next(parts), output)
         JOBS[name](spark, next(parts), output)
         forget_last_commits(output)

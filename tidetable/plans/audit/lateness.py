@@ -138,12 +138,13 @@ def audit_counts_by_observed_watermark(
     """Count on-time and late records per event second, under a watermark that follows the data.
 
     A record's watermark is the latest time observed in earlier arrivals, minus ``grace_ms``. The
-    table ``counts`` is kept current, and late records are appended to ``late``.
+    table ``counts`` is kept current, and late records are appended to ``late``. Where an earlier
+    arrival is read only afterwards, the records that it makes late are moved over then.
     """
     job = StreamJob(
         "audit_counts_by_observed_watermark", spark, source, output, options, grace_ms=grace_ms
     )
-    seconds = ObservedEventWindows(job, "state/watermark", SECOND_MS, grace_ms)
+    seconds = ObservedEventWindows(job, "state/timeline", AUDIT_TRAIL.schema, SECOND_MS, grace_ms)
     counts = job.keyed_table("counts", _SECOND_COUNTS, ["window_start", "event_day"], ["event_day"])
     late = job.append_table("late", f"{AUDIT_TRAIL.schema}, closed_at timestamp")
 
@@ -162,7 +163,7 @@ def audit_counts_by_observed_watermark(
         tallies = tally(batch, 1, 0).union(tally(late.read_batch(batch_id), -1, 1))
         add_totals(counts, tallies, batch_id)
 
-    records = job.read(AUDIT_TRAIL, needs_order=True).where(has_event_time())
+    records = job.read(AUDIT_TRAIL).where(has_event_time())
     job.each_batch("counts", records, count_batch)
     job.run()
     return counts.read().drop("event_day")

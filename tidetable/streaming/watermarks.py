@@ -10,17 +10,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidetable.functions.numbers import floor_to
-from tidetable.functions.times import window_end_ms, window_start
+from tidetable.functions.times import HOUR_MS, MINUTE_MS, window_end_ms, window_start
 from tidetable.operators.ordered import KeyedOrder
 from tidetable.session import cached, meanwhile
 from tidetable.streaming.job import StreamJob
 from tidetable.streaming.windows import ArrivalWindows, watermarked
 
+_IS_MARK = "arrived_at IS NULL"
+# How far before a batch to look for a mark, before the whole timeline is read.
+_LOOKBACKS_MS = (MINUTE_MS, 48 * HOUR_MS)
+
 
 @dataclass(frozen=True, kw_only=True)
 class ClockedEventWindows(ArrivalWindows):
@@ -89,43 +94,62 @@ class ObservedEventWindows:
     A window is closed by the first record whose time is at least ``grace_ms`` past its end, and
     its own records that arrive after that one are late. An event time counts only up to the
     record's arrival, so a fast clock cannot close windows early.
+
+    Only an *overdue* record, one that arrives after its window's grace, can be late. A timeline
+    stores those that are on time so far, and *marks* of when each window end was passed. A batch
+    out of arrival order is judged at its place there, and may show stored records to be late.
     """
 
-    def __init__(self, job: StreamJob, name: str, width_ms: int, grace_ms: int):
+    def __init__(self, job: StreamJob, name: str, schema: str, width_ms: int, grace_ms: int):
         self._width_ms = width_ms
         self._grace_ms = grace_ms
-        self._carried = job.snapshot_table(name, "end_ms bigint, closed_at timestamp")
+        entry, keys = f"micros bigint, end_ms bigint, {schema}", ["micros", "end_ms", "msg_id"]
+        self._timeline = job.keyed_table(name, entry, keys, lookup_by=[])
 
     @contextmanager
     def late(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """Yield a micro-batch's late records, with the time their window was ``closed_at``.
+        """Yield the records that a micro-batch shows to be late, each once over all batches.
 
-        The batch is reduced to one mark per window end: when it was first passed. Only those
-        marks, and the few records that arrive after their window's grace, are put in order.
+        ``closed_at`` is an arrival before the record's own by which its window was closed.
         """
+        entries = self._entries(batch).withColumn("is_new", F.lit(True))
+        if self._timeline.has_batches(before=batch_id):
+            stored = self._stored_for(batch, batch_id).withColumn("is_new", F.lit(False))
+            entries = entries.unionByName(stored)
+        marked_at = F.expr(f"IF({_IS_MARK}, timestamp_micros(micros), NULL)")
+        # A mark closes all earlier windows too, so the timeline is walked backwards.
+        with cached(entries.selectExpr("*", "-end_ms AS backwards")) as entries:
+            order = KeyedOrder(entries, [], ["backwards", "msg_id"])
+            judged = order.running(entries, closed_at=(F.min, marked_at))
+            judged = judged.selectExpr("*", "(closed_at < arrived_at) IS TRUE AS is_late")
+            changes = judged.where("is_new != is_late")
+            save = partial(self._timeline.upsert, changes, batch_id, remove_if=F.col("is_late"))
+            with cached(judged), meanwhile(batch.sparkSession, save):
+                yield judged.where("is_late").select(*batch.columns, "closed_at")
+
+    def _entries(self, batch: DataFrame) -> DataFrame:
+        """Reduce a batch to its few overdue records and one mark per window end."""
         event_ms, arrived_ms = F.col("event_ms"), F.unix_millis("arrived_at")
         passed_ms = floor_to(F.least(event_ms, arrived_ms) - self._grace_ms, self._width_ms)
-        marks = (
-            batch.groupBy(passed_ms.alias("end_ms"))
-            .agg(F.min("arrived_at").alias("closed_at"))
-            .unionByName(self._carried.read(before=batch_id))
-        )
-        overdue = batch.withColumn("end_ms", window_end_ms(event_ms, self._width_ms)).where(
+        timed = batch.withColumn("micros", F.unix_micros("arrived_at"))
+        marks = timed.groupBy(passed_ms.alias("end_ms")).agg(F.min("micros").alias("micros"))
+        overdue = timed.withColumn("end_ms", window_end_ms(event_ms, self._width_ms)).where(
             F.col("end_ms") <= arrived_ms - self._grace_ms
         )
-        # A mark closes all earlier windows too, so the timeline is walked backwards.
-        timeline = overdue.unionByName(marks, allowMissingColumns=True)
-        with cached(timeline.selectExpr("*", "-end_ms AS backwards")) as timeline:
-            order = KeyedOrder(timeline, [], ["backwards", "msg_id"])
-            with meanwhile(batch.sparkSession, lambda: self._carry(timeline, batch_id)):
-                judged = order.running(timeline, closed_at=(F.min, F.col("closed_at")))
-                yield judged.where("closed_at < arrived_at").select(*batch.columns, "closed_at")
-
-    def _carry(self, timeline: DataFrame, batch_id: int) -> None:
-        """Keep two marks: for the last instant, which the next batch may share, and all before."""
-        marks = timeline.dropna(subset="closed_at")
-        (latest,) = marks.agg(F.max(F.unix_micros("closed_at"))).first()
-        furthest = marks.groupBy(F.unix_micros("closed_at") == latest).agg(
-            F.max("end_ms").alias("end_ms"), F.max("closed_at").alias("closed_at")
-        )
-        self._carried.replace(furthest, batch_id)
+        return overdue.unionByName(marks, allowMissingColumns=True)
+
+    def _stored_for(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Return the part of the timeline that bears on a batch, which is usually just its end.
+
+        No mark is ahead of its own arrival, so a mark before the batch outdoes all those that
+        arrived before its event time.
+        """
+        stored, micros = self._timeline.read(before=batch_id), F.col("micros")
+        start = F.lit(batch.agg(F.min(F.unix_micros("arrived_at"))).first()[0]).cast("bigint")
+        marks = stored.where(_IS_MARK).where(micros < start)
+        for lookback_ms in _LOOKBACKS_MS:
+            recent = marks.where(micros >= start - lookback_ms * 1_000)
+            (end_ms,) = recent.agg(F.max("end_ms")).first()
+            if end_ms is not None:
+                return stored.where(micros >= (end_ms + self._grace_ms) * 1_000)
+        return stored

@@ -133,14 +133,17 @@ class WindowedStream:
             if not (self._feed or on_records):
                 batch = batch.where(is_closed | may_straggle)
             with cached(batch), ExitStack() as stack:
-                has_closed, is_disordered = batch.agg(F.max(is_closed), F.max(may_straggle)).first()
+                signs = map(F.max, (is_closed, ~is_closed, may_straggle))
+                has_closed, has_input, is_disordered = batch.agg(*signs).first()
+                # The first batch is written even if empty, so that all outputs can be read.
+                takes_input = has_input or batch_id == 0
                 rows = batch.where(is_closed).select(f"{_CLOSED}.*")
                 records = batch.where(~is_closed).drop(_CLOSED)
-                if self._feed:
+                if self._feed and takes_input:
                     fields = None if on_records or is_disordered else ()
                     sorting = self._feed.sort_out(self._job, records, batch_id, fields)
                     records = stack.enter_context(sorting)
-                if on_records:
+                if on_records and takes_input:
                     hand_over = partial(on_records, records, batch_id)
                     stack.enter_context(meanwhile(self._job.spark, hand_over))
                 if is_disordered:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidetable.operators.joins import lookup_joiner
 from tidetable.session import materialize
 
 
@@ -14,14 +15,24 @@ def reach_chances(transitions: DataFrame, goal: str, max_steps: int) -> DataFram
     """Give each state that has transitions its chance of reaching ``goal`` in 1 to n steps.
 
     ``transitions`` has one row per ``state`` and ``next_state`` with its ``share``, and none
-    that leaves the goal. Columns: ``state``, ``steps``, ``chance``. Each step is one join.
+    that leaves the goal. Columns: ``state``, ``steps``, ``chance``. Each step is one join, in
+    which a state that very many others lead to does not gather them in one task.
     """
+    if max_steps < 1:
+        raise ValueError("max_steps must be at least 1")
     transitions = materialize(transitions.select("state", "next_state", "share"))
     onward = F.when(F.col("next_state") == goal, 1.0).otherwise(F.zeroifnull("chance"))
-    reached, results = transitions.withColumn("chance", F.lit(0.0)), []
-    for steps in range(1, max_steps + 1):
-        chances = reached.groupBy("state").agg(F.sum(F.col("share") * onward).alias("chance"))
-        chances = materialize(chances)
-        results.append(chances.select("state", F.lit(steps).alias("steps"), "chance"))
-        reached = transitions.join(chances.toDF("next_state", "chance"), "next_state", "left")
+
+    def one_step_more(reached: DataFrame) -> DataFrame:
+        chance = F.sum(F.col("share") * onward).alias("chance")
+        return materialize(reached.groupBy(F.col("state").alias("next_state")).agg(chance))
+
+    by_steps = [one_step_more(transitions.withColumn("chance", F.lit(0.0)))]
+    with_chances = lookup_joiner(transitions, by_steps[0], ["next_state"], "left")
+    while len(by_steps) < max_steps:
+        by_steps.append(one_step_more(with_chances(by_steps[-1])))
+    results = (
+        chances.selectExpr("next_state AS state", f"{steps} AS steps", "chance")
+        for steps, chances in enumerate(by_steps, 1)
+    )
     return reduce(DataFrame.union, results)

@@ -15,12 +15,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A session runs one job, so its queries can share compiled code instead of being isolated from
-# each other. Checkpoints are dropped once nothing refers to them.
+# each other, and all the code of a micro-batch stays compiled for the next. Without the web UI,
+# nobody reads the long form of each plan. Checkpoints are dropped once nothing refers to them.
 SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

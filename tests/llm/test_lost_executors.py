@@ -6,6 +6,7 @@ from tests.llm.corpus import documents, lineages
 from tests.losses import repeated_losses
 from tidetable.llm.jaccard_join import group_similar
 from tidetable.llm.line_dedup import remove_similar_lines
+from tidetable.llm.postings import FAN_OUT_SETTING
 from tidetable.llm.suffix_dedup import remove_repeats
 from tidetable.operators import joins
 from tidetable.session import run_together
@@ -14,6 +15,7 @@ from tidetable.session import run_together
 def test_lost_work_is_recomputed_even_if_nothing_can_be_broadcast(spark, configure, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(FAN_OUT_SETTING, 5)
     rows = list(enumerate(lineages(0, 200, [20, 90], edits=5)))
     docs = documents(spark, rows)
 

@@ -1,15 +1,19 @@
-"""Build an inverted index over set prefixes with one shuffle, and search it shard by shard.
+"""Build an inverted index over set prefixes, and search it shard by shard.
 
 Tokens are dealt into buckets of bounded size. A batch sends each bucket one row of parallel
 arrays, which costs far less than a row per posting. A bucket that very common tokens overfill is
 split into lanes of sets, and each pair of lanes is searched on its own.
+
+A large corpus has more buckets than a batch has postings, so such rows would hold one posting
+each. There they first travel to a relay, which serves few enough buckets to fill their rows again.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,12 @@ from tidetable.llm.words import mix
 
 LANE_POSTINGS_SETTING = "spark.tidetable.lanePostings"
 LANE_POSTINGS = 400_000
+# The most buckets that a batch addresses directly, and the number of relays beyond that.
+FAN_OUT_SETTING = "spark.tidetable.indexFanOut"
+FAN_OUT = 2**14
+
+_ADDRESS = "bucket bigint, lane bigint, partner_lanes bigint"
+_POSTING_LISTS = ("token", "position", "n_postings")
 
 
 @dataclass(frozen=True)
@@ -62,13 +72,6 @@ def search_index(
     token meet in some shard if either ``is_open``; without ``across_lanes``, only if they share a
     lane too. With ``among``, tokens outside that filter are left out. No column may be null.
     """
-    layout = _Layout.measure(entries)
-    carried = [column for column in entries.dtypes if column[0] != "prefix"]
-    arrays = [("token", dict(entries.dtypes)["prefix"]), ("position", "int"), ("n_postings", "int")]
-    packed_schema = "bucket bigint, lane bigint, partner_lanes bigint, " + ", ".join(
-        f"{name} {kind if kind.startswith('array') else f'array<{kind}>'}"
-        for name, kind in [*arrays, *carried]
-    )
 
     def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = _unpack(pa.Table.from_batches(batches), percent, across_lanes)
@@ -76,7 +79,7 @@ def search_index(
 
     other = F.expr("explode(sequence(0L, partner_lanes - 1))" if across_lanes else "lane")
     return (
-        map_batches(entries, lambda batch: [_pack(batch, layout, among)], packed_schema)
+        _by_lane(entries, among)
         .withColumn("other", other)
         .withColumns({"lane": F.least("lane", "other"), "other": F.greatest("lane", "other")})
         .groupBy("bucket", "lane", "other")
@@ -84,6 +87,36 @@ def search_index(
     )
 
 
+def _by_lane(entries: DataFrame, among: HashFilter | None) -> DataFrame:
+    """Turn entries into rows of postings that are each bound for one lane of one bucket."""
+    spark, layout = entries.sparkSession, _Layout.measure(entries)
+    fan_out = int(spark.conf.get(FAN_OUT_SETTING, str(FAN_OUT)))
+    types = dict(entries.dtypes)
+    own = f"token {types.pop('prefix')}, position array<int>, n_postings array<int>"
+    lists = ", ".join([own, *(f"{name} array<{kind}>" for name, kind in types.items())])
+    arrays = [name for name, kind in types.items() if kind.startswith("array")]
+    flat = {name: kind if name in arrays else f"array<{kind}>" for name, kind in types.items()}
+    schema = ", ".join([_ADDRESS, own, *(f"{name} {kind}" for name, kind in flat.items())])
+    listed = partial(_Postings.of_entries, among=among)
+
+    def to_lanes(postings: _Postings) -> Iterator[pa.StructArray]:
+        bucket, lane, partner_lanes = postings.places(layout)
+        address = {"bucket": bucket, "lane": lane, "partner_lanes": partner_lanes}
+        yield postings.pack(bucket << 32 | lane, address, concatenated=arrays)
+
+    def to_relays(batch: pa.RecordBatch) -> Iterator[pa.StructArray]:
+        postings = listed(batch)
+        bucket, lane, _ = postings.places(layout)
+        relay = (bucket + lane) % fan_out
+        yield postings.pack(relay, {"relay": relay})
+
+    if layout.buckets <= fan_out:
+        return map_batches(entries, lambda rows: to_lanes(listed(rows)), schema)
+    relayed = map_batches(entries, to_relays, f"relay bigint, {lists}")
+    relayed = relayed.repartition("relay").sortWithinPartitions("relay")
+    return map_batches(relayed, lambda rows: to_lanes(_Postings.of_packed(rows)), schema)
+
+
 @dataclass(frozen=True)
 class _Layout:
     """The number of buckets, and the overfull ones with their lanes of open and of other sets."""
@@ -121,43 +154,64 @@ class _Layout:
         return buckets, lanes, partner_lanes
 
 
-def _pack(batch: pa.RecordBatch, layout: _Layout, among: HashFilter | None) -> pa.StructArray:
-    """Turn entries into one row per bucket and lane, which lists each set concerned once."""
-    prefixes = Ragged.of_lists(batch["prefix"])
-    postings = [prefixes.values, prefixes.owners(), prefixes.positions().astype(np.int32)]
-    if among is not None:
-        wanted = among.may_hold(prefixes.values)
-        postings = [column[wanted] for column in postings]
-    set_ids, is_open = (batch[name].to_numpy(False)[postings[1]] for name in ("set_id", "is_open"))
-    places = layout.place(postings[0], set_ids, is_open)
-    order = np.argsort(places[0] << 32 | places[1], kind="stable")
-    tokens, owners, positions, buckets, lanes, partners = (x[order] for x in (*postings, *places))
-
-    visits = np.flatnonzero(opens_run(buckets, lanes, owners))
-    rows = np.flatnonzero(opens_run(buckets, lanes))
-    by_posting = np.append(rows, len(tokens))
-    by_visit = visits.searchsorted(by_posting)
-    columns = {"n_postings": Ragged(np.diff(visits, append=len(tokens)).astype(np.int32), by_visit)}
-    sets = batch.drop_columns("prefix").take(owners[visits])
-    for name, values in zip(sets.column_names, sets.columns, strict=True):
-        if pa.types.is_list(values.type):
-            columns[name] = as_lists(values.values, values.offsets.to_numpy()[by_visit])
-        else:
-            columns[name] = as_lists(values, by_visit)
-    return as_structs(
-        bucket=buckets[rows],
-        lane=lanes[rows],
-        partner_lanes=partners[rows],
-        token=Ragged(tokens, by_posting),
-        position=Ragged(positions, by_posting),
-        **columns,
-    )
+@dataclass(frozen=True)
+class _Postings:
+    """Tokens, each with its set as a row of ``sets`` and its position there, in order of set."""
+
+    tokens: np.ndarray
+    owners: np.ndarray
+    positions: np.ndarray
+    sets: pa.RecordBatch
+
+    @classmethod
+    def of_entries(cls, batch: pa.RecordBatch, among: HashFilter | None) -> _Postings:
+        prefixes = Ragged.of_lists(batch["prefix"])
+        columns = [prefixes.values, prefixes.owners(), prefixes.positions().astype(np.int32)]
+        if among is not None:
+            wanted = among.may_hold(prefixes.values)
+            columns = [column[wanted] for column in columns]
+        return cls(*columns, batch.drop_columns("prefix"))
+
+    @classmethod
+    def of_packed(cls, batch: pa.RecordBatch) -> _Postings:
+        sets = {name: batch[name].flatten() for name in batch.drop_columns("relay").column_names}
+        tokens, positions, counts = (sets.pop(name).to_numpy() for name in _POSTING_LISTS)
+        owners = np.repeat(np.arange(len(counts)), counts)
+        return cls(tokens, owners, positions, pa.record_batch(sets))
+
+    def places(self, layout: _Layout) -> tuple:
+        of_sets = (self.sets[name].to_numpy(False)[self.owners] for name in ("set_id", "is_open"))
+        return layout.place(self.tokens, *of_sets)
+
+    def pack(
+        self, targets: np.ndarray, address: dict[str, np.ndarray], concatenated: Sequence[str] = ()
+    ) -> pa.StructArray:
+        """Make one row per target, which opens with its address and lists each of its sets once."""
+        order = np.argsort(targets, kind="stable")
+        targets, owners = targets[order], self.owners[order]
+        visits = np.flatnonzero(opens_run(targets, owners))
+        rows = np.flatnonzero(opens_run(targets))
+        by_posting = np.append(rows, len(order))
+        by_visit = visits.searchsorted(by_posting)
+        sets, columns = self.sets.take(owners[visits]), {}
+        for name, values in zip(sets.column_names, sets.columns, strict=True):
+            if name in concatenated:
+                columns[name] = as_lists(values.values, values.offsets.to_numpy()[by_visit])
+            else:
+                columns[name] = as_lists(values, by_visit)
+        return as_structs(
+            **{name: values[order[rows]] for name, values in address.items()},
+            token=Ragged(self.tokens[order], by_posting),
+            position=Ragged(self.positions[order], by_posting),
+            n_postings=Ragged(np.diff(visits, append=len(order)).astype(np.int32), by_visit),
+            **columns,
+        )
 
 
 def _unpack(rows: pa.Table, percent: int, across_lanes: bool) -> Shard:
     lists = [field.name for field in rows.schema if pa.types.is_list(field.type)]
     sets = {name: rows[name].combine_chunks().flatten().to_numpy(False) for name in lists}
-    tokens, positions, n_postings = (sets.pop(name) for name in ("token", "position", "n_postings"))
+    tokens, positions, n_postings = (sets.pop(name) for name in _POSTING_LISTS)
     owners = np.repeat(np.arange(len(n_postings)), n_postings)
     sizes = sets["size"][owners].astype(np.int64)
     rests = sets["rest"][owners].astype(np.int64) if "rest" in sets else sizes

@@ -1,7 +1,7 @@
 """Keep rows that cannot have a partner out of a join's shuffle, by a bitmap of the partners' keys.
 
 A key costs a few bits here instead of a row of a hash table, so the bitmap can still be broadcast
-when the table itself is hundreds of times too large for that.
+when the table itself is many times too large for that.
 """
 
 from __future__ import annotations

@@ -4,7 +4,8 @@
 
 Every stage takes the session, what the stage before it kept, and the folder that holds ``labels``
 and ``benchmark``. Its result is written as Parquet and read again, so a lost executor costs no
-more than part of one stage.
+more than part of one stage. It first releases the heap that earlier work has grown, so that an
+executor need not hold one stage's shuffle memory beside the next one's Python workers.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ from tidetable.llm import bpe, decontamination, jaccard_join, line_dedup, tables
 from tidetable.llm.chunks import tokenizer_file
 from tidetable.llm.documents import CORPUS_SETTINGS
 from tidetable.llm.queries import BPE_FILE
-from tidetable.session import build_session, scratch_path
+from tidetable.session import build_session, release_heaps, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model, fitted to the folder's labelled ones, finds toxic."""
+    release_heaps(spark)
     labelled = tables.read(spark, sf_dir, "documents")
     model = toxicity.train(labelled, tables.training_labels(spark, sf_dir, "toxic"))
     return toxicity.drop_toxic(docs, model)
@@ -30,6 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that resemble earlier ones, and drop documents that lose all their words."""
+    release_heaps(spark)
     cleaned = line_dedup.remove_similar_lines(
         docs.select("doc_id", "text", F.struct("*").alias("doc"))
     )
@@ -42,16 +45,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
+    release_heaps(spark)
     return jaccard_join.drop_similar(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
+    release_heaps(spark)
     return decontamination.drop_contaminated(docs, tables.read(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document's ``doc_id``, ``n_tokens`` and ``token_ids``."""
+    release_heaps(spark)
     encoded = bpe.encode(docs, tokenizer_file(BPE_FILE))
     return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids")
 

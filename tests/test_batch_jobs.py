@@ -1,5 +1,6 @@
 """What batch jobs write, replace and refuse, on rows small enough to check by hand."""
 
+import csv
 import datetime as dt
 import math
 import os
@@ -9,7 +10,7 @@ from itertools import product
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, largest_task_share, plan_of, rows_of
 from tests.inputs import at, write_tables
 from tidetable.plans.orders import customers, deliveries, exports, pricing
 from tidetable.plans.scores import reports
@@ -98,6 +99,26 @@ def test_any_text_survives_the_delimited_export(spark, output, delimiter):
     assert_rows(stored.select("file_no").distinct(), [(1,), (2,), (3,)])
 
 
+@pytest.mark.parametrize("text", ["plain", '\n"a";\r\n\n' * 1500], ids=["plain", "line_breaks"])
+def test_many_tasks_write_and_read_a_large_export_file(spark, tmp_path, configure, text):
+    configure("spark.tidetable.exportPartBytes", 5000)
+    configure("spark.sql.files.maxPartitionBytes", 5000)
+    rows = [(number, f"order {number}" if number % 700 else text) for number in range(2000)]
+    frame, folder = local_table(spark, rows, "number int, text string"), tmp_path / "an export"
+    file_outputs.export_delimited(frame.limit(1), folder, "texts", ";", file_count=2)
+
+    stored = file_outputs.export_delimited(frame, folder, "texts", ";", file_count=2)
+    assert_rows(stored.drop("file_no"), rows)
+    assert largest_task_share(stored) < 0.45
+    assert "hashpartitioning(task" not in plan_of(stored)
+    assert {file.name for file in folder.glob("[!.]*")} == {"texts.csv", "texts-2.csv"}
+    written = []
+    for file_no, name in enumerate(["texts.csv", "texts-2.csv"], start=1):
+        with (folder / name).open(newline="") as file:
+            written += [(int(n), value, file_no) for n, value in csv.reader(file, delimiter=";")]
+    assert_rows(stored, written)
+
+
 def test_an_export_in_fewer_files_leaves_no_order_of_the_last(spark, tmp_path):
     folder = tmp_path / "export"
     first = write_tables(tmp_path, {SALES_ORDERS: ORDERS * 9})

@@ -44,6 +44,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
+def local_path(spark: SparkSession, path: str) -> str:
+    """Return a path for which ``is_local`` holds as the operating system spells it."""
+    system, resolved = _resolve(spark, path)
+    return system.makeQualified(resolved).toUri().getPath()
+
+
 def is_smaller(spark: SparkSession, path: str, size: int) -> bool:
     """Tell whether ``path`` is a file, or a folder of only files, with under ``size`` bytes."""
     system, resolved = _resolve(spark, path)

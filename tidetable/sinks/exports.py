@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import re
 from collections.abc import Iterable, Mapping
-from functools import partial
+from functools import partial, reduce
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,9 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from tidetable import files
-from tidetable.operators.joins import broadcast_if_small
+from tidetable.operators.joins import broadcast_if_small, size_in_bytes
 from tidetable.session import materialize, run_together
-from tidetable.sources.readers import CSV_OPTIONS
+from tidetable.sinks.concatenation import concatenate
+
+# About the most bytes of a delimited export that one task writes.
+PART_BYTES_SETTING = "spark.tidetable.exportPartBytes"
+PART_BYTES = 32 * 2**20
 
 
 def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -38,32 +43,89 @@ def export_delimited(
 ) -> DataFrame:
     """Write files without a header over the last export, and return their rows with ``file_no``.
 
-    The files are ``NAME.csv``, ``NAME-2.csv`` and so on. Rows are formatted in parallel; the task
-    that each file needs only copies finished lines. When all are written, each takes its old
-    namesake's place by a rename. Further files of the last export are replaced by empty ones.
+    The files are ``NAME.csv``, ``NAME-2.csv`` and so on. On a disk or a mounted share, a large file
+    is written in parts that many tasks join; a remote store admits only one writer to a file. When
+    all are written, each takes its old namesake's place by a rename. Further files of the last
+    export are replaced by empty ones.
     """
     if file_count < 1 or len(delimiter) != 1 or delimiter in '"\r\n':
         raise ValueError("an export needs a file, and one character that is no quote or line break")
     spark, folder = rows.sparkSession, str(folder)
     fields = (_csv_field(field, delimiter) for field in rows.schema)
-    lines = rows.select(F.concat_ws(delimiter, *fields))
+    lines = rows.select(F.concat_ws(delimiter, *fields).alias("line"))
     names = [f"{name}.csv", *(f"{name}-{number}.csv" for number in range(2, file_count + 1))]
     of_export = re.compile(rf"{re.escape(name)}-[1-9][0-9]*\.csv")
     surplus = sorted(set(filter(of_export.fullmatch, files.list_names(spark, folder))) - set(names))
 
     with files.temporary_sibling(spark, f"{folder}/{name}") as staging:
-        lines.repartition(file_count).write.text(staging)
-        parts = [part for part in files.list_names(spark, staging) if part.startswith("part-")]
+        parts = _write_lines(lines, staging, file_count)
         for target, part in zip_longest([*names, *surplus], parts):
             if part is None:
                 files.write_note(spark, f"{staging}/{target}", "")
             files.replace_file(spark, f"{staging}/{part or target}", f"{folder}/{target}")
 
-    options = {"sep": delimiter.replace("\\", "\\\\"), "multiLine": True, "lineSep": "\n"}
-    paths = [f"{folder}/{file}" for file in names]
-    number = F.regexp_extract("_metadata.file_name", rf"\A\Q{name}\E-([0-9]+)", 1).try_cast("int")
-    stored = spark.read.csv(paths, rows.schema, **options, **CSV_OPTIONS)
-    return stored.withColumn("file_no", F.coalesce(number, F.lit(1)))
+    records = _read_records(spark, [f"{folder}/{file}" for file in names])
+    separator = rf"\x{{{ord(delimiter):x}}}"
+    pattern = F.lit(rf'((?:"[^"]*+")++|[^{separator}]*+){separator}')
+    texts = F.regexp_extract_all(F.concat("value", F.lit(delimiter)), pattern, 1)
+    values = (_csv_value(F.col("texts")[at], field) for at, field in enumerate(rows.schema))
+    number = F.regexp_extract("file", rf"\A\Q{name}\E-([0-9]+)", 1).try_cast("int")
+    file_no = F.coalesce(number, F.lit(1)).alias("file_no")
+    return records.withColumn("texts", texts).select(*values, file_no)
+
+
+def _write_lines(lines: DataFrame, folder: str, file_count: int) -> list[str]:
+    """Deal lines evenly into at most ``file_count`` files of a new folder, and name those."""
+    spark, per_file = lines.sparkSession, 1
+    part_bytes = int(spark.conf.get(PART_BYTES_SETTING, str(PART_BYTES)))
+    if files.is_local(spark, folder):
+        per_file = max(1, math.ceil(size_in_bytes(lines) / (file_count * part_bytes)))
+    lines.repartition(file_count * per_file).write.text(folder)
+    parts = [part for part in files.list_names(spark, folder) if part.startswith("part-")]
+    if per_file == 1:
+        return parts
+    joined = {f"joined-{number}": parts[number::file_count] for number in range(file_count)}
+    concatenate(spark, folder, joined, part_bytes)
+    return list(joined)
+
+
+def _read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read delimited files split by split; return each record's ``file`` and text, in ``value``.
+
+    Spark's CSV reader gives a task a whole file if fields may hold line breaks. Here, a line
+    continues a record if an odd number of quotes precede it in its file, and only the splits with
+    such lines are shuffled to put their records together.
+    """
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+        "_metadata.file_name AS file",
+        "_metadata.file_block_start AS block",
+        "value",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+    )
+    block = ["file", "block"]
+    earlier = F.sum("odd").over(Window.partitionBy("file").orderBy("block")) - F.col("odd")
+    blocks = lines.groupBy(block).agg(F.sum("odd").alias("odd")).withColumn("earlier", earlier)
+    broken = materialize(blocks.where("odd > 0 OR earlier % 2 = 1").drop("odd"))
+    if not (broken_count := broken.count()):
+        return lines.select("file", "value")
+
+    numbered = broken.withColumn("task", F.row_number().over(Window.orderBy(block)) - 1)
+    seen = F.col("earlier") + F.sum("odd").over(Window.partitionBy("task").orderBy("row"))
+    counted = (
+        lines.withColumn("row", F.monotonically_increasing_id())
+        .join(F.broadcast(numbered), block)
+        .repartitionById(broken_count, "task")
+        .withColumn("seen", seen)
+    )
+    is_whole = F.expr("odd = 0 AND seen % 2 = 0")
+    pieces = F.sort_array(F.collect_list(F.struct("block", "row", "value")))
+    rejoined = counted.where(~is_whole).groupBy("file", F.expr("(seen + 1) DIV 2"))
+    kinds = (
+        lines.join(F.broadcast(broken), block, "left_anti"),
+        counted.where(is_whole),
+        rejoined.agg(F.array_join(pieces["value"], "\n").alias("value")),
+    )
+    return reduce(DataFrame.union, (records.select("file", "value") for records in kinds))
 
 
 def _csv_field(field: StructField, delimiter: str) -> Column:
@@ -75,6 +137,13 @@ def _csv_field(field: StructField, delimiter: str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def _csv_value(text: Column, field: StructField) -> Column:
+    """Undo ``_csv_field``."""
+    unquoted = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+    value = F.when(text.startswith('"'), unquoted).when(text != "", text)
+    return value.cast(field.dataType).alias(field.name)
+
+
 def export_text_lines(rows: DataFrame, column: str, folder: str) -> DataFrame:
     """Write a column as UTF-8 lines into a new folder, and return them as stored, in ``value``.
 

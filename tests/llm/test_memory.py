@@ -17,7 +17,8 @@ def test_a_stage_frees_the_heap_that_earlier_work_left(spark, tmp_path, name):
     reference = java.ref.WeakReference(leftover)
     # Having survived this, the object is too old for the frequent minor collections.
     java.System.gc()
-    spark.sparkContext._gateway.detach(leftover)
+    # Py4J's detach only queues the release, which may then come after the stage has run.
+    leftover._gateway_client.garbage_collect_object(leftover._target_id, enqueue=False)
     dict(corpus_pipeline.STAGES)[name](spark, tables.read(spark, folder, "documents"), folder)
     assert reference.get() is None
 

@@ -119,6 +119,31 @@ def test_many_tasks_write_and_read_a_large_export_file(spark, tmp_path, configur
     assert_rows(stored, written)
 
 
+def test_a_line_break_does_not_multiply_the_scans_of_an_export(spark, tmp_path):
+    orders = [*ORDERS, (5, "Di\nEve", "Desk", "2019/11/04", 1, 1.0, None)]
+    stored = exports.orders_semicolon_export(spark, write_tables(tmp_path, {SALES_ORDERS: orders}))
+    assert plan_of(stored).count(") Scan text") == 1
+    assert_rows(stored.drop("file_no"), orders)
+
+
+@pytest.mark.usefixtures("small_slices")
+def test_lines_that_look_like_orders_stay_inside_their_field(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    # These texts are made up for the test, to resemble whole lines of an export.
+    lookalikes = [";;;;;;", "1;;;;4;10.0;", '1;";";";4;10.0;"', '1;"Ann";"Mouse";"x";4;10.0;']
+    texts = [None, "", ";", '"', "\n", "Ann", *(f"\n{line}\n{line}\n" for line in lookalikes)]
+    orders = [(1, name, None, "", 4, 10.0, tags) for name, tags in product(texts, repeat=2)]
+    orders = [*orders, (None,) * 7] * 2
+    stored = exports.orders_semicolon_export(spark, write_tables(tmp_path, {SALES_ORDERS: orders}))
+    assert_rows(stored.drop("file_no"), orders)
+
+
+def test_an_export_of_no_orders_is_empty_files(spark, tmp_path):
+    source, folder = write_tables(tmp_path, {SALES_ORDERS: []}), tmp_path / "export"
+    assert_rows(exports.orders_semicolon_export(spark, source, folder), [])
+    assert [file.read_text() for file in folder.glob("*.csv")] == [""] * 4
+
+
 def test_an_export_in_fewer_files_leaves_no_order_of_the_last(spark, tmp_path):
     folder = tmp_path / "export"
     first = write_tables(tmp_path, {SALES_ORDERS: ORDERS * 9})

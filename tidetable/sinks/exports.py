orders_delimited_export: rejoin only the lines that need it

Symptom: Reading an export back scanned its files four times and shuffled every line twice as soon as a few fields held line breaks.
Evidence: For 1.2 million orders with 105 line breaks, the job read 7,200,420 rows, shuffled 217 MB and took 16 stages and 33.0 CPU seconds, with up to 42 MB in a task.
Fix: A line whose own quotes show that it is a whole record is parsed where it is read; only the other lines are set aside, once, and rejoined. mouse_orders_csv_export shares the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 503 -> 414 s, shuffle 2.33 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 2.63 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 235 -> 34 MB; at 6 GB of input CPU 2047 -> 1682 s, shuffle 14.42 -> 4.45 GB, spill 1.02 -> 1.02 GB, read 30.26 -> 16.14 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 538 -> 431 s, shuffle 2.24 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 2.60 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 235 -> 34 MB.

@@ -6,7 +6,7 @@ import datetime as dt
 import math
 import re
 from collections.abc import Iterable, Mapping
-from functools import partial, reduce
+from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField
 
 from tidetable import files
 from tidetable.operators.joins import broadcast_if_small, size_in_bytes
+from tidetable.operators.ordered import KeyedOrder
 from tidetable.session import materialize, run_together
 from tidetable.sinks.concatenation import concatenate
 
@@ -64,8 +65,8 @@ def export_delimited(
                 files.write_note(spark, f"{staging}/{target}", "")
             files.replace_file(spark, f"{staging}/{part or target}", f"{folder}/{target}")
 
-    records = _read_records(spark, [f"{folder}/{file}" for file in names])
     separator = rf"\x{{{ord(delimiter):x}}}"
+    records = _read_records(spark, [f"{folder}/{file}" for file in names], separator)
     pattern = F.lit(rf'((?:"[^"]*+")++|[^{separator}]*+){separator}')
     texts = F.regexp_extract_all(F.concat("value", F.lit(delimiter)), pattern, 1)
     values = (_csv_value(F.col("texts")[at], field) for at, field in enumerate(rows.schema))
@@ -89,12 +90,13 @@ def _write_lines(lines: DataFrame, folder: str, file_count: int) -> list[str]:
     return list(joined)
 
 
-def _read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _read_records(spark: SparkSession, paths: list[str], separator: str) -> DataFrame:
     """Read delimited files split by split; return each record's ``file`` and text, in ``value``.
 
-    Spark's CSV reader gives a task a whole file if fields may hold line breaks. Here, a line
-    continues a record if an odd number of quotes precede it in its file, and only the splits with
-    such lines are shuffled to put their records together.
+    Spark's CSV reader gives a task a whole file if fields may hold line breaks. Here, most lines
+    show by themselves that they are whole records, and only the others are set aside and shuffled.
+    Such a line continues a record if an odd number of quotes precede it in its file.
+    ``separator`` is the pattern of the delimiter.
     """
     lines = spark.read.text(paths, lineSep="\n").selectExpr(
         "_metadata.file_name AS file",
@@ -102,30 +104,22 @@ def _read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
         "value",
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
     )
-    block = ["file", "block"]
-    earlier = F.sum("odd").over(Window.partitionBy("file").orderBy("block")) - F.col("odd")
-    blocks = lines.groupBy(block).agg(F.sum("odd").alias("odd")).withColumn("earlier", earlier)
-    broken = materialize(blocks.where("odd > 0 OR earlier % 2 = 1").drop("odd"))
-    if not (broken_count := broken.count()):
+    # Had the line begun inside a field, its first undoubled quote would close that field, and
+    # nothing but a delimiter could follow.
+    starts_record = F.col("value").rlike(rf'\A(?:[^"]*+"")*+[^"]*+"[^{separator}]')
+    is_whole = starts_record & (F.col("odd") == 0)
+    unsure = materialize(lines.where(~is_whole).withColumn("row", F.monotonically_increasing_id()))
+    if unsure.where("odd = 1").isEmpty():
         return lines.select("file", "value")
 
-    numbered = broken.withColumn("task", F.row_number().over(Window.orderBy(block)) - 1)
-    seen = F.col("earlier") + F.sum("odd").over(Window.partitionBy("task").orderBy("row"))
-    counted = (
-        lines.withColumn("row", F.monotonically_increasing_id())
-        .join(F.broadcast(numbered), block)
-        .repartitionById(broken_count, "task")
-        .withColumn("seen", seen)
-    )
-    is_whole = F.expr("odd = 0 AND seen % 2 = 0")
+    order = KeyedOrder(unsure, ["file"], ["block", "row"])
+    counted = order.running(unsure, seen=(F.sum, F.col("odd")))
+    # A broken record runs from one odd line to the next; any line outside those stands alone.
+    record = F.expr("(seen + 1) DIV 2"), F.expr("IF(odd = 0 AND seen % 2 = 0, row, NULL)")
     pieces = F.sort_array(F.collect_list(F.struct("block", "row", "value")))
-    rejoined = counted.where(~is_whole).groupBy("file", F.expr("(seen + 1) DIV 2"))
-    kinds = (
-        lines.join(F.broadcast(broken), block, "left_anti"),
-        counted.where(is_whole),
-        rejoined.agg(F.array_join(pieces["value"], "\n").alias("value")),
-    )
-    return reduce(DataFrame.union, (records.select("file", "value") for records in kinds))
+    text = F.array_join(pieces["value"], "\n").alias("value")
+    rejoined = counted.groupBy("file", *record).agg(text)
+    return lines.where(is_whole).select("file", "value").union(rejoined.select("file", "value"))
 
 
 def _csv_field(field: StructField, delimiter: str) -> Column:

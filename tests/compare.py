@@ -12,7 +12,7 @@ from importlib import import_module
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidetable.plans.catalog import JOBS
 from tidetable.sources.tables import TABLES
@@ -86,6 +86,11 @@ def rows_scanned(collected: DataFrame) -> int:
     return total
 
 
+def spark_jobs_so_far(spark: SparkSession) -> int:
+    """Count the Spark jobs started until now; each shuffle, cache fill and result is one."""
+    return spark._jsc.sc().dagScheduler().numTotalJobs()
+
+
 def largest_task_share(frame: DataFrame) -> float:
     """Return the share of a frame's rows that its fullest partition holds."""
     sizes = Counter(row[0] for row in rows_of(frame.selectExpr("spark_partition_id()", "*")))

@@ -6,7 +6,7 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, spark_jobs_so_far
 from tests.inputs import at, audit_line, audit_message, audit_record, ms, write_tables
 from tidetable.plans.catalog import JOBS
 from tidetable.session import meanwhile
@@ -178,6 +178,33 @@ def test_changelog_retracts_a_summary_from_an_earlier_run(run, stored):
     assert_rows(stored("records"), records)
 
 
+def test_changelog_counts_a_batch_and_computes_its_steps_once(spark, run):
+    earlier = spark_jobs_so_far(spark)
+    run("customer_activity_changelog", {AUDIT_TRAIL: [audit_record(0), audit_record(1)]})
+    # Reading and counting take three, the records one, the totals two and the steps four.
+    assert spark_jobs_so_far(spark) - earlier <= 10
+
+
+def test_changelog_takes_empty_batches_null_users_and_repeated_records(run, stored, output):
+    assert_rows(run("customer_activity_changelog", {AUDIT_TRAIL: []}), [])
+    assert not os.path.exists(f"{output}/records/batch=0")
+    other, repeated = audit_record(0, entity=None), audit_record(1, user=None, duration=None)
+    assert_rows(run("customer_activity_changelog", {AUDIT_TRAIL: [other]}), [])
+
+    changes = run("customer_activity_changelog", {AUDIT_TRAIL: [repeated] * 2}).drop("msg_id")
+    assert_rows(changes, [(True, None, 1, None), (False, None, 1, None), (True, None, 2, None)])
+    assert_rows(stored("records"), [other, repeated, repeated])
+
+
+@pytest.mark.usefixtures("small_slices", "sixteen_tasks")
+def test_changelog_spreads_a_busy_user_even_when_one_late_record_revises_all(run, stored):
+    run("customer_activity_changelog", {AUDIT_TRAIL: [audit_record(n) for n in range(1, 200)]})
+    changes = run("customer_activity_changelog", {AUDIT_TRAIL: [audit_record(0)]})
+    assert_rows(changes.where("is_add").select("record_count"), [(n,) for n in range(1, 201)])
+    per_file = stored("changes").groupBy("_metadata.file_path").count()
+    assert max(count for _, count in per_file.collect()) < 150
+
+
 def test_a_user_is_forgotten_at_logout(run, stored):
     def browse(second, user, action):
         lines = [(second, at(second), f"1,{user},{action},{ms(second)}")]

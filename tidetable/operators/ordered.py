@@ -34,13 +34,20 @@ class KeyedOrder:
 
     Creating one counts ``rows`` and, if they are many, samples them to find where to cut. The
     cuts only balance the work: the methods are exact for any frame with those columns, so the
-    order can be planned on a cheaper frame than it is applied to. No keys means one global order.
+    order can be planned on a cheaper frame than it is applied to, and a rough ``row_count`` can
+    spare the count. No keys means one global order.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+    ):
         self._keys = list(keys)
         self._order = list(order)
-        cuts = self._find_cuts(rows)
+        cuts = self._find_cuts(rows, row_count)
         self._heavy_keys = sorted({key_hash for key_hash, _ in cuts})
         self._cuts = [position for _, position in cuts]
         self._partition = [*keys, _SLICE] if cuts else self._keys
@@ -132,9 +139,9 @@ class KeyedOrder:
         scanned = marked.unionByName(seeds, allowMissingColumns=True).withColumns(results)
         return scanned.where(_IS_ROW).select(*dict.fromkeys([*rows.columns, *results]))
 
-    def _find_cuts(self, rows: DataFrame) -> list[Row]:
+    def _find_cuts(self, rows: DataFrame, row_count: int | None) -> list[Row]:
         """Return the key hash and, as JSON, the position of each cut, in ascending order."""
-        slice_rows = skew.plan_slice_rows(rows)
+        slice_rows = skew.plan_slice_rows(rows, row_count)
         if slice_rows is None:
             return []
         fraction = skew.sample_fraction(slice_rows)

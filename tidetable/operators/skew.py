@@ -32,9 +32,13 @@ def has_key_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"{_hash_sql(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
-def plan_slice_rows(rows: DataFrame) -> int | None:
-    """Count the rows and return the size of a slice, or None if one task could take them all."""
-    total, settings = rows.count(), rows.sparkSession.conf
+def plan_slice_rows(rows: DataFrame, row_count: int | None = None) -> int | None:
+    """Return the size of a slice, or None if one task could take all the rows.
+
+    They are counted unless ``row_count`` says about how many there are.
+    """
+    total = rows.count() if row_count is None else row_count
+    settings = rows.sparkSession.conf
     least = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     if total <= SLICES_PER_TASK * least:
         return None

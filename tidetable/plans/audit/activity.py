@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tidetable.session import cached, meanwhile, run_together
 from tidetable.sinks.batch_tables import IS_REVISION, AppendTable
 from tidetable.sources.tables import AUDIT_TRAIL, LINE_ARRIVAL, MESSAGE_ARRIVAL, Source, field_types
 from tidetable.streaming.feeds import AUDIT_FOLDER
-from tidetable.streaming.job import BatchHandler, StreamJob
+from tidetable.streaming.job import StreamJob
 from tidetable.streaming.options import StreamOptions
 from tidetable.streaming.state import RunningTotals, add_totals
 from tidetable.streaming.windows import ArrivalWindows, WindowedStream, count
@@ -87,10 +89,15 @@ def customer_activity_changelog(
 
     def process(records: DataFrame, batch_id: int) -> None:
         increments = {"record_count": F.lit(1), "total_duration": F.col("duration")}
-        with meanwhile(spark, lambda: incoming.append(records, batch_id)):
-            log(records.where(is_customer_record()).withColumns(increments), batch_id)
-
-    job.each_batch("changes", job.read(AUDIT_TRAIL), process)
+        customers = records.where(is_customer_record()).withColumns(increments)
+        with cached(records):
+            counts = records.agg(F.count("*"), F.count_if(is_customer_record()))
+            record_count, customer_count = counts.first()
+            if record_count:
+                with meanwhile(spark, lambda: incoming.append(records, batch_id)):
+                    log(customers, batch_id, customer_count)
+
+    job.each_batch("changes", job.read(AUDIT_TRAIL), process, cache=False)
     job.run()
     return changes.read_revised(["msg_id", "is_add"])
 
@@ -165,13 +172,13 @@ def user_activity_histogram(
     return histogram.read()
 
 
-def _change_logger(job: StreamJob, order_schema: str, changes: AppendTable) -> BatchHandler:
+def _change_logger(job: StreamJob, order_schema: str, changes: AppendTable) -> Callable[..., None]:
     state = job.keyed_table("state/summaries", f"user_name string, {_SUMMARY}", ["user_name"])
     summaries = RunningTotals(job, state, order_schema)
     carried = [*field_types(order_schema), "user_name", IS_REVISION]
 
-    def log(increments: DataFrame, batch_id: int) -> None:
-        with summaries.take(increments, batch_id) as steps:
+    def log(increments: DataFrame, batch_id: int, row_count: int | None = None) -> None:
+        with summaries.take(increments, batch_id, row_count) as steps:
             changes.append(as_changes(steps, carried, state.values), batch_id)
 
     return log

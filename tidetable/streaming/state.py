@@ -58,10 +58,13 @@ class Steps(ABC):
         )
 
     @contextmanager
-    def take(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """Yield a batch's rows and the revised ones, and bring the tables up to date meanwhile.
+    def take(
+        self, batch: DataFrame, batch_id: int, row_count: int | None = None
+    ) -> Iterator[DataFrame]:
+        """Yield a batch's rows and the revised ones, and bring the tables up to date.
 
-        A row with the key and place of an earlier one replaces it.
+        A row with the key and place of an earlier one replaces it. A caller that knows the batch's
+        ``row_count`` spares a scan of it.
         """
         state = self._state
         rows = batch.select(*self._identity, *state.values, F.lit(False).alias(IS_REVISION))
@@ -70,16 +73,18 @@ class Steps(ABC):
                 ahead = stack.enter_context(cached(self._ahead_of(rows, batch_id)))
                 if ahead.count():
                     rows, seeds = self._rewind(rows, seeds, ahead)
+                    # One late row can bring back far more rows than the batch has.
+                    row_count = None
             own = {_IS_ROW: F.lit(True), "own": F.struct(*state.values)}
             seeded = rows.withColumns(own).unionByName(
                 seeds.withColumn(_IS_ROW, F.lit(False)), allowMissingColumns=True
             )
             with meanwhile(batch.sparkSession, lambda: self._save(seeded, batch_id)):
-                order = KeyedOrder(seeded, state.keys, [_IS_ROW, *self._order])
+                order = KeyedOrder(seeded, state.keys, [_IS_ROW, *self._order], row_count)
                 steps = stack.enter_context(cached(self._scan(order, seeded).where(_IS_ROW)))
-                timed = steps.withColumn("micros", self._micros)
-                with meanwhile(batch.sparkSession, lambda: self._filed.upsert(timed, batch_id)):
-                    yield steps
+                # Filing fills the cache first. Two writes that start together each compute it.
+                self._filed.upsert(steps.withColumn("micros", self._micros), batch_id)
+                yield steps
 
     @abstractmethod
     def _scan(self, order: KeyedOrder, rows: DataFrame) -> DataFrame:

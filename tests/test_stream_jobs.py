@@ -293,6 +293,25 @@ def test_first_deliveries_can_be_the_input_of_batch_and_stream_jobs(spark, run,
     assert_rows(JOBS["audit_drop_redeliveries"](spark, cleaned), [first])
 
 
+def test_first_deliveries_are_computed_once_for_both_tables(spark, run):
+    earlier = spark_jobs_so_far(spark)
+    run("audit_drop_redeliveries", {AUDIT_TRAIL: [audit_record(0), audit_record(1, happened=0)]})
+    # One shuffle, one cache fill and two writes.
+    assert spark_jobs_so_far(spark) - earlier <= 4
+
+
+def test_odd_repeats_are_dropped_across_a_merge_of_the_seen_events(run, stored, output):
+    blank, late, new = (0, at(0), *[None] * 7), audit_record(5, happened=1), audit_record(7)
+    early = audit_record(2, happened=1)
+    assert_rows(run("audit_drop_redeliveries", {AUDIT_TRAIL: []}), [])
+    for _ in range(KeyedTable.MERGE_FACTOR - 1):
+        run("audit_drop_redeliveries", {AUDIT_TRAIL: [blank, blank, late]})
+    firsts = run("audit_drop_redeliveries", {AUDIT_TRAIL: [blank, early, new]})
+    assert_rows(firsts, [blank, early, new])
+    assert_rows(stored("first_deliveries"), [blank, late, new])
+    assert os.path.exists(f"{output}/state/seen/batches=000000000000-000000000007")
+
+
 def test_live_tail_skips_the_backlog_but_not_what_came_while_it_was_down(run):
     lower_id, backlog, simultaneous = audit_message(1), audit_message(0), audit_message(0)
     assert_rows(run("audit_topic_live_tail", {AUDIT_MESSAGES: [backlog]}), [])

@@ -94,9 +94,11 @@ def audit_drop_redeliveries(
             with cached(known.where(F.isnull("seen") | (arrival < F.col("seen")))) as earliest:
                 run_together(
                     spark,
-                    lambda: seen.upsert(earliest, batch_id),
+                    lambda: seen.merge_before(batch_id),
                     lambda: cleaned.append(earliest.where("seen IS NULL"), batch_id),
                 )
+                # Started beside the append, which fills the cache, this would compute it again.
+                seen.upsert(earliest, batch_id)
 
     job.each_batch("first_deliveries", records, sift, cache=False)
     job.run()

@@ -201,7 +201,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int, remove_if: Column | None = None) -> None:
         """Store a batch's changed rows, one per key; those that meet ``remove_if`` are removed."""
-        self._merge_before(batch_id)
+        self.merge_before(batch_id)
         flagged = rows.withColumn("_removed", F.lit(False) if remove_if is None else remove_if)
         changes = flagged.to(self._stored_schema()).withColumn(_BUCKET, self._bucket())
         self._write(changes, range(batch_id, batch_id + 1))
@@ -248,8 +248,11 @@ class KeyedTable:
         if _write_once(self._spark, ordered, self._folder(span), **options):
             self._written_here.add(span)
 
-    def _merge_before(self, batch_id: int) -> None:
-        """Merge the widest block of batches that has been completed since the last write."""
+    def merge_before(self, batch_id: int) -> None:
+        """Merge the widest block of batches that has been completed since the last write.
+
+        ``upsert`` does this unless it has been done, so it can run before a batch's rows are ready.
+        """
         in_use = self._spans(before=batch_id)
         if not in_use:
             return
